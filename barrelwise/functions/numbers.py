@@ -20,13 +20,17 @@ _INFINITY = float("inf")
 
 
 def is_finite(number: Column) -> Column:
-    """Neither infinite nor NaN, which Spark sorts above infinity. Parquet can evaluate this."""
-    return (number > -_INFINITY) & (number < _INFINITY)
+    """Neither infinite nor NaN, which Spark sorts above infinity.
+
+    `abs` keeps the test inside Spark. Databases have no literal for infinity, and Parquet
+    statistics leave NaN out.
+    """
+    return F.abs(number) < _INFINITY
 
 
 def is_positive(number: Column) -> Column:
     """Finite and above zero."""
-    return (number > 0) & (number < _INFINITY)
+    return (number > 0) & is_finite(number)
 
 
 def is_number_text(text: Column) -> Column:

@@ -17,8 +17,16 @@ def scatter(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *rows.columns)
 
 
+def sort_balanced(rows: DataFrame, *order: str) -> DataFrame:
+    """`orderBy(*order)`, except that a huge group of ties can be shared between tasks."""
+    return rows.withColumn("scatter", scatter(rows)).orderBy(*order, "scatter").drop("scatter")
+
+
 def cluster_for_writing(rows: DataFrame, *columns: str) -> DataFrame:
-    """Arrange rows for `partitionBy(*columns)`: small folders get one task, hot ones several."""
+    """Arrange rows for `partitionBy(*columns)`: small folders get one task, hot ones several.
+
+    A folder's rows from one input partition stay together, so little data makes few files.
+    """
     tasks = shuffle_partitions(rows.sparkSession)
-    spread = rows.withColumn("scatter", scatter(rows))
-    return spread.repartitionByRange(tasks, *columns, "scatter").drop("scatter")
+    marked = rows.withColumn("origin", F.spark_partition_id())
+    return marked.repartitionByRange(tasks, *columns, "origin").drop("origin")

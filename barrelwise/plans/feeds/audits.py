@@ -15,16 +15,21 @@ from barrelwise.plans.feeds.decode import MESSAGE_ID, as_text, decode, ticks_of
 _SKETCH_BITS = 14
 
 
+def unquoted(messages: DataFrame) -> DataFrame:
+    """Each message's id and its payload without any double quote, as `bare_text`."""
+    bare = strip_pattern(F.col("value_text"), '"')
+    return as_text(messages).select(*MESSAGE_ID, bare.alias("bare_text"))
+
+
 def split_tokens(messages: DataFrame) -> DataFrame:
     """The time and price that result when a payload is cut at its punctuation instead of parsed.
 
     Ticks were once landed that way. It loses minutes and seconds, and the price of any payload
     without a space after its comma, so this shows what to expect in those older files.
     """
-    text = F.col("text")
+    text = F.col("bare_text")
     price = split_pick(split_pick(text, ", ", 1), ":", 1)
-    unquoted = as_text(messages).withColumn("text", strip_pattern(F.col("value_text"), '"'))
-    tokens = unquoted.select(
+    tokens = unquoted(messages).select(
         *MESSAGE_ID,
         split_pick(split_pick(text, ",", 0), ":", 1).alias("time_token"),
         F.trim(strip_pattern(price, "}")).alias("price_token"),

@@ -12,6 +12,7 @@ from barrelwise.functions.text import utf8_text
 
 MESSAGE_ID = ("partition_id", "msg_offset")
 ARRIVAL_ORDER = ("appended_at", *MESSAGE_ID)
+MIDRATE_TABLE_SCHEMA = "timestamp timestamp, midrate double, curr string"
 REJECT_SCHEMA = (
     "partition_id bigint, msg_offset bigint, appended_at timestamp,"
     " shape string, msg_key binary, msg_value binary"
@@ -81,6 +82,13 @@ def quotes_of(decoded: DataFrame) -> DataFrame:
     return quotes.selectExpr("currency", "ts AS captured_at", "value AS mid_rate", *ARRIVAL_ORDER)
 
 
+def midrate_rows(decoded: DataFrame) -> DataFrame:
+    """The valid quotes under the column names of the SQL mid-rate table, with their message's id."""
+    return quotes_of(decoded).selectExpr(
+        "captured_at AS timestamp", "mid_rate AS midrate", "currency AS curr", *MESSAGE_ID
+    )
+
+
 def rejects_of(decoded: DataFrame, shape: str) -> DataFrame:
     """What the consumer of one shape rejects: faulty messages of it, and those of no known shape."""
     foreign = [other for other in payloads.SHAPES if other != shape]

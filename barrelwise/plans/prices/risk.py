@@ -6,9 +6,10 @@ import math
 import sys
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barrelwise.functions.expressions import let
 from barrelwise.operators.slices import SLICE, Slices
 from barrelwise.plans.market import (
     BENCHMARK,
@@ -24,6 +25,9 @@ from barrelwise.plans.market import (
 from barrelwise.plans.prices.series import one_price_per_time
 from barrelwise.workspace import materialize
 
+# Keeps a forecast interval finite for a series that has had nothing but misprints.
+_MAX_LOG_REACH = 20.0
+
 
 def _closes(ticks: DataFrame) -> DataFrame:
     return daily_closes(usable_ticks(ticks), ["symbol"], "price")
@@ -138,31 +142,38 @@ def hedge_ratios(ticks: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
 
 
 def forecast_closes(
-    ticks: DataFrame, first_day: date, min_history: int = 20, lookback: int = 250
+    ticks: DataFrame, first_day: date, min_history: int = 20, recent: int = 10, lookback: int = 250
 ) -> DataFrame:
-    """Each close from `first_day` on with its forecast and a 90 percent interval.
+    """Each close from `first_day` on, with its forecast and a 90 percent interval.
 
-    The forecast is the previous close. The interval reaches as far either way as nine in ten of
-    the symbol's last `lookback` daily moves did, so it needs no assumption about their shape and a
-    lone spike does not widen it. Only symbols with `min_history` earlier closes are forecast.
+    The forecast is the previous close. Calm and wild spells alternate, so the interval is scaled
+    by the median of the `recent` daily moves, and by the root of the days since that close. Its
+    reach in those units is what nine in ten of the last `lookback` moves stayed within. Only
+    symbols with `min_history` closes before `first_day` are forecast.
     """
     history = by_day("symbol")
+
+    def past_quantile(name: str, length: int, share: float) -> Column:
+        past = F.sort_array(F.collect_list(name).over(history.rowsBetween(-length, -1)))
+        return let(past, lambda x: F.get(x, F.least(F.size(x), F.ceil(share * (F.size(x) + 1))) - 1))
+
     known = F.count_if(F.col("day") < first_day).over(Window.partitionBy("symbol"))
-    moves = _closes(ticks).withColumns(
-        {"forecast": F.lag("price").over(history), "move": F.abs(log_return("symbol", "price"))}
-    )
-    past_moves = F.collect_list("move").over(history.rowsBetween(-lookback, -1))
-    rank = "least(size(past), int(ceil(0.9 * (size(past) + 1))))"
+    reach = F.exp(F.least(F.expr("coalesce(bound * scale * horizon, 0)"), F.lit(_MAX_LOG_REACH)))
     return (
-        moves.withColumns({"past": past_moves, "known": known})
+        _closes(ticks)
+        .withColumn("forecast", F.lag("price").over(history))
+        .withColumn("horizon", F.sqrt(F.datediff("day", F.lag("day").over(history))))
+        .withColumn("move", F.expr("abs(ln(price / forecast)) / horizon"))
+        .withColumn("scale", past_quantile("move", recent, 0.5))
+        .withColumn("surprise", F.try_divide("move", "scale"))
+        .withColumns({"bound": past_quantile("surprise", lookback, 0.9), "known": known})
         .where((F.col("day") >= first_day) & (F.col("known") >= min_history))
-        .withColumn("reach", F.expr(f"exp(get(sort_array(past), {rank} - 1))"))
-        .selectExpr(
+        .select(
             "symbol",
             "day",
-            "price AS close_price",
+            F.col("price").alias("close_price"),
             "forecast",
-            "forecast / reach AS lower_bound",
-            "forecast * reach AS upper_bound",
+            (F.col("forecast") / reach).alias("lower_bound"),
+            (F.col("forecast") * reach).alias("upper_bound"),
         )
     )

@@ -13,6 +13,7 @@ from barrelwise.functions.expressions import compute_once
 from barrelwise.functions.times import parse_time
 
 PLACE = ("province", "city")
+LANDED_COLUMNS = ("ts", "volume", "province")
 TOTAL_VOLUME = "decimal(28,5)"
 
 
@@ -49,7 +50,7 @@ def typed(records: DataFrame, mode: VolumeMode = VolumeMode.EXACT) -> DataFrame:
 
 def for_landing(records: DataFrame, mode: VolumeMode = VolumeMode.EXACT) -> DataFrame:
     """The columns that are landed. The city is not among them."""
-    return typed(records, mode).select("ts", "volume", "province")
+    return typed(records, mode).select(*LANDED_COLUMNS)
 
 
 def landed_schema(mode: VolumeMode = VolumeMode.EXACT) -> str:

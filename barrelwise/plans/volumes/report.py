@@ -14,6 +14,8 @@ from barrelwise.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
+_MAXIMA = "max_by_city"
+
 
 def report_sections(volumes: DataFrame) -> DataFrame:
     """(section, name, volume) for the sections `city_max`, `province_sum` and `total`.
@@ -34,24 +36,25 @@ def report_sections(volumes: DataFrame) -> DataFrame:
     )
 
 
-def write_city_maxima(sections: DataFrame, output_folder: str) -> str:
-    """Write the city maxima as one headed CSV file, in place of an earlier one; returns its folder.
+def write_city_maxima(sections: DataFrame, output_folder: str) -> None:
+    """Write the city maxima as one headed CSV file below `output_folder`, replacing an earlier one.
 
     A single file is affordable because it has one line per city.
     """
-    folder = f"{output_folder}/max_by_city"
-    maxima = sections.where("section = 'city_max'").selectExpr(
-        "name AS city", "volume AS max_volume"
-    )
-    maxima.repartition(1).sortWithinPartitions("city").write.csv(
-        folder,
+    maxima = sections.where("section = 'city_max'").select("name", "volume")
+    maxima.toDF("city", "max_volume").repartition(1).sortWithinPartitions("city").write.csv(
+        f"{output_folder}/{_MAXIMA}",
         mode="overwrite",
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    return folder
+
+
+def read_city_maxima(spark: SparkSession, output_folder: str) -> DataFrame:
+    schema = "city string, max_volume int"
+    return spark.read.csv(f"{output_folder}/{_MAXIMA}", schema, header=True, escape='"')
 
 
 def run_volume_report(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:

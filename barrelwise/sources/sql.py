@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +50,7 @@ class JdbcTable:
     """A table in a database that executors reach over JDBC. Its times are zone-less UTC.
 
     `options` are Spark's JDBC options, such as the login. Reads are split into `connections` ranges
-    of the numeric or time column `split_column`, and writes use at most that many connections.
+    of the integer or time column `split_column`, and writes use at most that many connections.
     """
 
     url: str = field(repr=False)
@@ -60,16 +62,15 @@ class JdbcTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         if self.split_column is None:
-            return self._load(spark, dbtable=self.name)
-        return self._load_split(spark, self.split_column, *self._bounds(spark, self.split_column))
+            return self._load(spark, self.name)
+        return self._load_ranges(spark, self.split_column, after=None)[0]
 
     def read_query(self, spark: SparkSession, query: str) -> DataFrame:
         """The result of a query that the database runs itself, such as an indexed top ten."""
-        return self._load(spark, query=query)
+        return self._load(spark, f"({query}) asked")
 
     def read_after(self, spark: SparkSession, id_column: str, after: int | None) -> Increment:
-        lowest, highest = self._bounds(spark, id_column, after)
-        rows = self._load_split(spark, id_column, lowest, highest)
+        rows, lowest, highest = self._load_ranges(spark, id_column, after)
         return Increment(rows.where(F.col(id_column).between(lowest, highest)), highest)
 
     def create(self, spark: SparkSession, schema: str) -> None:
@@ -83,7 +84,7 @@ class JdbcTable:
         task has staged twice.
         """
         spark = rows.sparkSession
-        recorded = self._load(spark, dbtable=self._ledger).where(F.col("load_name") == load)
+        recorded = self._load(spark, self._ledger).where(F.col("load_name") == load)
         if not recorded.isEmpty():
             return
         staging = f"{self.name}_{hashlib.sha256(load.encode()).hexdigest()[:10]}"
@@ -108,30 +109,21 @@ class JdbcTable:
         dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
         return dialects.get(self.url).quoteIdentifier(column)
 
-    def _bounds(self, spark: SparkSession, column: str, after: int | None = None) -> tuple:
-        names = {name.lower(): name for name in self._load(spark, dbtable=self.name).columns}
+    def _load_ranges(self, spark: SparkSession, column: str, after: int | None) -> tuple:
+        """The table split by `column`, and that column's lowest and highest value above `after`."""
+        names = {name.lower(): name for name in self._load(spark, self.name).columns}
         quoted = self._quote(spark, names[column.lower()])
         query = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {self.name}"
         if after is not None:
             query += f" WHERE {quoted} > {int(after)}"
-        return tuple(self.read_query(spark, query).first())
-
-    def _load_split(self, spark: SparkSession, column: str, lowest, highest) -> DataFrame:
-        if lowest is None:
-            return self._load(spark, dbtable=self.name)
-        return self._load(
-            spark,
-            dbtable=self.name,
-            partitionColumn=column,
-            lowerBound=str(lowest),
-            upperBound=str(highest),
-            numPartitions=self.connections,
-        )
+        lowest, highest = self.read_query(spark, query).first()
+        ranges = _range_conditions(quoted, lowest, highest, self.connections)
+        return self._load(spark, self.name, ranges), lowest, highest
 
-    def _load(self, spark: SparkSession, **source) -> DataFrame:
+    def _load(self, spark: SparkSession, table: str, ranges: list[str] | None = None) -> DataFrame:
         use_utc(spark)
-        options = {"url": self.url, "fetchsize": 10_000, "preferTimestampNTZ": True, **self.options}
-        rows = spark.read.format("jdbc").options(**options, **source).load()
+        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
+        rows = spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
         return _recast(rows, "timestamp_ntz", "timestamp")
 
     def _save(self, rows: DataFrame, table: str, mode: str) -> None:
@@ -235,6 +227,20 @@ def embedded_database(spark: SparkSession) -> str:
     return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
 
 
+def _range_conditions(column: str, lowest, highest, count: int) -> list[str] | None:
+    """Conditions that share all rows between `count` ranges of an integer or time column.
+
+    Spark's own `partitionColumn` refuses zone-less times.
+    """
+    if lowest is None or count < 2:
+        return None
+    cuts = [lowest + (highest - lowest) * step // count for step in range(1, count)]
+    if isinstance(lowest, datetime):
+        cuts = [f"{{ts '{cut.isoformat(' ', 'seconds')}'}}" for cut in cuts]
+    inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+
+
 def _recast(rows: DataFrame, old: str, new: str) -> DataFrame:
     changed = {name: F.col(name).cast(new) for name, kind in rows.dtypes if kind == old}
     return rows.withColumns(changed)

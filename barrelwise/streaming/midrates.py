@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from barrelwise.plans.feeds.decode import MESSAGE_ID, REJECT_SCHEMA, decode, quotes_of, rejects_of
+from barrelwise.plans.feeds.decode import (
+    MESSAGE_ID,
+    MIDRATE_TABLE_SCHEMA,
+    REJECT_SCHEMA,
+    decode,
+    midrate_rows,
+    rejects_of,
+)
 from barrelwise.plans.pages.extract import FX_CONTAINER
 from barrelwise.plans.pages.publish import publish_fx_quotes
 from barrelwise.sources.sql import SqlTable
@@ -14,15 +21,6 @@ from barrelwise.sources.topics import Topic
 from barrelwise.streaming.runner import CATCH_UP, HALF_HOURLY, start_batches, wait_for
 from barrelwise.workspace import cached
 
-MIDRATE_TABLE_SCHEMA = "timestamp timestamp, midrate double, curr string"
-
-
-def midrate_rows(decoded: DataFrame) -> DataFrame:
-    """Valid quotes under the column names of the SQL table, with their message's id."""
-    return quotes_of(decoded).selectExpr(
-        "captured_at AS timestamp", "mid_rate AS midrate", "currency AS curr", *MESSAGE_ID
-    )
-
 
 def load_midrates(
     spark: SparkSession,

@@ -1,4 +1,2 @@
-SELECT
-    partition_id, msg_offset,
-    try(decode(msg_key)) AS key_text, try(decode(msg_value)) AS value_text
-FROM feed_messages
+-- uses: message_texts
+SELECT * FROM message_texts

@@ -35,7 +35,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
             path = Path(table_path(data_dir, name))
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+                # Parquet statistics leave NaN out, and by default DuckDB concludes there is none.
+                source = f"read_parquet('{files}', can_have_nan = true)"
+                connection.execute(f"CREATE VIEW {name} AS FROM {source}")
         return pa.table(connection.sql(statement))
 
 
