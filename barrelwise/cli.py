@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 from barrelwise import jobs
 from barrelwise.session import build_session
+from barrelwise.workspace import tidy
 
 
 def _utc_time(text: str) -> datetime:
@@ -64,4 +65,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("barrelwise").setLevel(logging.INFO)
     job = arguments.pop("job")
-    job(spark or build_session(f"barrelwise {job.__name__}"), **arguments)
+    spark = spark or build_session(f"barrelwise {job.__name__}")
+    with tidy(spark):
+        job(spark, **arguments)

@@ -9,26 +9,32 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's `FileSystem` and `Path` objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = resolve(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def ensure_exists(spark: SparkSession, path: str) -> None:
     """Create `path` as a folder unless something is there already."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if not system.exists(location):
         system.mkdirs(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in a folder, without the hidden ones that Spark's readers skip too."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
@@ -40,7 +46,7 @@ def is_smaller_than(spark: SparkSession, path: str, files: int, size: int) -> bo
 
     The listing stops at the first limit reached, so asking about a huge table is cheap.
     """
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     listing = system.listFiles(location, True)
     while files > 0 and size > 0 and listing.hasNext():
         files, size = files - 1, size - listing.next().getLen()
@@ -49,8 +55,8 @@ def is_smaller_than(spark: SparkSession, path: str, files: int, size: int) -> bo
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished file or folder its final name. An existing target is never replaced."""
-    system, old = _resolve(spark, source)
-    _, new = _resolve(spark, target)
+    system, old = resolve(spark, source)
+    _, new = resolve(spark, target)
     if system.exists(new):
         raise FileExistsError(f"{target} was written by another run")
     if not system.rename(old, new):
@@ -60,7 +66,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small new JSON file that readers see either whole or not at all."""
     pending = f"{path.rpartition('/')[0]}/.pending-{uuid.uuid4().hex}"
-    system, location = _resolve(spark, pending)
+    system, location = resolve(spark, pending)
     stream = system.create(location, False)
     try:
         stream.write(json.dumps(content).encode())
@@ -70,7 +76,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return json.loads(stream.readAllBytes())

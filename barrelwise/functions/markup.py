@@ -36,6 +36,7 @@ def _skeleton(html: Column, tag: str, attribute: str, value: str, kept_tags: str
     exact = rf"\Q{value}\E"
     spellings = [f'"{exact}"', f"'{exact}'"] + ([] if " " in value else [rf"{exact}(?=[\s>])"])
     sought_attribute = rf"[\s/]*+({attribute})\s*+=\s*+(?-i:{'|'.join(spellings)})"
+    # Groups 2 and up capture the pieces that stay.
     markup = (
         r"<!--.*?(?:-->|\z)",
         rf"<(script|style){_NAME_END}.*?(?:</\1{_NAME_END}[^>]*+>|\z)",
@@ -43,7 +44,8 @@ def _skeleton(html: Column, tag: str, attribute: str, value: str, kept_tags: str
         rf"(</?(?:{kept_tags})){_NAME_END}{_TAG_REST}(>)",
         rf"<(?:/?[a-z]{_TAG_REST}|[!?][^>]*+)(?:>|\z)",
     )
-    return F.regexp_replace(html, f"(?is)(?=<)(?:{'|'.join(markup)})", "$2$3$4$5$6")
+    not_yet_bare = f"(?=<(?!/?(?:{kept_tags})>))"
+    return F.regexp_replace(html, f"(?is){not_yet_bare}(?:{'|'.join(markup)})", "$2$3$4$5$6")
 
 
 def _after(skeleton: Column, opening: str, nth: int = 1) -> Column:

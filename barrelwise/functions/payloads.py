@@ -74,6 +74,14 @@ def is_json_string(text: Column) -> Column:
     return text.rlike(r'^\s*+"')
 
 
+def may_have_shape(text: Column, shape: str) -> Column:
+    """A quick test that is true at least of all payloads of that shape.
+
+    A field's name appears in the text as it is, unless some of its letters are escaped.
+    """
+    return text.contains(SHAPES[shape][0]) | text.contains("\\u")
+
+
 def parse_payload(text: Column) -> Column:
     """The known fields of a JSON object, plain or encoded twice; null for anything else.
 
@@ -106,7 +114,7 @@ def time_field(field: Column) -> Column:
 
 def number_field(field: Column) -> Column:
     """The field if it is a finite JSON number or a string of number text."""
-    kind, number = F.schema_of_variant(field), field.try_cast("double")
-    return F.when(kind == "STRING", to_double(field.try_cast("string"))).when(
-        (kind != "BOOLEAN") & is_finite(number), number
-    )
+    number = field.try_cast("double")
+    is_number = is_finite(number) & ~F.schema_of_variant(field).isin("STRING", "BOOLEAN")
+    # Most JSON numbers read as number text too, which is cheaper than asking for their type.
+    return F.coalesce(to_double(field.try_cast("string")), F.when(is_number, number))

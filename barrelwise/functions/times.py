@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # How messages spell a time, and how digests spell their date.
 WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"

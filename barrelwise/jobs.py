@@ -287,9 +287,15 @@ def watchlist_digest(
     breaches_only: bool = False,
 ) -> None:
     """Render the newest entries of a SQL watchlist into an outbox."""
-    tables = (open_sql_table(spark, name) for name in (watchlist, readings, rules))
     digests.run_watchlist_digest(
-        spark, *tables, report_date, recipient, Outbox(outbox), breaches_only
+        spark,
+        open_sql_table(spark, watchlist, split_column="entry_id"),
+        open_sql_table(spark, readings, split_column="reading_id"),
+        open_sql_table(spark, rules),
+        report_date,
+        recipient,
+        Outbox(outbox),
+        breaches_only,
     )
 
 

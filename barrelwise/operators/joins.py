@@ -56,20 +56,25 @@ def salted_join(
     return left.join(right, [*keys, "salt"], how).drop("salt")
 
 
-def as_of_join(events: DataFrame, series: DataFrame, time: str, series_time: str) -> DataFrame:
-    """Give every event the columns of the last `series` row at or before its time, or nulls.
+def as_of_join(
+    events: DataFrame, series: DataFrame, time: str, series_time: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Give every event the last `series` row of its `keys` at or before its time, or nulls.
 
     Of several series rows with one time, the greatest by its other columns counts. Both sides are
     put on one timeline and cut into slices, so neither is broadcast and no pairs are formed.
     """
-    fields = [series_time, *(name for name in series.columns if name != series_time)]
-    # At equal times the series' null `turn` sorts first, and a burst of events can still be cut.
-    points = series.select(F.col(series_time).alias(time), F.struct(*fields).alias("point"))
-    timeline = events.withColumn("turn", scatter(events)).unionByName(
-        points.where(F.col(time).isNotNull()), allowMissingColumns=True
+    point = F.struct(series_time, *series.drop(series_time, *keys).columns)
+    points = (
+        series.dropna(subset=[*keys, series_time])
+        .groupBy(*keys, F.col(series_time).alias(time))
+        .agg(F.max(point).alias("point"))
     )
+    # At equal times a point's null `turn` sorts first, and a burst of events can still be cut.
+    turns = events.withColumn("turn", scatter(events))
+    timeline = turns.unionByName(points, allowMissingColumns=True)
     return (
-        Slices.plan(timeline, [], [time, "turn"])
+        Slices.plan(timeline, keys, [time, "turn"])
         .with_running(timeline, in_force=Running("max", F.col("point")))
         .where(F.col("turn").isNotNull())
         .select(*events.columns, "in_force.*")

@@ -67,7 +67,7 @@ def risk_factors(midrates: DataFrame, factors: int = 3) -> DataFrame:
 
 
 def _moments(returns: DataFrame, days: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The currency codes, the matrix of their summed products of returns, and their mean returns."""
+    """The currency codes, the matrix of their summed products of returns, and their means."""
     sums = (
         _same_day(returns)
         .groupBy("curr_a", "curr_b")

@@ -48,8 +48,7 @@ def cross_rates(fx_pages: DataFrame) -> DataFrame:
     closing = last_per_key(per_unit, ["day", "currency"], order)
     base = closing.selectExpr("day", "currency AS base_currency", "rate AS base_rate")
     quote = closing.selectExpr("day", "currency AS quote_currency", "rate AS quote_rate")
-    return (
-        base.join(quote, "day")
-        .where("base_currency <> quote_currency")
-        .selectExpr("day", "base_currency", "quote_currency", "base_rate / quote_rate AS cross_rate")
+    pairs = base.join(quote, "day").where("base_currency <> quote_currency")
+    return pairs.selectExpr(
+        "day", "base_currency", "quote_currency", "base_rate / quote_rate AS cross_rate"
     )

@@ -39,7 +39,7 @@ def daily_rates(midrates: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def snapshot_completeness(midrates: DataFrame) -> DataFrame:
-    """Per capture time: its rows, its conflicting rates, and the codes lost since the one before."""
+    """Per capture time: rows, conflicting rates, and the codes lost since the one before."""
     complete = midrates.where(is_complete())
     snapshots = (
         complete.groupBy("ts", "curr")

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelwise.plans.currencies.rates import is_complete
-from barrelwise.plans.feeds.decode import ARRIVAL_ORDER, decode, quotes_of
+from barrelwise.plans.feeds.decode import ARRIVAL_ORDER, valid_quotes
 from barrelwise.sources.stored import AppendTable, MergeTable
 from barrelwise.sources.tables import SCHEMAS
 
 _KEY = ("curr", "ts")
-_QUOTE = "struct<appended_at: timestamp, partition_id: bigint, msg_offset: bigint, mid_rate: double>"
+_QUOTE = "struct<appended_at timestamp, partition_id bigint, msg_offset bigint, mid_rate double>"
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class KeyedMidrates:
     def upsert(self, messages: DataFrame) -> None:
         """Merge the valid quotes among `messages`."""
         incoming = (
-            quotes_of(decode(messages))
+            valid_quotes(messages)
             .groupBy(F.col("currency").alias("curr"), F.col("captured_at").alias("ts"))
             .agg(F.max(F.struct(*ARRIVAL_ORDER, "mid_rate")).alias("quote"))
         )

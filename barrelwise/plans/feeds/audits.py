@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelwise.functions.expressions import compute_once
-from barrelwise.functions.text import split_pick, strip_pattern
+from barrelwise.functions.text import split_pick, strip_pattern, utf8_text
 from barrelwise.functions.times import parse_hour, parse_time
 from barrelwise.operators.slices import Slices
-from barrelwise.plans.feeds.decode import MESSAGE_ID, as_text, decode, ticks_of
+from barrelwise.plans.feeds.decode import MESSAGE_ID, decode, decode_shape, valid_ticks
 
 # A sketch with 2**14 registers has a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
 
+def _bare_text() -> Column:
+    return strip_pattern(utf8_text(F.col("msg_value")), '"')
+
+
+def _tokens() -> dict[str, Column]:
+    price = split_pick(split_pick(_bare_text(), ", ", 1), ":", 1)
+    return {
+        "time_token": split_pick(split_pick(_bare_text(), ",", 0), ":", 1),
+        "price_token": F.trim(strip_pattern(price, "}")),
+    }
+
+
 def unquoted(messages: DataFrame) -> DataFrame:
     """Each message's id and its payload without any double quote, as `bare_text`."""
-    bare = strip_pattern(F.col("value_text"), '"')
-    return as_text(messages).select(*MESSAGE_ID, bare.alias("bare_text"))
+    return messages.select(*MESSAGE_ID, _bare_text().alias("bare_text"))
 
 
 def split_tokens(messages: DataFrame) -> DataFrame:
@@ -27,16 +38,30 @@ def split_tokens(messages: DataFrame) -> DataFrame:
     Ticks were once landed that way. It loses minutes and seconds, and the price of any payload
     without a space after its comma, so this shows what to expect in those older files.
     """
-    text = F.col("bare_text")
-    price = split_pick(split_pick(text, ", ", 1), ":", 1)
-    tokens = unquoted(messages).select(
-        *MESSAGE_ID,
-        split_pick(split_pick(text, ",", 0), ":", 1).alias("time_token"),
-        F.trim(strip_pattern(price, "}")).alias("price_token"),
-    )
+    tokens = messages.withColumns(_tokens()).select(*MESSAGE_ID, "time_token", "price_token")
     return tokens.withColumn("ts", parse_hour(F.col("time_token")))
 
 
+def split_losses(messages: DataFrame) -> DataFrame:
+    """Per date, how many valid ticks `split_tokens` gets wrong: the dates worth landing again."""
+    ticks = decode_shape(messages, "tick").where("route = 'ticks'").withColumns(_tokens())
+    time, price = parse_hour(F.col("time_token")), F.col("price_token").try_cast("double")
+    return ticks.groupBy(F.to_date("ts").alias("day")).agg(
+        F.count("*").alias("ticks"),
+        F.count_if(time.isNull()).alias("times_lost"),
+        F.count_if(time != F.col("ts")).alias("times_altered"),
+        F.count_if(~price.eqNullSafe(F.col("value"))).alias("prices_lost"),
+    )
+
+
+def reject_reasons(messages: DataFrame) -> DataFrame:
+    """Rejected messages counted by date of arrival, shape and reason, with one's id to look at."""
+    rejects, example = decode(messages).where("route = 'rejects'"), F.min(F.struct(*MESSAGE_ID))
+    return rejects.groupBy(F.to_date("appended_at").alias("day"), "shape", "reason").agg(
+        F.count("*").alias("messages"), *(example[name].alias(name) for name in MESSAGE_ID)
+    )
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Ranges of offsets that are missing between two messages of a partition."""
     offsets = messages.select(*MESSAGE_ID, "appended_at")
@@ -56,10 +81,10 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 
 def lateness(volume_rows: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per feed and number of days late: the rows, the dates they reopen, and the share in by then."""
+    """Per feed and days late: the rows, the dates they reopen, and the share arrived by then."""
     volumes = compute_once(volume_rows, ts=parse_time(F.col("ts"))).where("ts IS NOT NULL")
     arrivals = volumes.selectExpr("'volume' AS feed", "ts", "loaded_at AS arrived_at").union(
-        ticks_of(decode(messages)).selectExpr("'tick'", "ts", "appended_at")
+        valid_ticks(messages).selectExpr("'tick'", "ts", "appended_at")
     )
     delay = F.datediff("arrived_at", "ts").alias("days_late")
     delays = (

@@ -15,7 +15,7 @@ ARRIVAL_ORDER = ("appended_at", *MESSAGE_ID)
 MIDRATE_TABLE_SCHEMA = "timestamp timestamp, midrate double, curr string"
 REJECT_SCHEMA = (
     "partition_id bigint, msg_offset bigint, appended_at timestamp,"
-    " shape string, msg_key binary, msg_value binary"
+    " shape string, reason string, msg_key binary, msg_value binary"
 )
 
 
@@ -32,8 +32,9 @@ def decode(messages: DataFrame) -> DataFrame:
     """Add each message's `shape`, its typed fields, and the one `route` that it takes.
 
     The route is `quotes` for a quote with a currency, a time and a mid-rate, `ticks` for a tick
-    with a time and a price, `policy` for any policy-rate record, and `rejects` for all the rest.
-    `ts` and `value` are a quote's capture time and mid-rate, or a tick's time and price.
+    with a time and a price, `policy` for any policy-rate record, and `rejects` for all the rest,
+    which get a `reason`. `ts` and `value` are a quote's capture time and mid-rate, or a tick's time
+    and price.
     """
     payload = F.col("payload")
     parsed = compute_once(
@@ -49,16 +50,19 @@ def decode(messages: DataFrame) -> DataFrame:
         value=number_field(value),
         currency=string_field(payload[payloads.CURRENCY]),
     )
-    complete = F.isnotnull("ts") & F.isnotnull("value")
-    route = (
-        F.when(is_fx & complete & (F.col("currency") != ""), "quotes")
-        .when(is_tick & complete, "ticks")
-        .when(F.col("shape") == "policy", "policy")
-        .otherwise("rejects")
+    reason = (
+        F.when(F.col("shape") == "corrupt", "no_object")
+        .when(F.col("shape") == "unknown", "unknown_fields")
+        .when(F.col("shape") == "policy", None)
+        .when(F.isnull("ts"), "bad_time")
+        .when(F.isnull("value"), "bad_number")
+        .when(is_fx & (F.coalesce("currency", F.lit("")) == ""), "no_currency")
     )
+    route = F.when(reason.isNotNull(), "rejects").when(is_fx, "quotes").when(is_tick, "ticks")
     return typed.withColumns(
         {
-            "route": route,
+            "reason": reason,
+            "route": route.otherwise("policy"),
             "encoded_twice": payload.isNotNull() & payloads.is_json_string(F.col("text")),
             "symbol": utf8_text(F.col("msg_key")),
             "unit": payload[payloads.UNIT].try_cast("string"),
@@ -70,27 +74,32 @@ def decode(messages: DataFrame) -> DataFrame:
     ).drop("text", "payload")
 
 
-def ticks_of(decoded: DataFrame) -> DataFrame:
+def decode_shape(messages: DataFrame, shape: str) -> DataFrame:
+    """`decode` for the messages of one shape. Most others are skipped without being parsed."""
+    candidates = messages.where(payloads.may_have_shape(F.col("msg_value").cast("string"), shape))
+    return decode(candidates).where(F.col("shape") == shape)
+
+
+def valid_ticks(messages: DataFrame) -> DataFrame:
     """The valid ticks as (symbol, ts, price), with their arrival. A keyless one has no symbol."""
-    ticks = decoded.where("route = 'ticks'")
+    ticks = decode_shape(messages, "tick").where("route = 'ticks'")
     return ticks.selectExpr("symbol", "ts", "value AS price", *ARRIVAL_ORDER)
 
 
-def quotes_of(decoded: DataFrame) -> DataFrame:
+def valid_quotes(messages: DataFrame) -> DataFrame:
     """The valid quotes as (currency, captured_at, mid_rate), with their arrival."""
-    quotes = decoded.where("route = 'quotes'")
+    quotes = decode_shape(messages, "fx").where("route = 'quotes'")
     return quotes.selectExpr("currency", "ts AS captured_at", "value AS mid_rate", *ARRIVAL_ORDER)
 
 
 def midrate_rows(decoded: DataFrame) -> DataFrame:
-    """The valid quotes under the column names of the SQL mid-rate table, with their message's id."""
-    return quotes_of(decoded).selectExpr(
-        "captured_at AS timestamp", "mid_rate AS midrate", "currency AS curr", *MESSAGE_ID
-    )
+    """The valid quotes as rows of the SQL mid-rate table, each with its message's id."""
+    quotes = decoded.where("route = 'quotes'")
+    return quotes.selectExpr("ts AS timestamp", "value AS midrate", "currency AS curr", *MESSAGE_ID)
 
 
 def rejects_of(decoded: DataFrame, shape: str) -> DataFrame:
-    """What the consumer of one shape rejects: faulty messages of it, and those of no known shape."""
+    """What the consumer of one shape rejects: its faulty messages and those of no known shape."""
     foreign = [other for other in payloads.SHAPES if other != shape]
     rejects = decoded.where((F.col("route") == "rejects") & ~F.col("shape").isin(foreign))
-    return rejects.select(*MESSAGE_ID, "appended_at", "shape", "msg_key", "msg_value")
+    return rejects.select(*MESSAGE_ID, "appended_at", "shape", "reason", "msg_key", "msg_value")

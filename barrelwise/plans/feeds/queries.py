@@ -26,3 +26,13 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_distinct_payloads_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many messages are different, to size the overhead of resends."""
     return audits.distinct_payloads(read_table(spark, data_dir, "feed_messages"))
+
+
+def split_parse_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the tick times and prices that were lost when payloads were cut, not parsed."""
+    return audits.split_losses(read_table(spark, data_dir, "feed_messages"))
+
+
+def feed_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why messages were rejected, by day, to spot a producer that has started to misbehave."""
+    return audits.reject_reasons(read_table(spark, data_dir, "feed_messages"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelwise.plans.feeds import audits
-from barrelwise.plans.feeds.decode import MESSAGE_ID, as_text, decode, midrate_rows, quotes_of
+from barrelwise.plans.feeds.decode import MESSAGE_ID, as_text, decode, midrate_rows, valid_quotes
 from barrelwise.sources.tables import read_table
 
 
@@ -42,5 +42,5 @@ def midrate_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each different quote once, with the number of times it was sent."""
-    quotes = quotes_of(decode(_messages(spark, data_dir)))
+    quotes = valid_quotes(_messages(spark, data_dir))
     return quotes.groupBy("currency", "captured_at", "mid_rate").agg(F.count("*").alias("sent"))

@@ -76,7 +76,8 @@ def backtest(
     then repeated for the trial thresholds.
     """
     trial = F.col("trial_threshold")
-    breach, follows_one = is_breach(F.col("value"), trial), is_breach(F.col("previous.value"), trial)
+    breach = is_breach(F.col("value"), trial)
+    follows_one = is_breach(F.col("previous.value"), trial)
     return (
         Slices.plan(timed(readings), ["kri_id"], READING_ORDER)
         .with_previous(judged(readings, rules), "value")
@@ -93,8 +94,8 @@ def backtest(
 
 def calibrate(readings: DataFrame, rules: DataFrame, share: float = 0.05) -> DataFrame:
     """For every rule, a past value that about `share` of its readings reached on the bad side."""
-    tails = F.percentile_approx("value", [share, 1 - share], accuracy=2000)
-    spread = measured(readings).groupBy("kri_id").agg(F.count("*").alias("readings"), tails.alias("tails"))
+    tails = F.percentile_approx("value", [share, 1 - share], accuracy=2000).alias("tails")
+    spread = measured(readings).groupBy("kri_id").agg(F.count("*").alias("readings"), tails)
     return spread.join(rules, "kri_id").select(
         "kri_id",
         "threshold",

@@ -20,7 +20,7 @@ _KEY = ("summary_date", "kind", "series")
 
 
 def summarize_days(midrates: DataFrame, readings: DataFrame) -> DataFrame:
-    """Count, range, mean and close per UTC date of every currency and indicator, without resends."""
+    """Daily count, range, mean and close of every currency and indicator, without resends."""
     rates = usable_rates(midrates).selectExpr(
         "'midrate' AS kind", "curr AS series", "ts", "0L AS reading_id", "midrate AS value"
     )

@@ -108,7 +108,7 @@ def run_watchlist_digest(
 
 
 def breach_digests(readings: DataFrame, rules: DataFrame, n: int = DIGEST_LINES) -> DataFrame:
-    """Per recipient, how many of their indicators are now in breach, and the newest `n` rendered."""
+    """Per recipient, the number of indicators now in breach, and the newest `n` rendered."""
     newest = newest_readings(readings.where("ts IS NOT NULL"))
     value, threshold = F.col("value"), F.col("threshold")
     breaches = newest.join(rules.where("recipient IS NOT NULL"), "kri_id").where(

@@ -1,10 +1,10 @@
 """Cumulative-sum alarms for lasting shifts in an indicator's level (Page, 1954).
 
-The two sums are reset by every alarm, so each reading depends on all before it and no window
-function can express them. A hot indicator is still run in parallel slices. Every slice first
-assumes that it starts from zero; slices are then run again from the sums their predecessor ended
-with, until those stop changing. The sums soon forget where they started, so two passes usually
-settle it, and the outcome is always exactly that of one sequential run.
+Every alarm resets the two sums, so each reading depends on all before it and no window function can
+express them. A hot indicator is still worked on in parallel slices. The sums with which a slice
+starts only decide where its first alarm falls; from there on it runs from zero. So each slice first
+lists the few places where that alarm could fall, and how it would end after each. Chaining these
+short lists gives every slice its true start, and a second pass raises the alarms.
 """
 
 from __future__ import annotations
@@ -21,13 +21,16 @@ from barrelwise.operators.joins import lookup_join
 from barrelwise.operators.slices import SLICE, Slices
 from barrelwise.plans.indicators.rules import READING_ORDER, timed
 from barrelwise.session import ship_by_value
-from barrelwise.workspace import local_table, materialize
+from barrelwise.workspace import materialize
 
 ship_by_value(__name__)
 
 _SLICE_KEY = ["kri_id", SLICE]
-_SUMS = ["up", "down"]
-_STARTS_SCHEMA = f"kri_id string, {SLICE} int, up double, down double"
+_STARTS = f"kri_id string, {SLICE} int, up double, down double"
+# An outcome applies if a starting sum plus what it has `gained` by `position` exceeds the limit,
+# and the slice then ends with `up` and `down`. The last outcome of a slice applies otherwise.
+_OUTCOMES = f"{_STARTS}, position bigint, gained_up double, gained_down double, alarm boolean"
+_ALARMS = "reading_id bigint, kri_id string, ts timestamp, direction string, score double"
 
 
 @dataclass(frozen=True)
@@ -37,33 +40,75 @@ class Chart:
     slack: float = 0.5
     limit: float = 5.0
 
-    def walk(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Turn the starting sums in `up` and `down` into those at each reading.
-
-        Only the alarms and the last reading of each slice are passed on.
-        """
+    def step(self, up: float, down: float, z: float) -> tuple[float, float]:
+        return max(0.0, up + z - self.slack), max(0.0, down - z - self.slack)
+
+    def outcomes(self, key: tuple, readings: pd.DataFrame) -> pd.DataFrame:
+        """The ways in which one slice can end, by where its first alarm falls."""
+        scores = readings.sort_values(list(READING_ORDER)).z.tolist()
+        ends: dict[int, tuple[float, float]] = {}
+        found, sums, gained, most = [], (0.0, 0.0), (0.0, 0.0), (0.0, 0.0)
+        for position, z in enumerate(scores):
+            sums = self.step(*sums, z)
+            gained = gained[0] + z - self.slack, gained[1] - z - self.slack
+            certain = max(sums) > self.limit
+            if certain or gained[0] > most[0] or gained[1] > most[1]:
+                most = max(most[0], gained[0]), max(most[1], gained[1])
+                end = self._end_from_zero(scores, position + 1, ends)
+                found.append((*key, *end, position, *gained, True))
+            if certain:
+                return pd.DataFrame(found)
+        return pd.DataFrame([*found, (*key, *sums, len(scores), *gained, False)])
+
+    def starts(self, key: tuple, outcomes: pd.DataFrame) -> pd.DataFrame:
+        """The sums with which each slice of one indicator starts."""
+        found, up, down = [], 0.0, 0.0
+        for part, ways in outcomes.sort_values("position").groupby(SLICE):
+            found.append((*key, part, up, down))
+            for way in ways.itertuples():
+                carried = up + way.gained_up, down + way.gained_down
+                if max(carried) > self.limit:
+                    break
+            up, down = (way.up, way.down) if way.alarm else map(max, (way.up, way.down), carried)
+        return pd.DataFrame(found)
+
+    def alarms(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The alarms among sorted slices whose rows hold their starting sums."""
         current, up, down = None, 0.0, 0.0
         for batch in batches:
-            sums = []
-            columns = (batch[name].tolist() for name in (*_SLICE_KEY, "z", *_SUMS))
-            for kri_id, part, z, start_up, start_down in zip(*columns):
+            found = []
+            columns = (batch[name].tolist() for name in (*_SLICE_KEY, "z", "up", "down"))
+            for index, kri_id, part, z, *start in zip(batch.index, *columns):
                 if (kri_id, part) != current:
-                    current, up, down = (kri_id, part), start_up, start_down
-                up, down = max(0.0, up + z - self.slack), max(0.0, down - z - self.slack)
-                sums.append((up, down))
+                    current, (up, down) = (kri_id, part), start
+                up, down = self.step(up, down, z)
                 if up > self.limit or down > self.limit:
+                    found.append((index, "up" if up > down else "down", max(up, down)))
                     up = down = 0.0
-            batch[_SUMS] = pd.DataFrame(sums, index=batch.index, columns=_SUMS, dtype=float)
-            yield batch[self.alarming(batch) | ~batch.duplicated(_SLICE_KEY, keep="last")]
-
-    def alarming(self, sums: pd.DataFrame) -> pd.Series:
-        return sums[_SUMS].max(axis=1) > self.limit
+            raised = pd.DataFrame(found, columns=["index", "direction", "score"]).set_index("index")
+            yield batch[["reading_id", "kri_id", "ts"]].join(raised, how="inner")
+
+    def _end_from_zero(self, scores: list[float], first: int, ends: dict) -> tuple[float, float]:
+        """The final sums after a reset before `first`. Runs that share a reset share their end."""
+        resets, sums = [first], (0.0, 0.0)
+        for position in range(first, len(scores)):
+            if resets[-1] in ends:
+                break
+            sums = self.step(*sums, scores[position])
+            if max(sums) > self.limit:
+                resets.append(position + 1)
+                sums = 0.0, 0.0
+        ends.update(dict.fromkeys(resets, ends.get(resets[-1], sums)))
+        return ends[first]
 
 
 def drift_alarms(
     readings: DataFrame, baseline_end: datetime, chart: Chart = Chart(), min_baseline: int = 10
 ) -> DataFrame:
-    """The readings from `baseline_end` on that raise an alarm, with its direction and score."""
+    """The readings from `baseline_end` on that raise an alarm, with its direction and score.
+
+    An indicator needs `min_baseline` earlier readings, not all equal, to be monitored.
+    """
     before = F.col("ts") < baseline_end
     baselines = (
         timed(readings)
@@ -81,43 +126,19 @@ def drift_alarms(
     scores = lookup_join(monitored, materialize(baselines), ["kri_id"]).selectExpr(
         "kri_id", *READING_ORDER, "(value - mean) / deviation AS z"
     )
-    starts = _settle(slices.hot_rows(scores), chart)
+    # One row per slice of the hot indicators, so bounded like the cuts.
+    starts = F.broadcast(
+        slices.hot_rows(scores)
+        .groupBy(*_SLICE_KEY)
+        .applyInPandas(lambda key, rows: chart.outcomes(key, rows), _OUTCOMES)
+        .groupBy("kri_id")
+        .applyInPandas(lambda key, rows: chart.starts(key, rows), _STARTS)
+    )
     return (
-        _walk(slices.assign(scores), starts, "left", chart)
-        .selectExpr(
-            "reading_id",
-            "kri_id",
-            "ts",
-            "if(up > down, 'up', 'down') AS direction",
-            "greatest(up, down) AS score",
-        )
-        .where(F.col("score") > chart.limit)
+        slices.assign(scores)
+        .repartition(*_SLICE_KEY)
+        .join(starts, _SLICE_KEY, "left")
+        .fillna(0.0, ["up", "down"])
+        .sortWithinPartitions(*_SLICE_KEY, *READING_ORDER)
+        .mapInPandas(chart.alarms, _ALARMS)
     )
-
-
-def _walk(sliced: DataFrame, starts: pd.DataFrame, how: str, chart: Chart) -> DataFrame:
-    """Run the chart over each slice from its row in `starts`, or from zero without one."""
-    known = F.broadcast(local_table(sliced.sparkSession, starts, _STARTS_SCHEMA))
-    rows = sliced.repartition(*_SLICE_KEY).join(known, _SLICE_KEY, how).fillna(0.0, _SUMS)
-    return rows.sortWithinPartitions(*_SLICE_KEY, *READING_ORDER).mapInPandas(chart.walk, rows.schema)
-
-
-def _settle(hot: DataFrame, chart: Chart) -> pd.DataFrame:
-    """The sums with which each slice of the hot indicators starts: one small row per slice."""
-
-    def final_sums(starts: pd.DataFrame, how: str) -> pd.DataFrame:
-        last = F.max(F.struct(*READING_ORDER, *_SUMS))
-        ends = _walk(hot, starts, how, chart).groupBy(*_SLICE_KEY)
-        sums = ends.agg(*(last[name].alias(name) for name in _SUMS)).toArrow().to_pandas()
-        sums.loc[chart.alarming(sums), _SUMS] = 0.0
-        return sums.set_index(_SLICE_KEY).sort_index()
-
-    ends = final_sums(pd.DataFrame(columns=[*_SLICE_KEY, *_SUMS]), "left")
-    starts = ends * 0.0
-    while True:
-        inherited = ends.groupby("kri_id").shift(fill_value=0.0)
-        stale = (inherited != starts).any(axis=1)
-        if not stale.any():
-            return starts.reset_index()
-        starts = inherited
-        ends.update(final_sums(starts[stale].reset_index(), "inner"))

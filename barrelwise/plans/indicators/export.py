@@ -39,7 +39,9 @@ class ReadingsExport:
     def read(self, spark: SparkSession) -> DataFrame:
         """The readings of all finished runs, each with its `day`."""
         finished, _ = filesystem.latest_commit(spark, self._notes)
-        rows = spark.read.schema(_SCHEMA).parquet(self.path) if finished else no_rows(spark, _SCHEMA)
+        if not finished:
+            return no_rows(spark, _SCHEMA).drop("run")
+        rows = spark.read.schema(_SCHEMA).parquet(self.path)
         return rows.where(F.col("run") <= finished).drop("run")
 
     @property

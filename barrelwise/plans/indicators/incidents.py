@@ -67,7 +67,8 @@ def co_breach_groups(
     )
     sizes = linked.groupBy("group_id").agg(F.sum("weight").alias("group_size"))
     groups = lookup_join(linked, sizes, ["group_id"])
-    indicators = lookup_join(members.select("kri_id", "signature").distinct(), groups, ["signature"])
+    signatures = members.select("kri_id", "signature").distinct()
+    indicators = lookup_join(signatures, groups, ["signature"])
     return indicators.select("kri_id", "group_id", "group_size", "links")
 
 

@@ -56,7 +56,7 @@ def with_history(entries: DataFrame, readings: DataFrame, n: int = HISTORY_LENGT
 def unable_to_alert(
     readings: DataFrame, rules: DataFrame, as_of: datetime, patience: timedelta = timedelta(days=7)
 ) -> DataFrame:
-    """Indicators with no rule, no threshold, no readings or only old ones: the first that applies."""
+    """Indicators with no rule, no threshold, no readings or only old ones, in that order."""
     counts = is_finite(F.col("value")) & (F.col("ts") <= as_of)
     heard = readings.where("kri_id IS NOT NULL").groupBy("kri_id")
     last_heard = heard.agg(F.max(F.when(counts, F.col("ts"))).alias("last_ts"))

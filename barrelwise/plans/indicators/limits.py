@@ -67,8 +67,8 @@ def _trim_hot(hot: DataFrame, sigmas: float) -> DataFrame:
         if done.all():
             fits = pd.concat(finished)[["kri_id", *_FIT_COLUMNS]]
             return local_table(spark, fits, f"kri_id string, {_FIT}")
-        narrowed = stats.assign(low=stats.low.clip(lower=floor), high=stats.high.clip(upper=ceiling))
-        ranges = narrowed.loc[~done, ["kri_id", "low", "high"]]
+        low, high = stats.low.clip(lower=floor), stats.high.clip(upper=ceiling)
+        ranges = stats.assign(low=low, high=high).loc[~done, ["kri_id", "low", "high"]]
         bounds = F.broadcast(local_table(spark, ranges, "kri_id string, low double, high double"))
         stats = _statistics(hot.join(bounds, "kri_id").where("value BETWEEN low AND high"))
 

@@ -29,7 +29,7 @@ _PEER_SHRINKAGE = 10.0
 
 
 def usual_levels(readings: DataFrame) -> DataFrame:
-    """Each indicator's median `level` and a `spread` that spikes do not inflate, null if it is 0."""
+    """Each indicator's median `level` and a `spread` that spikes do not inflate, null if 0."""
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75])
     robust = F.nullifzero((quartiles[2] - quartiles[0]) / _QUARTILE_SPREAD)
     spread = F.coalesce(robust, F.nullifzero(F.stddev_pop("value")))

@@ -114,7 +114,8 @@ def readings_incremental_export(spark: SparkSession, data_dir: str) -> DataFrame
 
 def daily_database_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each day of the mid-rate and readings tables into a SQL report table."""
-    midrates, readings = (table_view(spark, data_dir, name) for name in ("midrates", "kri_readings"))
+    midrates = table_view(spark, data_dir, "midrates")
+    readings = table_view(spark, data_dir, "kri_readings")
     target = scratch_sql_table(spark, "daily_summary")
     run_daily_summary(spark, midrates, readings, target, REPORT_DATE)
     return current_summaries(spark, target)

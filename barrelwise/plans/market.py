@@ -42,7 +42,7 @@ def daily_closes(series: DataFrame, keys: Sequence[str], value: str) -> DataFram
 
 
 def in_force_on(dated: DataFrame, *closes: DataFrame) -> DataFrame:
-    """One row for each `day` of `dated` or the `closes`, with every series' latest close by then."""
+    """Each `day` of `dated` or of the `closes`, with every series' latest close by then."""
     calendar = dated.select("day").distinct()
     for series in closes:
         calendar = calendar.join(series, "day", "full")

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from barrelwise.functions import markup
 from barrelwise.functions.times import parse_long_date, whole_seconds
+from barrelwise.operators.joins import as_of_join
+from barrelwise.plans.feeds.decode import valid_ticks
+from barrelwise.plans.market import usable_ticks
 from barrelwise.plans.pages import extract
+from barrelwise.workspace import materialize
 
 
 def layout_audit(fx_pages: DataFrame, policy_pages: DataFrame, quote_pages: DataFrame) -> DataFrame:
@@ -45,3 +49,25 @@ def caption_staleness(fx_pages: DataFrame, max_age_days: int = 1) -> DataFrame:
     )
     age = F.datediff("captured_at", "caption_date")
     return dated.withColumns({"age_days": age, "stale": age > max_age_days})
+
+
+def against_feed(
+    quote_pages: DataFrame,
+    messages: DataFrame,
+    tolerance: float = 0.02,
+    max_age_seconds: int = 3600,
+) -> DataFrame:
+    """Each price read from a page beside the live feed's last tick of that symbol.
+
+    The two are independent sources, so a `diverges` beyond the relative `tolerance` points to a
+    wrong element on the page or a bad tick. It is null without a tick that is recent enough.
+    """
+    shown = extract.page_ticks(quote_pages).where("price > 0")
+    fed = usable_ticks(valid_ticks(messages)).toDF("symbol", "feed_ts", "feed_price")
+    # The join reads its sides several times, and both are costly to parse.
+    sides = materialize(shown.select("page_id", "symbol", "ts", "price")), materialize(fed)
+    recent = F.unix_seconds("ts") - F.unix_seconds("feed_ts") <= max_age_seconds
+    deviation = F.col("price") / F.col("feed_price") - 1
+    return as_of_join(*sides, "ts", "feed_ts", ["symbol"]).withColumns(
+        {"deviation": deviation, "diverges": F.when(recent, F.abs(deviation) > tolerance)}
+    )

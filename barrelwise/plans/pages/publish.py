@@ -38,10 +38,16 @@ def publish_fx_quotes(
 ) -> DataFrame:
     """Publish one keyless message per quote on the exchange-rate pages, and return the quotes."""
     extracted = materialize(extract.fx_quotes(pages, container_id))
+    deliver_fx_quotes(extracted, destination, rejects_folder, load)
+    return accepted(extracted).select(*_QUOTE, "message")
+
+
+def deliver_fx_quotes(
+    extracted: DataFrame, destination: Topic, rejects_folder: str, load: str
+) -> None:
+    """Send `fx_quotes` to the topic or to the rejects. They are read once for each."""
     rejected_rows(rejects_folder).write(rejected(extracted), load)
-    quotes = accepted(extracted).select(*_QUOTE, "message")
-    destination.publish(envelopes(quotes, "message"), load)
-    return quotes
+    destination.publish(envelopes(accepted(extracted), "message"), load)
 
 
 def publish_page_ticks(
@@ -86,17 +92,18 @@ def all_feed_messages(
 ) -> DataFrame:
     """The messages of all three feeds, each with its `shape`, its origin and its key."""
 
-    def feed(shape: str, rows: DataFrame, row_no, key, time) -> DataFrame:
+    def feed(shape: str, rows: DataFrame, row_no: Column, key: Column, time: Column) -> DataFrame:
         return (
             accepted(rows)
             .select(F.lit(shape), "page_id", row_no, key, time, "message")
             .toDF("shape", "page_id", "row_no", "key_text", "time_text", "message")
         )
 
-    keyless = F.lit(None).cast("string")
-    fx = feed("fx", extract.fx_quotes(fx_pages), "row_no", keyless, wire_time(F.col("captured_at")))
-    policy = feed("policy", extract.policy_records(policy_pages), "row_no", keyless, "date_text")
-    ticks = feed("tick", extract.page_ticks(quote_pages), F.lit(1), "symbol", wire_time(F.col("ts")))
+    row, keyless = F.col("row_no"), F.lit(None).cast("string")
+    fetched = wire_time(F.col("fetched_at"))
+    fx = feed("fx", extract.fx_quotes(fx_pages), row, keyless, fetched)
+    policy = feed("policy", extract.policy_records(policy_pages), row, keyless, F.col("date_text"))
+    ticks = feed("tick", extract.page_ticks(quote_pages), F.lit(1), F.col("symbol"), fetched)
     return fx.union(policy).union(ticks)
 
 

@@ -46,3 +46,8 @@ def page_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def fx_caption_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old each rate page's printed date was at capture, to find old rates stamped as new."""
     return audits.caption_staleness(read_table(spark, data_dir, "fx_pages"))
+
+
+def quote_feed_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices on quote pages checked against what the live feed said at the time."""
+    return audits.against_feed(*read_tables(spark, data_dir, "quote_pages", "feed_messages"))

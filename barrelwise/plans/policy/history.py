@@ -23,7 +23,7 @@ def last_seen(decisions: DataFrame) -> DataFrame:
 
 
 def rate_periods(decisions: DataFrame) -> DataFrame:
-    """Runs of `last_seen` decisions with the same rate. `valid_to` is exclusive, null at the end."""
+    """Runs of `last_seen` decisions with one rate. `valid_to` is exclusive, null at the end."""
     by_date = Window.orderBy("decision_date")
     numbered = decisions.withColumns(
         {
@@ -48,13 +48,17 @@ class PolicyHistory:
 
     @property
     def decisions(self) -> MergeTable:
-        schema = "decision_date date, rate_pct double, fetched_at timestamp, page_id bigint, row_no int"
-        return MergeTable(f"{self.path}/decisions", schema)
+        return MergeTable(
+            f"{self.path}/decisions",
+            "decision_date date, rate_pct double, fetched_at timestamp, page_id bigint, row_no int",
+        )
 
     @property
     def periods(self) -> MergeTable:
-        schema = "valid_from date, valid_to date, rate_pct double, decisions bigint, change_pct double"
-        return MergeTable(f"{self.path}/periods", schema)
+        return MergeTable(
+            f"{self.path}/periods",
+            "valid_from date, valid_to date, rate_pct double, decisions bigint, change_pct double",
+        )
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.periods.read(spark)

@@ -40,7 +40,8 @@ def compact(landed_ticks: DataFrame, folder: str) -> None:
     folded = ticks.groupBy(*ticks.columns).agg(F.count("*").alias("copies"))
 
     def check_counts(written: DataFrame) -> None:
-        entries = written.select(*DATE_COLUMNS, "copies").union(ticks.select(*DATE_COLUMNS, F.lit(-1)))
+        owed = ticks.select(*DATE_COLUMNS, F.lit(-1))
+        entries = written.select(*DATE_COLUMNS, "copies").union(owed)
         surplus = entries.groupBy(*DATE_COLUMNS).agg(F.sum("copies").alias("surplus"))
         if examples := surplus.where("surplus <> 0").take(5):
             raise CompactionError(f"row counts differ, for example: {examples}")
@@ -56,7 +57,8 @@ def run_compaction(spark: SparkSession, landed: LandedFolder, folder: str) -> Da
 
 def missing_ticks(ticks: DataFrame, quote_pages: DataFrame) -> DataFrame:
     """For each symbol and clock hour without a usable tick, the first page that offers a price."""
-    hour, key = period_start(F.col("ts"), MICROS_PER_HOUR).alias("hour_start"), ["symbol", "hour_start"]
+    key = ["symbol", "hour_start"]
+    hour = period_start(F.col("ts"), MICROS_PER_HOUR).alias("hour_start")
     offers = page_ticks(quote_pages).where("price > 0")
     earliest = first_per_key(
         offers.select("symbol", hour, "fetched_at", "page_id", "ts", "price"),

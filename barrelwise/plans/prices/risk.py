@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barrelwise.functions.expressions import let
 from barrelwise.operators.slices import SLICE, Slices
 from barrelwise.plans.market import (
     BENCHMARK,
@@ -154,8 +153,10 @@ def forecast_closes(
     history = by_day("symbol")
 
     def past_quantile(name: str, length: int, share: float) -> Column:
-        past = F.sort_array(F.collect_list(name).over(history.rowsBetween(-length, -1)))
-        return let(past, lambda x: F.get(x, F.least(F.size(x), F.ceil(share * (F.size(x) + 1))) - 1))
+        past = history.rowsBetween(-length, -1)
+        size = F.count(name).over(past)
+        rank = F.least(size, F.ceil(share * (size + 1)))
+        return F.get(F.sort_array(F.collect_list(name).over(past)), rank - 1)
 
     known = F.count_if(F.col("day") < first_day).over(Window.partitionBy("symbol"))
     reach = F.exp(F.least(F.expr("coalesce(bound * scale * horizon, 0)"), F.lit(_MAX_LOG_REACH)))

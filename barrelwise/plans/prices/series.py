@@ -96,9 +96,8 @@ def time_weighted(ticks: DataFrame) -> DataFrame:
 
 def in_local_currency(ticks: DataFrame, midrates: DataFrame) -> DataFrame:
     """Every tick at the last mid-rate captured at or before it; null before the first rate."""
-    rates = oil_currency_rates(midrates).groupBy(F.col("ts").alias("rate_ts"))
-    highest = rates.agg(F.max("midrate").alias("midrate"))
-    priced = as_of_join(usable_ticks(ticks), highest, "ts", "rate_ts")
+    rates = oil_currency_rates(midrates).withColumnRenamed("ts", "rate_ts")
+    priced = as_of_join(usable_ticks(ticks), rates, "ts", "rate_ts")
     return priced.withColumn("local_price", F.col("price") * F.col("midrate"))
 
 

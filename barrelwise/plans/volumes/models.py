@@ -68,8 +68,8 @@ def profile_clusters(records: DataFrame, clusters: int = 4) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector("profile"))
     model = _fit_until_stable(points, clusters)
     centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
-    distance = _distance(F.col("profile"), centres[F.col("cluster_id")])
-    return model.transform(points).select(*profiles.columns, "cluster_id", distance.alias("distance"))
+    distance = _distance(F.col("profile"), centres[F.col("cluster_id")]).alias("distance")
+    return model.transform(points).select(*profiles.columns, "cluster_id", distance)
 
 
 def _fit_until_stable(points: DataFrame, clusters: int) -> KMeansModel:

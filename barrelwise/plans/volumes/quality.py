@@ -9,7 +9,14 @@ from barrelwise.functions.text import fold_name
 from barrelwise.functions.times import parse_time
 from barrelwise.operators.joins import lookup_join
 from barrelwise.operators.ranking import exact_median
-from barrelwise.plans.volumes.records import PLACE, VolumeMode, readable, typed, with_place
+from barrelwise.plans.volumes.records import (
+    PLACE,
+    TOTAL_VOLUME,
+    VolumeMode,
+    readable,
+    typed,
+    with_place,
+)
 from barrelwise.sources.stored import AppendTable
 from barrelwise.sources.volume_csv import FIELDS, HEADER_LINE, delivery_records
 from barrelwise.workspace import cached, materialize
@@ -53,9 +60,8 @@ def run_quarantine(deliveries: DataFrame, output_folder: str, load: str) -> None
 
 def cast_audit(deliveries: DataFrame) -> DataFrame:
     """Per file, how many volumes and how many barrels survive each `VolumeMode`."""
-    volumes = delivery_records(deliveries).select(
-        "file_id", "line_no", *(mode.parse(F.col("volume")).alias(mode.value) for mode in VolumeMode)
-    )
+    readings = (mode.parse(F.col("volume")).alias(mode.value) for mode in VolumeMode)
+    volumes = delivery_records(deliveries).select("file_id", "line_no", *readings)
     with_empty_files = volumes.unionByName(deliveries.select("file_id"), allowMissingColumns=True)
     return with_empty_files.groupBy("file_id").agg(
         F.count("line_no").alias("records"),
@@ -64,6 +70,33 @@ def cast_audit(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def restatements(deliveries: DataFrame) -> DataFrame:
+    """For each name delivered more than once, how its last delivery differs from its first.
+
+    Records are compared typed and in any order, so a plain copy adds and removes nothing.
+    """
+    arrival = F.struct("arrived_at", "file_id")
+    versions = deliveries.groupBy("file_name").agg(
+        F.count("*").alias("deliveries"),
+        F.min(arrival)["file_id"].alias("first_file_id"),
+        F.max(arrival)["file_id"].alias("last_file_id"),
+    )
+    repeated = versions.where("deliveries > 1")
+    signs = repeated.selectExpr("stack(2, first_file_id, -1, last_file_id, 1) AS (file_id, sign)")
+    differences = (
+        typed(delivery_records(deliveries.join(signs, "file_id")))
+        .groupBy("file_name", *FIELDS)
+        .agg(F.sum("sign").alias("net"))
+        .groupBy("file_name")
+        .agg(
+            F.expr("sum(greatest(net, 0))").alias("added"),
+            F.expr("sum(greatest(-net, 0))").alias("removed"),
+            F.expr("sum(net * volume)").cast(TOTAL_VOLUME).alias("volume_change"),
+        )
+    )
+    return repeated.join(differences, "file_name", "left").fillna(0)
+
+
 def name_variants(records: DataFrame) -> DataFrame:
     """City spellings that differ only in case or padding, each mapped to the commonest of them."""
     spellings = (

@@ -43,6 +43,11 @@ def volume_cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cast_audit(read_table(spark, data_dir, "volume_files"))
 
 
+def volume_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which files delivered again were plain copies, and what the others changed."""
+    return quality.restatements(read_table(spark, data_dir, "volume_files"))
+
+
 def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings of one city that reports would count apart, mapped to the usual one."""
     return quality.name_variants(read_table(spark, data_dir, "volume_rows"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -79,11 +78,3 @@ def daily_totals(volumes: DataFrame, *more_keys: str) -> DataFrame:
     return volumes.groupBy(F.to_date("ts").alias("day"), "province", *more_keys).agg(
         F.count("*").alias("reports"), F.sum("volume").alias("total_volume")
     )
-
-
-def add_totals(totals: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Add up rows that are `reports` and `total_volume` already."""
-    return totals.groupBy(*keys).agg(
-        F.sum("reports").alias("reports"),
-        F.sum("total_volume").cast(TOTAL_VOLUME).alias("total_volume"),
-    )

@@ -33,7 +33,7 @@ def landed_range(spark: SparkSession, landed: LandedFolder, first: date, last: d
 
 
 def monthly_rollup(records: DataFrame) -> DataFrame:
-    """Monthly figures per city, per province and in total, with the change from the month before."""
+    """Monthly figures per city, province and in total, with the change from the month before."""
     monthly = readable(records).withColumn("month_start", month_start(F.col("ts")))
     # Rolling up the records directly would aggregate each of them three times.
     cities = monthly.groupBy("month_start", *PLACE).agg(

@@ -12,6 +12,7 @@ MIN_SLICE_ROWS = "spark.barrelwise.minSliceRows"
 MAX_BROADCAST_BYTES = "spark.barrelwise.maxBroadcastBytes"
 JDBC_DATABASES = "spark.barrelwise.jdbc"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -32,7 +33,11 @@ def build_session(
 ) -> SparkSession:
     """Start a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Spark lists files with one task per path, which takes longer than reading small files.
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, shuffle_partitions(spark))
+    return spark
 
 
 def use_utc(spark: SparkSession) -> None:

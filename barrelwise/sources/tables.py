@@ -67,7 +67,9 @@ def stream_parquet(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _use_all_cores(reader.parquet(path, recursiveFileLookup=True), path, name)
+    rows = reader.parquet(path, recursiveFileLookup=True)
+    # A folder that is small now may not stay so.
+    return _use_all_cores(rows, path, name) if filesystem.is_file(spark, path) else rows
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

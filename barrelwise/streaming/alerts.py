@@ -62,6 +62,7 @@ def raise_alerts(
         state = snapshot.read()
         with cached(judged(batch, rules).select(state.columns)) as arrived:
             alerts.write(transitions(arrived, state), load)
-            snapshot.replace([], last_per_key(state.union(arrived), ["kri_id"], READING_ORDER), load)
+            newest = last_per_key(state.union(arrived), ["kri_id"], READING_ORDER)
+            snapshot.replace([], newest, load)
 
     return start_batches(readings, handle, checkpoint, trigger)

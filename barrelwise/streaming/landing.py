@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from barrelwise.plans.feeds.decode import decode, rejects_of, ticks_of
+from barrelwise.plans.feeds.decode import decode, rejects_of, valid_ticks
 from barrelwise.plans.volumes.records import VolumeMode, for_landing
 from barrelwise.sources.landed import LandedFolder
 from barrelwise.sources.topics import Topic
@@ -45,7 +45,10 @@ def land_ticks(
     Quotes and policy-rate records are passed over. Each output has its own query, because that is
     what makes Spark's file sink exactly-once.
     """
-    decoded = decode(source.stream(spark))
-    ticks = output.stream_writer(ticks_of(decoded).select("symbol", "ts", "price"))
-    rejects = rejects_of(decoded, "tick").writeStream.format("parquet").option("path", rejects_folder)
-    return start(ticks, f"{checkpoint}/ticks", trigger), start(rejects, f"{checkpoint}/rejects", trigger)
+    messages = source.stream(spark)
+    ticks = output.stream_writer(valid_ticks(messages).select("symbol", "ts", "price"))
+    rejects = rejects_of(decode(messages), "tick").writeStream.format("parquet")
+    return (
+        start(ticks, f"{checkpoint}/ticks", trigger),
+        start(rejects.option("path", rejects_folder), f"{checkpoint}/rejects", trigger),
+    )

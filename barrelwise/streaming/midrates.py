@@ -13,8 +13,8 @@ from barrelwise.plans.feeds.decode import (
     midrate_rows,
     rejects_of,
 )
-from barrelwise.plans.pages.extract import FX_CONTAINER
-from barrelwise.plans.pages.publish import publish_fx_quotes
+from barrelwise.plans.pages.extract import FX_CONTAINER, fx_quotes
+from barrelwise.plans.pages.publish import deliver_fx_quotes
 from barrelwise.sources.sql import SqlTable
 from barrelwise.sources.stored import AppendTable
 from barrelwise.sources.topics import Topic
@@ -57,7 +57,8 @@ def publish_pages(
     """Publish the quotes of a stream of exchange-rate pages."""
 
     def publish_batch(batch: DataFrame, load: str) -> None:
-        publish_fx_quotes(batch, destination, rejects_folder, load, container_id)
+        with cached(fx_quotes(batch, container_id)) as extracted:
+            deliver_fx_quotes(extracted, destination, rejects_folder, load)
 
     return start_batches(pages, publish_batch, checkpoint, trigger)
 
@@ -82,8 +83,8 @@ def run_currency_path(
     try:
         if trigger == CATCH_UP:
             publisher.awaitTermination()
-        rejects = f"{rejects_folder}/messages"
-        loader = load_midrates(pages.sparkSession, topic, target, rejects, f"{checkpoint}/load", trigger)
+        spark, rejects = pages.sparkSession, f"{rejects_folder}/messages"
+        loader = load_midrates(spark, topic, target, rejects, f"{checkpoint}/load", trigger)
         wait_for(publisher, loader)
     finally:
         publisher.stop()

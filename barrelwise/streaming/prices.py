@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barrelwise.functions.times import MICROS_PER_HOUR, period_start
 from barrelwise.operators.ranking import last_per_key
-from barrelwise.plans.feeds.decode import ARRIVAL_ORDER, decode, ticks_of
+from barrelwise.plans.feeds.decode import ARRIVAL_ORDER, decode, valid_ticks
 from barrelwise.plans.market import OIL_CURRENCY, usable_ticks
 from barrelwise.plans.prices.bars import BAR_COLUMNS, combine_bars, single_tick_bars
 from barrelwise.sources.stored import MergeTable
@@ -32,7 +32,7 @@ def keep_bars(
     spark: SparkSession, source: Topic, folder: str, checkpoint: str, trigger: str = HALF_HOURLY
 ) -> StreamingQuery:
     """Keep a bar for every symbol and half hour, by the ticks' own times."""
-    ticks = usable_ticks(ticks_of(decode(source.stream(spark))))
+    ticks = usable_ticks(valid_ticks(source.stream(spark)))
     bars = single_tick_bars(ticks, period_start(F.col("ts"), _HALF_HOUR).alias("window_start"))
     return start_reducing(
         bars, lambda rows: combine_bars(rows, "window_start"), _bars(folder), checkpoint, trigger
@@ -65,7 +65,7 @@ def keep_sessions(
     Ticks of the same clock half hour always share a session, so one stretch per half hour is
     stored. A late tick then changes a single row, even if it joins two long sessions.
     """
-    ticks = ticks_of(decode(source.stream(spark))).where("symbol IS NOT NULL")
+    ticks = valid_ticks(source.stream(spark)).where("symbol IS NOT NULL")
     stretches = ticks.selectExpr("symbol", "ts AS first_ts", "ts AS last_ts", "1L AS ticks")
     slot = period_start(F.col("first_ts"), _HALF_HOUR)
     return start_reducing(
@@ -133,6 +133,9 @@ def keep_local_prices(
         rates = both.where("symbol IS NULL").select("day", "rate")
         return both.drop("rate").join(rates, "day", "left")
 
+    def merge(batch: DataFrame, load: str) -> None:
+        table.merge(closes(batch), rejoin, load)
+
     is_tick = F.expr("route = 'ticks' AND symbol IS NOT NULL")
     is_rate = (F.col("route") == "quotes") & (F.col("currency") == OIL_CURRENCY)
     observations = (
@@ -145,9 +148,7 @@ def keep_local_prices(
             F.when(is_rate, F.struct("ts", "value")).alias("rate"),
         )
     )
-    return start_batches(
-        observations, lambda batch, load: table.merge(closes(batch), rejoin, load), checkpoint, trigger
-    )
+    return start_batches(observations, merge, checkpoint, trigger)
 
 
 def read_local_prices(spark: SparkSession, folder: str) -> DataFrame:

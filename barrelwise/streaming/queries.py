@@ -11,8 +11,9 @@ from barrelwise.sources.sql import scratch_sql_table
 from barrelwise.sources.tables import SCHEMAS, read_table, stream_table, table_path
 from barrelwise.sources.topics import FolderTopic
 from barrelwise.sources.volume_csv import delivery_records
-from barrelwise.streaming import alerts, landing, midrates, prices, routing, snapshots, tail, volumes
+from barrelwise.streaming import alerts, landing, midrates, prices, routing, snapshots, tail
 from barrelwise.streaming.runner import CATCH_UP, wait_for
+from barrelwise.streaming.volumes import keep_weekly_totals, weekly_totals_table
 from barrelwise.workspace import new_folder
 
 JOINED_AT = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -42,8 +43,8 @@ def price_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def midrate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the topic's currency quotes into a SQL table."""
     folder, target = new_folder(spark, "midrate_load"), scratch_sql_table(spark, "midrates")
-    rejects, checkpoint = f"{folder}/rejects", f"{folder}/checkpoint"
-    wait_for(midrates.load_midrates(spark, _archive(data_dir), target, rejects, checkpoint, CATCH_UP))
+    topic, rejects, checkpoint = _archive(data_dir), f"{folder}/rejects", f"{folder}/checkpoint"
+    wait_for(midrates.load_midrates(spark, topic, target, rejects, checkpoint, CATCH_UP))
     return target.read(spark).withColumnRenamed("timestamp", "ts")
 
 
@@ -103,8 +104,8 @@ def stream_weekly_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "weekly_volumes")
     output, checkpoint = f"{folder}/output", f"{folder}/checkpoint"
     records = delivery_records(stream_table(spark, data_dir, "volume_files"))
-    wait_for(volumes.keep_weekly_totals(records, output, checkpoint, CATCH_UP))
-    return volumes.weekly_totals_table(output).read(spark)
+    wait_for(keep_weekly_totals(records, output, checkpoint, CATCH_UP))
+    return weekly_totals_table(output).read(spark)
 
 
 def stream_breach_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

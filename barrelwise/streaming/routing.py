@@ -25,7 +25,7 @@ ROUTES = {
     ),
     "ticks": "symbol string, ts timestamp, price double",
     "policy": "date_text string, rate_text string",
-    "rejects": "msg_key binary, msg_value binary",
+    "rejects": "reason string, msg_key binary, msg_value binary",
 }
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barrelwise.operators.ranking import first_per_key
-from barrelwise.plans.feeds.decode import ARRIVAL_ORDER, decode, quotes_of
+from barrelwise.plans.feeds.decode import ARRIVAL_ORDER, valid_quotes
 from barrelwise.sources.stored import MergeTable
 from barrelwise.sources.topics import Topic
 from barrelwise.streaming.runner import HALF_HOURLY, start_batches
@@ -16,7 +16,7 @@ _QUOTE_KEY = ["currency", "captured_at"]
 
 def first_quotes(messages: DataFrame) -> DataFrame:
     """Of a batch of messages, the first quote to arrive for each currency and capture time."""
-    return first_per_key(quotes_of(decode(messages)), _QUOTE_KEY, ARRIVAL_ORDER).drop("appended_at")
+    return first_per_key(valid_quotes(messages), _QUOTE_KEY, ARRIVAL_ORDER).drop("appended_at")
 
 
 def unique_quotes_table(folder: str) -> MergeTable:

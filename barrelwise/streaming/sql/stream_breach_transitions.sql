@@ -1,6 +1,8 @@
 -- uses: judged_readings
 WITH in_time AS (
-    SELECT * FROM judged_readings QUALIFY ts = max(ts) OVER (PARTITION BY kri_id ORDER BY reading_id)
+    SELECT *
+    FROM judged_readings
+    QUALIFY ts = max(ts) OVER (PARTITION BY kri_id ORDER BY reading_id)
 )
 SELECT reading_id, kri_id, ts, value, if(breach, 'raised', 'cleared') AS event
 FROM in_time

@@ -6,13 +6,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from barrelwise import filesystem
 from barrelwise.session import is_single_process
 
+_made: ContextVar[list[str] | None] = ContextVar("folders_made", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-process session may go without naming one."""
@@ -27,9 +31,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/barrelwise-{application}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. It stays unless it is made inside `tidy`."""
+    path = f"{shared_folder(spark)}/barrelwise/{purpose}-{uuid.uuid4().hex}"
+    if (made := _made.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def tidy(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the `new_folder`s that were made in it, and nothing else.
+
+    Results are read lazily from such folders, so write or collect them inside the block.
+    """
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for path in made:
+            system, location = filesystem.resolve(spark, path)
+            system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -146,7 +146,8 @@ class _Maker(Random):
         return self.page("history", f"<table>{table}<tfoot>{self.row('end')}</tfoot></table>")
 
     def quote_page(self) -> str | None:
-        price = self.mostly(f"{self.uniform(60, 63):.2f}", [*ODD_NUMBERS[1:], "<span>6</span>1"], 0.7)
+        odd_prices = [*ODD_NUMBERS[1:], "<span>6</span>1"]
+        price = self.mostly(f"{self.uniform(60, 63):.2f}", odd_prices, 0.7)
         span = "<span class='{}'>{}</span>".format
         odd = ["px(a) bigger", "PX(A) BIG", "big px(a)", "pxa big"]
         html = (
@@ -169,7 +170,7 @@ class _Maker(Random):
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     make = _Maker(seed)
     symbols, currencies = ["CRUDE", "crude", "LIGHT", ""], ["DLR", "AVK", "dlr", "𝒵", "ｚ"]
-    periods = [("2022-12-20", 60, 700), ("2023-09-25", 12, 200), ("2023-12-29", 6, 100)]
+    periods = [("2022-12-20", 60, 700), ("2023-09-25", 12, 200), ("2023-12-31", 1, 400)]
 
     def series(names: list) -> list[tuple]:
         rows = [make.observation(names, day, days) for day, days, n in periods for _ in range(n)]
@@ -179,6 +180,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     def arrival() -> datetime:
         return make.time("2023-12-30", 4)
 
+    def recipient() -> str | None:
+        return make.mostly("a@example.org", [None, "b@example.org"], 0.7)
+
     readings = [make.reading(day, 12) for day in ("2023-09-25", "2024-01-22") for _ in range(600)]
     readings += [("old", utc("2024-01-25"), 1.0, "Bo"), ("older", utc("2024-01-24"), 1.0, "Bo")]
     kinds = ["Higher Better", "Lower Better", "higher better", "Higher Better ", None]
@@ -207,7 +211,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "kri_readings": [(2**33 + n, *reading) for n, reading in enumerate(readings)],
         "kri_watchlist": [(n, *make.reading("2024-01-31", 1)) for n in range(80)],
         "kri_rules": [
-            (name, thresholds.get(name, 100.0), make.choice(kinds), make.mostly("a@example.org", [None, "b@example.org"], 0.7))
+            (name, thresholds.get(name, 100.0), make.choice(kinds), recipient())
             for name in ruled
         ],
     }

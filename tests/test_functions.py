@@ -80,7 +80,8 @@ def test_decoding_undoes_encoding_once_or_twice(spark, values):
         return payloads.string_field(payloads.parse_payload(payload)[payloads.DATE])
 
     once = evaluate(spark, lambda value: payloads.policy_payload(value, value), values)
-    assert evaluate(spark, read_date, once + [json.dumps(payload) for payload in once]) == values * 2
+    twice = [json.dumps(payload) for payload in once]
+    assert evaluate(spark, read_date, once + twice) == values * 2
 
 
 def test_only_standard_json_objects_have_a_shape(spark):
@@ -98,9 +99,9 @@ def test_only_standard_json_objects_have_a_shape(spark):
 
 
 def test_entities_decode_as_in_a_browser(spark):
-    texts = ["a&nbsp;b", "&amp;lt;", "&#65;&#x1F600;&#0000066", "&#0;&#xD800;&#99999999999;", "&",
-             "&nosuch; R&D", "&percnt;&eacute;&nbsp1", "&#xFEFF;"]
-    check(spark, markup.decode_entities, {raw: html.unescape(raw) for raw in texts})
+    named = ["a&nbsp;b", "&amp;lt;", "&", "&nosuch; R&D", "&percnt;&eacute;&nbsp1"]
+    numeric = ["&#65;&#x1F600;&#0000066", "&#0;&#xD800;&#99999999999;", "&#xFEFF;"]
+    check(spark, markup.decode_entities, {raw: html.unescape(raw) for raw in named + numeric})
 
 
 def table_texts(page):
@@ -108,7 +109,7 @@ def table_texts(page):
 
 
 def test_tables_end_with_their_container_and_need_their_end_tag(spark):
-    table = "<table><tr><td>1<td>2<tr><th>3</table>"
+    table = "<table><tr><td class=a><b>1</b><td><div a>2</div><tr><th>3</table>"
     cases = {
         f"<div id=fx><div><div></div></div>{table}</div>": [["1", "2"], ["3"]],
         f"<div id=fx><div id=fx></div></div>{table}": None,

@@ -52,7 +52,7 @@ def test_volume_report(run, drop_folder, tmp_path, caplog, capsys):
     for _ in range(2):
         run("volume-report", drop_folder, tmp_path / "report")
     (written,) = (tmp_path / "report").rglob("*.csv")
-    assert written.read_text().splitlines() == ["city,max_volume", "Alda,12", '"Bo, Pier ",30', "Cy,"]
+    assert written.read_text() == 'city,max_volume\nAlda,12\n"Bo, Pier ",30\nCy,\n'
     assert "3 rows, 4 columns (ts string, volume string, province string," in caplog.text
     assert re.findall(r"volume (\w+) at", caplog.text)[:3] == ["None", "12", "30"]
     assert re.search(r"total +\|NULL +\|42", capsys.readouterr().out)
@@ -63,7 +63,8 @@ def test_volume_files_are_landed_validated_and_merged(spark, run, drop_folder, t
     run("volume-range", tmp_path / "landed", "2024-01-01", "2024-01-01", tmp_path / "range")
     assert_rows(spark.read.parquet(f"{tmp_path}/range"), [(date(2024, 1, 1), "P", 1, 12.75)])
     run("validate-volumes", drop_folder, tmp_path / "valid", "monday")
-    assert_rows(spark.read.parquet(f"{tmp_path}/valid/quarantine").select("reason"), [("bad_time",)])
+    quarantined = spark.read.parquet(f"{tmp_path}/valid/quarantine")
+    assert_rows(quarantined.select("reason"), [("bad_time",)])
     run("merge-deliveries", drop_folder, tmp_path / "current")
     assert CurrentVolumes(f"{tmp_path}/current").read(spark).count() == 3
     run("refresh-totals", drop_folder, tmp_path / "totals")
@@ -71,9 +72,10 @@ def test_volume_files_are_landed_validated_and_merged(spark, run, drop_folder, t
 
 
 def test_quotes_are_published_and_the_rest_kept_with_reasons(spark, run, tmp_path):
-    table = box("Mata Uang|Nilai|Kurs Jual|Kurs Beli", "DLR |1|9.500,50|9.400,00", "A|1", " |1|1|1", "B|1|-|1")
+    heading = "Mata Uang|Nilai|Kurs Jual|Kurs Beli"
+    table = box(heading, "DLR |1|9.500,50|9.400,00", "A|1", " |1|1|1", "B|1|-|1")
     fetched = pages(tmp_path, "fx_pages", table, None, table.replace("a.b", "axb"))
-    run("publish-quotes", fetched, tmp_path / "topic", tmp_path / "bad", "x", "--container-id", "a.b")
+    run("publish-quotes", fetched, tmp_path / "topic", tmp_path / "bad", "x", "--container-id=a.b")
     (message,) = FolderTopic(f"{tmp_path}/topic").read(spark).collect()
     assert message.msg_key is None
     assert json.loads(message.msg_value) == {
@@ -124,13 +126,15 @@ def risk_views(spark):
 
 def test_the_digest_lists_oldest_first_and_replaces_only_its_date(spark, run, risk_views, tmp_path):
     def digest(day: str, recipient: str, *options: str) -> None:
-        run("watchlist-digest", "watchlist", "readings", "rules", day, recipient, tmp_path, *options)
+        tables = "watchlist", "readings", "rules"
+        run("watchlist-digest", *tables, day, recipient, tmp_path, *options)
 
     digest("2024-02-01", "old@example.org")
     digest("2024-02-02", "desk@example.org", "--breaches-only")
     digest("2024-02-01", "desk@example.org")
     full, breaches = Outbox(str(tmp_path)).read(spark).orderBy("report_date").collect()
-    assert (full.recipient, full.subject) == ("desk@example.org", "Risk indicators, 01 February, 2024")
+    assert full.recipient == "desk@example.org"
+    assert full.subject == "Risk indicators, 01 February, 2024"
     assert re.findall("<th>(.*?)</th>", full.html) == ["No", "Value", "City", "Date"]
     assert "<td>9</td><td>12.00</td><td>&lt;A &amp; B&gt;</td><td>2024-01-01 12:00:00" in full.html
     values = re.compile(r"(\d+)\.00")

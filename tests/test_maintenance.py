@@ -132,7 +132,7 @@ def test_compaction_folds_repeats_and_changes_no_value(spark, tmp_path, landed_t
     assert len(compacted.inputFiles()) == 2
 
 
-def test_a_compaction_that_lost_rows_never_becomes_current(spark, tmp_path, landed_ticks, monkeypatch):
+def test_a_lossy_compaction_never_becomes_current(spark, tmp_path, landed_ticks, monkeypatch):
     folder = f"{tmp_path}/compact"
     before = rows_of(archive.run_compaction(spark, landed_ticks, folder))
     monkeypatch.setattr(stored, "cluster_for_writing", lambda rows, *_: rows.limit(1))

@@ -45,7 +45,8 @@ def held_out_volumes(data_dir: str) -> pd.DataFrame:
 
 def test_volume_forecast_covers_the_held_out_days(spark, data_dir):
     result = rows_of(volumes.volume_forecast(spark, data_dir))
-    assert_rows([row[:4] for row in result], [row[:4] for row in tuples(held_out_volumes(data_dir))])
+    expected = held_out_volumes(data_dir).drop(columns="usual")
+    assert_rows([row[:4] for row in result], tuples(expected))
     assert all(0 < row[4] < np.inf for row in result)
 
 
@@ -60,8 +61,8 @@ def test_volume_forecast_ignores_held_out_volumes(spark, sample_dir):
     altered = records.withColumn(
         "volume", F.expr("if(ts >= '2023-12', translate(volume, '123', '789'), volume)")
     )
-    first, second = (forecast(rows, date(2023, 12, 1)).drop("actual") for rows in (records, altered))
-    assert_rows(first, rows_of(second))
+    first, second = (forecast(rows, date(2023, 12, 1)) for rows in (records, altered))
+    assert_rows(first.drop("actual"), rows_of(second.drop("actual")))
 
 
 def test_profile_clusters_are_stable(spark, data_dir):

@@ -46,12 +46,13 @@ def test_sliced_windows_equal_plain_windows(spark, skewed, keys, min_rows):
     with setting(spark, MIN_SLICE_ROWS, min_rows):
         slices = Slices.plan(skewed, keys, ["at", "id"])
     series = Window.partitionBy(*keys).orderBy("at", "id")
-    first, last = Window.unboundedPreceding, Window.unboundedFollowing
-    frames = {"before": (first, -1), "through": (first, 0), "after": (1, last), "all": (first, last)}
+    top, end = Window.unboundedPreceding, Window.unboundedFollowing
+    frames = {"before": (top, -1), "through": (top, 0), "after": (1, end), "all": (top, end)}
     cases = [(how, reach) for how in ("sum", "min", "max") for reach in frames]
     running = {how + reach: Running(how, F.col("value"), reach) for how, reach in cases}
     plain = [F.expr(f"{how}(value)").over(series.rowsBetween(*frames[r])) for how, r in cases]
-    assert_rows(slices.with_running(skewed, **running).drop(SLICE), rows_of(skewed.select("*", *plain)))
+    sliced = slices.with_running(skewed, **running).drop(SLICE)
+    assert_rows(sliced, rows_of(skewed.select("*", *plain)))
     lagged = skewed.select("id", F.lag("id").over(series), F.lag("value").over(series))
     previous = slices.with_previous(skewed, "value")
     assert_rows(previous.selectExpr("id", "previous.id AS a", "previous.value"), rows_of(lagged))
@@ -64,7 +65,7 @@ def test_slices_are_even_despite_a_hot_key_and_tied_positions(skewed):
 
 def test_rows_are_numbered_in_order_even_if_most_are_copies(skewed):
     numbered = number_rows(skewed.select("at"), ["at"], "place")
-    assert rows_of(numbered) == list(enumerate(sorted(at for (at,) in rows_of(skewed.select("at"))), 1))
+    assert rows_of(numbered) == list(enumerate(sorted(row.at for row in skewed.collect()), 1))
     assert largest_task(numbered) < ROWS / 6
 
 
@@ -90,7 +91,7 @@ def test_as_of_join_takes_the_last_point_at_or_before(spark):
     assert_rows(as_of_join(events, series, "t", "since"), unmatched + matched)
 
 
-@pytest.mark.parametrize(("minutes", "hours"), [(120, [0, 1]), (121, [0, 1, 2]), (0, []), (-90, [])])
+@pytest.mark.parametrize("minutes, hours", [(120, [0, 1]), (121, [0, 1, 2]), (0, []), (-90, [])])
 def test_a_grid_excludes_its_end(spark, minutes, hours):
     start = utc("2024-01-01")
     grid = TimeGrid(start, start + timedelta(minutes=minutes)).expand(spark.range(1))

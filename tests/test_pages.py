@@ -8,13 +8,14 @@ from datetime import timedelta
 from itertools import groupby, pairwise, permutations
 from statistics import fmean
 
+from barrelwise.equivalent_sql import equivalent_sql
 from barrelwise.plans.currencies.queries import fx_cross_rates, fx_spreads
 from barrelwise.plans.pages import queries, steps
 from barrelwise.plans.policy.queries import policy_change_fx_response, policy_rate_periods
 from barrelwise.plans.prices.queries import quote_backfill_merge
 from barrelwise.streaming.queries import fx_pages_to_table
 from tests import page_model as model
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, rows_of, run_sql
 from tests.support import group_by, load_rows
 
 
@@ -150,9 +151,9 @@ def test_policy_rate_periods(spark, data_dir):
 def test_currency_response_to_policy_changes(spark, data_dir):
     stored = set(load_rows(data_dir, "midrates"))
     usable = (r for r in stored if None not in r and 0 < r.midrate < math.inf)
-    week, expected = timedelta(days=7), []
+    decisions, week, expected = model.decisions(data_dir), timedelta(days=7), []
     for curr, rates in group_by(usable, lambda rate: rate.curr).items():
-        for (_, old), (day, new) in pairwise(model.decisions(data_dir)):
+        for (_, old), (day, new) in pairwise(decisions):
             before = [r.midrate for r in rates if day - week <= r.ts.date() < day]
             after = [r.midrate for r in rates if day <= r.ts.date() < day + week]
             if new != old and before and after:
@@ -176,6 +177,20 @@ def test_backfill(spark, data_dir):
     assert_rows(quote_backfill_merge(spark, data_dir), expected)
 
 
+def test_page_prices_against_the_feed(spark, data_dir):
+    ticks = (row for row in rows_of(run_sql(equivalent_sql("valid_ticks"), data_dir)) if row[2] > 0)
+    feed, expected = group_by(ticks, lambda tick: tick[0]), []
+    for offer in priced_offers(data_dir):
+        ts, comparison = seconds(offer.fetched_at), (None,) * 4
+        if earlier := [tick[1:3] for tick in feed.get(offer.symbol, []) if tick[1] <= ts]:
+            feed_ts, feed_price = max(earlier)
+            deviation, recent = offer.price / feed_price - 1, ts - feed_ts <= timedelta(hours=1)
+            comparison = feed_ts, feed_price, deviation, abs(deviation) > 0.02 if recent else None
+        if offer.price > 0:
+            expected.append((offer.page_id, offer.symbol, ts, offer.price, *comparison))
+    assert_rows(queries.quote_feed_divergence(spark, data_dir), expected)
+
+
 def test_exchange_rate_steps(spark, awkward_dir):
     rows, quotes = model.fx_rows(awkward_dir), list(model.quotes(awkward_dir))
     named = [(*row[:2], *model.padded(row.cells, 4)) for row in rows]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,21 @@ QUERIES = all_queries()
 STATEMENTS = {path.stem for path in Path(barrelwise.__file__).parent.rglob("*.sql")}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, sample_dir, empty_dir):
+    """The selected comparisons, run a few at a time: one small query leaves most cores idle."""
+    folders = {"awkward": awkward_dir, "sample": sample_dir, "empty": empty_dir}
+
+    def compare(name: str, data: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folders[data]), equivalent_sql(name), folders[data])
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["awkward", "sample", "empty"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & STATEMENTS))
-def test_query_matches_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), equivalent_sql(name), data_dir)
+def test_query_matches_sql(request, comparisons, name, data):
+    comparisons[request.node].result()

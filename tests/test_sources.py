@@ -8,7 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from barrelwise import workspace
+from barrelwise import filesystem, workspace
 from barrelwise.session import JDBC_DATABASES
 from barrelwise.sources.sql import CatalogTable, JdbcTable, embedded_database, open_sql_table
 from barrelwise.sources.stored import MergeTable
@@ -44,7 +44,8 @@ def test_kafka_starts_beyond_given_offsets():
 
 def test_kafka_columns_are_mapped_both_ways(spark):
     sent = to_kafka(envelopes(frame(spark, "k string, v string", [("É", "{}")]), "v", key="k"))
-    received = from_kafka(sent.selectExpr("*", "3 AS partition", "9L AS offset", "now() AS timestamp"))
+    records = sent.selectExpr("*", "3 AS partition", "9L AS offset", "now() AS timestamp")
+    received = from_kafka(records)
     assert received.dtypes == no_rows(spark, SCHEMAS["feed_messages"]).dtypes
     assert_rows(received.drop("appended_at"), [(3, 9, "É".encode(), b"{}")])
 
@@ -109,6 +110,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(workspace.shared_folder(spark).removeprefix("file:") in f for f in files)
 
 
+def test_tidying_removes_only_what_the_block_made(spark):
+    earlier = workspace.materialize(spark.range(3))
+    with workspace.tidy(spark):
+        files = workspace.materialize(spark.range(3)).inputFiles()
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

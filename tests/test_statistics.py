@@ -39,8 +39,8 @@ def assert_near_quantile(found, values: list, quantile: float) -> None:
 
 
 def test_ewma_volatility(spark, data_dir):
-    expected = {}
-    for symbol, ticks in group_by(sorted(sql_rows("usable_ticks", data_dir)), lambda t: t[0]).items():
+    in_order, expected = sorted(sql_rows("usable_ticks", data_dir)), {}
+    for symbol, ticks in group_by(in_order, lambda tick: tick[0]).items():
         prices, variance = {ts: price for _, ts, price in ticks}, None
         for step, ((_, before), (ts, price)) in enumerate(pairwise(prices.items()), 1):
             square = math.log(price / before) ** 2
@@ -68,10 +68,12 @@ def test_drift_alarms(spark, data_dir):
     assert_rows(indicators.indicator_drift_alarms(spark, data_dir), sequential_alarms(data_dir))
 
 
-def test_drift_alarms_of_a_stuck_sensor_whose_sums_never_forget_their_start(spark, tmp_path):
-    baseline = [(n, "k", utc("2023-09-01"), float(n % 2), None) for n in range(10)]
-    stuck = [(n, "k", utc("2023-10-01"), 0.95, None) for n in range(10, 110)]
-    data_dir = write_tables(tmp_path, kri_readings=baseline + stuck)
+def test_drift_alarms_of_stuck_sensors_whose_sums_never_forget_their_start(spark, tmp_path):
+    levels = {"slow": 0.8, "fast": 1.7, "falling": 0.05}
+    days = [("2023-09-01", float(n % 2)) for n in range(10)]
+    series = [(k, *day) for k, x in levels.items() for day in [*days, *[("2023-10-01", x)] * 500]]
+    readings = [(n, k, utc(day), value, None) for n, (k, day, value) in enumerate(series)]
+    data_dir = write_tables(tmp_path, kri_readings=readings)
     expected = list(sequential_alarms(data_dir))
     assert len(expected) > 3
     assert_rows(indicators.indicator_drift_alarms(spark, data_dir), expected)
@@ -95,7 +97,8 @@ def test_control_limits(spark, data_dir):
 def test_control_limits_keep_equal_values_whose_mean_is_rounded(spark, tmp_path):
     values = [0.1] * 200 + [10.0**power for power in range(1, 6)]
     readings = [(n, "k", None, value, None) for n, value in enumerate(values)]
-    result = indicators.indicator_control_limits(spark, write_tables(tmp_path, kri_readings=readings))
+    data_dir = write_tables(tmp_path, kri_readings=readings)
+    result = indicators.indicator_control_limits(spark, data_dir)
     assert_rows(result, [("k", 200, 5, 5, 0.1, 0.1, 0.1)])
 
 

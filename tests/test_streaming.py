@@ -20,15 +20,16 @@ from barrelwise.sources.sql import JdbcTable, embedded_database, scratch_sql_tab
 from barrelwise.sources.tables import SCHEMAS, read_table, stream_parquet
 from barrelwise.sources.topics import FolderTopic
 from barrelwise.sources.volume_csv import HEADER_LINE, delivery_records
-from barrelwise.streaming import alerts, landing, midrates, prices, routing, snapshots, tail, volumes
+from barrelwise.streaming import alerts, landing, midrates, prices, routing, snapshots, tail
 from barrelwise.streaming.runner import CATCH_UP, wait_for
+from barrelwise.streaming.volumes import keep_weekly_totals, weekly_totals_table
 from tests import page_model
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.support import add_file, load_rows, stop_at, utc
 
 
 def forget_last_commit(checkpoint: Path) -> None:
-    """Leave a checkpoint as if the job had died after writing its last batch but before noting so."""
+    """Leave a checkpoint as if the job had died between writing its last batch and noting it."""
     for commits in checkpoint.rglob("commits"):
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         (commits / str(last)).unlink()
@@ -84,7 +85,9 @@ def expected_rejects(awkward_dir: str, passed_over: str) -> list[tuple]:
         ("stream_local_price", prices.keep_local_prices, prices.read_local_prices),
     ],
 )
-def test_topic_jobs(spark, awkward_dir, tmp_path, messages, topic, output, checkpoint, name, job, read):
+def test_topic_jobs(
+    spark, awkward_dir, tmp_path, messages, topic, output, checkpoint, name, job, read
+):
     def run():
         wait_for(job(spark, topic, output, checkpoint, CATCH_UP))
 
@@ -148,14 +151,14 @@ def test_both_stages_of_the_currency_path_replay(spark, awkward_dir, tmp_path, o
 def test_weekly_totals_survive_a_restart(spark, awkward_dir, tmp_path, output, checkpoint):
     def run():
         records = delivery_records(stream_parquet(spark, f"{tmp_path}/input", "volume_files"))
-        wait_for(volumes.keep_weekly_totals(records, output, checkpoint, CATCH_UP))
+        wait_for(keep_weekly_totals(records, output, checkpoint, CATCH_UP))
 
     run_in_pieces(tmp_path, "volume_files", load_rows(awkward_dir, "volume_files"), run)
-    totals = volumes.weekly_totals_table(output).read(spark)
+    totals = weekly_totals_table(output).read(spark)
     assert_matches_sql(totals, equivalent_sql("stream_weekly_volumes"), awkward_dir)
 
 
-def test_alerts_survive_stops_around_the_state_commit(spark, awkward_dir, tmp_path, output, checkpoint):
+def test_alerts_survive_stops_around_a_commit(spark, awkward_dir, tmp_path, output, checkpoint):
     def run():
         readings = stream_parquet(spark, f"{tmp_path}/input", "kri_readings")
         rules = read_table(spark, awkward_dir, "kri_rules")
@@ -206,11 +209,11 @@ def test_volume_files_land_once_by_their_own_dates(spark, tmp_path, output, chec
     assert sorted(len(file.read_text().splitlines()) for file in files) == [1, 200]
 
 
-def test_strict_landing_keeps_headers_and_omits_what_does_not_fit(spark, tmp_path, output, checkpoint):
+def test_strict_landing_keeps_headers_and_omits_nulls(spark, tmp_path, output, checkpoint):
     folder = drop(tmp_path, "a.csv", "2024-01-01,12.0,A,c", "2024-01-01,12,B,c")
-    options = {"mode": VolumeMode.STRICT, "header": False}
-    wait_for(landing.land_volumes(spark, folder, LandedFolder(output), checkpoint, CATCH_UP, **options))
-    lines = (line for file in Path(output).rglob("*.json") for line in file.read_text().splitlines())
+    landed, options = LandedFolder(output), {"mode": VolumeMode.STRICT, "header": False}
+    wait_for(landing.land_volumes(spark, folder, landed, checkpoint, CATCH_UP, **options))
+    lines = "".join(file.read_text() for file in Path(output).rglob("*.json")).splitlines()
     midnight = "2024-01-01T00:00:00.000000Z"
     assert sorted(map(json.loads, lines), key=len) == [
         {"province": "Province"},
