@@ -22,7 +22,10 @@ _QUOTED = r""""[^"]*+"|'[^']*+'"""
 _TAG_REST = rf"(?:[^>=]++|=\s*+(?:{_QUOTED})?+)*+"
 _TABLE_TAGS = "table|thead|tbody|tfoot|tr|td|th"
 
-_ENTITY = r"^&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z0-9]++;|nbsp|amp|lt|gt|quot)"
+_NO_SEMICOLON_NEEDED = "|".join(name for name in html5 if not name.endswith(";"))
+_ENTITY = rf"^&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z0-9]++;|{_NO_SEMICOLON_NEEDED})"
+# Browsers read the numbers 128 to 159 as Windows-1252.
+_WINDOWS_RANGE = "".join(bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160))
 # Spark searches a map from its start, so the entities that pages use most come first.
 _COMMON_ENTITIES = {name: html5[name] for name in ("nbsp;", "amp;", "lt;", "gt;", "quot;")}
 _ENTITIES_JSON = json.dumps(_COMMON_ENTITIES | html5)
@@ -88,7 +91,11 @@ def _span_text(rest: Column) -> Column:
 def _character(code: Column) -> Column:
     utf32 = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0")))
     exists = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    return F.when(exists, F.decode(utf32, "UTF-32")).otherwise("\N{REPLACEMENT CHARACTER}")
+    return (
+        F.when(code.between(128, 159), F.substr(F.lit(_WINDOWS_RANGE), code - 127, F.lit(1)))
+        .when(exists, F.decode(utf32, "UTF-32"))
+        .otherwise("\N{REPLACEMENT CHARACTER}")
+    )
 
 
 def _decode_leading_entity(piece: Column) -> Column:

@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 
+def schema_text(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+
+
 def table_profile(rows: DataFrame) -> DataFrame:
     """One row with the table's row count, column count and schema."""
     return rows.agg(
         F.count("*").alias("row_count"),
         F.lit(len(rows.columns)).alias("column_count"),
-        F.lit(", ".join(f"{name} {kind}" for name, kind in rows.dtypes)).alias("table_schema"),
+        F.lit(schema_text(rows)).alias("table_schema"),
     )
 
 

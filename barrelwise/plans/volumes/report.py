@@ -7,26 +7,28 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelwise.operators.profiling import summarize, table_profile
+from barrelwise.operators.profiling import schema_text, summarize
 from barrelwise.plans.volumes.ordering import smallest, whole_barrels
+from barrelwise.plans.volumes.records import PLACE
 from barrelwise.sources.volume_csv import read_drop_folder
-from barrelwise.workspace import cached, materialize
+from barrelwise.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 _MAXIMA = "max_by_city"
 
 
-def report_sections(volumes: DataFrame) -> DataFrame:
-    """(section, name, volume) for the sections `city_max`, `province_sum` and `total`.
-
-    The records are scanned once, for one row per place; the sections are rolled up from those.
-    """
-    places = materialize(
-        volumes.groupBy("province", "city").agg(
-            F.max("volume").cast("bigint").alias("peak"), F.sum("volume").alias("total")
-        )
+def place_figures(volumes: DataFrame) -> DataFrame:
+    """The number of `records` of each province and city, and their `peak` and `total` volume."""
+    return volumes.groupBy(*PLACE).agg(
+        F.count("*").alias("records"),
+        F.max("volume").cast("bigint").alias("peak"),
+        F.sum("volume").alias("total"),
     )
+
+
+def report_sections(places: DataFrame) -> DataFrame:
+    """Roll `place_figures` up to (section, name, volume): `city_max`, `province_sum`, `total`."""
     cities = summarize(places, ["city"], "max")
     provinces = summarize(places, ["province"], "sum")
     return (
@@ -36,13 +38,13 @@ def report_sections(volumes: DataFrame) -> DataFrame:
     )
 
 
-def write_city_maxima(sections: DataFrame, output_folder: str) -> None:
+def write_city_maxima(places: DataFrame, output_folder: str) -> None:
     """Write the city maxima as one headed CSV file below `output_folder`, replacing an earlier one.
 
     A single file is affordable because it has one line per city.
     """
-    maxima = sections.where("section = 'city_max'").select("name", "volume")
-    maxima.toDF("city", "max_volume").repartition(1).sortWithinPartitions("city").write.csv(
+    maxima = places.groupBy("city").agg(F.max("peak").alias("max_volume"))
+    maxima.repartition(1).sortWithinPartitions("city").write.csv(
         f"{output_folder}/{_MAXIMA}",
         mode="overwrite",
         header=True,
@@ -63,12 +65,12 @@ def run_volume_report(spark: SparkSession, input_folder: str, output_folder: str
     The input's size, its schema and its twenty smallest volumes go to the log, and the city maxima
     to a CSV file below `output_folder`.
     """
-    with cached(read_drop_folder(spark, input_folder)) as records:
-        profile = table_profile(records).first()
-        log.info("%s: %d rows, %d columns (%s)", input_folder, *profile)
-        volumes = whole_barrels(records)
-        for row in smallest(volumes).collect():
-            log.info("%2d. volume %s at %s in %s, %s", *row)
-        sections = report_sections(volumes)
-    write_city_maxima(sections, output_folder)
-    return sections
+    records = read_drop_folder(spark, input_folder)
+    volumes = whole_barrels(records)
+    places = materialize(place_figures(volumes))
+    rows = places.agg(F.sum("records")).first()[0] or 0
+    log.info("%d rows, %d columns (%s)", rows, len(records.columns), schema_text(records))
+    for row in smallest(volumes).collect():
+        log.info("%2d. volume %s at %s in %s, %s", *row)
+    write_city_maxima(places, output_folder)
+    return report_sections(places)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from barrelwise.functions.times import date_parts, parse_time
 from barrelwise.operators.layout import sort_balanced
 from barrelwise.operators.profiling import summarize, table_profile
+from barrelwise.plans.volumes import report
 from barrelwise.plans.volumes.ordering import ORDER, smallest, whole_barrels
 from barrelwise.plans.volumes.records import LANDED_COLUMNS, VolumeMode, cast_volumes
-from barrelwise.plans.volumes.report import read_city_maxima, report_sections, write_city_maxima
 from barrelwise.sources.tables import read_table
 from barrelwise.sources.volume_csv import FIELDS, delivery_records
 from barrelwise.workspace import new_folder
@@ -63,8 +63,9 @@ def grand_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_maxima_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's CSV file of city maxima, written and read back."""
     folder = new_folder(spark, "volume_report")
-    write_city_maxima(report_sections(truncated_volumes(spark, data_dir)), folder)
-    return read_city_maxima(spark, folder)
+    places = report.place_figures(truncated_volumes(spark, data_dir))
+    report.write_city_maxima(places, folder)
+    return report.read_city_maxima(spark, folder)
 
 
 def landed_columns(spark: SparkSession, data_dir: str) -> DataFrame:

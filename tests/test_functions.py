@@ -99,8 +99,8 @@ def test_only_standard_json_objects_have_a_shape(spark):
 
 
 def test_entities_decode_as_in_a_browser(spark):
-    named = ["a&nbsp;b", "&amp;lt;", "&", "&nosuch; R&D", "&percnt;&eacute;&nbsp1"]
-    numeric = ["&#65;&#x1F600;&#0000066", "&#0;&#xD800;&#99999999999;", "&#xFEFF;"]
+    named = ["a&nbsp;b", "&amp;lt;", "&", "&nosuch; R&D", "&percnt;&eacute;&nbsp1&copy 2"]
+    numeric = ["&#65;&#x1F600;&#0000066", "&#0;&#xD800;&#99999999999;", "&#xFEFF;&#150;"]
     check(spark, markup.decode_entities, {raw: html.unescape(raw) for raw in named + numeric})
 
 
