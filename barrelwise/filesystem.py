@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -84,14 +85,26 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def _note(folder: str, number: int) -> str:
+    return f"{folder}/{number:012d}.json"
+
+
 def latest_commit(spark: SparkSession, folder: str) -> tuple[int, dict]:
-    """The number and content of the newest commit note in a folder; (0, {}) before the first."""
-    names = list_names(spark, folder)
-    if not names:
-        return 0, {}
-    return int(names[-1].removesuffix(".json")), read_json(spark, f"{folder}/{names[-1]}")
+    """The number and content of the newest commit note in a folder; (0, {}) before the first.
+
+    Notes are numbered from 1 without gaps, so years of them are searched and never listed.
+    """
+
+    def is_missing(number: int) -> bool:
+        return not exists(spark, _note(folder, number))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    newest = bisect_left(range(1, beyond), True, key=is_missing)
+    return newest, read_json(spark, _note(folder, newest)) if newest else {}
 
 
 def write_commit(spark: SparkSession, folder: str, number: int, content: dict) -> None:
     """Add commit note `number`; fails if another run has taken that number."""
-    write_json(spark, f"{folder}/{number:012d}.json", content)
+    write_json(spark, _note(folder, number), content)

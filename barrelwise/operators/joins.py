@@ -64,18 +64,16 @@ def as_of_join(
     Of several series rows with one time, the greatest by its other columns counts. Both sides are
     put on one timeline and cut into slices, so neither is broadcast and no pairs are formed.
     """
-    point = F.struct(series_time, *series.drop(series_time, *keys).columns)
-    points = (
-        series.dropna(subset=[*keys, series_time])
-        .groupBy(*keys, F.col(series_time).alias(time))
-        .agg(F.max(point).alias("point"))
+    point = F.struct(series_time, *series.drop(series_time, *keys).columns).alias("point")
+    points = series.dropna(subset=[*keys, series_time]).select(
+        *keys, F.col(series_time).alias(time), point
     )
-    # At equal times a point's null `turn` sorts first, and a burst of events can still be cut.
-    turns = events.withColumn("turn", scatter(events))
-    timeline = turns.unionByName(points, allowMissingColumns=True)
+    both = events.unionByName(points, allowMissingColumns=True)
+    # At equal times the points come first, and `turn` lets even a burst at one instant be cut.
+    timeline = both.withColumns({"is_event": F.isnull("point"), "turn": scatter(both)})
     return (
-        Slices.plan(timeline, keys, [time, "turn"])
+        Slices.plan(timeline, keys, [time, "is_event", "turn"])
         .with_running(timeline, in_force=Running("max", F.col("point")))
-        .where(F.col("turn").isNotNull())
+        .where("is_event")
         .select(*events.columns, "in_force.*")
     )

@@ -1,4 +1,4 @@
-"""First, last and middle rows of groups."""
+"""First, last and top rows, and row numbers."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barrelwise.operators.slices import SLICE, Running, Slices
+from barrelwise.operators.slices import SLICE, Slices
 from barrelwise.workspace import materialize
 
 
@@ -68,20 +68,3 @@ def number_rows(rows: DataFrame, order: Sequence[str], position: str) -> DataFra
         .sortWithinPartitions(SLICE, *slices.order)
         .select(position, *rows.columns)
     )
-
-
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Each key's value at position ceil(n/2) of its n sorted values, which must not be null.
-
-    Spark's own exact percentiles hold all values of a group in one task's memory. This counts the
-    copies of each value and walks the counts in slices.
-    """
-    slices = Slices.plan(rows, keys, [value])
-    copies = F.col("count")
-    counted = slices.with_running(
-        rows.groupBy(*keys, value).count(),
-        reached=Running("sum", copies),
-        total=Running("sum", copies, "all"),
-    )
-    holds_middle = "2 * reached >= total AND 2 * (reached - count) < total"
-    return counted.where(holds_middle).select(*keys, F.col(value).alias(name))

@@ -30,7 +30,7 @@ _STARTS = f"kri_id string, {SLICE} int, up double, down double"
 # An outcome applies if a starting sum plus what it has `gained` by `position` exceeds the limit,
 # and the slice then ends with `up` and `down`. The last outcome of a slice applies otherwise.
 _OUTCOMES = f"{_STARTS}, position bigint, gained_up double, gained_down double, alarm boolean"
-_ALARMS = "reading_id bigint, kri_id string, ts timestamp, direction string, score double"
+_ALARMS = "reading_id bigint, kri_id string, ts bigint, direction string, score double"
 
 
 @dataclass(frozen=True)
@@ -121,7 +121,8 @@ def drift_alarms(
         )
         .where((F.col("n") >= min_baseline) & (F.col("deviation") > 0))
     )
-    monitored = timed(readings).where(~before)
+    # Times travel as numbers, because pandas cannot hold placeholder dates such as the year 9999.
+    monitored = timed(readings).where(~before).withColumn("ts", F.unix_micros("ts"))
     slices = Slices.plan(monitored, ["kri_id"], READING_ORDER)
     scores = lookup_join(monitored, materialize(baselines), ["kri_id"]).selectExpr(
         "kri_id", *READING_ORDER, "(value - mean) / deviation AS z"
@@ -141,4 +142,5 @@ def drift_alarms(
         .fillna(0.0, ["up", "down"])
         .sortWithinPartitions(*_SLICE_KEY, *READING_ORDER)
         .mapInPandas(chart.alarms, _ALARMS)
+        .withColumn("ts", F.timestamp_micros("ts"))
     )

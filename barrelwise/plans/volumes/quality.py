@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barrelwise.functions.text import fold_name
 from barrelwise.functions.times import parse_time
 from barrelwise.operators.joins import lookup_join
-from barrelwise.operators.ranking import exact_median
+from barrelwise.operators.medians import median_and_deviation
 from barrelwise.plans.volumes.records import (
     PLACE,
     TOTAL_VOLUME,
@@ -137,9 +137,9 @@ def reporting_gaps(records: DataFrame, min_days: int = 7) -> DataFrame:
 def outliers(records: DataFrame, tolerance: int = 10) -> DataFrame:
     """Volumes more than `tolerance` median absolute deviations from their place's median."""
     volumes = materialize(readable(with_place(records)).select(*PLACE, "ts", "volume"))
-    deviation = F.abs(F.col("volume") - F.col("median_volume"))
-    medians = materialize(exact_median(volumes, PLACE, "volume", "median_volume"))
-    deviations = lookup_join(volumes, medians, PLACE).withColumn("deviation", deviation)
-    norms = exact_median(deviations, [*PLACE, "median_volume"], "deviation", "median_deviation")
-    scored = lookup_join(volumes, materialize(norms), PLACE)
-    return scored.where(deviation > tolerance * F.col("median_deviation"))
+    norms = materialize(median_and_deviation(volumes, PLACE, "volume"))
+    return (
+        lookup_join(volumes, norms, PLACE)
+        .where(F.abs(F.col("volume") - F.col("median")) > tolerance * F.col("deviation"))
+        .withColumnsRenamed({"median": "median_volume", "deviation": "median_deviation"})
+    )

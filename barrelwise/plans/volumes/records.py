@@ -23,6 +23,9 @@ class VolumeMode(Enum):
     TRUNCATED = "truncated"
     STRICT = "strict"
 
+    def __str__(self) -> str:
+        return self.value
+
     @property
     def data_type(self) -> str:
         return numbers.EXACT_VOLUME if self is VolumeMode.EXACT else "int"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from barrelwise import filesystem
@@ -63,15 +64,19 @@ def stream_parquet(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Parquet files at or below `path` as they appear, with the columns of the table `name`."""
-    use_utc(spark)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream_reader(spark, files_per_batch).schema(SCHEMAS[name])
     rows = reader.parquet(path, recursiveFileLookup=True)
     # A folder that is small now may not stay so.
     return _use_all_cores(rows, path, name) if filesystem.is_file(spark, path) else rows
 
 
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every new file. Spark's default skips one dated over a week back."""
+    use_utc(spark)
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that it costs no task."""
     fields = StructType.fromDDL(schema).fields

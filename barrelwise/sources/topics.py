@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,17 +22,20 @@ from barrelwise.sources.tables import read_parquet, stream_parquet
 
 # `monotonically_increasing_id` counts the rows of a task in its lowest 33 bits.
 _OFFSETS_PER_SEGMENT = 2**33
-_KAFKA_EARLIEST = -2
 
 
 class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now."""
 
-    def stream(
-        self, spark: SparkSession, after: Mapping[int, int | None] | None = None
-    ) -> DataFrame:
-        """Messages from the earliest on, or beyond the offset in `after` where there is one."""
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """Messages from the earliest offsets on."""
+
+    def stream_since(self, spark: SparkSession, moment: datetime, notes: str) -> DataFrame:
+        """Messages beyond where each partition ended at `moment`.
+
+        Only a stream's first start counts. The folder `notes` may be used to remember it.
+        """
 
     def publish(self, messages: DataFrame, load: str) -> None:
         """Append `envelopes`. `load` names them, and stays the same when a batch is retried."""
@@ -60,28 +64,28 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.read.format("kafka").options(**self.read_options()).load())
+        return from_kafka(spark.read.load(format="kafka", **self.read_options()))
 
-    def stream(
-        self, spark: SparkSession, after: Mapping[int, int | None] | None = None
-    ) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.read_options(after))
-        return from_kafka(reader.load())
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return from_kafka(spark.readStream.load(format="kafka", **self.read_options()))
+
+    def stream_since(self, spark: SparkSession, moment: datetime, notes: str) -> DataFrame:
+        return from_kafka(spark.readStream.load(format="kafka", **self.read_options(moment)))
 
     def publish(self, messages: DataFrame, load: str) -> None:
         to_kafka(messages).write.format("kafka").options(**self.write_options()).save()
 
-    def read_options(self, after: Mapping[int, int | None] | None = None) -> dict[str, str]:
-        starts = {
-            partition: _KAFKA_EARLIEST if offset is None else offset + 1
-            for partition, offset in (after or {}).items()
-        }
+    def read_options(self, since: datetime | None = None) -> dict[str, str]:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": json.dumps({self.name: starts}) if starts else "earliest",
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
         }
+        if since:
+            options["startingTimestamp"] = str(int(since.timestamp() * 1000))
+            options["startingOffsetsByTimestampStrategy"] = "latest"
+        else:
+            options["startingOffsets"] = "earliest"
         if self.messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
         return {**options, **self.options}
@@ -122,14 +126,19 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return read_parquet(spark, self.path, "feed_messages")
 
-    def stream(
-        self, spark: SparkSession, after: Mapping[int, int | None] | None = None
-    ) -> DataFrame:
+    def stream(self, spark: SparkSession) -> DataFrame:
         filesystem.ensure_exists(spark, self.path)
-        messages = stream_parquet(spark, self.path, "feed_messages", self.files_per_batch)
-        if not after:
-            return messages
-        offsets = F.from_json(F.lit(json.dumps(after)), "map<string,bigint>")
+        return stream_parquet(spark, self.path, "feed_messages", self.files_per_batch)
+
+    def stream_since(self, spark: SparkSession, moment: datetime, notes: str) -> DataFrame:
+        messages = self.stream(spark)
+        started, ends = filesystem.latest_commit(spark, notes)
+        if not started:
+            earlier = self.read(spark).where(F.col("appended_at") < moment)
+            # One entry per partition of the topic.
+            ends = dict(earlier.groupBy("partition_id").max("msg_offset").collect())
+            filesystem.write_commit(spark, notes, 1, ends)
+        offsets = F.from_json(F.lit(json.dumps(ends)), "map<string,bigint>")
         passed = F.try_element_at(offsets, F.col("partition_id").cast("string"))
         return messages.where(passed.isNull() | (F.col("msg_offset") > passed))
 

@@ -12,28 +12,26 @@ from pyspark.sql import functions as F
 from barrelwise.functions.expressions import compute_once
 from barrelwise.functions.text import csv_fields
 from barrelwise.session import use_utc
+from barrelwise.sources.tables import file_stream_reader
 
 HEADER_LINE = "timestamp,Volume,Province,City"
 FIELDS = ("ts", "volume", "province", "city")
 
-_SCHEMA = ", ".join(f"{name} string" for name in FIELDS)
+_SCHEMA = ", ".join(f"{name} string" for name in HEADER_LINE.split(","))
 
 
 def read_drop_folder(spark: SparkSession, folder: str, header: bool = True) -> DataFrame:
     """The records of all files in a folder. Long files are split between tasks."""
     use_utc(spark)
-    return spark.read.csv(folder, schema=_SCHEMA, header=header, escape='"')
+    return spark.read.csv(folder, schema=_SCHEMA, header=header, escape='"').toDF(*FIELDS)
 
 
 def stream_drop_folder(
     spark: SparkSession, folder: str, header: bool = True, files_per_batch: int | None = None
 ) -> DataFrame:
     """The records of each file that appears in a folder. Without `header`, line 1 is data too."""
-    use_utc(spark)
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(folder, schema=_SCHEMA, header=header, escape='"')
+    reader = file_stream_reader(spark, files_per_batch)
+    return reader.csv(folder, schema=_SCHEMA, header=header, escape='"').toDF(*FIELDS)
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:

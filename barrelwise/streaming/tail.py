@@ -5,10 +5,8 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barrelwise import filesystem
 from barrelwise.plans.feeds.decode import as_text
 from barrelwise.sources.topics import Topic
 from barrelwise.streaming.runner import HALF_HOURLY, start
@@ -27,23 +25,15 @@ def follow_topic(
     """Store as text the messages beyond where each partition ended at `joined_at`, or else all.
 
     Those ends are worked out at the first start and kept with the checkpoint. A restart therefore
-    goes on where it stopped, whatever `joined_at` it is given.
+    goes on where it stopped, even if it is given a later `joined_at`.
     """
-    notes = f"{checkpoint}/start"
-    started, ends = filesystem.latest_commit(spark, notes)
-    if not started:
-        ends = _partition_ends(source.read(spark), joined_at) if joined_at else {}
-        filesystem.write_commit(spark, notes, 1, ends)
-    messages = source.stream(spark, after={int(partition): end for partition, end in ends.items()})
+    if joined_at:
+        messages = source.stream_since(spark, joined_at, notes=f"{checkpoint}/start")
+    else:
+        messages = source.stream(spark)
     writer = as_text(messages).writeStream.format("parquet").option("path", folder)
     return start(writer, f"{checkpoint}/stream", trigger)
 
 
 def read_received(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_SCHEMA).parquet(folder)
-
-
-def _partition_ends(messages: DataFrame, moment: datetime) -> dict[int, int | None]:
-    """The highest offset that each partition had before `moment`: one entry per partition."""
-    earlier = F.when(F.col("appended_at") < moment, F.col("msg_offset"))
-    return dict(messages.groupBy("partition_id").agg(F.max(earlier)).collect())

@@ -185,6 +185,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
 
     readings = [make.reading(day, 12) for day in ("2023-09-25", "2024-01-22") for _ in range(600)]
     readings += [("old", utc("2024-01-25"), 1.0, "Bo"), ("older", utc("2024-01-24"), 1.0, "Bo")]
+    readings += [("k1", utc("9999-12-31"), 900.0, "Bo"), ("k2", utc("0001-01-01"), 100.0, "Bo")]
     kinds = ["Higher Better", "Lower Better", "higher better", "Higher Better ", None]
     thresholds = {"k7": None, "k8": math.nan, "k9": math.inf, "k6": -5.0}
     ruled = [*(f"k{n}" for n in range(11)), "", "old", "older", "unread"]

@@ -7,6 +7,7 @@ import re
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from barrelwise import cli
@@ -16,7 +17,7 @@ from barrelwise.plans.volumes.maintenance import CurrentVolumes, DailyTotals
 from barrelwise.session import JDBC_DATABASES
 from barrelwise.sources.outbox import Outbox
 from barrelwise.sources.sql import embedded_database, open_sql_table
-from barrelwise.sources.tables import table_path
+from barrelwise.sources.tables import SCHEMAS, table_path
 from barrelwise.sources.topics import FolderTopic
 from barrelwise.sources.volume_csv import HEADER_LINE
 from tests.compare import assert_rows
@@ -174,6 +175,47 @@ def test_the_daily_summary_spans_databases_and_restates_late_rows(spark, run, ri
     assert_rows(current, [("DLR", 2, 3.0), ("k0", 6, 12.0), ("k1", 6, 11.0)])
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "weekly-volumes {drop} {out} {checkpoint}",
+        "land-ticks {feed_messages} {out} {other} {checkpoint} --file-format=parquet",
+        "load-midrates {feed_messages} db:rates {out} {checkpoint}",
+        "currency-path {fx_pages} {out} db:rates {other} {checkpoint}",
+        "route-feeds {feed_messages} {out} {checkpoint}",
+        "tail-topic {feed_messages} {out} {checkpoint} --joined-at=2023-01-01",
+        "unique-quotes {feed_messages} {out} {checkpoint}",
+        "price-bars {feed_messages} {out} {checkpoint}",
+        "feed-sessions {feed_messages} {out} {checkpoint}",
+        "latest-rates {feed_messages} {out} {checkpoint}",
+        "local-prices {feed_messages} {out} {checkpoint}",
+        "breach-alerts {kri_readings} rules {out} {checkpoint}",
+        "land-ticks {feed_messages} {other} {drop} {checkpoint}; compact-ticks {other} {out}",
+        "query wire_prices {data} --output={out}; backfill-ticks {out} {quote_pages}",
+        "republish-ticks {price_ticks} {out} monday",
+        "upsert-midrates {feed_messages} {out} --opening-rates={midrates}",
+        "merge-policy-crawl {policy_pages} {out}",
+        "export-readings readings {out}",
+    ],
+    ids=lambda command: command.split("; ")[-1].split()[0],
+)
+def test_other_jobs_get_their_arguments(
+    spark, run, awkward_dir, drop_folder, risk_views, tmp_path, command
+):
+    paths = {name: table_path(awkward_dir, name) for name in SCHEMAS} | {
+        "data": awkward_dir,
+        "drop": drop_folder,
+        "out": tmp_path / "out",
+        "other": tmp_path / "other",
+        "checkpoint": f"{tmp_path}/checkpoint --trigger=catch-up",
+    }
+    with setting(spark, f"{JDBC_DATABASES}.db.url", embedded_database(spark)):
+        for line in command.format(**paths).split("; "):
+            run(*line.split())
+    written = (pq.read_metadata(file).num_rows for file in paths["out"].rglob("*.parquet"))
+    assert sum(written) > 0
+
+
 def test_queries_run_by_name(spark, run, awkward_dir, tmp_path):
     run("query", "volume_profile", awkward_dir, "--output", tmp_path / "out")
     assert spark.read.parquet(f"{tmp_path}/out").count() == 5

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 from random import Random
+from statistics import median_low
 
 import pytest
 from pyspark.sql import Window
@@ -13,13 +14,14 @@ from barrelwise.equivalent_sql import equivalent_sql
 from barrelwise.operators.components import connected_components
 from barrelwise.operators.grids import TimeGrid
 from barrelwise.operators.joins import as_of_join, lookup_join
+from barrelwise.operators.medians import median_and_deviation
 from barrelwise.operators.ranking import number_rows
 from barrelwise.operators.slices import SLICE, Running, Slices
 from barrelwise.plans.indicators.incidents import co_breach_groups
 from barrelwise.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
 from barrelwise.sources.tables import read_tables
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.support import frame, setting, utc, write_tables
+from tests.support import frame, group_by, setting, utc, write_tables
 
 ROWS = 6000
 
@@ -69,6 +71,14 @@ def test_rows_are_numbered_in_order_even_if_most_are_copies(skewed):
     assert largest_task(numbered) < ROWS / 6
 
 
+def test_medians_are_exact_for_hot_and_ordinary_keys(skewed):
+    expected = []
+    for key, rows in group_by(skewed.collect(), lambda row: row.key).items():
+        middle = median_low(row.id for row in rows)
+        expected.append((key, middle, median_low(abs(row.id - middle) for row in rows)))
+    assert_rows(median_and_deviation(skewed, ["key"], "id"), expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_too_large_to_broadcast_is_joined_with_salt(spark, skewed, how):
     facts = skewed.withColumn("key", F.expr("nullif(key, '7')"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from datetime import timedelta
 from types import SimpleNamespace
 
@@ -36,9 +35,11 @@ def test_kafka_is_read_from_the_earliest_offsets_and_past_lost_ones():
         open_topic("kafka://one:9092")
 
 
-def test_kafka_starts_beyond_given_offsets():
-    options = KafkaTopic("one:9092", "feeds", messages_per_batch=5).read_options({0: 41, 1: None})
-    assert json.loads(options["startingOffsets"]) == {"feeds": {"0": 42, "1": -2}}
+def test_a_new_kafka_consumer_starts_at_a_time_or_else_at_the_end():
+    options = KafkaTopic("one:9092", "feeds", messages_per_batch=5).read_options(utc("2024-01-01"))
+    assert "startingOffsets" not in options
+    assert options["startingTimestamp"] == "1704067200000"
+    assert options["startingOffsetsByTimestampStrategy"] == "latest"
     assert options["maxOffsetsPerTrigger"] == "5"
 
 
@@ -105,6 +106,13 @@ def test_a_merge_rewrites_only_touched_parts_and_refuses_a_stale_writer(spark, t
     assert_rows(table.read(spark), [("a", 1), ("a", 3), (None, 2)])
 
 
+def test_the_newest_commit_is_found(spark, tmp_path):
+    assert filesystem.latest_commit(spark, str(tmp_path)) == (0, {})
+    for number in range(1, 10):
+        filesystem.write_commit(spark, str(tmp_path), number, {"n": number})
+        assert filesystem.latest_commit(spark, str(tmp_path)) == (number, {"n": number})
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = workspace.materialize(spark.range(3)).inputFiles()
     assert files and all(workspace.shared_folder(spark).removeprefix("file:") in f for f in files)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import time
 from datetime import datetime
 from decimal import Decimal
@@ -199,6 +200,8 @@ def test_volume_files_land_once_by_their_own_dates(spark, tmp_path, output, chec
     wait_for(landing.land_volumes(spark, folder, landed, checkpoint, CATCH_UP))
     forget_last_commit(tmp_path / "checkpoint")
     drop(tmp_path, "late.csv", "2023-12-31 23:59:59,5,,c,extra")
+    a_month_ago = time.time() - 30 * 86400
+    os.utime(f"{folder}/late.csv", (a_month_ago, a_month_ago))
     for _ in range(2):
         wait_for(landing.land_volumes(spark, folder, landed, checkpoint, CATCH_UP))
 
