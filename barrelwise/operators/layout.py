@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barrelwise.session import shuffle_partitions
@@ -22,6 +22,11 @@ def sort_balanced(rows: DataFrame, *order: str) -> DataFrame:
     return rows.withColumn("scatter", scatter(rows)).orderBy(*order, "scatter").drop("scatter")
 
 
+def group_for_python(rows: DataFrame, *keys: str) -> GroupedData:
+    """`groupBy` for costly groups, which Spark would pack into few tasks if their bytes are few."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
+
+
 def cluster_for_writing(rows: DataFrame, *columns: str) -> DataFrame:
     """Arrange rows for `partitionBy(*columns)`: small folders get one task, hot ones several.
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barrelwise.operators.joins import lookup_join
+from barrelwise.operators.layout import group_for_python
 from barrelwise.operators.slices import SLICE, Slices
 from barrelwise.plans.indicators.rules import READING_ORDER, timed
 from barrelwise.session import ship_by_value
@@ -129,8 +130,7 @@ def drift_alarms(
     )
     # One row per slice of the hot indicators, so bounded like the cuts.
     starts = F.broadcast(
-        slices.hot_rows(scores)
-        .groupBy(*_SLICE_KEY)
+        group_for_python(slices.hot_rows(scores), *_SLICE_KEY)
         .applyInPandas(lambda key, rows: chart.outcomes(key, rows), _OUTCOMES)
         .groupBy("kri_id")
         .applyInPandas(lambda key, rows: chart.starts(key, rows), _STARTS)

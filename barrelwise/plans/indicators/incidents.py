@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from barrelwise.operators.components import component_roots, connected_components
 from barrelwise.operators.joins import lookup_join
+from barrelwise.operators.layout import group_for_python
 from barrelwise.plans.indicators.rules import judged
 from barrelwise.session import ship_by_value
 from barrelwise.workspace import materialize
@@ -100,7 +101,7 @@ def _block_contacts(nodes: DataFrame, min_days: int, block_size: int) -> DataFra
     def compare(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
         return _compare_blocks(tile, *key, min_days)
 
-    return tiles.groupBy("city", "low", "high").applyInPandas(compare, _CONTACTS)
+    return group_for_python(tiles, "city", "low", "high").applyInPandas(compare, _CONTACTS)
 
 
 def _compare_blocks(tile: pd.DataFrame, city: str, low: int, high: int, min_days: int):

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barrelwise.functions.times import date_parts
 from barrelwise.operators.layout import cluster_for_writing
-from barrelwise.session import use_utc
+from barrelwise.session import shuffle_partitions, use_utc
 
 DATE_COLUMNS = ("year", "month", "day")
 RECORDS_PER_FILE = 200
@@ -35,7 +35,9 @@ class LandedFolder:
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """An exactly-once sink. It has no watermark, so a late row reaches its own date."""
         dated = rows.withColumns(date_parts(F.col("ts")))
-        return self._configure(dated.writeStream)
+        # Each task leaves a part-filled file for every date it meets, and a backlog of small input
+        # files makes many tasks. Fewer tasks mean fuller files, without a shuffle.
+        return self._configure(dated.coalesce(shuffle_partitions(rows.sparkSession)).writeStream)
 
     def append(self, rows: DataFrame) -> None:
         """Land a batch. Don't mix this with a stream's folder, where only its files are visible."""
