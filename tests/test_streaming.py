@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -18,7 +19,7 @@ from barrelwise.plans.feeds.decode import MESSAGE_ID
 from barrelwise.plans.volumes.records import VolumeMode, landed_schema
 from barrelwise.sources.landed import LandedFolder
 from barrelwise.sources.sql import JdbcTable, embedded_database, scratch_sql_table
-from barrelwise.sources.tables import SCHEMAS, read_table, stream_parquet
+from barrelwise.sources.tables import SCHEMAS, read_table, stream_parquet, stream_table
 from barrelwise.sources.topics import FolderTopic
 from barrelwise.sources.volume_csv import HEADER_LINE, delivery_records
 from barrelwise.streaming import alerts, landing, midrates, prices, routing, snapshots, tail
@@ -149,6 +150,23 @@ def test_both_stages_of_the_currency_path_replay(spark, awkward_dir, tmp_path, o
     assert keyless.select(*MESSAGE_ID).distinct().count() == len(quotes)
 
 
+def test_both_stages_run_side_by_side_until_stopped(spark, awkward_dir, topic, output, checkpoint):
+    target, pages = scratch_sql_table(spark, "live"), stream_table(spark, awkward_dir, "fx_pages")
+    with ThreadPoolExecutor(1) as pool:
+        arguments = pages, topic, target, output, checkpoint, "1 second"
+        running = pool.submit(midrates.run_currency_path, *arguments)
+        try:
+            while len(spark.streams.active) < 2 and not running.done():
+                time.sleep(0.1)
+            for stage in spark.streams.active * 2:
+                stage.processAllAvailable()
+        finally:
+            for stage in spark.streams.active:
+                stage.stop()
+    running.result()
+    assert target.read(spark).count() == len(list(page_model.quotes(awkward_dir)))
+
+
 def test_weekly_totals_survive_a_restart(spark, awkward_dir, tmp_path, output, checkpoint):
     def run():
         records = delivery_records(stream_parquet(spark, f"{tmp_path}/input", "volume_files"))
