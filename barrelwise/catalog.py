@@ -1,4 +1,4 @@
-"""Find the queries by name: the public functions of all `queries` and `steps` modules."""
+"""Find the market queries by name: the public functions of the `queries` and `steps` modules."""
 
 from __future__ import annotations
 
@@ -9,15 +9,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import barrelwise
+from barrelwise import plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
     """Every function of `(spark, data_dir)`, by its name."""
-    modules = pkgutil.walk_packages(barrelwise.__path__, f"{barrelwise.__name__}.")
-    names = [module.name for module in modules if module.name.endswith((".queries", ".steps"))]
+    names = [
+        module.name
+        for package in (plans, streaming)
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+        if module.name.endswith((".queries", ".steps"))
+    ]
     return {
         name: function
         for module in map(importlib.import_module, names)

@@ -6,17 +6,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barrelwise.operators.joins import lookup_join
+from barrelwise.operators.joins import spread_join
 from barrelwise.session import ship_by_value
 from barrelwise.workspace import materialize
 
 ship_by_value(__name__)
 
-EDGES_PER_TASK = 2_000_000
-
 
 def component_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes 0 to `size` - 1 in memory, the least node connected to each."""
@@ -29,50 +28,54 @@ def component_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
     return roots
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for the ends of undirected edges (a, b); the root is a component's least node.
 
-    Large graphs are contracted by alternating large-star and small-star steps (Kiveris et al.,
+    The graph is contracted by alternating large-star and small-star steps (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014). Those never add edges, and need a number
-    of passes that grows only with the logarithm of the graph's size. A graph that is counted to
-    have at most `edges_per_task` edges is finished by one task.
+    of passes that grows only with the logarithm of the graph's size. No task holds more than one
+    Arrow batch of edges.
     """
     downward = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    graph = materialize(downward.distinct())
-    while graph.count() > edges_per_task:
-        if _is_stars(graph):
-            return graph.union(graph.select("root", "root").distinct())
-        graph = materialize(_small_star(materialize(_large_star(graph))))
-    return graph.coalesce(1).mapInPandas(_finish, graph.schema)
-
-
-def _with_least_neighbour(rows: DataFrame, graph: DataFrame) -> DataFrame:
-    least = materialize(graph.groupBy("node").agg(F.min("root").alias("least")))
-    return lookup_join(rows, least, ["node"], "left")
+    graph = materialize(_small_star(downward))
+    while not _is_stars(graph):
+        graph = materialize(_small_star(_large_star(graph)))
+    return graph.union(graph.select("root", "root").distinct())
 
 
 def _large_star(graph: DataFrame) -> DataFrame:
     """Attach the greater neighbours of every node to the least of it and its neighbours."""
-    upward = graph.selectExpr("root AS node", "node AS greater")
-    attached = _with_least_neighbour(upward, graph)
-    return attached.selectExpr("greater AS node", "coalesce(least, node) AS root").distinct()
+    least = graph.groupBy("node").agg(F.min("root")).toDF("root", "least")
+    attached = spread_join(graph, least, ["root"], F.col("node"), "left")
+    return attached.selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(graph: DataFrame) -> DataFrame:
-    """Attach every node and its lesser neighbours to the least of those."""
-    attached = _with_least_neighbour(graph, graph)
-    return attached.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
+    """Attach every node and its lesser neighbours to the least node known to be connected to them.
+
+    Contracting before the shuffle as well leaves a node one edge per batch, however many it had.
+    """
+    schema = graph.schema.toNullable()
+    by_node = graph.mapInArrow(_contract, schema).repartition("node").sortWithinPartitions("node")
+    return by_node.mapInArrow(_contract, schema)
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each batch into stars. Its last node may go on in the next batch, so it is held over."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        edges = pa.concat_batches([*held, batch])
+        ends = pa.concat_arrays(edges.columns).to_numpy(zero_copy_only=False)
+        codes, nodes = pd.factorize(ends, sort=True)
+        roots = component_roots(len(nodes), *np.split(codes, 2))
+        is_leaf = roots != np.arange(len(nodes))
+        stars = pa.record_batch([nodes[is_leaf], nodes[roots[is_leaf]]], schema=batch.schema)
+        held = [stars[-1:]]
+        yield stars[:-1]
+    yield from held
 
 
 def _is_stars(graph: DataFrame) -> bool:
     """Whether every node points to one root only, and no root points further."""
     uses = graph.select("node").union(graph.select("root").distinct())
     return uses.groupBy("node").count().where("count > 1").isEmpty()
-
-
-def _finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    if frames:
-        codes, nodes = pd.factorize(pd.concat(frames).to_numpy().ravel(), sort=True)
-        roots = component_roots(len(nodes), codes[0::2], codes[1::2])
-        yield pd.DataFrame({"node": nodes, "root": nodes[roots]})

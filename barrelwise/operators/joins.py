@@ -4,18 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelwise.operators.layout import scatter
 from barrelwise.operators.slices import Running, Slices, sample_hot_keys
-from barrelwise.session import max_broadcast_bytes
+from barrelwise.session import max_broadcast_bytes, shuffle_partitions
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure `rows` against the broadcast limit. Their length as JSON is a generous size."""
+    """Measure `rows` against the broadcast limit. Their length as JSON is a generous size.
+
+    A stored table whose files alone exceed the limit is ruled out without being read.
+    """
+    limit = max_broadcast_bytes(rows.sparkSession)
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    if plan.children().isEmpty() and rows.inputFiles() and plan.stats().sizeInBytes() > limit:
+        return False
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= max_broadcast_bytes(rows.sparkSession)
+    return (size or 0) <= limit
 
 
 def lookup_join(
@@ -56,6 +63,20 @@ def salted_join(
     return left.join(right, [*keys, "salt"], how).drop("salt")
 
 
+def spread_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column, how: str = "inner"
+) -> DataFrame:
+    """A shuffle join that salts every key by `spread_by`, with no sample and no broadcast.
+
+    A lookup row is copied only for the salts that its facts really have, so rare keys cost nothing
+    extra. `facts` is read twice, the first time for its keys alone.
+    """
+    salts = max(1, shuffle_partitions(facts.sparkSession) // 2)
+    salted = facts.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
 def as_of_join(
     events: DataFrame, series: DataFrame, time: str, series_time: str, keys: Sequence[str] = ()
 ) -> DataFrame:

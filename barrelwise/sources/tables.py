@@ -57,7 +57,7 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """All Parquet files at or below `path`, with the columns of the table `name`."""
     use_utc(spark)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path, recursiveFileLookup=True)
-    return _use_all_cores(rows, path, name)
+    return use_all_cores(rows, path) if name in _RAW_TEXT else rows
 
 
 def stream_parquet(
@@ -67,7 +67,8 @@ def stream_parquet(
     reader = file_stream_reader(spark, files_per_batch).schema(SCHEMAS[name])
     rows = reader.parquet(path, recursiveFileLookup=True)
     # A folder that is small now may not stay so.
-    return _use_all_cores(rows, path, name) if filesystem.is_file(spark, path) else rows
+    stays_small = name in _RAW_TEXT and filesystem.is_file(spark, path)
+    return use_all_cores(rows, path) if stays_small else rows
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -84,11 +85,11 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
-def _use_all_cores(rows: DataFrame, path: str, name: str) -> DataFrame:
+def use_all_cores(rows: DataFrame, path: str) -> DataFrame:
     """Deal out raw text that is too small to be scanned in parallel. Large inputs stay in place."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     limit = cores * _SMALL_INPUT_BYTES_PER_CORE
-    if name in _RAW_TEXT and filesystem.is_smaller_than(spark, path, cores, limit):
+    if filesystem.is_smaller_than(spark, path, cores, limit):
         return rows.repartition(cores)
     return rows

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from barrelwise import filesystem
-from barrelwise.session import is_single_process
+from barrelwise.session import is_single_process, setting
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _made: ContextVar[list[str] | None] = ContextVar("folders_made", default=None)
 
 
@@ -59,11 +60,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and continue from a Parquet copy in the shared folder.
 
     This cuts the lineage, survives the loss of any executor, and gives the optimizer the true
-    size of the result.
+    size of the result. Nothing will read the step's shuffle files again, so Spark may free them.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    with setting(spark, _FREE_SHUFFLE_FILES, True):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -83,16 +83,3 @@ def stop_at(owner, name: str, call: int = 1) -> Iterator[None]:
 
     with patch.object(owner, name, interrupted), pytest.raises(Exception, match="stopped by the"):
         yield
-
-
-@contextmanager
-def setting(spark: SparkSession, name: str, value) -> Iterator[None]:
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)

@@ -15,7 +15,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barrelwise.functions import markup, numbers, payloads, text, times
-from tests.support import evaluate, setting
+from barrelwise.session import setting
+from tests.support import evaluate
 
 few_examples = settings(max_examples=10, deadline=None, database=None, derandomize=True)
 

@@ -14,14 +14,14 @@ from barrelwise import cli
 from barrelwise.plans.indicators.daily_summary import current_summaries
 from barrelwise.plans.indicators.steps import outbox_contents, rendered_digest
 from barrelwise.plans.volumes.maintenance import CurrentVolumes, DailyTotals
-from barrelwise.session import JDBC_DATABASES
+from barrelwise.session import JDBC_DATABASES, setting
 from barrelwise.sources.outbox import Outbox
 from barrelwise.sources.sql import embedded_database, open_sql_table
 from barrelwise.sources.tables import SCHEMAS, table_path
 from barrelwise.sources.topics import FolderTopic
 from barrelwise.sources.volume_csv import HEADER_LINE
 from tests.compare import assert_rows
-from tests.support import frame, setting, utc, write_tables
+from tests.support import frame, utc, write_tables
 
 
 @pytest.fixture

@@ -18,10 +18,10 @@ from barrelwise.operators.medians import median_and_deviation
 from barrelwise.operators.ranking import number_rows
 from barrelwise.operators.slices import SLICE, Running, Slices
 from barrelwise.plans.indicators.incidents import co_breach_groups
-from barrelwise.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
+from barrelwise.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, setting
 from barrelwise.sources.tables import read_tables
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.support import frame, group_by, setting, utc, write_tables
+from tests.support import frame, group_by, utc, write_tables
 
 ROWS = 6000
 
@@ -108,12 +108,14 @@ def test_a_grid_excludes_its_end(spark, minutes, hours):
     assert_rows(grid, [(0, datetime(2024, 1, 1, hour)) for hour in hours])
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 10**6])
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark, edges_per_task):
-    chain = Random(1).sample(range(60), 60)
-    edges = [*zip(chain, chain[1:]), *((150, n) for n in range(100, 150)), (201, 200), (200, 201)]
-    found = connected_components(frame(spark, "a int, b int", [*edges, (7, 7)]), edges_per_task)
-    assert_rows(found, [(n, n // 100 * 100) for n in (*range(60), *range(100, 151), 200, 201)])
+@pytest.mark.parametrize("edges_per_batch", [3, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark, edges_per_batch):
+    chain = Random(1).sample(range(1000), 1000)
+    star, cycle = [(1500, n) for n in range(1000, 1500)], [(2001, 2000), (2000, 2001)]
+    edges = frame(spark, "a int, b int", [*zip(chain, chain[1:]), *star, *cycle, (7, 7)])
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch):
+        found = connected_components(edges)
+    assert_rows(found, [(n, n // 1000 * 1000) for n in (*range(1501), 2000, 2001)])
 
 
 @pytest.mark.parametrize(("block_size", "max_cities"), [(4, 32), (4, 2), (512, 0)])

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from barrelwise import filesystem, workspace
-from barrelwise.session import JDBC_DATABASES
+from barrelwise.session import JDBC_DATABASES, setting
 from barrelwise.sources.sql import CatalogTable, JdbcTable, embedded_database, open_sql_table
 from barrelwise.sources.stored import MergeTable
 from barrelwise.sources.tables import SCHEMAS, no_rows
@@ -21,7 +21,7 @@ from barrelwise.sources.topics import (
     to_kafka,
 )
 from tests.compare import assert_rows
-from tests.support import frame, setting, stop_at, utc
+from tests.support import frame, stop_at, utc
 
 
 def test_kafka_is_read_from_the_earliest_offsets_and_past_lost_ones():
