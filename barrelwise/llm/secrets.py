@@ -101,7 +101,8 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
         def slide(old: Column, at: Column) -> Column:
             enters, leaves, counts = symbols[at], F.get(symbols, at - window), old["counts"]
             least = F.least(old["least"], F.when(at >= window, old["total"]))
-            change = rise_from[counts[enters]] - F.zeroifnull(rise_from[counts[leaves] - 1])
+            fall = F.when(at >= window, rise_from[counts[leaves] - 1]).otherwise(0.0)
+            change = rise_from[counts[enters]] - fall
             moved = F.transform(
                 counts,
                 lambda count, symbol: F.when(symbol == enters, count + 1)
