@@ -82,7 +82,7 @@ class PageTree(HTMLParser):
         self.nodes, self.texts = [Node(-1, 0, _KIND_OF["html"])], []
         self._path, self._open_tags = [_Open("", 0, False)], Counter()
         self._pieces, self._link_chars, self._link_depth = [], 0, 0
-        self.feed(html or "")
+        self.feed(_without_cut_tag(html or ""))
         self.close()
         self._end_text()
 
@@ -152,6 +152,12 @@ class PageTree(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
+def _without_cut_tag(html: str) -> str:
+    """A download may end within a tag, which the parser would pass on as text."""
+    cut = re.compile("<[A-Za-z/!]").search(html, html.rfind(">") + 1)
+    return html[: cut.start()] if cut else html
+
+
 def _hints(attributes: dict[str, str | None]) -> set[str]:
     names = " ".join(attributes.get(name) or "" for name in ("id", "class", "role"))
     return {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
