@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +32,8 @@ SHAPES = {
 }
 
 _FIELDS = (CURRENCY, UNIT, SELL, BUY, RATE, DATE, TICK_TIME, TICK_PRICE)
+# No producer can know this, so no payload can forge it.
+_SECRET = secrets.token_hex(8)
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -49,25 +55,32 @@ def quote_payload(
     )
 
 
-def policy_payload(date_text: Column, rate_text: Column) -> Column:
-    return _encode({DATE: date_text, RATE: rate_text})
+def policy_payload(date_text: Column, rate_text: Column, captured_at: Column | None = None) -> Column:
+    """With `captured_at`, a consumer can tell which of two crawls is the later."""
+    time = {} if captured_at is None else {TICK_TIME: wire_time(captured_at)}
+    return _encode({DATE: date_text, RATE: rate_text, **time})
 
 
 def tick_payload(time_text: Column, price_text: Column) -> Column:
     return _encode({TICK_TIME: time_text, TICK_PRICE: price_text})
 
 
-def _parse_whole(text: Column, data_type: str) -> Column:
+def _parse_whole(text: Column, data_type: str, seal: str, read_seal: Callable) -> Column:
     """`text` as exactly one JSON value, else null.
 
-    `from_json` ignores whatever follows the first value. Inside an array, trailing text is a
-    syntax error or a second element.
+    `from_json` ignores whatever follows the first value, so the text is put into an array, between
+    two copies of the value `seal`. Text that adds an element, ends the array or starts another one
+    does not leave exactly one value between two seals.
     """
-    wrapped = F.concat(F.lit('{"found":['), text, F.lit("]}"))
+
+    def unwrapped(parsed: Column) -> Column:
+        first, value, last = (F.get(parsed.found, index) for index in range(3))
+        is_sealed = (read_seal(first) == _SECRET) & (read_seal(last) == _SECRET)
+        return F.when(parsed.malformed.isNull() & is_sealed, value)
+
+    wrapped = F.concat(F.lit(f'{{"found":[{seal},'), text, F.lit(f",{seal}]}}"))
     parsed = F.from_json(wrapped, f"found array<{data_type}>, malformed string", _STANDARD_JSON)
-    return let(
-        parsed, lambda p: F.when(p.malformed.isNull() & (F.size(p.found) == 1), F.get(p.found, 0))
-    )
+    return let(parsed, unwrapped)
 
 
 def is_json_string(text: Column) -> Column:
@@ -87,8 +100,14 @@ def parse_payload(text: Column) -> Column:
 
     Fields are variants, which tell a missing field from a JSON null and a number from a string.
     """
-    body = F.when(is_json_string(text), _parse_whole(text, "string")).otherwise(text)
-    return _parse_whole(body, f"struct<{', '.join(f'`{name}`: variant' for name in _FIELDS)}>")
+    inner = _parse_whole(text, "string", f'"{_SECRET}"', lambda seal: seal)
+    fields = "".join(f"`{name}`: variant, " for name in _FIELDS)
+    return _parse_whole(
+        F.when(is_json_string(text), inner).otherwise(text),
+        f"struct<{fields}`{_SECRET}`: string>",
+        json.dumps({_SECRET: _SECRET}),
+        lambda seal: seal[_SECRET],
+    )
 
 
 def shape_of(payload: Column) -> Column:

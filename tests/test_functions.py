@@ -125,3 +125,34 @@ def test_long_pages_are_read_whole(spark):
     filler = f"<!--{'-' * 300_000}--><a {'x=1 ' * 50_000}>{'<div></div>' * 20_000}{' ' * 300_000}"
     page = f"{filler}<div id=fx>{filler}<table>{'<tr><td>1</td></tr>' * 20_000}</table></div>"
     assert evaluate(spark, table_texts, [page]) == [[["1"]] * 20_000]
+
+
+def shapes(spark, texts: list[str]) -> list[str]:
+    return evaluate(spark, lambda text: payloads.shape_of(payloads.parse_payload(text)), texts)
+
+
+def test_a_payload_cannot_close_the_wrapper_that_it_is_parsed_in(spark):
+    # The payloads are corrupted on purpose.
+    tick = '{"timestamp":"2024-01-01","price":1}'
+    quote = '{"Mata Uang":"DLR","Tanggal":"2024-01-01","Middle Rate":1}'
+    texts = [tick + "]} junk", tick + '],"x":[1', quote + "]}", f'{tick}],"found":[{tick},{tick}']
+    texts += [*map(json.dumps, texts), json.dumps(tick) + "]}"]
+    assert shapes(spark, texts) == ["corrupt"] * len(texts)
+
+
+JSON_SCRAPS = ["]", "}", "[", "{", ",", " ", "\n", '"', ":", "1", '"found"', "{}", "null"]
+
+
+@few_examples
+@given(st.lists(st.lists(st.sampled_from(JSON_SCRAPS), max_size=7).map("".join), min_size=60))
+def test_json_with_any_suffix_is_judged_as_by_a_strict_parser(spark, suffixes):
+    def strictly(text: str) -> str:
+        try:
+            json.loads(text)
+        except ValueError:
+            return "corrupt"
+        return "tick"
+
+    tick = '{"timestamp":"2024-01-01","price":1}'
+    texts = [start + suffix for start in (tick, json.dumps(tick)) for suffix in suffixes]
+    assert shapes(spark, texts) == list(map(strictly, texts))
