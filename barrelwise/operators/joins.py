@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelwise.operators.layout import scatter
-from barrelwise.operators.slices import Running, Slices, sample_hot_keys
+from barrelwise.operators.slices import Running, Slices, sample_for_slices
 from barrelwise.session import max_broadcast_bytes, shuffle_partitions
 
 
@@ -43,13 +43,12 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of `facts` and copies only its lookup rows."""
     keys = list(keys)
-    sample, per_slice = sample_hot_keys(facts, keys, F.lit(0))
+    sample, per_slice = sample_for_slices(facts.select(F.struct(*keys).alias("salted_key")))
     if sample is None:
         return facts.join(lookup, keys, how)
-    found = sample.select(
-        F.struct(*keys).alias("salted_key"), F.ceil(F.size("sampled") / per_slice).alias("salts")
-    )
-    # Fetched once, so that both sides agree on it. It has a few rows per shuffle partition.
+    sizes = sample.groupBy("salted_key").agg(F.ceil(F.count("*") / per_slice).alias("salts"))
+    found = sizes.where("salts > 1")
+    # Fetched once, so that both sides agree on it. It has fewer rows than there are slices.
     hot = F.broadcast(facts.sparkSession.createDataFrame(found.toArrow(), found.schema))
     salts = F.coalesce("salts", F.lit(1))
 

@@ -4,47 +4,92 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barrelwise.operators.slices import Running, Slices
-from barrelwise.workspace import materialize
+from barrelwise.session import min_slice_rows, shuffle_partitions
+
+_QUANTILES_PER_PARTITION = 64
+# How many quantiles a bound keeps clear of, for the sketch's error and for rounded positions.
+_SLACK = 3
 
 
 def median_and_deviation(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each key's `median` of the non-null column `value`, and the median `deviation` from that.
 
-    Spark's own exact percentiles turn decimals into doubles and hold a whole group in one task.
-    Here only a key that fits in a slice is sorted in memory. For a hot key the copies of each value
-    are counted, and the counts are added up slice by slice.
+    Spark's own exact percentiles turn decimals into doubles and hold a whole group in memory. Here
+    the copies of each value are counted once, and both medians are read off running counts.
     """
-    slices = Slices.plan(rows, keys, [value])
-    distances = F.transform("members", lambda member: F.abs(member - F.col("median")))
-    ordinary = (
-        slices.ordinary_rows(rows)
-        .groupBy(*keys)
-        .agg(F.collect_list(value).alias("members"))
-        .withColumn("median", _middle(F.col("members")))
-        .select(*keys, "median", _middle(distances).alias("deviation"))
+    series = Window.partitionBy(*keys)
+    counts = _value_counts(rows, list(keys), value).withColumn("total", F.sum("count").over(series))
+
+    def past_middle(name: str) -> Column:
+        return F.when(2 * F.sum("count").over(series.orderBy(name)) >= F.col("total"), F.col(name))
+
+    return (
+        counts.withColumn("upper_half", past_middle(value))
+        .withColumn("median", F.min("upper_half").over(series))
+        .withColumn("distance", F.abs(F.col(value) - F.col("median")))
+        .withColumn("outer_half", past_middle("distance"))
+        .groupBy(*keys, "median")
+        .agg(F.min("outer_half").alias("deviation"))
     )
-    if slices.cuts is None:
-        return ordinary
-    copies = materialize(slices.hot_rows(rows).groupBy(*keys, value).count())
-    # One row per hot key, so bounded like the cuts.
-    medians = F.broadcast(materialize(_counted_median(copies, slices, "median")))
-    apart = copies.join(medians, list(keys)).withColumn(value, F.expr(f"abs({value} - median)"))
-    hot = _counted_median(apart, Slices.plan(apart, [*keys, "median"], [value]), "deviation")
-    return ordinary.union(hot)
 
 
-def _middle(values: Column) -> Column:
-    return F.get(F.sort_array(values), F.expr("int((size(members) - 1) / 2)"))
+def _value_counts(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The `count` of each value, with most values of a hot key folded into four.
 
+    Only values near the median, or about a deviation from it, matter exactly. Any other can be
+    replaced by one from the same stretch between those bands, and both medians stay the same.
+    """
+    number = F.col(value).cast("double")
+    nearest = F.greatest(F.col("median_from") - number, number - F.col("median_to"))
+    farthest = F.greatest(F.col("median_to") - number, number - F.col("median_from"))
+    stretch = F.signum(number - F.col("median_from")) * (
+        F.when(nearest > F.col("deviation_to"), 2)
+        .when((nearest > 0) & (farthest < F.col("deviation_from")), 1)
+    )
+    return (
+        rows.join(F.broadcast(_hot_bands(rows, keys, number)), keys, "left")
+        .withColumn("stretch", stretch)
+        .groupBy(*keys, "stretch", F.when(F.isnull("stretch"), F.col(value)).alias("exact"))
+        .agg(F.min(value).alias(value), F.count("*").alias("count"))
+        .drop("stretch", "exact")
+    )
 
-def _counted_median(counts: DataFrame, slices: Slices, name: str) -> DataFrame:
-    copies = F.col("count")
-    counted = slices.with_running(
-        counts, reached=Running("sum", copies), total=Running("sum", copies, "all")
+
+def _hot_bands(rows: DataFrame, keys: list[str], number: Column) -> DataFrame:
+    """Sure bounds on both medians of the hot keys, from a quantile sketch with a bounded error.
+
+    A key is hot if it would fill a quarter of a shuffle partition, so there are few to broadcast.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    least = max(min_slice_rows(rows.sparkSession), rows.count() // (4 * partitions))
+    hot = rows.groupBy(*keys).count().where(F.col("count") > least)
+    steps = _QUANTILES_PER_PARTITION * partitions
+    half, shares = steps // 2, F.expr(f"array({', '.join(f'{n}d / {steps}' for n in range(steps + 1))})")
+    quantiles = F.col("quantiles")
+    low, high = quantiles[half - _SLACK], quantiles[half + _SLACK]
+
+    def least_reach(width: int, from_below: Column, from_above: Column) -> Column:
+        """How far from the median one has to go to cover any `width` consecutive quantiles."""
+        count = steps + 1 - width
+        starts, ends = F.slice(quantiles, 1, count), F.slice(quantiles, width + 1, count)
+        return F.array_min(
+            F.zip_with(starts, ends, lambda start, end: F.greatest(from_below - start, end - from_above))
+        )
+
+    at_most = least_reach(half + 2 * _SLACK, high, low)
+    rounding = 1e-12 * (F.abs(low) + F.abs(high) + at_most)
+    return (
+        rows.join(F.broadcast(hot), keys, "semi")
+        .groupBy(*keys)
+        .agg(F.percentile_approx(number, shares, 2 * steps).alias("quantiles"))
+        .select(
+            *keys,
+            (low - rounding).alias("median_from"),
+            (high + rounding).alias("median_to"),
+            (least_reach(half - 2 * _SLACK, low, high) - rounding).alias("deviation_from"),
+            (at_most + rounding).alias("deviation_to"),
+        )
     )
-    holds_middle = "2 * reached >= total AND 2 * (reached - count) < total"
-    return counted.where(holds_middle).select(*slices.keys, F.col(slices.order[0]).alias(name))

@@ -17,12 +17,15 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from barrelwise.session import min_slice_rows, shuffle_partitions
+from barrelwise.session import max_slice_rows, min_slice_rows, shuffle_partitions
 
 SLICE = "slice"
 
 _SLICES_PER_PARTITION = 4
+_MAX_SLICES = 2**20
 _SAMPLES_PER_SLICE = 24
+# With that many samples, a slice is this many times its intended size with odds below 1e-18.
+_WORST_EXCESS = 4
 _SAMPLE_SEED = 7
 
 
@@ -62,8 +65,9 @@ class Slices:
     copies first or end `order` with an id.
 
     `cuts` has one row per hot key, with the positions at which its slices begin, or is None if no
-    key is hot. It holds about four positions per shuffle partition in all, whatever the size of
-    the table. That bound is why the cuts and the per-slice summaries are broadcast.
+    key is hot. It holds about four positions per shuffle partition, or as many more as keep every
+    slice within `max_slice_rows`, but never more than about 2**20 in all. That bound is why the cuts
+    and the per-slice summaries are broadcast.
     """
 
     keys: tuple[str, ...]
@@ -74,11 +78,17 @@ class Slices:
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
         """Choose cuts from a sample. They are valid for any rows with the same columns."""
-        sample, per_slice = sample_hot_keys(rows, keys, F.struct(*order))
+        sample, per_slice = sample_for_slices(rows.select(*keys, F.struct(*order).alias("position")))
         if sample is None:
             return cls(tuple(keys), tuple(order))
-        every_nth = F.filter(F.sort_array("sampled"), lambda _, i: (i > 0) & (i % per_slice == 0))
-        found = sample.select(*keys, F.array_distinct(every_nth).alias("cuts"))
+        before = F.row_number().over(Window.partitionBy(*keys).orderBy("position")) - 1
+        found = (
+            sample.withColumn("before", before)
+            .where(f"before > 0 AND before % {per_slice} = 0")
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_set("position")).alias("cuts"))
+            .where("size(cuts) > 0")
+        )
         # Fetched once, so that every use and every retry of a task sees the same cuts.
         fixed = found.toArrow()
         if fixed.num_rows == 0:
@@ -164,25 +174,19 @@ class Slices:
         )
 
 
-def sample_hot_keys(
-    rows: DataFrame, keys: Sequence[str], value: Column
-) -> tuple[DataFrame | None, int]:
-    """Sampled values of each key that fills more than a slice, and how many stand for one slice.
-
-    The sample has about a hundred rows per shuffle partition. It is None when the whole table
-    fits in one slice.
-    """
-    spark = rows.sparkSession
-    total = rows.count()
+def slice_size(rows: DataFrame) -> int | None:
+    """The number of rows that a slice should have; None if the whole table fits in one."""
+    spark, total = rows.sparkSession, rows.count()
     even_share = math.ceil(total / (_SLICES_PER_PARTITION * shuffle_partitions(spark)))
-    slice_rows = max(min_slice_rows(spark), even_share)
-    per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    if total <= slice_rows:
-        return None, per_slice
-    sample = (
-        rows.select(*keys, value.alias("sampled"))
-        .sample(per_slice / slice_rows, _SAMPLE_SEED)
-        .groupBy(*keys)
-        .agg(F.collect_list("sampled").alias("sampled"))
-    )
-    return sample.where(F.size("sampled") > per_slice), per_slice
+    within_limit = min(max(min_slice_rows(spark), even_share), max_slice_rows(spark) // _WORST_EXCESS)
+    size = max(1, within_limit, total // _MAX_SLICES)
+    return size if total > size else None
+
+
+def sample_for_slices(rows: DataFrame) -> tuple[DataFrame | None, int]:
+    """A sample of the rows, and how many of its rows stand for one slice. None if one holds all."""
+    size = slice_size(rows)
+    if size is None:
+        return None, 0
+    per_slice = min(_SAMPLES_PER_SLICE, size)
+    return rows.sample(per_slice / size, _SAMPLE_SEED), per_slice

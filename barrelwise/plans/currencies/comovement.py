@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barrelwise.plans.market import correlation, daily_closes, log_return, usable_rates
+from barrelwise.session import ship_by_value
 from barrelwise.sources.tables import no_rows
 from barrelwise.workspace import materialize
 
+ship_by_value(__name__)
+
 _FACTOR_SCHEMA = "factor int, curr string, loading double, variance_share double"
-# Five times as many as the world has. A table with more holds something else in its code column.
-_MAX_CURRENCIES = 1000
+# How many directions are tried in each pass, and the relative error at which a factor is settled.
+_BLOCK = 32
+_TOLERANCE = 1e-11
 
 
 def daily_returns(midrates: DataFrame) -> DataFrame:
@@ -41,42 +47,91 @@ def return_correlations(midrates: DataFrame, min_days: int = 3) -> DataFrame:
 def risk_factors(midrates: DataFrame, factors: int = 3) -> DataFrame:
     """The leading principal components of daily returns, where a missing return counts as 0.
 
-    Spark sums the products of returns; only the currency-by-currency matrix is decomposed locally.
-    Each factor is signed so that its largest loading is positive.
+    The table of dates by currencies stays on the cluster, one sparse row per currency, so there may
+    be any number of codes. Only a few vectors as long as the calendar are held locally. Each factor
+    is signed so that its largest loading is positive.
     """
     spark = midrates.sparkSession
-    returns = materialize(daily_returns(midrates))
-    days, currencies = returns.agg(F.count_distinct("day"), F.count_distinct("curr")).first()
-    if currencies > _MAX_CURRENCIES:
-        raise ValueError(f"{currencies} currency codes are too many for a covariance matrix")
-    if days < 2:
-        return no_rows(spark, _FACTOR_SCHEMA)
-    codes, products, means = _moments(returns, days)
-    variances, vectors = np.linalg.eigh((products - days * np.outer(means, means)) / (days - 1))
-    rounding_noise = np.finfo(float).eps * len(codes) * np.trace(products)
-    leading = np.flatnonzero(variances > rounding_noise)[::-1][:factors]
-    loadings = vectors[:, leading].T
-    largest = np.take_along_axis(loadings, np.abs(loadings).argmax(axis=1, keepdims=True), axis=1)
-    result = {
-        "factor": np.repeat(np.arange(1, len(leading) + 1), len(codes)),
-        "curr": np.tile(codes, len(leading)),
-        "loading": (loadings * np.sign(largest)).ravel(),
-        "variance_share": np.repeat(variances[leading] / variances.sum(), len(codes)),
-    }
-    return spark.createDataFrame(pa.table(result), _FACTOR_SCHEMA)
-
-
-def _moments(returns: DataFrame, days: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The currency codes, the matrix of their summed products of returns, and their means."""
-    sums = (
-        _same_day(returns)
-        .groupBy("curr_a", "curr_b")
-        .agg(F.expr("sum(a * b)").alias("product"), F.sum("a").alias("total"))
-        .toArrow()
+    series = materialize(
+        daily_returns(midrates)
+        .groupBy("curr")
+        .agg(F.collect_list(F.struct(F.unix_date("day").alias("day"), "move")).alias("returns"))
+        .selectExpr("curr", "returns.day AS days", "returns.move AS moves")
     )
-    codes, row = np.unique(sums["curr_a"].to_numpy(), return_inverse=True)
-    column = np.searchsorted(codes, sums["curr_b"].to_numpy())
-    products, totals = np.zeros((2, len(codes), len(codes)))
-    products[row, column] = sums["product"].to_numpy()
-    totals[row, column] = sums["total"].to_numpy()
-    return codes, products, totals.diagonal() / days
+    calendar = np.sort(series.select(F.explode("days")).distinct().toArrow()[0].to_numpy())
+    if len(calendar) < 2:
+        return no_rows(spark, _FACTOR_SCHEMA)
+    squares, from_means = series.selectExpr(
+        "sum(aggregate(moves, 0d, (total, move) -> total + move * move))",
+        f"sum(pow(aggregate(moves, 0d, (total, move) -> total + move), 2)) / {len(calendar)}",
+    ).first()
+    strengths, courses = _leading_courses(series, calendar, factors)
+    leading = np.flatnonzero(strengths > 64 * np.finfo(float).eps * squares)[:factors]
+    scaled = courses[:, leading] / np.sqrt(strengths[leading])
+    shares = strengths[leading] / (squares - from_means)
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _small_batches(batches, len(calendar)):
+            found = _dense(batch, calendar) @ scaled
+            for place, share in enumerate(shares):
+                same = np.full(len(batch), place + 1, np.int32), np.full(len(batch), share)
+                yield pa.record_batch(
+                    [same[0], batch["curr"], found[:, place], same[1]],
+                    ["factor", "curr", "loading", "variance_share"],
+                )
+
+    loadings = materialize(series.mapInArrow(project, _FACTOR_SCHEMA))
+    signs = loadings.groupBy("factor").agg(F.expr("sign(max_by(loading, abs(loading))) AS sign"))
+    signed = loadings.join(F.broadcast(signs), "factor")
+    return signed.withColumn("loading", F.col("loading") * F.col("sign")).drop("sign")
+
+
+def _leading_courses(
+    series: DataFrame, calendar: np.ndarray, factors: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The largest eigenvalues of the centred dates-by-dates product, and their vectors.
+
+    This is a block Krylov method: each pass multiplies the newest directions on the cluster, and
+    the errors of the best vectors so far become the next directions.
+    """
+    basis = images = np.empty((len(calendar), 0))
+    errors = np.random.default_rng(0).normal(size=(len(calendar), max(_BLOCK, 2 * factors)))
+    while True:
+        constant = np.ones((len(calendar), 1))
+        directions = np.linalg.qr(np.hstack([constant, basis, errors]))[0][:, 1 + basis.shape[1] :]
+        basis = np.hstack([basis, directions])
+        images = np.hstack([images, _multiplied(series, calendar, directions)])
+        strengths, mix = np.linalg.eigh(basis.T @ images)
+        strengths, mix = strengths[::-1][: 8 * _BLOCK], mix[:, ::-1][:, : 8 * _BLOCK]
+        basis, images = basis @ mix, images @ mix
+        errors = (images - basis * strengths)[:, : errors.shape[1]]
+        is_settled = np.linalg.norm(errors[:, :factors]) <= _TOLERANCE * strengths[0]
+        if is_settled or basis.shape[1] == len(calendar) - 1 or strengths[0] <= np.finfo(float).eps ** 1.5:
+            return strengths, basis
+
+
+def _multiplied(series: DataFrame, calendar: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(directions.shape)
+        for batch in _small_batches(batches, len(calendar)):
+            moves = _dense(batch, calendar)
+            total += moves.T @ (moves @ directions)
+        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+
+    cells = series.mapInArrow(multiply, "cell long, value double").groupBy("cell").sum("value")
+    product = cells.toArrow().sort_by("cell")[1].to_numpy().reshape(directions.shape)
+    return product - product.mean(axis=0)
+
+
+def _dense(batch: pa.RecordBatch, calendar: np.ndarray) -> np.ndarray:
+    """The returns of a few currencies, with a column for every date."""
+    moves = np.zeros((len(batch), len(calendar)))
+    rows = np.repeat(np.arange(len(batch)), batch["days"].value_lengths())
+    moves[rows, np.searchsorted(calendar, batch["days"].flatten())] = batch["moves"].flatten()
+    return moves
+
+
+def _small_batches(batches: Iterator[pa.RecordBatch], dates: int) -> Iterator[pa.RecordBatch]:
+    """Batches whose `_dense` form has about a million cells at most."""
+    step = max(1, 2**20 // dates)
+    return (batch[start : start + step] for batch in batches for start in range(0, len(batch), step))

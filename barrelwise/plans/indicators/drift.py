@@ -4,7 +4,8 @@ Every alarm resets the two sums, so each reading depends on all before it and no
 express them. A hot indicator is still worked on in parallel slices. The sums with which a slice
 starts only decide where its first alarm falls; from there on it runs from zero. So each slice first
 lists the few places where that alarm could fall, and how it would end after each. Chaining these
-short lists gives every slice its true start, and a second pass raises the alarms.
+short lists gives every slice its true start, and a second pass raises the alarms. Both work
+on whole arrays of running totals, and neither steps through the readings.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from barrelwise.operators.joins import lookup_join
 from barrelwise.operators.layout import group_for_python
 from barrelwise.operators.slices import SLICE, Slices
 from barrelwise.plans.indicators.rules import READING_ORDER, timed
+from barrelwise.plans.market import varies
 from barrelwise.session import ship_by_value
 from barrelwise.workspace import materialize
 
@@ -41,25 +44,17 @@ class Chart:
     slack: float = 0.5
     limit: float = 5.0
 
-    def step(self, up: float, down: float, z: float) -> tuple[float, float]:
-        return max(0.0, up + z - self.slack), max(0.0, down - z - self.slack)
-
     def outcomes(self, key: tuple, readings: pd.DataFrame) -> pd.DataFrame:
         """The ways in which one slice can end, by where its first alarm falls."""
-        scores = readings.sort_values(list(READING_ORDER)).z.tolist()
-        ends: dict[int, tuple[float, float]] = {}
-        found, sums, gained, most = [], (0.0, 0.0), (0.0, 0.0), (0.0, 0.0)
-        for position, z in enumerate(scores):
-            sums = self.step(*sums, z)
-            gained = gained[0] + z - self.slack, gained[1] - z - self.slack
-            certain = max(sums) > self.limit
-            if certain or gained[0] > most[0] or gained[1] > most[1]:
-                most = max(most[0], gained[0]), max(most[1], gained[1])
-                end = self._end_from_zero(scores, position + 1, ends)
-                found.append((*key, *end, position, *gained, True))
-            if certain:
-                return pd.DataFrame(found)
-        return pd.DataFrame([*found, (*key, *sums, len(scores), *gained, False)])
+        walk = _Walk(self._gains(readings.sort_values(list(READING_ORDER)).z), self.limit)
+        size, certain = len(readings), walk.next_reset[0]
+        most = np.maximum.accumulate(walk.totals[:, : certain + 1], axis=1)
+        records = np.flatnonzero((np.diff(most) > 0).any(axis=0)) + 1
+        resets = np.append(records[records < certain], certain)
+        is_alarm = resets <= size
+        up, down = walk.final_sums(resets * is_alarm)
+        gained = walk.totals[:, np.minimum(resets, size)]
+        return pd.DataFrame(dict(enumerate([*key, up, down, resets, *gained, is_alarm])))
 
     def starts(self, key: tuple, outcomes: pd.DataFrame) -> pd.DataFrame:
         """The sums with which each slice of one indicator starts."""
@@ -75,32 +70,80 @@ class Chart:
 
     def alarms(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The alarms among sorted slices whose rows hold their starting sums."""
-        current, up, down = None, 0.0, 0.0
+        current, sums = None, None
         for batch in batches:
-            found = []
-            columns = (batch[name].tolist() for name in (*_SLICE_KEY, "z", "up", "down"))
-            for index, kri_id, part, z, *start in zip(batch.index, *columns):
-                if (kri_id, part) != current:
-                    current, (up, down) = (kri_id, part), start
-                up, down = self.step(up, down, z)
-                if up > self.limit or down > self.limit:
-                    found.append((index, "up" if up > down else "down", max(up, down)))
-                    up = down = 0.0
-            raised = pd.DataFrame(found, columns=["index", "direction", "score"]).set_index("index")
-            yield batch[["reading_id", "kri_id", "ts"]].join(raised, how="inner")
-
-    def _end_from_zero(self, scores: list[float], first: int, ends: dict) -> tuple[float, float]:
-        """The final sums after a reset before `first`. Runs that share a reset share their end."""
-        resets, sums = [first], (0.0, 0.0)
-        for position in range(first, len(scores)):
-            if resets[-1] in ends:
-                break
-            sums = self.step(*sums, scores[position])
-            if max(sums) > self.limit:
-                resets.append(position + 1)
-                sums = 0.0, 0.0
-        ends.update(dict.fromkeys(resets, ends.get(resets[-1], sums)))
-        return ends[first]
+            keys, scores = batch[_SLICE_KEY], batch.z.to_numpy()
+            firsts = np.flatnonzero((keys != keys.shift()).any(axis=1))
+            starts = batch[["up", "down"]].to_numpy()[firsts]
+            if tuple(keys.iloc[0]) == current:
+                starts[0] = sums
+            # Each slice is led in by a step that forces a reset, and one to its starting sums.
+            lead_in = np.stack([np.full_like(starts, 2 * self.limit + 1), starts], axis=1)
+            places = np.repeat(firsts, 2)
+            gains = np.insert(self._gains(scores), places, lead_in.reshape(-1, 2).T, axis=1)
+            walk = _Walk(gains, self.limit)
+            steps, (up, down) = walk.alarms()
+            rows = np.insert(np.arange(len(batch)), places, -1)[steps]
+            beyond_cap = np.maximum(np.abs(scores[rows]) - self._cap, 0)
+            raised = batch.iloc[rows][["reading_id", "kri_id", "ts"]].assign(
+                direction=np.where(up > down, "up", "down"), score=np.maximum(up, down) + beyond_cap
+            )
+            current, sums = tuple(keys.iloc[-1]), walk.final_sums(0)
+            yield raised[rows >= 0]
+
+    @property
+    def _cap(self) -> float:
+        """A score that is sure to raise an alarm. Larger ones would only swamp the running totals."""
+        return self.limit + self.slack + 1
+
+    def _gains(self, scores: np.ndarray | pd.Series) -> np.ndarray:
+        capped = np.clip(scores, -self._cap, self._cap)
+        return np.stack([capped, -capped]) - self.slack
+
+
+class _Walk:
+    """Where a chart goes from a reset at any position, where position i lies after i steps.
+
+    Between resets, a sum is its side's running total of gains less the lowest total since the reset.
+    """
+
+    def __init__(self, gains: np.ndarray, limit: float):
+        self.totals = np.pad(np.cumsum(gains, axis=1), [(0, 0), (1, 0)])
+        self._beyond = self.totals.shape[1]
+        exceeded = np.minimum(*(_first_above(side, side + limit) for side in self.totals))
+        self.next_reset = _least_from_here(exceeded)
+
+    def final_sums(self, resets: np.ndarray | int) -> np.ndarray:
+        positions = np.arange(self._beyond)
+        last = np.where(self.next_reset < self._beyond, self.next_reset, positions)
+        while not np.array_equal(last, last[last]):
+            last = last[last]
+        return (self.totals[:, -1:] - _least_from_here(self.totals))[:, last[resets]]
+
+    def alarms(self) -> tuple[np.ndarray, np.ndarray]:
+        """The steps that raise an alarm when starting from zero, and both sums at each."""
+        resets, leap = np.array([0]), np.append(self.next_reset, self._beyond)
+        while resets[-1] < self._beyond:
+            resets, leap = np.concatenate([resets, leap[resets]]), leap[leap]
+        resets = resets[resets < self._beyond]
+        lowest = np.minimum.reduceat(self.totals, resets, axis=1)[:, :-1]
+        return resets[1:] - 1, self.totals[:, resets[1:]] - lowest
+
+
+def _least_from_here(values: np.ndarray) -> np.ndarray:
+    return np.minimum.accumulate(values[..., ::-1], axis=-1)[..., ::-1]
+
+
+def _first_above(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each position, the next whose value exceeds this one's bound, or else the length."""
+    peaks = [np.append(values, np.inf)]
+    while (width := 2 ** (len(peaks) - 1)) < len(values):
+        later = np.pad(peaks[-1][width:], (0, width), constant_values=np.inf)
+        peaks.append(np.maximum(peaks[-1], later))
+    found = np.arange(len(values))
+    for power in reversed(range(len(peaks))):
+        found += (peaks[power][found] <= bounds) * 2**power
+    return found
 
 
 def drift_alarms(
@@ -118,9 +161,9 @@ def drift_alarms(
         .agg(
             F.avg("value").alias("mean"),
             F.stddev_samp("value").alias("deviation"),
-            F.count("*").alias("n"),
+            ((F.count("*") >= min_baseline) & varies("value")).alias("is_usable"),
         )
-        .where((F.col("n") >= min_baseline) & (F.col("deviation") > 0))
+        .where("is_usable AND deviation > 0")
     )
     # Times travel as numbers, because pandas cannot hold placeholder dates such as the year 9999.
     monitored = timed(readings).where(~before).withColumn("ts", F.unix_micros("ts"))

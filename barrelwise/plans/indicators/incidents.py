@@ -4,19 +4,17 @@ Two indicators are *linked* if on enough dates both breached in the same city. A
 produce a row for every pair and date in a busy city, so links are never listed:
 
 * Indicators with identical breaches become one node, weighted by their number.
-* Each city's nodes are cut into blocks. One task compares two blocks as bit masks of dates, and
-  returns a single row per node: its number of partners and one node that it is connected to.
-* A node takes its dates from all its cities along. The few that roam over too many cities for that
-  are matched by an ordinary join instead.
+* The nodes are cut into blocks by the city in which they breach most. Two blocks meet only if they
+  share enough dates, and bring along only the cities that they share.
+* One task compares two blocks as bit masks of dates, and returns a single row per node: its number
+  of partners and one node that it is connected to.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelwise.operators.components import component_roots, connected_components
@@ -33,122 +31,107 @@ _CONTACTS = "node string, connected_to string, reach bigint"
 
 
 def co_breach_groups(
-    readings: DataFrame,
-    rules: DataFrame,
-    min_days: int = 3,
-    block_size: int = 512,
-    max_cities: int = 32,
+    readings: DataFrame, rules: DataFrame, min_days: int = 3, block_size: int = 512
 ) -> DataFrame:
     """Every linked indicator with its number of `links` and the group that chains of links form."""
-    visits = (
+    visits = materialize(
         judged(readings, rules)
         .where("breach AND city IS NOT NULL")
         .groupBy("kri_id", "city")
         .agg(F.sort_array(F.collect_set(F.unix_date(F.to_date("ts")))).alias("days"))
     )
-    members = materialize(_members(visits, min_days, max_cities))
-    nodes = materialize(
-        members.groupBy("signature", "roams", "visits").agg(
-            F.min("kri_id").alias("node"), F.count("*").alias("weight")
-        )
-    )
-    contacts = materialize(
-        _block_contacts(nodes.where("NOT roams"), min_days, block_size).union(
-            _roaming_contacts(nodes, min_days)
-        )
+    members = materialize(_members(visits, min_days))
+    nodes = members.groupBy("signature", "home").agg(
+        F.min("kri_id").alias("node"), F.count("*").alias("weight")
     )
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        return _compare_blocks(tile, min_days)
+
+    placed = _in_blocks(nodes, block_size).join(visits.withColumnRenamed("kri_id", "node"), "node")
+    tiles = group_for_python(_tiles(materialize(placed), min_days), "tile")
+    contacts = materialize(tiles.applyInPandas(compare, _CONTACTS))
     roots = connected_components(contacts.selectExpr("node AS a", "connected_to AS b"))
     linked = materialize(
         contacts.groupBy("node")
         .agg((F.sum("reach") - 1).alias("links"))
         .where("links > 0")
-        .join(nodes.select("node", "signature", "weight").distinct(), "node")
+        .join(nodes, "node")
         .join(roots, "node", "left")
         .selectExpr("signature", "coalesce(root, node) AS group_id", "weight", "links")
     )
     sizes = linked.groupBy("group_id").agg(F.sum("weight").alias("group_size"))
-    groups = lookup_join(linked, sizes, ["group_id"])
-    signatures = members.select("kri_id", "signature").distinct()
-    indicators = lookup_join(signatures, groups, ["signature"])
+    indicators = lookup_join(lookup_join(members, linked, ["signature"]), sizes, ["group_id"])
     return indicators.select("kri_id", "group_id", "group_size", "links")
 
 
-def _members(visits: DataFrame, min_days: int, max_cities: int) -> DataFrame:
-    """An indicator's `visits` (city, days) in one row, or in one row each if it `roams`."""
-    roaming = visits.groupBy("kri_id").agg((F.count("*") > max_cities).alias("roams"))
-    gathered = (
-        visits.join(roaming, "kri_id")
-        .groupBy("kri_id", "roams", F.when(F.col("roams"), F.col("city")))
-        .agg(F.sort_array(F.collect_list(F.struct("city", "days"))).alias("visits"))
-    )
-    enough_days = F.size(F.array_distinct(F.flatten("visits.days"))) >= min_days
-    identity = F.expr("if(roams, to_json(array(kri_id)), to_json(visits))")
-    return gathered.where(F.col("roams") | enough_days).select(
-        "kri_id", "roams", "visits", F.sha2(identity, 256).alias("signature")
+def _members(visits: DataFrame, min_days: int) -> DataFrame:
+    """Each indicator with enough dates: its `home` city, and a 128-bit `signature` of its breaches."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "city", "day")) for seed in (1, 2))
+    return (
+        visits.select("kri_id", "city", F.size("days").alias("stay"), F.explode("days").alias("day"))
+        .groupBy("kri_id")
+        .agg(
+            F.array(*halves).alias("signature"),
+            F.max(F.struct("stay", "city"))["city"].alias("home"),
+            F.size(F.collect_set("day")).alias("dates"),
+        )
+        .where(F.col("dates") >= min_days)
+        .drop("dates")
     )
 
 
-def _block_contacts(nodes: DataFrame, min_days: int, block_size: int) -> DataFrame:
-    residents = nodes.select("node", "weight", "visits", F.explode("visits.city").alias("city"))
-    blocks = residents.groupBy("city").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    tiles = (
-        lookup_join(residents, blocks, ["city"])
-        .selectExpr("*", "pmod(xxhash64(node), blocks) AS block")
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
-        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
-    )
+def _in_blocks(nodes: DataFrame, block_size: int) -> DataFrame:
+    pieces = nodes.groupBy("home").agg(F.ceil(F.count("*") / block_size).alias("pieces"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "pieces")).alias("block")
+    return lookup_join(nodes, pieces, ["home"]).select("node", "weight", block)
 
-    def compare(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        return _compare_blocks(tile, *key, min_days)
 
-    return group_for_python(tiles, "city", "low", "high").applyInPandas(compare, _CONTACTS)
+def _tiles(placed: DataFrame, min_days: int) -> DataFrame:
+    """The visits of every two blocks that may hold a link, in the cities where they coincide."""
+    calendars = (
+        placed.select("block", "city", F.explode("days").alias("day"))
+        .groupBy("block", "city")
+        .agg(F.collect_set("day").alias("days"))
+    )
+    # Any `min_days` of a city's shared dates tell as much as all of them.
+    shared = F.slice(F.array_intersect("days", "other_days"), 1, min_days).alias("shared")
+    seats = (
+        calendars.join(calendars.toDF("other", "city", "other_days"), "city")
+        .where("block <= other AND arrays_overlap(days, other_days)")
+        .select(F.array("block", "other").alias("tile"), "city", shared)
+        .withColumn("dates", _distinct_count(F.collect_set("shared").over(Window.partitionBy("tile"))))
+        .where(F.col("dates") >= min_days)
+        .select("tile", "city", F.explode(F.array_distinct("tile")).alias("block"))
+    )
+    sides = {"is_left": F.expr("block = tile[0]"), "is_right": F.expr("block = tile[1]")}
+    return placed.join(seats, ["block", "city"]).withColumns(sides)
 
 
-def _compare_blocks(tile: pd.DataFrame, city: str, low: int, high: int, min_days: int):
-    """Contacts between two blocks of a city. A pair counts only in the first city it shares."""
-    left, right = np.flatnonzero(tile.block == low), np.flatnonzero(tile.block == high)
-    visits, names, weight = (tile[name].to_numpy() for name in ("visits", "node", "weight"))
-    calendar = np.unique(np.concatenate([visit["days"] for node in visits for visit in node]))
-    left_masks, right_masks = (_date_masks(visits[side], calendar) for side in (left, right))
+def _distinct_count(lists: Column) -> Column:
+    return F.size(F.array_distinct(F.flatten(lists)))
 
-    shared = np.zeros((len(left), len(right), (len(calendar) + 63) // 64), np.uint64)
-    counts_here = np.ones(shared.shape[:2], bool)
-    for place in left_masks.keys() & right_masks.keys():
-        (rows, row_bits), (columns, column_bits) = left_masks[place], right_masks[place]
-        shared[np.ix_(rows, columns)] |= row_bits[:, None] & column_bits[None]
-        counts_here[np.ix_(rows, columns)] &= place >= city
-    linked = counts_here & (np.bitwise_count(shared).sum(axis=2) >= min_days)
 
-    reach = np.zeros(len(tile), np.int64)
-    reach[left], reach[right] = linked @ weight[right], weight[left] @ linked
-    rows, columns = np.nonzero(linked)
-    roots = component_roots(len(tile), left[rows], right[columns])
-    return pd.DataFrame({"node": names, "connected_to": names[roots], "reach": reach})[reach > 0]
+def _compare_blocks(tile: pd.DataFrame, min_days: int) -> pd.DataFrame:
+    node_of, names = pd.factorize(tile.node)
+    weights = np.zeros(len(names), np.int64)
+    weights[node_of] = tile.weight
+    masks, is_left, is_right = _date_masks(tile.days), tile.is_left.to_numpy(), tile.is_right.to_numpy()
 
+    shared = np.zeros((len(names), len(names), masks.shape[1]), np.uint64)
+    for visits in tile.groupby("city").indices.values():
+        left, right = visits[is_left[visits]], visits[is_right[visits]]
+        shared[np.ix_(node_of[left], node_of[right])] |= masks[left, None] & masks[None, right]
+    linked = np.bitwise_count(shared).sum(axis=2) >= min_days
 
-def _date_masks(visits: np.ndarray, calendar: np.ndarray) -> dict[str, tuple]:
-    """Per city, which of the nodes were there, and their dates as bits over `calendar`."""
-    by_city = defaultdict(dict)
-    for position, node in enumerate(visits):
-        for visit in node:
-            bits = np.zeros((len(calendar) + 63) // 64 * 64, bool)
-            bits[np.searchsorted(calendar, visit["days"])] = True
-            by_city[visit["city"]][position] = np.packbits(bits).view(np.uint64)
-    return {city: (list(masks), np.stack(list(masks.values()))) for city, masks in by_city.items()}
+    reach = (linked | linked.T) @ weights
+    roots = component_roots(len(names), *np.nonzero(linked))
+    return pd.DataFrame({"node": names, "connected_to": names[roots], "reach": reach})[reach > 0]
 
 
-def _roaming_contacts(nodes: DataFrame, min_days: int) -> DataFrame:
-    cells = nodes.select("node", "weight", "roams", F.inline("visits")).select(
-        "node", "weight", "roams", "city", F.explode("days").alias("day")
-    )
-    pairs = (
-        cells.where("roams")
-        .selectExpr("node AS roamer", "city", "day")
-        .join(cells, ["city", "day"])
-        .groupBy("roamer", "node", "weight", "roams")
-        .agg(F.size(F.collect_set("day")).alias("days"))
-        .where(F.col("days") >= min_days)
-    )
-    # Two roamers find each other; a settled node must be told of its roaming partner.
-    both_ways = "stack(2, roamer, node, weight, node, roamer, if(roams, 0L, 1L))"
-    return pairs.selectExpr(f"{both_ways} AS (node, connected_to, reach)")
+def _date_masks(days: pd.Series) -> np.ndarray:
+    """Each list of dates as bits, over the dates that occur in any."""
+    calendar, places = np.unique(np.concatenate(days.to_numpy()), return_inverse=True)
+    bits = np.zeros((len(days), (len(calendar) + 63) // 64 * 64), bool)
+    bits[np.repeat(np.arange(len(days)), days.map(len)), places] = True
+    return np.packbits(bits, axis=1).view(np.uint64)

@@ -4,23 +4,18 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barrelwise.functions.numbers import is_finite
 from barrelwise.operators.joins import lookup_join
-from barrelwise.operators.ranking import last_per_key, top_per_key
+from barrelwise.operators.ranking import last_per_key, newest_first, top_per_key
 from barrelwise.plans.indicators.rules import READING_ORDER, is_breach
 from barrelwise.workspace import materialize
 
 HISTORY_LENGTH = 10
 
 
-def newest_first(id_column: str) -> list[Column]:
-    """By time, with undated rows last, and among equal times the one inserted later first."""
-    return [F.desc_nulls_last("ts"), F.desc(id_column)]
-
-
 def latest_readings(readings: DataFrame, n: int = HISTORY_LENGTH) -> DataFrame:
     """Each indicator's `n` newest readings with their `recency` from 1, whatever their values."""
     named = readings.where("kri_id IS NOT NULL")

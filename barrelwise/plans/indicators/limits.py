@@ -22,8 +22,8 @@ def control_limits(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Each indicator's normal range: `sigmas` deviations around the mean of the values within it.
 
     Values outside the range are removed and the range is computed again, until none is. An
-    indicator of ordinary size does all of that in one task; hot ones take one distributed
-    aggregation for each time.
+    indicator that fits in a slice does all of that in one task. Hot ones are reduced to the counts
+    of their values, which take one distributed aggregation for each time.
     """
     values = measured(readings).select("kri_id", "value")
     slices = Slices.plan(values, ["kri_id"], ["value"])
@@ -35,7 +35,7 @@ def control_limits(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:
     ordinary = slices.ordinary_rows(values).groupBy("kri_id")
     fits = ordinary.agg(trim(F.collect_list("value")).alias("fit")).select("kri_id", "fit.*")
     if slices.cuts is not None:
-        with cached(slices.hot_rows(values).select(values.columns)) as hot:
+        with cached(slices.hot_rows(values).groupBy(values.columns).count()) as hot:
             fits = fits.union(_trim_hot(hot, sigmas))
     reach = sigmas * F.col("deviation")
     return fits.withColumns(
@@ -73,12 +73,20 @@ def _trim_hot(hot: DataFrame, sigmas: float) -> DataFrame:
         stats = _statistics(hot.join(bounds, "kri_id").where("value BETWEEN low AND high"))
 
 
-def _statistics(values: DataFrame) -> pd.DataFrame:
-    stats = values.groupBy("kri_id").agg(
-        F.count("*").alias("kept"),
-        F.avg("value").alias("center"),
-        F.stddev_pop("value").alias("deviation"),
+def _statistics(counts: DataFrame) -> pd.DataFrame:
+    """Values with the same count are summed up together, and those groups' moments are pooled."""
+    groups = counts.groupBy("kri_id", "count").agg(
+        F.sum("count").alias("n"),
+        F.avg("value").alias("mean"),
+        F.var_pop("value").alias("variance"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
+    center = F.expr("sum(n * mean) OVER (PARTITION BY kri_id) / sum(n) OVER (PARTITION BY kri_id)")
+    stats = groups.withColumn("center", center).groupBy("kri_id", "center").agg(
+        F.sum("n").alias("kept"),
+        F.expr("sqrt(sum(n * (variance + pow(mean - center, 2))) / sum(n))").alias("deviation"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+    )
     return stats.toArrow().to_pandas()

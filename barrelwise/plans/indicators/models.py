@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barrelwise.operators.joins import lookup_join
 from barrelwise.operators.slices import Slices
 from barrelwise.plans.indicators.rules import READING_ORDER, has_floor, judged, timed
+from barrelwise.plans.market import varies
 from barrelwise.workspace import materialize
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -32,7 +33,7 @@ def usual_levels(readings: DataFrame) -> DataFrame:
     """Each indicator's median `level` and a `spread` that spikes do not inflate, null if 0."""
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75])
     robust = F.nullifzero((quartiles[2] - quartiles[0]) / _QUARTILE_SPREAD)
-    spread = F.coalesce(robust, F.nullifzero(F.stddev_pop("value")))
+    spread = F.coalesce(robust, F.when(varies("value"), F.nullifzero(F.stddev_pop("value"))))
     return readings.groupBy("kri_id").agg(quartiles[1].alias("level"), spread.alias("spread"))
 
 
@@ -105,7 +106,7 @@ def _peer_expectations(scored: DataFrame) -> DataFrame:
     located = scored.where("city IS NOT NULL")
     daily = materialize(located.groupBy("kri_id", "city", "day").agg(F.avg(capped).alias("own")))
     cities = daily.groupBy("city", "day").agg(F.sum("own").alias("total"), F.count("*").alias("n"))
-    beside = daily.join(cities.where("n > 1"), ["city", "day"]).selectExpr(
+    beside = lookup_join(daily, materialize(cities.where("n > 1")), ["city", "day"]).selectExpr(
         "*", "(total - own) / (n - 1) AS others"
     )
     slope = F.expr(f"sum(own * others) / (sum(others * others) + {_PEER_SHRINKAGE})")
@@ -113,6 +114,6 @@ def _peer_expectations(scored: DataFrame) -> DataFrame:
     fits = beside.groupBy("kri_id").agg(
         slope.alias("slope"), F.sqrt(1 - explained).alias("unexplained")
     )
-    return beside.join(fits, "kri_id").selectExpr(
+    return lookup_join(beside, materialize(fits), ["kri_id"]).selectExpr(
         "kri_id", "city", "day", "slope * others AS foreseen", "unexplained"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelwise.operators.joins import lookup_join
-from barrelwise.operators.ranking import top_per_key
+from barrelwise.operators.ranking import newest_first, top_per_key
 from barrelwise.plans.indicators import digests, latest
 from barrelwise.plans.indicators.queries import DIGEST_RECIPIENT, REPORT_DATE
 from barrelwise.plans.indicators.rules import is_breach
@@ -28,14 +28,15 @@ def complete_watchlist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def newest_entries_per_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest watchlist entries of every indicator."""
     entries = read_table(spark, data_dir, "kri_watchlist").where("kri_id IS NOT NULL")
-    order = latest.newest_first("entry_id")
+    order = newest_first("entry_id")
     return top_per_key(entries, ["kri_id"], order, digests.DIGEST_LINES, "recency")
 
 
 def digest_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest readings behind each entry of the digest."""
-    readings = read_table(spark, data_dir, "kri_readings")
-    return latest.with_history(complete_watchlist_entries(spark, data_dir), readings)
+    entries = complete_watchlist_entries(spark, data_dir)
+    named = F.col("kri_id").isin([entry.kri_id for entry in entries.collect()])
+    return latest.with_history(entries, read_table(spark, data_dir, "kri_readings").where(named))
 
 
 def newest_values(spark: SparkSession, data_dir: str) -> DataFrame:

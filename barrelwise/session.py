@@ -10,8 +10,12 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 MIN_SLICE_ROWS = "spark.barrelwise.minSliceRows"
+MAX_SLICE_ROWS = "spark.barrelwise.maxSliceRows"
 MAX_BROADCAST_BYTES = "spark.barrelwise.maxBroadcastBytes"
+FILES_PER_BATCH = "spark.barrelwise.filesPerBatch"
+MESSAGES_PER_BATCH = "spark.barrelwise.messagesPerBatch"
 JDBC_DATABASES = "spark.barrelwise.jdbc"
+KAFKA_OPTIONS = "spark.barrelwise.topics"
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _DEFAULTS = {
@@ -80,6 +84,21 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS, "1000"))
 
 
+def max_slice_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a task may have to hold in memory."""
+    return int(spark.conf.get(MAX_SLICE_ROWS, str(2**21)))
+
+
+def batch_files(spark: SparkSession) -> int:
+    """The most files in one batch of a stream. The others wait for the next."""
+    return int(spark.conf.get(FILES_PER_BATCH, "5000"))
+
+
+def batch_messages(spark: SparkSession) -> int:
+    """The most Kafka messages in one batch of a stream. The others wait for the next."""
+    return int(spark.conf.get(MESSAGES_PER_BATCH, "10000000"))
+
+
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The measured size up to which a lookup table is broadcast."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 2**20)))
@@ -87,6 +106,14 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 def jdbc_options(spark: SparkSession, database: str) -> dict[str, str]:
     """The settings `spark.barrelwise.jdbc.<database>.<option>`, by option."""
-    prefix = f"{JDBC_DATABASES}.{database}."
+    return _options(spark, f"{JDBC_DATABASES}.{database}.")
+
+
+def kafka_options(spark: SparkSession) -> dict[str, str]:
+    """The settings `spark.barrelwise.topics.<option>`, by option of Spark's Kafka connector."""
+    return _options(spark, f"{KAFKA_OPTIONS}.")
+
+
+def _options(spark: SparkSession, prefix: str) -> dict[str, str]:
     settings = spark.conf.getAll.items()
     return {name.removeprefix(prefix): value for name, value in settings if name.startswith(prefix)}

@@ -5,12 +5,14 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from random import Random
 from statistics import median_low
+from statistics import median_low
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barrelwise.equivalent_sql import equivalent_sql
+from barrelwise.operators import medians
 from barrelwise.operators.components import connected_components
 from barrelwise.operators.grids import TimeGrid
 from barrelwise.operators.joins import as_of_join, lookup_join
@@ -18,7 +20,7 @@ from barrelwise.operators.medians import median_and_deviation
 from barrelwise.operators.ranking import number_rows
 from barrelwise.operators.slices import SLICE, Running, Slices
 from barrelwise.plans.indicators.incidents import co_breach_groups
-from barrelwise.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, setting
+from barrelwise.session import MAX_SLICE_ROWS, MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, setting
 from barrelwise.sources.tables import read_tables
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support import frame, group_by, utc, write_tables
@@ -118,15 +120,32 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark, edges_per_batch):
     assert_rows(found, [(n, n // 1000 * 1000) for n in (*range(1501), 2000, 2001)])
 
 
-@pytest.mark.parametrize(("block_size", "max_cities"), [(4, 32), (4, 2), (512, 0)])
-def test_co_breach_groups_by_blocks_by_join_and_by_both(spark, tmp_path, block_size, max_cities):
-    random = Random(2)
-    breaches = []
+def scattered_breaches(random: Random) -> list[tuple]:
+    """Indicators in a few cities, some of them identical, and two that roam over a hundred."""
+    breaches = [(name, city % 9, f"c{city}") for name in ("r1", "r2") for city in range(100)]
+    breaches += [("r1", day, "A") for day in range(9)]
     for series in range(50):
         cities = random.sample("ABCD" if series % 2 else "EFG", random.choice([1, 1, 2, 3]))
         visits = [(random.randrange(9), random.choice(cities)) for _ in range(random.randrange(9))]
         for copy in range(random.choice([1, 1, 1, 3])):
             breaches += [(f"k{copy}{series}", day, city) for day, city in visits]
+    return breaches
+
+
+def crowded_city(random: Random) -> list[tuple]:
+    return [(f"k{n}", day, "A") for n in range(2500) for day in random.sample(range(130), 4)]
+
+
+def long_chain(random: Random) -> list[tuple]:
+    names = enumerate(random.sample(range(400), 400))
+    return [(f"k{name}", day, f"c{at + step}") for at, name in names for day in (1, 2, 3) for step in (0, 1)]
+
+
+@pytest.mark.parametrize(
+    ("shape", "block_size"), [(scattered_breaches, 4), (crowded_city, 512), (long_chain, 512)]
+)
+def test_co_breach_groups(spark, tmp_path, shape, block_size):
+    breaches = shape(Random(2))
     data_dir = write_tables(
         tmp_path,
         kri_readings=[
@@ -136,5 +155,29 @@ def test_co_breach_groups_by_blocks_by_join_and_by_both(spark, tmp_path, block_s
         kri_rules=[(name, 1.0, None, None) for name in {breach[0] for breach in breaches}],
     )
     tables = read_tables(spark, data_dir, "kri_readings", "kri_rules")
-    groups = co_breach_groups(*tables, block_size=block_size, max_cities=max_cities)
+    groups = co_breach_groups(*tables, block_size=block_size)
     assert_matches_sql(groups, equivalent_sql("co_breach_groups"), data_dir)
+
+
+def test_no_slice_exceeds_the_limit_even_with_one_shuffle_partition(spark):
+    rows = spark.range(200_000).selectExpr("id % 2 AS k", "id")
+    with setting(spark, "spark.sql.shuffle.partitions", 1), setting(spark, MAX_SLICE_ROWS, 1000):
+        sliced = Slices.plan(rows, ["k"], ["id"]).assign(rows)
+    assert max(row["count"] for row in sliced.groupBy("k", "slice").count().collect()) <= 1000
+
+
+def test_medians_of_hot_keys_are_exact_although_most_values_are_folded(spark):
+    random = Random(4)
+    shapes = {
+        "even": lambda: random.randrange(10**7),
+        "skewed": lambda: int(random.lognormvariate(12, 2)),
+        "two humps": lambda: random.choice([-10**9, 10**9]) + random.randrange(10**6),
+        "huge": lambda: 10**17 + random.randrange(1000),
+        "tied": lambda: random.choice([5, 5, random.randrange(10**6)]),
+    }
+    values = {key: [draw() for _ in range(8000)] for key, draw in shapes.items()}
+    rows = frame(spark, "k string, v long", [(key, v) for key, own in values.items() for v in own])
+    middle = {key: median_low(own) for key, own in values.items()}
+    expected = [(k, m, median_low(abs(v - m) for v in values[k])) for k, m in middle.items()]
+    assert_rows(medians.median_and_deviation(rows.repartition(5), ["k"], "v"), expected)
+    assert medians._value_counts(rows, ["k"], "v").where("k = 'even'").count() < 1000

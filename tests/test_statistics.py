@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, bisect_right
 from datetime import date, datetime, timedelta
-from itertools import pairwise
+from itertools import count, pairwise
 from statistics import fmean, pstdev, stdev
 
 import numpy as np
@@ -16,11 +16,14 @@ from barrelwise.plans.currencies.comovement import risk_factors
 from barrelwise.plans.currencies.queries import fx_risk_factors
 from barrelwise.plans.feeds.queries import feed_distinct_payloads_approx
 from barrelwise.plans.indicators import queries as indicators
+from barrelwise.plans.indicators.drift import Chart, drift_alarms
 from barrelwise.plans.prices.queries import ewma_volatility
 from barrelwise.plans.volumes import queries as volumes
 from barrelwise.plans.volumes.index import like_for_like_index
+from barrelwise.session import MAX_SLICE_ROWS, setting
+from barrelwise.sources.tables import read_table
 from tests.compare import assert_rows, rows_of, run_sql
-from tests.support import frame, group_by, load_rows, utc, write_tables
+from tests.support import add_file, frame, group_by, load_rows, utc, write_tables
 
 
 def sql_rows(name: str, data_dir: str) -> list[tuple]:
@@ -79,6 +82,40 @@ def test_drift_alarms_of_stuck_sensors_whose_sums_never_forget_their_start(spark
     assert_rows(indicators.indicator_drift_alarms(spark, data_dir), expected)
 
 
+def test_constant_baselines_over_three_files_raise_no_alarm(spark, tmp_path):
+    ids, levels = count(), [round(0.37 * n + 0.1, 2) for n in range(60)]
+    for size in (3, 7, 5):
+        days = ["2023-09-01"] * size + ["2023-10-02"]
+        rows = [(next(ids), str(x), utc(day), x + (day > "2023-1"), None) for x in levels for day in days]
+        add_file(tmp_path / "kri_readings.parquet", "kri_readings", rows)
+    assert indicators.indicator_drift_alarms(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_key_far_above_the_slice_limit_gives_the_same_results_in_small_groups(spark, tmp_path):
+    noise = np.random.default_rng(1).normal(size=6000) + np.arange(6000) // 2000 * 0.6
+    noise[3000] = 1e15
+    days = (utc("2023-09-01" if n < 500 else "2023-10-01") for n in count())
+    rows = [(n, "k", day, value, None) for n, (value, day) in enumerate(zip(noise, days))]
+    data_dir, outcomes = write_tables(tmp_path, kri_readings=rows), Chart.outcomes
+    limits = rows_of(indicators.indicator_control_limits(spark, data_dir))
+
+    class SmallChart(Chart):
+        def outcomes(self, key, readings):
+            if len(readings) > 200:
+                raise MemoryError("a slice is over the limit")
+            return outcomes(self, key, readings)
+
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", 1),
+        setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 77),
+        setting(spark, MAX_SLICE_ROWS, 200),
+    ):
+        readings = read_table(spark, data_dir, "kri_readings")
+        alarms = drift_alarms(readings, indicators.BASELINE_END, SmallChart())
+        assert_rows(alarms, sequential_alarms(data_dir))
+        assert_rows(indicators.indicator_control_limits(spark, data_dir), limits)
+
+
 def test_control_limits(spark, data_dir):
     expected = []
     for kri_id, readings in finite_readings(data_dir).items():
@@ -137,6 +174,14 @@ def test_risk_factors(spark, data_dir):
     assert_rows(fx_risk_factors(spark, data_dir), expected)
 
 
+def test_risk_factors_of_more_than_a_thousand_codes(spark, tmp_path):
+    draw = np.random.default_rng(0).normal
+    rates = np.exp(np.cumsum(draw(size=(300, 5)) @ draw(size=(5, 1001)) + draw(size=(300, 1001)), 0) / 99)
+    days = [utc("2023-01-01") + timedelta(days=n) for n in range(300)]
+    rows = [(days[day], rate, f"C{code}") for (day, code), rate in np.ndenumerate(rates)]
+    test_risk_factors(spark, write_tables(tmp_path, midrates=rows))
+
+
 @pytest.mark.parametrize(("rates", "factors"), [([1, 2, 3, 9], 1), ([5, 5, 5], 0), ([1, 2], 0)])
 def test_only_factors_with_variance_are_reported(spark, rates, factors):
     days = (utc("2023-01-01") + timedelta(days=n) for n in range(len(rates)))
