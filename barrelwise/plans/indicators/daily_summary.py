@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from barrelwise.operators.ranking import last_per_key
 from barrelwise.plans.indicators.rules import timed
 from barrelwise.plans.market import usable_rates
-from barrelwise.sources.sql import SqlTable
+from barrelwise.sources.sql import SqlTable, Within
+from barrelwise.workspace import materialize
 
 SUMMARY_SCHEMA = (
     "summary_date date, kind string, series string, observations bigint, low_value double,"
-    " mean_value double, high_value double, close_value double, run_date date"
+    " mean_value double, high_value double, close_value double, run_date date, source_mark bigint"
 )
 _KEY = ("summary_date", "kind", "series")
 
@@ -36,30 +38,60 @@ def summarize_days(midrates: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def run_daily_summary(
-    spark: SparkSession,
-    midrates: SqlTable,
-    readings: SqlTable,
-    target: SqlTable,
-    run_date: date,
-    restate_days: int = 7,
+    spark: SparkSession, midrates: SqlTable, readings: SqlTable, target: SqlTable, run_date: date
 ) -> None:
-    """Append the summaries of the days before `run_date`. The three tables may be in any databases.
+    """Summarise the days before `run_date` that are new or have gained rows, however late.
 
-    The first run covers all history. Later ones start `restate_days` before the previous run, so
-    they pick up late rows and make up for missed runs. A scheduler may retry a run at any point:
-    its rows are committed once.
+    The three tables may be in any databases, and rows are only ever added to the first two. Each
+    summary has a `source_mark` by which the next run finds what is new: its date's number of
+    mid-rate rows, or the highest reading id. A scheduler may retry a run at any point; its rows
+    and their marks are committed together, and once.
     """
     target.create(spark, SUMMARY_SCHEMA)
     earlier = target.read(spark).where(F.col("run_date") < run_date)
-    previous_run = earlier.agg(F.max("run_date")).first()[0]
-    due = F.col("ts") < run_date
-    if previous_run is not None:
-        due &= F.col("ts") >= previous_run - timedelta(days=restate_days)
-    rates = midrates.read(spark).withColumnRenamed("timestamp", "ts")
-    summaries = summarize_days(rates.where(due), readings.read(spark).where(due))
-    target.append_once(summaries.withColumn("run_date", F.lit(run_date)), run_date.isoformat())
+    rates, rate_marks = _changed_rates(midrates, earlier.where("kind = 'midrate'"), run_date)
+    values, highest_id = _changed_readings(readings, earlier.where("kind = 'indicator'"), run_date)
+    mark = F.when(F.col("kind") == "midrate", F.col("n_rows")).otherwise(highest_id)
+    summaries = (
+        summarize_days(rates, values)
+        .join(F.broadcast(rate_marks), "summary_date", "left")
+        .withColumns({"run_date": F.lit(run_date), "source_mark": mark})
+    )
+    target.append_once(summaries.drop("n_rows"), run_date.isoformat())
 
 
 def current_summaries(spark: SparkSession, target: SqlTable) -> DataFrame:
     """Each date and series as the latest run that covered it saw it."""
-    return last_per_key(target.read(spark), _KEY, ["run_date"])
+    return last_per_key(target.read(spark).drop("source_mark"), _KEY, ["run_date"])
+
+
+def _changed_rates(
+    midrates: SqlTable, earlier: DataFrame, run_date: date
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the dates whose count differs from their mark, and those counts, one per date."""
+    spark = earlier.sparkSession
+    time_column = "timestamp" if "timestamp" in midrates.columns(spark) else "ts"
+    counts = midrates.daily_counts(spark, time_column).toDF("summary_date", "n_rows")
+    due = counts.where(F.col("summary_date") < run_date)
+    changed = materialize(due.subtract(earlier.select("summary_date", "source_mark").distinct()))
+    days = _periods(row.summary_date for row in changed.collect())
+    return midrates.read(spark, Within(time_column, days)).withColumnRenamed(time_column, "ts"), changed
+
+
+def _changed_readings(
+    readings: SqlTable, earlier: DataFrame, run_date: date
+) -> tuple[DataFrame, int | None]:
+    """The rows of the dates that have fallen due or have new ids, and the highest id."""
+    spark = earlier.sparkSession
+    previous_run, mark = earlier.agg(F.max("run_date"), F.max("source_mark")).first()
+    new = readings.read_after(spark, "reading_id", mark)
+    late = new.rows.where(F.col("ts") < previous_run).selectExpr("to_date(ts) AS day").distinct()
+    days = [*_periods(row.day for row in late.collect()), (previous_run or date.min, run_date)]
+    return readings.read(spark, Within("ts", days)), mark if new.highest is None else new.highest
+
+
+def _periods(days: Iterable[date]) -> list[tuple[date, date]]:
+    """Runs of consecutive dates, each as its first date and the one after its last."""
+    days = set(days)
+    following = {day + timedelta(days=1) for day in days}
+    return list(zip(sorted(days - following), sorted(following - days)))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from barrelwise.functions.markup import escape
 from barrelwise.functions.numbers import is_finite, two_decimals
 from barrelwise.functions.times import report_date_text, wire_time
-from barrelwise.operators.ranking import top_per_key
-from barrelwise.plans.indicators.latest import latest_readings, newest_first, newest_readings
+from barrelwise.operators.ranking import newest_first, top_per_key
+from barrelwise.plans.indicators.latest import HISTORY_LENGTH, latest_readings, newest_readings
 from barrelwise.plans.indicators.rules import is_breach
 from barrelwise.sources.outbox import Outbox
 from barrelwise.sources.sql import SqlTable
@@ -32,26 +32,34 @@ _PAGE = (
 )
 
 
-def render_rows(lines: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
-    """Per key, its `lines` oldest first: their `kri_ids`, and `rows_html`, numbered table rows.
-
-    Each key's lines are collected into one value, so limit them first.
-    """
+def table_rows(lines: Column) -> Column:
+    """An array of lines, each with a value, a city and a time, as numbered HTML table rows."""
 
     def table_row(line: Column, index: Column) -> Column:
         cells = two_decimals(line.value), escape(line.city), wire_time(line.ts)
         return F.format_string(_ROW, index + 1, *(F.coalesce(cell, F.lit("")) for cell in cells))
 
+    return F.array_join(F.transform(lines, table_row), "")
+
+
+def subject_line(report_date: Column) -> Column:
+    return F.format_string(_SUBJECT, report_date_text(report_date))
+
+
+def render_rows(lines: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """Per key, its `lines` oldest first: their `kri_ids`, and `rows_html`, numbered table rows.
+
+    Each key's lines are collected into one value, so limit them first.
+    """
     listed = F.sort_array(F.collect_list(F.struct("ts", id_column, "kri_id", "value", "city")))
     return lines.groupBy(*keys).agg(
-        listed["kri_id"].alias("kri_ids"),
-        F.array_join(F.transform(listed, table_row), "").alias("rows_html"),
+        listed["kri_id"].alias("kri_ids"), table_rows(listed).alias("rows_html")
     )
 
 
 def as_mail(rendered: DataFrame, report_date: date) -> DataFrame:
     """Add the `subject` and the whole `html` page around `rows_html`."""
-    subject = F.format_string(_SUBJECT, report_date_text(F.lit(report_date)))
+    subject = subject_line(F.lit(report_date))
     return rendered.withColumns(
         {"subject": subject, "html": F.format_string(_PAGE, subject, "rows_html")}
     )
@@ -86,16 +94,18 @@ def run_watchlist_digest(
     """Put the digest of the newest watchlist entries in the outbox, and return its lines.
 
     Incomplete entries are dropped after the newest are chosen, so older ones never stand in for
-    them. The latest readings of every entry's indicator go to the log.
+    them. The latest readings of every entry's indicator go to the log. The database applies both
+    limits itself.
     """
-    entries = materialize(newest_entries(watchlist.read(spark)).dropna())
+    entries = materialize(watchlist.newest(spark, DIGEST_LINES, "entry_id").dropna())
     # At most one name per line. As literals they reach the database, which a join would not.
-    named = F.col("kri_id").isin([entry.kri_id for entry in entries.collect()])
-    history = materialize(latest_readings(readings.read(spark).where(named)))
+    names = [entry.kri_id for entry in entries.collect()]
+    recent = readings.newest_of_each(spark, HISTORY_LENGTH, "reading_id", "kri_id", names)
+    history = materialize(latest_readings(recent))
     for reading in sorted(history.collect()):
         log.info("%s #%d: reading %s at %s is %s in %s", *reading)
 
-    lines = digest_lines(entries, history, rules.read(spark).where(named))
+    lines = digest_lines(entries, history, rules.read(spark).where(F.col("kri_id").isin(names)))
     if breaches_only:
         lines = lines.where("breach")
     rendered = render_rows(lines, [], "entry_id").withColumn("recipient", F.lit(recipient))

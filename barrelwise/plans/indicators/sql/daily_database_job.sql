@@ -10,7 +10,8 @@ WITH observed AS (
 SELECT
     ts::DATE AS summary_date, kind, series, count(*) AS observations, min(value) AS low_value,
     avg(value) AS mean_value, max(value) AS high_value,
-    last(value ORDER BY ts, reading_id, value) AS close_value, DATE '2024-02-01' AS run_date
+    last(value ORDER BY ts, reading_id, value) AS close_value,
+    if(ts < TIMESTAMP '2024-01-01', DATE '2024-01-01', DATE '2024-02-01') AS run_date
 FROM observed
 WHERE ts < TIMESTAMP '2024-02-01'
 GROUP BY ALL

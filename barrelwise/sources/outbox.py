@@ -7,6 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barrelwise.session import shuffle_partitions
+
 
 @dataclass(frozen=True)
 class Outbox:
@@ -19,6 +21,14 @@ class Outbox:
         writer = digests.select("recipient", "subject", "html").write.mode("overwrite")
         writer.parquet(f"{self.path}/report_date={report_date.isoformat()}")
 
+    def replace_dates(self, digests: DataFrame) -> None:
+        """Make `digests` the only ones of each `report_date` among them. Other dates stay."""
+        mails = digests.select("report_date", "recipient", "subject", "html")
+        writer = mails.repartition(shuffle_partitions(mails.sparkSession), "report_date").write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            self.path, mode="overwrite", partitionBy="report_date"
+        )
+
     def read(self, spark: SparkSession) -> DataFrame:
         schema = "recipient string, subject string, html string, report_date date"
         digests = spark.read.schema(schema).parquet(self.path)

@@ -3,25 +3,83 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from datetime import datetime
-from itertools import pairwise
-from typing import Protocol
+from dataclasses import dataclass, field, replace
+from datetime import date, datetime
+from functools import partial, reduce
+from itertools import accumulate, pairwise
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barrelwise.operators.ranking import newest_first, top_per_key
 from barrelwise.session import is_single_process, jdbc_options, use_utc
 from barrelwise.sources.tables import no_rows, read_table
 from barrelwise.workspace import new_folder
 
 
+@dataclass(frozen=True)
+class Equals:
+    column: str
+    value: str
+
+    def sql(self, name: str, literal: Callable) -> str:
+        return f"{name} = {literal(self.value)}"
+
+    def expression(self) -> Column:
+        return F.col(self.column) == self.value
+
+
+@dataclass(frozen=True)
+class Within:
+    """The column lies in one of the `ranges` (start, end), with the end excluded."""
+
+    column: str
+    ranges: Sequence[tuple]
+
+    def sql(self, name: str, literal: Callable) -> str:
+        tests = (f"{name} >= {literal(low)} AND {name} < {literal(high)}" for low, high in self.ranges)
+        return " OR ".join(tests) or "1 = 0"
+
+    def expression(self) -> Column:
+        def literal(value: date | int) -> str:
+            return f"TIMESTAMP '{value}'" if isinstance(value, date) else str(value)
+
+        return F.expr(self.sql(f"`{self.column}`", literal))
+
+
+Condition = Equals | Within
+
+# Spark's own text type is unlimited, but these databases get one that cannot be compared.
+_WIDEST_TEXT = {"db2": "VARCHAR(32672)", "derby": "VARCHAR(32672)", "oracle": "VARCHAR(4000)"}
+
+
 class SqlTable(Protocol):
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows and columns."""
+    def columns(self, spark: SparkSession) -> list[str]:
+        """The names of the columns, in lower case."""
+
+    def read(self, spark: SparkSession, where: Condition | None = None) -> DataFrame:
+        """All columns of all rows, or of those that meet a condition."""
+
+    def newest(
+        self, spark: SparkSession, n: int, id_column: str, where: Condition | None = None
+    ) -> DataFrame:
+        """The `n` rows with the latest `ts`, undated ones last, and then with the highest ids."""
+
+    def newest_of_each(
+        self, spark: SparkSession, n: int, id_column: str, key: str, values: Sequence[str]
+    ) -> DataFrame:
+        """The `newest` rows of each of a few values of the column `key`."""
+
+    def daily_counts(self, spark: SparkSession, time_column: str) -> DataFrame:
+        """(day, n_rows) for every date that has rows."""
+
+    def text_limit(self, spark: SparkSession, column: str) -> int | None:
+        """The longest text that a column takes, if there is a limit."""
 
     def read_after(self, spark: SparkSession, id_column: str, after: int | None) -> Increment:
         """The rows whose rising id is above `after`, or all of them if that is None."""
@@ -50,7 +108,8 @@ class JdbcTable:
     """A table in a database that executors reach over JDBC. Its times are zone-less UTC.
 
     `options` are Spark's JDBC options, such as the login. Reads are split into `connections` ranges
-    of the integer or time column `split_column`, and writes use at most that many connections.
+    of the integer or time column `split_column`, and writes use at most that many connections. Text
+    columns are created as `text_type`, by default the widest that the database can compare.
     """
 
     url: str = field(repr=False)
@@ -58,20 +117,60 @@ class JdbcTable:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     split_column: str | None = None
     connections: int = 8
-    text_type: str = "VARCHAR(1000)"
+    text_type: str | None = None
+
+    def columns(self, spark: SparkSession) -> list[str]:
+        return [name.lower() for name in self._load(spark, self.name).columns]
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, where: Condition | None = None) -> DataFrame:
+        condition = self._condition(spark, where)
         if self.split_column is None:
-            return self._load(spark, self.name)
-        return self._load_ranges(spark, self.split_column, after=None)[0]
+            return self._load(spark, self.name, [condition])
+        quoted = self._column(spark, self.split_column)
+        cuts = _even_cuts(partial(self._span, spark, self.split_column, where), self.connections)
+        ranges = _range_conditions(quoted, [self._literal(spark, cut) for cut in cuts])
+        return self._load(spark, self.name, [f"({condition}) AND ({part})" for part in ranges])
+
+    def newest(
+        self, spark: SparkSession, n: int, id_column: str, where: Condition | None = None
+    ) -> DataFrame:
+        """Dated and undated rows are asked for apart, so that an index can serve both."""
+        time, row_id = self._column(spark, "ts"), self._column(spark, id_column)
+        limit = self._dialect(spark).getLimitClause(n)
+        if not limit.startswith("LIMIT"):
+            limit = f"OFFSET 0 ROWS FETCH FIRST {int(n)} ROWS ONLY"
+        select = f"SELECT * FROM {self.name} WHERE ({self._condition(spark, where)}) AND {time} IS"
+        dated, undated = (
+            self.read_query(spark, f"{select} {test} ORDER BY {time} DESC, {row_id} DESC {limit}")
+            for test in ("NOT NULL", "NULL")
+        )
+        return dated.union(undated).orderBy(*newest_first(id_column)).limit(n)
+
+    def newest_of_each(
+        self, spark: SparkSession, n: int, id_column: str, key: str, values: Sequence[str]
+    ) -> DataFrame:
+        each = (self.newest(spark, n, id_column, Equals(key, value)) for value in set(values))
+        return reduce(DataFrame.union, each, self._load(spark, self.name).limit(0))
+
+    def daily_counts(self, spark: SparkSession, time_column: str) -> DataFrame:
+        day = f"CAST({self._column(spark, time_column)} AS DATE)"
+        query = f"SELECT {day} AS dated, COUNT(*) AS n_rows FROM {self.name} GROUP BY {day}"
+        return self.read_query(spark, query).selectExpr("date(dated) AS day", "bigint(n_rows) AS n_rows")
+
+    def text_limit(self, spark: SparkSession, column: str) -> int | None:
+        notes = self._load(spark, self.name).select(column).schema[0].metadata
+        width = re.search(r"\(([0-9]+)\)", notes.get("__CHAR_VARCHAR_TYPE_STRING", ""))
+        return int(width[1]) if width else None
 
     def read_query(self, spark: SparkSession, query: str) -> DataFrame:
         """The result of a query that the database runs itself, such as an indexed top ten."""
         return self._load(spark, f"({query}) asked")
 
     def read_after(self, spark: SparkSession, id_column: str, after: int | None) -> Increment:
-        rows, lowest, highest = self._load_ranges(spark, id_column, after)
-        return Increment(rows.where(F.col(id_column).between(lowest, highest)), highest)
+        newer = None if after is None else Within(id_column, [(after + 1, 2**63 - 1)])
+        span = self._span(spark, id_column, newer)
+        found = Within(id_column, [(span.lowest, span.highest + 1)] if span.rows else [])
+        return Increment(replace(self, split_column=id_column).read(spark, found), span.highest)
 
     def create(self, spark: SparkSession, schema: str) -> None:
         self._save(no_rows(spark, schema), self.name, "ignore")
@@ -105,20 +204,36 @@ class JdbcTable:
     def _ledger(self) -> str:
         return f"{self.name}_loads"
 
+    def _dialect(self, spark: SparkSession):
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
     def _quote(self, spark: SparkSession, column: str) -> str:
-        dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        return dialects.get(self.url).quoteIdentifier(column)
+        return self._dialect(spark).quoteIdentifier(column)
 
-    def _load_ranges(self, spark: SparkSession, column: str, after: int | None) -> tuple:
-        """The table split by `column`, and that column's lowest and highest value above `after`."""
+    def _column(self, spark: SparkSession, column: str) -> str:
+        """A column's name as the database spells it."""
         names = {name.lower(): name for name in self._load(spark, self.name).columns}
-        quoted = self._quote(spark, names[column.lower()])
-        query = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {self.name}"
-        if after is not None:
-            query += f" WHERE {quoted} > {int(after)}"
-        lowest, highest = self.read_query(spark, query).first()
-        ranges = _range_conditions(quoted, lowest, highest, self.connections)
-        return self._load(spark, self.name, ranges), lowest, highest
+        return self._quote(spark, names[column.lower()])
+
+    def _literal(self, spark: SparkSession, value: date | int | str) -> str:
+        if isinstance(value, date):
+            time = value if isinstance(value, datetime) else datetime.fromordinal(value.toordinal())
+            return f"{{ts '{time.isoformat(' ')}'}}"
+        return str(self._dialect(spark).compileValue(value))
+
+    def _condition(self, spark: SparkSession, *conditions: Condition | None) -> str:
+        literal = partial(self._literal, spark)
+        tests = (c.sql(self._column(spark, c.column), literal) for c in conditions if c)
+        return " AND ".join(f"({test})" for test in tests) or "1 = 1"
+
+    def _span(
+        self, spark: SparkSession, column: str, where: Condition | None, *bounds: datetime | int
+    ) -> _Span:
+        quoted = self._column(spark, column)
+        condition = self._condition(spark, where, Within(column, [bounds]) if bounds else None)
+        figures = f"COUNT({quoted}) AS n_rows, MIN({quoted}) AS lowest, MAX({quoted}) AS highest"
+        found = self.read_query(spark, f"SELECT {figures} FROM {self.name} WHERE {condition}")
+        return _Span(*_recast(found, "timestamp", "timestamp_ntz").first())
 
     def _load(self, spark: SparkSession, table: str, ranges: list[str] | None = None) -> DataFrame:
         use_utc(spark)
@@ -128,8 +243,9 @@ class JdbcTable:
 
     def _save(self, rows: DataFrame, table: str, mode: str) -> None:
         options = {"url": self.url, "batchsize": 10_000, "numPartitions": self.connections}
-        texts = [f"`{name}` {self.text_type}" for name, kind in rows.dtypes if kind == "string"]
-        if texts:
+        text_type = self.text_type or _WIDEST_TEXT.get(self.url.split(":")[1])
+        texts = [f"`{name}` {text_type}" for name, kind in rows.dtypes if kind == "string"]
+        if text_type and texts:
             options["createTableColumnTypes"] = ", ".join(texts)
         writer = _recast(rows, "timestamp", "timestamp_ntz").write.format("jdbc").mode(mode)
         writer.options(**{**options, **self.options}, dbtable=table).save()
@@ -158,11 +274,32 @@ class CatalogTable:
     name: str
     location: str | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def columns(self, spark: SparkSession) -> list[str]:
+        return [name.lower() for name in self.read(spark).columns]
+
+    def read(self, spark: SparkSession, where: Condition | None = None) -> DataFrame:
         use_utc(spark)
         # Streams write through sessions of their own, so this one's file listing may be stale.
         spark.catalog.refreshTable(self.name)
-        return spark.table(self.name).drop("load_name")
+        rows = spark.table(self.name).drop("load_name")
+        return rows.where(where.expression()) if where else rows
+
+    def newest(
+        self, spark: SparkSession, n: int, id_column: str, where: Condition | None = None
+    ) -> DataFrame:
+        return self.read(spark, where).orderBy(*newest_first(id_column)).limit(n)
+
+    def newest_of_each(
+        self, spark: SparkSession, n: int, id_column: str, key: str, values: Sequence[str]
+    ) -> DataFrame:
+        named = self.read(spark).where(F.col(key).isin(list(values)))
+        return top_per_key(named, [key], newest_first(id_column), n, "recency").drop("recency")
+
+    def daily_counts(self, spark: SparkSession, time_column: str) -> DataFrame:
+        return self.read(spark).groupBy(F.to_date(time_column)).count().toDF("day", "n_rows")
+
+    def text_limit(self, spark: SparkSession, column: str) -> int | None:
+        return None
 
     def read_after(self, spark: SparkSession, id_column: str, after: int | None) -> Increment:
         rows = self.read(spark)
@@ -191,8 +328,9 @@ class CatalogTable:
 def open_sql_table(spark: SparkSession, address: str, split_column: str | None = None) -> SqlTable:
     """`database:table` names a JDBC table, a plain name one in Spark's catalog.
 
-    A database is described by settings `spark.barrelwise.jdbc.<database>.<option>`: its `url` and
-    any other JDBC options. That keeps logins out of job arguments.
+    A database is described by settings `spark.barrelwise.jdbc.<database>.<option>`: its `url`, any
+    other JDBC options, and optionally `connections` and `textType`. That keeps logins out of job
+    arguments.
     """
     database, _, name = address.rpartition(":")
     if not database:
@@ -200,7 +338,9 @@ def open_sql_table(spark: SparkSession, address: str, split_column: str | None =
     options = jdbc_options(spark, database)
     if "url" not in options:
         raise ValueError(f"no url is set for the database {database!r}")
-    return JdbcTable(options.pop("url"), name, options, split_column)
+    url, text_type = options.pop("url"), options.pop("textType", None)
+    connections = int(options.pop("connections", JdbcTable.connections))
+    return JdbcTable(url, name, options, split_column, connections, text_type)
 
 
 def scratch_sql_table(spark: SparkSession, purpose: str) -> SqlTable:
@@ -227,16 +367,38 @@ def embedded_database(spark: SparkSession) -> str:
     return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
 
 
-def _range_conditions(column: str, lowest, highest, count: int) -> list[str] | None:
-    """Conditions that share all rows between `count` ranges of an integer or time column.
+class _Span(NamedTuple):
+    rows: int
+    lowest: datetime | int | None
+    highest: datetime | int | None
+
 
-    Spark's own `partitionColumn` refuses zone-less times.
+def _even_cuts(measure: Callable[..., _Span], count: int) -> list:
+    """Values that cut a column into at most `count` ranges with similar numbers of rows.
+
+    The fullest range is halved and measured again, so an outlier costs one step and no connection.
     """
-    if lowest is None or count < 2:
-        return None
-    cuts = [lowest + (highest - lowest) * step // count for step in range(1, count)]
-    if isinstance(lowest, datetime):
-        cuts = [f"{{ts '{cut.isoformat(' ', 'seconds')}'}}" for cut in cuts]
+    spans = [measure()]
+    share = spans[0].rows / count
+    for _ in range(4 * count):
+        fullest = max((span for span in spans if span.lowest != span.highest), default=None)
+        if fullest is None or fullest.rows <= 1.25 * share:
+            break
+        middle = fullest.highest - (fullest.highest - fullest.lowest) // 2
+        lower, upper = measure(fullest.lowest, middle), measure(middle, fullest.highest)
+        first = upper.lowest if upper.rows else fullest.highest
+        at = spans.index(fullest)
+        spans[at : at + 1] = lower, _Span(fullest.rows - lower.rows, first, fullest.highest)
+    starts: dict[int, datetime | int] = {}
+    for span, through in zip(spans, accumulate(span.rows for span in spans)):
+        starts.setdefault(int((through - span.rows / 2) // max(share, 1)), span.lowest)
+    return list(starts.values())[1:]
+
+
+def _range_conditions(column: str, cuts: list[str]) -> list[str]:
+    """Conditions that give every row to one range. Spark's own refuse zone-less times."""
+    if not cuts:
+        return ["1 = 1"]
     inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
     return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
 

@@ -6,6 +6,7 @@ say, or a stream's batch.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
@@ -19,8 +20,8 @@ from barrelwise.session import use_utc
 from barrelwise.sources.tables import no_rows
 from barrelwise.workspace import cached
 
-# Only a stream's newest batch can be replayed; the rest is room for several writers.
-_LOADS_REMEMBERED = 100
+# A stream's loads are named by its id and the rising number of the batch.
+_STREAM_BATCH = re.compile(r"([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})-([0-9]+)")
 
 
 @dataclass(frozen=True)
@@ -70,11 +71,11 @@ class MergeTable:
     ) -> set[str]:
         """Replace the parts that `changes` touch by `combine(their stored rows, changes)`.
 
-        A `load` that was merged recently is skipped, so sums stay right when a batch is replayed.
+        A `load` that was merged before is skipped, so sums stay right when a batch is replayed.
         Returns the parts that were rewritten.
         """
         snapshot = self.snapshot(changes.sparkSession)
-        if load in snapshot.loads:
+        if load and snapshot.has_merged(load):
             return set()
         with cached(changes):
             parts = self.parts_of(changes)
@@ -106,7 +107,10 @@ class MergeTable:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a `MergeTable`: the folder of each part, and the loads merged last."""
+    """One version of a `MergeTable`: the folder of each part, and the loads merged so far.
+
+    Of a stream's loads, only the highest is listed.
+    """
 
     spark: SparkSession
     table: MergeTable
@@ -114,6 +118,10 @@ class Snapshot:
     folders: dict[str, str]
     loads: list[str]
 
+    def has_merged(self, load: str) -> bool:
+        writer, number = _writer_and_number(load)
+        return dict(map(_writer_and_number, self.loads)).get(writer, -1) >= number
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         wanted = self.folders.keys() if parts is None else self.folders.keys() & parts
         return self._read({part: self.folders[part] for part in wanted})
@@ -138,8 +146,8 @@ class Snapshot:
         if verify:
             verify(self._read(written))
         kept = {part: old for part, old in self.folders.items() if part not in parts}
-        loads = [*self.loads, load][-_LOADS_REMEMBERED:] if load else self.loads
-        note = {"folders": kept | written, "loads": loads}
+        latest = {_writer_and_number(name)[0]: name for name in (*self.loads, load) if name}
+        note = {"folders": kept | written, "loads": list(latest.values())}
         filesystem.write_commit(self.spark, f"{self.table.path}/commits", self.version + 1, note)
 
     def _read(self, folders: dict[str, str]) -> DataFrame:
@@ -149,5 +157,10 @@ class Snapshot:
         return self.spark.read.schema(self.table.schema).parquet(*paths, recursiveFileLookup=True)
 
 
+def _writer_and_number(load: str) -> tuple[str, int]:
+    batch = _STREAM_BATCH.fullmatch(load)
+    return (batch[1], int(batch[2])) if batch else (load, 0)
+
+
 def _parts_in(spark: SparkSession, folder: str) -> list[str]:
     return [name.removeprefix("part=") for name in filesystem.list_names(spark, folder)]

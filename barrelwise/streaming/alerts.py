@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barrelwise.operators.ranking import last_per_key
 from barrelwise.operators.slices import Running, Slices
 from barrelwise.plans.indicators.rules import READING_ORDER, judged
 from barrelwise.sources.stored import AppendTable, MergeTable
@@ -16,13 +15,17 @@ from barrelwise.workspace import cached
 _READING = "reading_id bigint, kri_id string, ts timestamp, value double"
 
 
+class OutOfOrderError(RuntimeError):
+    """Readings came after others with higher ids, for which alerts may have gone out already."""
+
+
 def alert_table(folder: str) -> AppendTable:
     return AppendTable(f"{folder}/alerts", f"{_READING}, event string")
 
 
 def state_table(folder: str) -> MergeTable:
-    """Each indicator's newest reading so far, and whether it is a breach."""
-    return MergeTable(f"{folder}/state", f"{_READING}, breach boolean")
+    """Each indicator's newest reading so far, whether it is a breach, and its highest id."""
+    return MergeTable(f"{folder}/state", f"{_READING}, breach boolean, highest_id bigint")
 
 
 def transitions(arrived: DataFrame, state: DataFrame) -> DataFrame:
@@ -52,17 +55,34 @@ def raise_alerts(
 
     A batch's alerts are written before its state is committed. If the job stops in between, the
     replay meets the old state and replaces those alerts by the same ones.
+
+    An indicator's readings must arrive in the order of their ids. Alerts cannot be taken back, so a
+    batch that breaks this order raises `OutOfOrderError` before anything of it is written.
     """
     alerts, states = alert_table(folder), state_table(folder)
 
     def handle(batch: DataFrame, load: str) -> None:
         snapshot = states.snapshot(batch.sparkSession)
-        if load in snapshot.loads:
+        if snapshot.has_merged(load):
             return
         state = snapshot.read()
-        with cached(judged(batch, rules).select(state.columns)) as arrived:
+        tested = judged(batch, rules).withColumn("highest_id", F.col("reading_id"))
+        with cached(tested.select(state.columns)) as arrived:
+            _check_order(arrived, state)
             alerts.write(transitions(arrived, state), load)
-            newest = last_per_key(state.union(arrived), ["kri_id"], READING_ORDER)
-            snapshot.replace([], newest, load)
+            snapshot.replace([], _newest(state.union(arrived)).select(state.columns), load)
 
     return start_batches(readings, handle, checkpoint, trigger)
+
+
+def _check_order(arrived: DataFrame, state: DataFrame) -> None:
+    lowest = arrived.groupBy("kri_id").agg(F.min("reading_id").alias("arrived_id"))
+    both = lowest.join(state.select("kri_id", "highest_id"), "kri_id")
+    if examples := both.where("arrived_id < highest_id").take(3):
+        raise OutOfOrderError(f"readings arrived out of order, for example: {examples}")
+
+
+def _newest(readings: DataFrame) -> DataFrame:
+    newest = F.max(F.struct(*READING_ORDER, "value", "breach")).alias("newest")
+    folded = readings.groupBy("kri_id").agg(newest, F.max("highest_id").alias("highest_id"))
+    return folded.select("kri_id", "newest.*", "highest_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barrelwise.plans.feeds.decode import (
@@ -33,13 +34,21 @@ def load_midrates(
     """Append one row per valid quote to `target`, committing each batch once.
 
     A resent quote is a message of its own and adds a row. Ticks and policy-rate records are passed
-    over; all other messages are kept, raw, in `rejects_folder`.
+    over; all other messages are kept, raw, in `rejects_folder`. So is a quote whose currency is too
+    long for the table, which would otherwise fail its batch on every replay.
     """
     target.create(spark, MIDRATE_TABLE_SCHEMA)
     rejects = AppendTable(rejects_folder, REJECT_SCHEMA)
+    limit = target.text_limit(spark, "curr")
+    too_long = (F.col("route") == "quotes") & (F.octet_length("currency") > limit)
+    refusal = {
+        "route": F.when(too_long, "rejects").otherwise(F.col("route")),
+        "reason": F.when(too_long, "long_currency").otherwise(F.col("reason")),
+    }
 
     def load_batch(messages: DataFrame, load: str) -> None:
-        with cached(decode(messages).where("shape NOT IN ('tick', 'policy')")) as decoded:
+        ours = decode(messages).where("shape NOT IN ('tick', 'policy')")
+        with cached(ours.withColumns(refusal)) as decoded:
             rejects.write(rejects_of(decoded, "fx"), load)
             target.append_once(midrate_rows(decoded), load, row_id=MESSAGE_ID)
 
