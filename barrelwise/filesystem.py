@@ -64,6 +64,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    """Move all below `source` to the same places below `target`. A stopped move can be repeated."""
+    for name in list_names(spark, source):
+        if exists(spark, f"{target}/{name}") and not is_file(spark, f"{source}/{name}"):
+            move_contents(spark, f"{source}/{name}", f"{target}/{name}")
+        else:
+            rename(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small new JSON file that readers see either whole or not at all."""
     pending = f"{path.rpartition('/')[0]}/.pending-{uuid.uuid4().hex}"
@@ -77,10 +86,15 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_text(spark, path))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small UTF-8 file."""
     system, location = resolve(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return stream.readAllBytes().decode()
     finally:
         stream.close()
 
@@ -105,6 +119,11 @@ def latest_commit(spark: SparkSession, folder: str) -> tuple[int, dict]:
     return newest, read_json(spark, _note(folder, newest)) if newest else {}
 
 
+def all_commits(spark: SparkSession, folder: str) -> list[dict]:
+    newest, _ = latest_commit(spark, folder)
+    return [read_json(spark, _note(folder, number)) for number in range(1, newest + 1)]
+
+
 def write_commit(spark: SparkSession, folder: str, number: int, content: dict) -> None:
     """Add commit note `number`; fails if another run has taken that number."""
     write_json(spark, _note(folder, number), content)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barrelwise.operators.ranking import last_per_key
 from barrelwise.plans.volumes.records import TOTAL_VOLUME, daily_totals, readable, typed
-from barrelwise.sources.stored import MergeTable
+from barrelwise.sources.stored import AppendTable, MergeTable
 from barrelwise.sources.volume_csv import FIELDS, delivery_records
 from barrelwise.workspace import materialize
 
@@ -78,7 +79,8 @@ class DailyTotals:
 
     A refresh first stores what each file contributes to each date, and then recomputes the touched
     dates from their opening balance and all their contributions. Both steps give the same result
-    when repeated, so a refresh that stopped is finished by running it again.
+    when repeated, so a refresh that stopped is finished by running it again. Only then are its files
+    listed as applied, and later refreshes pass over them.
     """
 
     path: str
@@ -101,6 +103,10 @@ class DailyTotals:
             part="day",
         )
 
+    @property
+    def applied(self) -> AppendTable:
+        return AppendTable(f"{self.path}/applied", "file_id bigint")
+
     def read(self, spark: SparkSession) -> DataFrame:
         return self.totals.read(spark).drop("new_volume")
 
@@ -112,7 +118,16 @@ class DailyTotals:
             snapshot.replace([], daily_totals(readable(records)).selectExpr("*", *nothing_new))
 
     def refresh(self, deliveries: DataFrame) -> None:
-        """Add delivered files. A file that was applied before still counts once."""
+        """Add the delivered files that are new. If there are none, nothing is parsed or written."""
+        applied = self.applied.read(deliveries.sparkSession)
+        new = materialize(deliveries.select("file_id", "arrived_at").join(applied, "file_id", "anti"))
+        earliest = new.agg(F.min(F.unix_micros("arrived_at"))).first()[0]
+        if earliest is not None:
+            recent = deliveries.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest)))
+            self._add(recent.join(new, "file_id", "semi"))
+            self.applied.write(new, uuid.uuid4().hex)
+
+    def _add(self, deliveries: DataFrame) -> None:
         spark = deliveries.sparkSession
         days = self.contributions.merge(
             daily_totals(readable(delivery_records(deliveries)), "file_id"),

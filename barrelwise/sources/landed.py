@@ -2,22 +2,40 @@
 
 from __future__ import annotations
 
+import json
+import re
+import uuid
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from barrelwise import filesystem
+from barrelwise.functions.numbers import is_finite
 from barrelwise.functions.times import date_parts
 from barrelwise.operators.layout import cluster_for_writing
-from barrelwise.session import shuffle_partitions, use_utc
+from barrelwise.session import use_utc
+from barrelwise.sources.tables import no_rows
+from barrelwise.workspace import cached
 
 DATE_COLUMNS = ("year", "month", "day")
 RECORDS_PER_FILE = 200
 
+# A layout gives each stored column its field name and type in the files. Older archives have these.
+Layout = Mapping[str, tuple[str, str]]
+LEGACY_VOLUMES: Layout = {
+    "ts": ("timestamp", "timestamp"),
+    "volume": ("Volume", "int"),
+    "province": ("Province", "string"),
+}
+LEGACY_TICKS: Layout = {"ts": ("timestamp_value", "timestamp"), "price": ("price", "string")}
+
 # Spark's default for JSON stops at milliseconds.
 _FULL_PRECISION = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_DATE_SCHEMA = ", ".join(f"{name} int" for name in DATE_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -26,39 +44,93 @@ class LandedFolder:
 
     The defaults suit consumers that expect small JSON Lines files. For bulk data choose Parquet
     and `records_per_file=0`, which lifts the cap.
+
+    Without a `layout`, a folder that holds JSON in a legacy layout is read and continued in that,
+    and any other stores columns as they are.
     """
 
     path: str
     records_per_file: int = RECORDS_PER_FILE
     file_format: str = "json"
+    layout: Layout | None = None
 
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """An exactly-once sink. It has no watermark, so a late row reaches its own date."""
-        dated = rows.withColumns(date_parts(F.col("ts")))
-        # Each task leaves a part-filled file for every date it meets, and a backlog of small input
-        # files makes many tasks. Fewer tasks mean fuller files, without a shuffle.
-        return self._configure(dated.coalesce(shuffle_partitions(rows.sparkSession)).writeStream)
+    def append(self, rows: DataFrame, load: str | None = None) -> None:
+        """Land rows, however late, under their own dates. A `load` that is repeated adds nothing.
 
-    def append(self, rows: DataFrame) -> None:
-        """Land a batch. Don't mix this with a stream's folder, where only its files are visible."""
-        dated = cluster_for_writing(rows.withColumns(date_parts(F.col("ts"))), *DATE_COLUMNS)
-        self._configure(dated.write).mode("append").save()
+        Files are finished in a hidden folder of the load's own, and then moved to their dates. The
+        empty folder stays as the record of the load. Files that were there before are not touched.
+        """
+        spark, staging = rows.sparkSession, f"{self.path}/_loads/{load or uuid.uuid4().hex}"
+        if not filesystem.exists(spark, f"{staging}.written"):
+            self._write(rows, staging)
+            filesystem.write_json(spark, f"{staging}.written", {})
+        filesystem.move_contents(spark, staging, self.path)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """All landed rows: the columns declared in `schema`, then the date columns."""
-        use_utc(spark)
-        with_dates = ", ".join([schema, *(f"{name} int" for name in DATE_COLUMNS)])
-        return spark.read.load(self.path, self.file_format, with_dates, mode="FAILFAST")
+        return self._read(spark, schema, self.stored_layout(spark))
 
     def read_range(self, spark: SparkSession, schema: str, first: date, last: date) -> DataFrame:
         """The rows from `first` to `last`, both included. No file of another date is opened."""
-        return self.read(spark, schema).where(F.make_date(*DATE_COLUMNS).between(first, last))
-
-    def _configure(self, writer):
-        return (
-            writer.format(self.file_format)
-            .partitionBy(*DATE_COLUMNS)
-            .option("path", self.path)
-            .option("maxRecordsPerFile", self.records_per_file)
-            .option("timestampFormat", _FULL_PRECISION)
+        rows = self._read(spark, schema, self.stored_layout(spark, first, last))
+        return rows.where(F.make_date(*DATE_COLUMNS).between(first, last))
+
+    def stored_layout(
+        self, spark: SparkSession, first: date = date.min, last: date = date.max
+    ) -> Layout | None:
+        """The given layout, or else the legacy one whose time field a line of those dates has."""
+        if self.layout or self.file_format != "json":
+            return self.layout
+        folders = (path for day, path in _date_folders(spark, self.path) if first <= day <= last)
+        lines = filter(None, (spark.read.text(folder).first() for folder in folders))
+        fields = next((json.loads(line.value) for line in lines), {})
+        return next((old for old in (LEGACY_VOLUMES, LEGACY_TICKS) if old["ts"][0] in fields), None)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        layout = self.stored_layout(rows.sparkSession) or {n: (n, kind) for n, kind in rows.dtypes}
+        fields = (F.col(column).cast(kind).alias(name) for column, (name, kind) in layout.items())
+        dates = (part.alias(name) for name, part in date_parts(F.col("ts")).items())
+        # Cached, because the rows are sampled before they are shuffled.
+        with cached(rows.select(*fields, *dates)) as dated:
+            cluster_for_writing(dated, *DATE_COLUMNS).write.save(
+                folder,
+                self.file_format,
+                mode="overwrite",
+                partitionBy=list(DATE_COLUMNS),
+                maxRecordsPerFile=self.records_per_file,
+                timestampFormat=_FULL_PRECISION,
+            )
+
+    def _read(self, spark: SparkSession, schema: str, layout: Layout | None) -> DataFrame:
+        use_utc(spark)
+        # Naming the year folders keeps Spark from listing only what an earlier file sink wrote.
+        names = filesystem.list_names(spark, self.path)
+        years = [f"{self.path}/{name}" for name in names if name.startswith("year=")]
+        if not years:
+            return no_rows(spark, f"{schema}, {_DATE_SCHEMA}")
+        stored = ", ".join(map(" ".join, layout.values())) if layout else schema
+        rows = spark.read.load(
+            years, self.file_format, f"{stored}, {_DATE_SCHEMA}", basePath=self.path, mode="FAILFAST"
         )
+        if layout is None:
+            return rows
+        columns = (_converted(column, layout) for column in StructType.fromDDL(schema))
+        return rows.select(*columns, *DATE_COLUMNS)
+
+
+def _date_folders(spark: SparkSession, folder: str, *parts: int) -> Iterator[tuple[date, str]]:
+    """Each date and its folder, listed only as far as they are asked for."""
+    if len(parts) == len(DATE_COLUMNS):
+        yield date(*parts), folder
+        return
+    for name in filesystem.list_names(spark, folder):
+        if found := re.fullmatch(f"{DATE_COLUMNS[len(parts)]}=([1-9][0-9]{{0,3}})", name):
+            yield from _date_folders(spark, f"{folder}/{name}", *parts, int(found[1]))
+
+
+def _converted(column: StructField, layout: Layout) -> Column:
+    """A column from its stored field; null if it has none, or if that is no finite number."""
+    stored = F.col(layout[column.name][0]) if column.name in layout else F.lit(None)
+    value = stored.try_cast(column.dataType)
+    usable = F.when(is_finite(value), value) if column.dataType == DoubleType() else value
+    return usable.alias(column.name)

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from barrelwise import filesystem
-from barrelwise.session import use_utc
+from barrelwise.session import batch_files, use_utc
 
 _PAGES = "page_id bigint, url string, fetched_at timestamp, html string"
 
@@ -61,23 +60,22 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None, **options
 ) -> DataFrame:
     """Parquet files at or below `path` as they appear, with the columns of the table `name`."""
-    reader = file_stream_reader(spark, files_per_batch).schema(SCHEMAS[name])
+    use_utc(spark)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(
+        maxFilesPerTrigger=files_per_batch or batch_files(spark),
+        # By default, Spark skips a file that is dated over a week back.
+        maxFileAge="36500d",
+        **options,
+    )
     rows = reader.parquet(path, recursiveFileLookup=True)
     # A folder that is small now may not stay so.
     stays_small = name in _RAW_TEXT and filesystem.is_file(spark, path)
     return use_all_cores(rows, path) if stays_small else rows
 
 
-def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A reader that takes every new file. Spark's default skips one dated over a week back."""
-    use_utc(spark)
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that it costs no task."""
     fields = StructType.fromDDL(schema).fields

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelwise import filesystem
-from barrelwise.session import use_utc
+from barrelwise.session import batch_messages, kafka_options, use_utc
 from barrelwise.sources.tables import read_parquet, stream_parquet
 
 # `monotonically_increasing_id` counts the rows of a task in its lowest 33 bits.
@@ -61,7 +61,7 @@ class KafkaTopic:
     name: str
     fail_on_data_loss: bool = False
     messages_per_batch: int | None = None
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka(spark.read.load(format="kafka", **self.read_options()))
@@ -117,7 +117,8 @@ class FolderTopic:
 
     Each load becomes one numbered segment folder by a single rename, so consumers never see half
     of it, and a load that is published again is ignored. Offsets rise from segment to segment,
-    but not without holes. One job publishes at a time.
+    but not without holes. A stream carries on past segments that have expired. One job publishes
+    at a time.
     """
 
     path: str
@@ -128,7 +129,9 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         filesystem.ensure_exists(spark, self.path)
-        return stream_parquet(spark, self.path, "feed_messages", self.files_per_batch)
+        return stream_parquet(
+            spark, self.path, "feed_messages", self.files_per_batch, ignoreMissingFiles=True
+        )
 
     def stream_since(self, spark: SparkSession, moment: datetime, notes: str) -> DataFrame:
         messages = self.stream(spark)
@@ -160,11 +163,12 @@ class FolderTopic:
         filesystem.rename(spark, pending, f"{self.path}/{number:09d}-{load}")
 
 
-def open_topic(address: str) -> Topic:
+def open_topic(spark: SparkSession, address: str) -> Topic:
     """`kafka://host:port[,host:port]/topic` names a Kafka topic, anything else a folder."""
     if not address.startswith("kafka://"):
         return FolderTopic(address)
     servers, _, name = address.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://servers/topic, got {address!r}")
-    return KafkaTopic(servers, name)
+    limit, options = batch_messages(spark), kafka_options(spark)
+    return KafkaTopic(servers, name, messages_per_batch=limit, options=options)

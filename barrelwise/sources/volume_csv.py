@@ -6,46 +6,59 @@ and stay text here; an empty or missing one is null, and further ones are ignore
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barrelwise import filesystem
 from barrelwise.functions.expressions import compute_once
-from barrelwise.functions.text import csv_fields
+from barrelwise.functions.text import csv_fields, strip_pattern
 from barrelwise.session import use_utc
-from barrelwise.sources.tables import file_stream_reader
+from barrelwise.workspace import local_table
 
 HEADER_LINE = "timestamp,Volume,Province,City"
 FIELDS = ("ts", "volume", "province", "city")
 
-_SCHEMA = ", ".join(f"{name} string" for name in HEADER_LINE.split(","))
+_LINE_END = r"\r?\n"
+# `monotonically_increasing_id` counts the rows of a task in its lowest 33 bits.
+_IDS_PER_TASK = 2**33
+
+
+def list_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path`, `arrived_at` and `content` of each file that is not empty.
+
+    A file is opened only if its content is selected and no filter on its time rules it out.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.selectExpr("path", "modificationTime AS arrived_at", "content")
 
 
 def read_drop_folder(spark: SparkSession, folder: str, header: bool = True) -> DataFrame:
-    """The records of all files in a folder. Long files are split between tasks."""
-    use_utc(spark)
-    return spark.read.csv(folder, schema=_SCHEMA, header=header, escape='"').toDF(*FIELDS)
+    """The records of all files in a folder. Without `header`, line 1 is data too."""
+    return _file_records(spark, [folder], header)
 
 
-def stream_drop_folder(
-    spark: SparkSession, folder: str, header: bool = True, files_per_batch: int | None = None
-) -> DataFrame:
-    """The records of each file that appears in a folder. Without `header`, line 1 is data too."""
-    reader = file_stream_reader(spark, files_per_batch)
-    return reader.csv(folder, schema=_SCHEMA, header=header, escape='"').toDF(*FIELDS)
+def read_files(spark: SparkSession, paths: Sequence[str], header: bool = True) -> DataFrame:
+    """The records of exactly these files, whose names are not taken for patterns."""
+    return _file_records(spark, [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths], header)
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """A drop folder in the form of the `volume_files` table, one row per file.
+    """A drop folder in the form of the `volume_files` table: one row per file, even an empty one.
 
     The id stands for the path and the modification time, so a file that is put there again is a
-    new delivery. Spark does not list files of zero bytes.
+    new delivery.
     """
     use_utc(spark)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
+    files = list_drop_folder(spark, folder)
+    return files.union(_empty_files(files)).select(
+        F.xxhash64("path", "arrived_at").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("arrived_at"),
+        "arrived_at",
         F.col("content").cast("string"),
     )
 
@@ -57,15 +70,63 @@ def delivery_records(deliveries: DataFrame) -> DataFrame:
     from 1, its `raw_line` and its `field_count`.
     """
     carried = [name for name in deliveries.columns if name != "content"]
-    lines = (
-        deliveries.select(*carried, F.posexplode(F.split("content", r"\r?\n")))
-        .where((F.col("pos") > 0) & (F.trim("col") != ""))
+    return _records(
+        deliveries.select(*carried, F.posexplode(F.split("content", _LINE_END)))
+        .where("pos > 0")
         .select(*carried, (F.col("pos") + 1).alias("line_no"), F.col("col").alias("raw_line"))
     )
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """The one reading of a `raw_line`, wherever it comes from."""
     named = (
         F.nullif(F.get("fields", position), F.lit("")).alias(name)
         for position, name in enumerate(FIELDS)
     )
-    return compute_once(lines, fields=csv_fields(F.col("raw_line"))).select(
+    filled = lines.where(F.trim("raw_line") != "")
+    return compute_once(filled, fields=csv_fields(F.col("raw_line"))).select(
         *lines.columns, F.size("fields").alias("field_count"), *named
     )
+
+
+def _file_records(spark: SparkSession, patterns: list[str], header: bool) -> DataFrame:
+    """Short files are read whole, and long ones are split between tasks.
+
+    Spark does not number lines. But it gives tasks the longest pieces first, so a file that fills
+    over half a task is the first in its task, and so is its first line.
+    """
+    use_utc(spark)
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    tasks_may_grow = spark.conf.get("spark.sql.files.maxPartitionNum", None) is not None
+    is_long = F.lit(not tasks_may_grow) & (F.col("_metadata.file_size") > task_bytes // 2)
+    texts = spark.read.text(patterns, wholetext=True, recursiveFileLookup=True)
+    lines = (
+        texts.where(~is_long)
+        .select(F.posexplode(F.split(strip_pattern(F.col("value"), "^\ufeff"), _LINE_END)))
+        .selectExpr("pos = 0 AS is_first", "col AS raw_line")
+    )
+    first_in_task = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    long_lines = (
+        spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True)
+        .where(is_long)
+        .select(
+            first_in_task & (F.col("_metadata.file_block_start") == 0),
+            strip_pattern(F.col("value"), r"\r\z"),
+        )
+    )
+    wanted = lines.union(long_lines).where(~(F.col("is_first") & header))
+    return _records(wanted).select(*FIELDS)
+
+
+def _empty_files(files: DataFrame) -> DataFrame:
+    """Spark lists files of zero bytes, but reads no row for them."""
+    spark, rows = files.sparkSession, []
+    filled = {row.path for row in files.select("path").toLocalIterator()}
+    for address in files.inputFiles():
+        if (path := unquote(address).replace(":///", ":/", 1)) not in filled:
+            system, location = filesystem.resolve(spark, path)
+            if (status := system.getFileStatus(location)).getLen() == 0:
+                rows.append((path, status.getModificationTime(), b""))
+    found = pd.DataFrame(rows, columns=files.columns)
+    empty = local_table(spark, found, "path string, arrived_at bigint, content binary")
+    return empty.withColumn("arrived_at", F.timestamp_millis("arrived_at"))

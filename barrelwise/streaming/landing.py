@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barrelwise.plans.feeds.decode import decode, rejects_of, valid_ticks
+from barrelwise.functions.times import whole_seconds
+from barrelwise.plans.feeds.decode import ARRIVAL_ORDER, REJECT_SCHEMA, decode, rejects_of
 from barrelwise.plans.volumes.records import VolumeMode, for_landing
-from barrelwise.sources.landed import LandedFolder
+from barrelwise.sources.landed import LEGACY_TICKS, LEGACY_VOLUMES, LandedFolder
+from barrelwise.sources.stored import AppendTable
 from barrelwise.sources.topics import Topic
-from barrelwise.sources.volume_csv import stream_drop_folder
-from barrelwise.streaming.runner import HALF_HOURLY, start
+from barrelwise.streaming.drop_folder import DropFolder
+from barrelwise.streaming.runner import HALF_HOURLY, start_batches, wait_for
+from barrelwise.workspace import cached
 
 
 def land_volumes(
@@ -25,11 +29,16 @@ def land_volumes(
 ) -> StreamingQuery:
     """Watch a folder of volume CSV files and land every record, readable or not.
 
-    `VolumeMode.STRICT` with `header=False` continues data that was landed with integer volumes and
-    header lines as rows.
+    Without `header`, header lines are landed as rows. An output in the legacy layout holds whole
+    numbers, so it is always continued in `VolumeMode.STRICT`.
     """
-    records = stream_drop_folder(spark, input_folder, header, files_per_batch)
-    return start(output.stream_writer(for_landing(records, mode)), checkpoint, trigger)
+    if output.stored_layout(spark) == LEGACY_VOLUMES:
+        mode = VolumeMode.STRICT
+
+    def land(records: DataFrame, load: str) -> None:
+        output.append(for_landing(records, mode), load)
+
+    return DropFolder(input_folder, header, files_per_batch).watch(spark, land, checkpoint, trigger)
 
 
 def land_ticks(
@@ -39,16 +48,52 @@ def land_ticks(
     rejects_folder: str,
     checkpoint: str,
     trigger: str = HALF_HOURLY,
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> StreamingQuery:
     """Land the topic's valid ticks, and keep rejected messages, raw, as Parquet.
 
-    Quotes and policy-rate records are passed over. Each output has its own query, because that is
-    what makes Spark's file sink exactly-once.
+    Quotes and policy-rate records are passed over. Each batch is fetched and decoded once.
     """
-    messages = source.stream(spark)
-    ticks = output.stream_writer(valid_ticks(messages).select("symbol", "ts", "price"))
-    rejects = rejects_of(decode(messages), "tick").writeStream.format("parquet")
-    return (
-        start(ticks, f"{checkpoint}/ticks", trigger),
-        start(rejects.option("path", rejects_folder), f"{checkpoint}/rejects", trigger),
+    rejects = AppendTable(rejects_folder, REJECT_SCHEMA)
+
+    def land(messages: DataFrame, load: str) -> None:
+        raw = F.when(F.col("route") == "rejects", F.col("msg_value")).alias("msg_value")
+        needed = *ARRIVAL_ORDER, "shape", "route", "reason", "msg_key", raw, "symbol", "ts", "value"
+        with cached(decode(messages).where("shape NOT IN ('fx', 'policy')").select(*needed)) as ours:
+            ticks = ours.where("route = 'ticks'").selectExpr("symbol", "ts", "value AS price")
+            output.append(ticks, load)
+            rejects.write(rejects_of(ours, "tick"), load)
+
+    return start_batches(source.stream(spark), land, checkpoint, trigger)
+
+
+def continue_legacy_archives(
+    spark: SparkSession,
+    volume_archive: str,
+    tick_archive: str,
+    input_folder: str,
+    source: Topic,
+    rejects_folder: str,
+    checkpoint: str,
+    trigger: str = HALF_HOURLY,
+) -> None:
+    """Append arriving volume files and ticks to two older archives, in those archives' layouts."""
+    volumes, ticks = _legacy_archives(volume_archive, tick_archive)
+    first = land_volumes(spark, input_folder, volumes, f"{checkpoint}/volumes", trigger)
+    try:
+        wait_for(first, land_ticks(spark, source, ticks, rejects_folder, f"{checkpoint}/ticks", trigger))
+    finally:
+        first.stop()
+
+
+def read_legacy_archives(spark: SparkSession, volume_archive: str, tick_archive: str) -> DataFrame:
+    """The old and new rows of both archives as one table, by `feed`, with times cut to seconds."""
+    schema = "ts timestamp, volume int, province string, price double"
+    volumes, ticks = (
+        archive.read(spark, schema).select(F.lit(feed).alias("feed"), "*")
+        for feed, archive in zip(("volume", "tick"), _legacy_archives(volume_archive, tick_archive))
     )
+    return volumes.union(ticks).withColumn("ts", whole_seconds(F.col("ts")))
+
+
+def _legacy_archives(volumes: str, ticks: str) -> tuple[LandedFolder, LandedFolder]:
+    return LandedFolder(volumes, layout=LEGACY_VOLUMES), LandedFolder(ticks, layout=LEGACY_TICKS)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barrelwise.sources.stored import MergeTable
+from barrelwise.workspace import tidy
 
 # A trigger is an interval between batches, or CATCH_UP to process what has arrived and then stop.
 HALF_HOURLY = "30 minutes"
@@ -19,6 +20,15 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: str) -> StreamingQ
     return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
 
 
+def load_name(spark: SparkSession, number: int) -> str:
+    """The name of the running stream's batch.
+
+    It includes the id that Spark keeps in the checkpoint, so the batches of a fresh checkpoint are
+    not mistaken for replays.
+    """
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
+
+
 def start_batches(
     rows: DataFrame,
     handle: Callable[[DataFrame, str], None],
@@ -26,15 +36,14 @@ def start_batches(
     trigger: str,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call `handle(batch, load)` for every micro-batch.
+    """Call `handle(batch, load)` for every micro-batch. A replay has the same load name as before.
 
-    A replayed batch has the same load name as before. The name includes the id that Spark keeps in
-    the checkpoint, so the batches of a fresh checkpoint are not mistaken for replays.
+    The intermediate results that a batch stores are removed when it has been handled.
     """
 
     def handle_named(batch: DataFrame, number: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{stream_id}-{number}")
+        with tidy(batch.sparkSession):
+            handle(batch, load_name(batch.sparkSession, number))
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_named)
     return start(writer, checkpoint, trigger)

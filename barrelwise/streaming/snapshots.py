@@ -9,7 +9,7 @@ from barrelwise.operators.ranking import first_per_key
 from barrelwise.plans.feeds.decode import ARRIVAL_ORDER, valid_quotes
 from barrelwise.sources.stored import MergeTable
 from barrelwise.sources.topics import Topic
-from barrelwise.streaming.runner import HALF_HOURLY, start_batches
+from barrelwise.streaming.runner import HALF_HOURLY, start_reducing
 
 _QUOTE_KEY = ["currency", "captured_at"]
 
@@ -19,29 +19,30 @@ def first_quotes(messages: DataFrame) -> DataFrame:
     return first_per_key(valid_quotes(messages), _QUOTE_KEY, ARRIVAL_ORDER).drop("appended_at")
 
 
-def unique_quotes_table(folder: str) -> MergeTable:
-    return MergeTable(
-        folder,
-        "currency string, captured_at timestamp, mid_rate double,"
-        " partition_id bigint, msg_offset bigint",
-        part="to_date(captured_at)",
-    )
+def read_unique_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    return _table(folder).read(spark).drop("appended_at")
 
 
 def keep_unique_quotes(
     spark: SparkSession, source: Topic, folder: str, checkpoint: str, trigger: str = HALF_HOURLY
 ) -> StreamingQuery:
-    """Add each quote to the `unique_quotes_table` when it is first seen.
+    """Store each quote from the message that reached the topic first, whichever is read first.
 
     The table itself is the memory of what was seen, so a resend is recognised after any time, at
     the cost of reading only the dates that a batch mentions.
     """
-    table = unique_quotes_table(folder)
 
-    def add_unseen(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return stored.unionByName(arrived.join(stored, _QUOTE_KEY, "left_anti"))
+    def earliest(quotes: DataFrame) -> DataFrame:
+        return first_per_key(quotes, _QUOTE_KEY, ARRIVAL_ORDER)
+
+    quotes = valid_quotes(source.stream(spark))
+    return start_reducing(quotes, earliest, _table(folder), checkpoint, trigger)
 
-    def add_batch(messages: DataFrame, load: str) -> None:
-        table.merge(first_quotes(messages), add_unseen, load)
 
-    return start_batches(source.stream(spark), add_batch, checkpoint, trigger)
+def _table(folder: str) -> MergeTable:
+    return MergeTable(
+        folder,
+        "currency string, captured_at timestamp, mid_rate double,"
+        " appended_at timestamp, partition_id bigint, msg_offset bigint",
+        part="to_date(captured_at)",
+    )

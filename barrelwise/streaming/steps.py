@@ -10,7 +10,7 @@ from barrelwise.sources.landed import DATE_COLUMNS, RECORDS_PER_FILE, LandedFold
 from barrelwise.sources.tables import stream_table
 from barrelwise.sources.volume_csv import delivery_records
 from barrelwise.streaming.queries import topic_replay
-from barrelwise.streaming.runner import CATCH_UP, start, wait_for
+from barrelwise.streaming.runner import CATCH_UP, start_batches, wait_for
 from barrelwise.workspace import new_folder
 
 
@@ -18,8 +18,8 @@ def _landed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "landed_deliveries")
     landed = LandedFolder(f"{folder}/output")
     records = for_landing(delivery_records(stream_table(spark, data_dir, "volume_files")))
-    wait_for(start(landed.stream_writer(records), f"{folder}/checkpoint", CATCH_UP))
-    return landed.read(spark, landed_schema()).withColumn("path", F.col("_metadata.file_path"))
+    wait_for(start_batches(records, landed.append, f"{folder}/checkpoint", CATCH_UP))
+    return landed.read(spark, landed_schema()).withColumn("path", F.input_file_name())
 
 
 def landed_folders(spark: SparkSession, data_dir: str) -> DataFrame:

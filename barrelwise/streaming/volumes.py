@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barrelwise.operators.ranking import last_per_key
 from barrelwise.plans.volumes.records import TOTAL_VOLUME, readable
 from barrelwise.sources.stored import MergeTable
+from barrelwise.streaming.drop_folder import DropFolder
 from barrelwise.streaming.runner import HALF_HOURLY, start_batches
 
 
@@ -45,3 +46,21 @@ def keep_weekly_totals(
         table.merge(updated, upsert)
 
     return start_batches(weekly_totals(records), store, checkpoint, trigger, output_mode="update")
+
+
+def keep_folder_totals(
+    spark: SparkSession, source: DropFolder, folder: str, checkpoint: str, trigger: str = HALF_HOURLY
+) -> StreamingQuery:
+    """Keep the `weekly_totals_table` current from a drop folder, adding each delivery once."""
+    table = weekly_totals_table(folder)
+
+    def added(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return stored.unionByName(arrived).groupBy("window_start", "province").agg(
+            F.sum("reports").alias("reports"),
+            F.sum("total_volume").cast(TOTAL_VOLUME).alias("total_volume"),
+        )
+
+    def store(records: DataFrame, load: str) -> None:
+        table.merge(weekly_totals(records), added, load)
+
+    return source.watch(spark, store, checkpoint, trigger)

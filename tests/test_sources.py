@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+import uuid
+from datetime import date, timedelta
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from barrelwise import filesystem, workspace
-from barrelwise.session import JDBC_DATABASES, setting
-from barrelwise.sources.sql import CatalogTable, JdbcTable, embedded_database, open_sql_table
+from barrelwise.session import JDBC_DATABASES, KAFKA_OPTIONS, MESSAGES_PER_BATCH, setting
+from barrelwise.sources.sql import (
+    CatalogTable,
+    JdbcTable,
+    Within,
+    embedded_database,
+    open_sql_table,
+)
 from barrelwise.sources.stored import MergeTable
 from barrelwise.sources.tables import SCHEMAS, no_rows
 from barrelwise.sources.topics import (
@@ -20,19 +28,31 @@ from barrelwise.sources.topics import (
     open_topic,
     to_kafka,
 )
+from barrelwise.sources.volume_csv import (
+    FIELDS,
+    HEADER_LINE,
+    delivery_records,
+    read_deliveries,
+    read_drop_folder,
+)
 from tests.compare import assert_rows
 from tests.support import frame, stop_at, utc
 
 
-def test_kafka_is_read_from_the_earliest_offsets_and_past_lost_ones():
-    assert open_topic("kafka://one:9092,two:9092/feeds").read_options() == {
+def test_kafka_is_read_from_the_earliest_offsets_in_bounded_batches_and_past_lost_ones(spark):
+    secure = setting(spark, f"{KAFKA_OPTIONS}.kafka.security.protocol", "SSL")
+    with secure, setting(spark, MESSAGES_PER_BATCH, 7):
+        topic = open_topic(spark, "kafka://one:9092,two:9092/feeds")
+    assert topic.read_options() == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
+        "kafka.security.protocol": "SSL",
         "subscribe": "feeds",
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "7",
         "failOnDataLoss": "false",
     }
     with pytest.raises(ValueError, match="kafka://servers/topic"):
-        open_topic("kafka://one:9092")
+        open_topic(spark, "kafka://one:9092")
 
 
 def test_a_new_kafka_consumer_starts_at_a_time_or_else_at_the_end():
@@ -71,6 +91,39 @@ def test_a_jdbc_table_is_read_in_ranges_that_miss_nothing(spark, column):
     assert table.read(spark).selectExpr("spark_partition_id()").distinct().count() == 4
 
 
+def test_jdbc_ranges_are_cut_after_the_filter_and_around_outliers(spark):
+    def sizes(rows) -> list[int]:
+        return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+    schema, start = "id bigint, ts timestamp", utc("2024-01-01")
+    rows = [(n, start + timedelta(hours=n)) for n in range(959)] + [(959, utc("9999-12-31"))]
+    table = JdbcTable(embedded_database(spark), "t", split_column="ts", connections=4)
+    table.create(spark, schema)
+    table.append_once(frame(spark, schema, rows), "first")
+    assert sizes(table.read(spark)) == pytest.approx([240] * 4, abs=2)
+    assert sizes(table.read(spark, Within("ts", [(date(2024, 1, 9), date(2024, 1, 10))]))) == [6] * 4
+    assert sizes(table.read_after(spark, "id", 939).rows) == [5] * 4
+
+
+@pytest.mark.parametrize("task_bytes", [3000, 2**27])
+def test_csv_files_give_the_same_records_whole_split_and_as_deliveries(spark, tmp_path, task_bytes):
+    lines = ["\t", "  ", "", "2024-01-01,5,A\rB,c", "wide" + "," * 21_000, HEADER_LINE]
+    lines += [f"{number},1,é,c" for number in range(900)]
+    (tmp_path / "long.csv").write_bytes("\r\n".join(["\ufeffany first line", *lines]).encode())
+    (tmp_path / "half.csv").write_text("\n".join(["", *lines[6:206]]), encoding="utf-8")
+    (tmp_path / "short.csv").write_text(f"{HEADER_LINE}\nlast\n")
+    numbered = [(str(number), "1", "é", "c") for number in (*range(900), *range(200))]
+    alone = [(text, None, None, None) for text in ("\t", "wide", "last")]
+    expected = [("2024-01-01", "5", "A\rB", "c"), HEADER_LINE.split(","), *alone, *numbered]
+    with setting(spark, "spark.sql.files.maxPartitionBytes", task_bytes):
+        with setting(spark, "spark.sql.files.openCostInBytes", 1):
+            records = read_drop_folder(spark, str(tmp_path))
+            assert_rows(records, expected)
+            tasks = records.select(F.spark_partition_id()).distinct().count()
+    assert (tasks > 3) == (task_bytes == 3000)
+    assert_rows(delivery_records(read_deliveries(spark, str(tmp_path))).select(*FIELDS), expected)
+
+
 def test_a_jdbc_load_survives_a_stop_and_a_task_that_staged_its_rows_twice(spark):
     table = JdbcTable(embedded_database(spark), "t")
     table.create(spark, "curr string")
@@ -106,6 +159,16 @@ def test_a_merge_rewrites_only_touched_parts_and_refuses_a_stale_writer(spark, t
     assert_rows(table.read(spark), [("a", 1), ("a", 3), (None, 2)])
 
 
+def test_a_load_of_any_age_is_merged_once(spark, tmp_path):
+    table, stream = MergeTable(str(tmp_path), "n int"), uuid.uuid4()
+    named = [f"2024-{number}" for number in range(500)]
+    filesystem.write_commit(spark, f"{tmp_path}/commits", 1, {"loads": named})
+    for load in (f"{stream}-0", f"{stream}-700", f"{stream}-0", named[0], "2023-1"):
+        table.merge(frame(spark, "n int", [(1,)]), lambda old, new: old.union(new), load)
+    assert table.read(spark).count() == 3
+    assert table.snapshot(spark).loads == [*named, f"{stream}-700", "2023-1"]
+
+
 def test_the_newest_commit_is_found(spark, tmp_path):
     assert filesystem.latest_commit(spark, str(tmp_path)) == (0, {})
     for number in range(1, 10):
