@@ -10,12 +10,13 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
 from barrelwise import jobs
-from barrelwise.session import build_session
+from barrelwise.session import build_session, setting
 from barrelwise.workspace import tidy
 
 
@@ -48,6 +49,14 @@ def _add_parameters(parser: argparse.ArgumentParser, job: Callable) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barrelwise", description=jobs.__doc__)
+    parser.add_argument(
+        "--set",
+        dest="settings",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a setting spark.barrelwise.NAME for this run, such as filesPerBatch=100",
+    )
     commands = parser.add_subparsers(metavar="job", required=True)
     for name, job in vars(jobs).items():
         if inspect.isfunction(job) and job.__module__ == jobs.__name__:
@@ -66,5 +75,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("barrelwise").setLevel(logging.INFO)
     job = arguments.pop("job")
     spark = spark or build_session(f"barrelwise {job.__name__}")
-    with tidy(spark):
+    with tidy(spark), ExitStack() as changed:
+        for name, _, value in (pair.partition("=") for pair in arguments.pop("settings")):
+            changed.enter_context(setting(spark, f"spark.barrelwise.{name}", value))
         job(spark, **arguments)

@@ -7,19 +7,22 @@ names a batch run, and must stay the same when that run is retried.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
+from barrelwise import filesystem
 from barrelwise.catalog import all_queries
 from barrelwise.plans.currencies.upsert import KeyedMidrates
 from barrelwise.plans.indicators import digests
 from barrelwise.plans.indicators.daily_summary import run_daily_summary
 from barrelwise.plans.indicators.export import ReadingsExport
+from barrelwise.plans.indicators.templates import run_templated_digests
 from barrelwise.plans.pages import publish
 from barrelwise.plans.pages.extract import FX_CONTAINER, POLICY_CONTAINER, PRICE_CLASS
 from barrelwise.plans.policy.history import PolicyHistory
 from barrelwise.plans.prices import archive
+from barrelwise.plans.volumes.history import ReportedTotals
 from barrelwise.plans.volumes.maintenance import CurrentVolumes, DailyTotals
 from barrelwise.plans.volumes.quality import run_quarantine
 from barrelwise.plans.volumes.records import VolumeMode
@@ -30,10 +33,11 @@ from barrelwise.sources.outbox import Outbox
 from barrelwise.sources.sql import open_sql_table
 from barrelwise.sources.tables import read_parquet, stream_parquet
 from barrelwise.sources.topics import open_topic
-from barrelwise.sources.volume_csv import read_deliveries, stream_drop_folder
-from barrelwise.streaming import alerts, landing, midrates, prices, routing, snapshots, tail
+from barrelwise.sources.volume_csv import read_deliveries
+from barrelwise.streaming import alerts, landing, market, midrates, prices, routing, snapshots, tail
+from barrelwise.streaming.drop_folder import DropFolder
 from barrelwise.streaming.runner import HALF_HOURLY, wait_for
-from barrelwise.streaming.volumes import keep_weekly_totals
+from barrelwise.streaming.volumes import keep_folder_totals
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
@@ -79,6 +83,16 @@ def refresh_totals(
     totals.refresh(read_deliveries(spark, input_folder))
 
 
+def revise_totals(spark: SparkSession, rows: str, table: str, load: str) -> None:
+    """Add loaded volume rows to a history of every version of the daily province totals."""
+    ReportedTotals(table).apply(read_parquet(spark, rows, "volume_rows"), load)
+
+
+def totals_as_known(spark: SparkSession, table: str, known_on: date, output: str) -> None:
+    """Write the daily province totals as they stood on a past date."""
+    ReportedTotals(table).as_known_on(spark, known_on).write.parquet(output)
+
+
 def land_volumes(
     spark: SparkSession,
     input_folder: str,
@@ -102,8 +116,7 @@ def weekly_volumes(
     spark: SparkSession, input_folder: str, table: str, checkpoint: str, trigger: str = HALF_HOURLY
 ) -> None:
     """Watch a folder of volume CSV files and keep seven-day totals per province."""
-    records = stream_drop_folder(spark, input_folder)
-    wait_for(keep_weekly_totals(records, table, checkpoint, trigger))
+    wait_for(keep_folder_totals(spark, DropFolder(input_folder), table, checkpoint, trigger))
 
 
 def land_ticks(
@@ -118,7 +131,23 @@ def land_ticks(
 ) -> None:
     """Land a topic's price ticks by date."""
     output = LandedFolder(output_folder, records_per_file, file_format)
-    wait_for(*landing.land_ticks(spark, open_topic(topic), output, rejects, checkpoint, trigger))
+    source = open_topic(spark, topic)
+    wait_for(landing.land_ticks(spark, source, output, rejects, checkpoint, trigger))
+
+
+def continue_archives(
+    spark: SparkSession,
+    volume_archive: str,
+    tick_archive: str,
+    input_folder: str,
+    topic: str,
+    rejects: str,
+    checkpoint: str,
+    trigger: str = HALF_HOURLY,
+) -> None:
+    """Land volume files and ticks in two older archives, in those archives' own layouts."""
+    archives, sources = (volume_archive, tick_archive), (input_folder, open_topic(spark, topic))
+    landing.continue_legacy_archives(spark, *archives, *sources, rejects, checkpoint, trigger)
 
 
 def compact_ticks(spark: SparkSession, landed: str, table: str) -> None:
@@ -133,7 +162,8 @@ def backfill_ticks(spark: SparkSession, tick_archive: str, quote_pages: str) ->
 
 def republish_ticks(spark: SparkSession, tick_archive: str, topic: str, load: str) -> None:
     """Replay a tick archive to a topic."""
-    archive.republish(read_parquet(spark, tick_archive, "price_ticks"), open_topic(topic), load)
+    destination = open_topic(spark, topic)
+    archive.republish(read_parquet(spark, tick_archive, "price_ticks"), destination, load)
 
 
 def publish_ticks(
@@ -146,7 +176,7 @@ def publish_ticks(
 ) -> None:
     """Publish the price on each fetched quote page as a tick."""
     fetched = read_parquet(spark, pages, "quote_pages")
-    publish.publish_page_ticks(fetched, open_topic(topic), rejects, load, span_class)
+    publish.publish_page_ticks(fetched, open_topic(spark, topic), rejects, load, span_class)
 
 
 def publish_quotes(
@@ -159,7 +189,7 @@ def publish_quotes(
 ) -> None:
     """Publish the quotes on fetched exchange-rate pages."""
     fetched = read_parquet(spark, pages, "fx_pages")
-    publish.publish_fx_quotes(fetched, open_topic(topic), rejects, load, container_id)
+    publish.publish_fx_quotes(fetched, open_topic(spark, topic), rejects, load, container_id)
 
 
 def load_midrates(
@@ -171,7 +201,7 @@ def load_midrates(
     trigger: str = HALF_HOURLY,
 ) -> None:
     """Append a topic's currency quotes to a SQL table."""
-    source, target = open_topic(topic), open_sql_table(spark, sql_table)
+    source, target = open_topic(spark, topic), open_sql_table(spark, sql_table)
     wait_for(midrates.load_midrates(spark, source, target, rejects, checkpoint, trigger))
 
 
@@ -188,10 +218,35 @@ def currency_path(
     """Publish the quotes of arriving exchange-rate pages, and load them into a SQL table."""
     arriving, target = stream_parquet(spark, pages, "fx_pages"), open_sql_table(spark, sql_table)
     midrates.run_currency_path(
-        arriving, open_topic(topic), target, rejects, checkpoint, trigger, container_id
+        arriving, open_topic(spark, topic), target, rejects, checkpoint, trigger, container_id
     )
 
 
+def market_path(
+    spark: SparkSession,
+    topic: str,
+    rejects: str,
+    checkpoint: str,
+    fx_pages: str | None = None,
+    policy_pages: str | None = None,
+    quote_pages: str | None = None,
+    table: str | None = None,
+    trigger: str = HALF_HOURLY,
+) -> None:
+    """Publish arriving pages of any of the three feeds to a topic, and keep a daily table from it.
+
+    Without page folders it only loads the table, and without a table it only publishes.
+    """
+    folders = {"fx": fx_pages, "policy": policy_pages, "tick": quote_pages}
+    pages = {
+        shape: stream_parquet(spark, folder, market.PAGE_TABLES[shape])
+        for shape, folder in folders.items()
+        if folder
+    }
+    link = open_topic(spark, topic)
+    market.run_market_path(spark, pages, link, table, rejects, checkpoint, trigger)
+
+
 def upsert_midrates(
     spark: SparkSession, topic: str, table: str, opening_rates: str | None = None
 ) -> None:
@@ -199,7 +254,7 @@ def upsert_midrates(
     keyed = KeyedMidrates(table)
     if opening_rates:
         keyed.initialize(read_parquet(spark, opening_rates, "midrates"))
-    keyed.upsert(open_topic(topic).read(spark))
+    keyed.upsert(open_topic(spark, topic).read(spark))
 
 
 def export_policy_rates(
@@ -225,7 +280,8 @@ def route_feeds(
     spark: SparkSession, topic: str, output_folder: str, checkpoint: str, trigger: str = HALF_HOURLY
 ) -> None:
     """Split a topic into tables of quotes, ticks, policy-rate records and rejects."""
-    wait_for(routing.route_feeds(spark, open_topic(topic), output_folder, checkpoint, trigger))
+    source = open_topic(spark, topic)
+    wait_for(routing.route_feeds(spark, source, output_folder, checkpoint, trigger))
 
 
 def tail_topic(
@@ -238,42 +294,44 @@ def tail_topic(
 ) -> None:
     """Store a topic's messages as text, from its current end or from a given UTC time."""
     since = joined_at or datetime.now(timezone.utc)
-    wait_for(tail.follow_topic(spark, open_topic(topic), output_folder, checkpoint, trigger, since))
+    source = open_topic(spark, topic)
+    wait_for(tail.follow_topic(spark, source, output_folder, checkpoint, trigger, since))
 
 
 def unique_quotes(
     spark: SparkSession, topic: str, table: str, checkpoint: str, trigger: str = HALF_HOURLY
 ) -> None:
     """Store each of a topic's quotes once, dropping resends."""
-    wait_for(snapshots.keep_unique_quotes(spark, open_topic(topic), table, checkpoint, trigger))
+    source = open_topic(spark, topic)
+    wait_for(snapshots.keep_unique_quotes(spark, source, table, checkpoint, trigger))
 
 
 def price_bars(
     spark: SparkSession, topic: str, table: str, checkpoint: str, trigger: str = HALF_HOURLY
 ) -> None:
     """Keep half-hour price bars from a topic."""
-    wait_for(prices.keep_bars(spark, open_topic(topic), table, checkpoint, trigger))
+    wait_for(prices.keep_bars(spark, open_topic(spark, topic), table, checkpoint, trigger))
 
 
 def feed_sessions(
     spark: SparkSession, topic: str, table: str, checkpoint: str, trigger: str = HALF_HOURLY
 ) -> None:
     """Track when each grade's feed on a topic was alive."""
-    wait_for(prices.keep_sessions(spark, open_topic(topic), table, checkpoint, trigger))
+    wait_for(prices.keep_sessions(spark, open_topic(spark, topic), table, checkpoint, trigger))
 
 
 def latest_rates(
     spark: SparkSession, topic: str, table: str, checkpoint: str, trigger: str = HALF_HOURLY
 ) -> None:
     """Keep the current mid-rates and prices from a topic."""
-    wait_for(prices.keep_latest_rates(spark, open_topic(topic), table, checkpoint, trigger))
+    wait_for(prices.keep_latest_rates(spark, open_topic(spark, topic), table, checkpoint, trigger))
 
 
 def local_prices(
     spark: SparkSession, topic: str, table: str, checkpoint: str, trigger: str = HALF_HOURLY
 ) -> None:
     """Keep each grade's daily close in local money from a topic."""
-    wait_for(prices.keep_local_prices(spark, open_topic(topic), table, checkpoint, trigger))
+    wait_for(prices.keep_local_prices(spark, open_topic(spark, topic), table, checkpoint, trigger))
 
 
 def watchlist_digest(
@@ -299,6 +357,27 @@ def watchlist_digest(
     )
 
 
+def templated_digests(
+    spark: SparkSession,
+    watchlist: str,
+    template_file: str,
+    recipient: str,
+    outbox: str,
+    first: date | None = None,
+    last: date | None = None,
+) -> None:
+    """Render the digests of past days from an HTML template into an outbox.
+
+    They are for the date --first, for all from --first to --last, or else for all on the watchlist.
+    """
+    if last and not first:
+        raise SystemExit("--last needs --first")
+    days = first and [first + timedelta(n) for n in range(((last or first) - first).days + 1)]
+    entries = open_sql_table(spark, watchlist, split_column="entry_id")
+    template = filesystem.read_text(spark, template_file)
+    run_templated_digests(spark, entries, template, recipient, Outbox(outbox), days)
+
+
 def breach_digests(
     spark: SparkSession, readings: str, rules: str, report_date: date, outbox: str
 ) -> None:
@@ -330,7 +409,7 @@ def export_readings(spark: SparkSession, readings: str, output_folder: str) -> N
 def daily_summary(
     spark: SparkSession, rates: str, readings: str, target: str, run_date: date
 ) -> None:
-    """Summarise recent days of a SQL mid-rate table and a SQL readings table into a third."""
+    """Summarise the new and changed days of a SQL mid-rate table and readings table into a third."""
     run_daily_summary(
         spark,
         open_sql_table(spark, rates, split_column="timestamp"),

@@ -70,6 +70,7 @@ def decode(messages: DataFrame) -> DataFrame:
             "buy": number_field(payload[payloads.BUY]),
             "date_text": payload[payloads.DATE].try_cast("string"),
             "rate_text": payload[payloads.RATE].try_cast("string"),
+            "time_text": payload[payloads.TICK_TIME].try_cast("string"),
         }
     ).drop("text", "payload")
 

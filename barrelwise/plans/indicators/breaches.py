@@ -22,16 +22,20 @@ from barrelwise.workspace import materialize
 TRIAL_PERCENTAGES = (90, 95, 100, 105, 110)
 
 
-def episodes(readings: DataFrame, rules: DataFrame) -> DataFrame:
-    """Unbroken runs of breaching readings, numbered per indicator, with their end and worst value.
+def with_runs(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """The `judged` readings with their `run`: the number of clear readings before them, or null.
 
-    The readings of a run and the clear one that ends it all have the same number of clear readings
-    before them, which serves as the run's key.
+    That is the same for an unbroken run of breaching readings and for the clear one that ends it.
     """
     slices = Slices.plan(timed(readings), ["kri_id"], READING_ORDER)
     clear_before = Running("sum", F.when(~F.col("breach"), 1), "before")
+    return slices.with_running(judged(readings, rules), run=clear_before)
+
+
+def episodes(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Runs of breaching readings, numbered per indicator, with their end and worst value."""
     runs = (
-        slices.with_running(judged(readings, rules), run=clear_before)
+        with_runs(readings, rules)
         .groupBy("kri_id", "run", has_floor().alias("has_floor"))
         .agg(
             F.expr("min(ts) FILTER (WHERE breach)").alias("started_at"),

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barrelwise.plans.indicators import breaches, digests, drift, incidents, latest, limits, models
 from barrelwise.plans.indicators.daily_summary import current_summaries, run_daily_summary
 from barrelwise.plans.indicators.export import ReadingsExport
+from barrelwise.plans.indicators.reconciliation import reconcile
+from barrelwise.plans.indicators.templates import run_templated_digests
 from barrelwise.sources.outbox import Outbox
 from barrelwise.sources.sql import scratch_sql_table, table_view
 from barrelwise.sources.tables import read_table, read_tables
@@ -19,6 +21,7 @@ AS_OF = datetime(2024, 2, 1, tzinfo=timezone.utc)
 BASELINE_END = datetime(2023, 10, 1, tzinfo=timezone.utc)
 TRAIN_UNTIL = datetime(2024, 1, 1, tzinfo=timezone.utc)
 DIGEST_RECIPIENT = "risk.desk@example.org"
+DIGEST_TEMPLATE = '<p>{date}</p><table><tbody class="content-row"></tbody></table>'
 
 
 def _readings_and_rules(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -54,6 +57,17 @@ def indicator_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return digests.run_watchlist_digest(spark, *tables, REPORT_DATE, DIGEST_RECIPIENT, outbox)
 
 
+def templated_digest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render the digest of every date on the watchlist from a template, into an outbox."""
+    watchlist, outbox = table_view(spark, data_dir, "kri_watchlist"), Outbox(new_folder(spark, "outbox"))
+    return run_templated_digests(spark, watchlist, DIGEST_TEMPLATE, DIGEST_RECIPIENT, outbox)
+
+
+def watchlist_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which breaches were logged on the watchlist and how late, and which entries match none."""
+    return reconcile(*read_tables(spark, data_dir, "kri_readings", "kri_rules", "kri_watchlist"))
+
+
 def recipient_breach_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render for each recipient a digest of their indicators now in breach, into an outbox."""
     outbox = Outbox(new_folder(spark, "outbox"))
@@ -113,9 +127,10 @@ def readings_incremental_export(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def daily_database_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each day of the mid-rate and readings tables into a SQL report table."""
+    """Summarise each day of the mid-rate and readings tables into a SQL table, in two runs."""
     midrates = table_view(spark, data_dir, "midrates")
     readings = table_view(spark, data_dir, "kri_readings")
     target = scratch_sql_table(spark, "daily_summary")
-    run_daily_summary(spark, midrates, readings, target, REPORT_DATE)
+    for run_date in (date(2024, 1, 1), REPORT_DATE):
+        run_daily_summary(spark, midrates, readings, target, run_date)
     return current_summaries(spark, target)

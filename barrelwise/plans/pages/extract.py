@@ -36,13 +36,20 @@ def is_blank(html: Column) -> Column:
     return html.isNull() | (html == "")
 
 
+def stamped(pages: DataFrame) -> DataFrame:
+    """A page without a fetch time takes the capture clock, which is one time for a whole batch."""
+    known = [F.col("fetched_at")] if "fetched_at" in pages.columns else []
+    return pages.withColumn("fetched_at", F.coalesce(*known, F.current_timestamp()))
+
+
 def table_cells(pages: DataFrame, container_id: str, body_only: bool = False) -> DataFrame:
     """(page_id, fetched_at, row_no, cells, reason) for the first table in a page's container.
 
     `row_no` counts from 1. A page that has no such row gives one with only a `reason`.
     """
     html, table = F.col("html"), markup.first_table(F.col("html"), container_id)
-    found = compute_once(pages, blank=is_blank(html), rows=markup.table_rows(table, body_only))
+    table_rows = markup.table_rows(table, body_only)
+    found = compute_once(stamped(pages), blank=is_blank(html), rows=table_rows)
     reason = (
         F.when(F.col("blank"), "blank_page")
         .when(F.isnull("rows"), "no_table")
@@ -134,7 +141,7 @@ def page_ticks(pages: DataFrame, price_class: str = PRICE_CLASS) -> DataFrame:
     """One tick per quote page: its `symbol`, `ts`, `price_text`, `price` and `message`."""
     html = F.col("html")
     price_text = trim_white_space(markup.span_text_by_class(html, price_class))
-    found = compute_once(pages, blank=is_blank(html), price_text=price_text)
+    found = compute_once(stamped(pages), blank=is_blank(html), price_text=price_text)
     price = to_double(F.col("price_text"))
     reason = (
         F.when(F.col("blank"), "blank_page")

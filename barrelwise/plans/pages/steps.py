@@ -62,8 +62,9 @@ def fx_mid_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fx_capture_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The capture time with which each quote is stamped: one for all quotes of a page."""
-    return _quotes(spark, data_dir).select(*_ROW, "captured_at")
+    """The capture time with which all quotes of a page are stamped, and the time a day before."""
+    day_before = F.expr("captured_at - INTERVAL 1 DAY").alias("day_before")
+    return _quotes(spark, data_dir).select(*_ROW, "captured_at", day_before)
 
 
 def fetch_time_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barrelwise.operators.profiling import column_profile
 from barrelwise.plans.volumes import index, models, ordering, quality, rollups, valuation
+from barrelwise.plans.volumes.history import ReportedTotals
 from barrelwise.plans.volumes.maintenance import CurrentVolumes, DailyTotals
 from barrelwise.sources.tables import read_table, read_tables
 from barrelwise.workspace import new_folder
@@ -118,3 +119,12 @@ def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four clusters of places by how their volume spreads over the week."""
     return models.profile_clusters(read_table(spark, data_dir, "volume_rows"))
+
+
+def volume_as_reported_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the daily province totals, stored by two runs that share the loads."""
+    records = read_table(spark, data_dir, "volume_rows")
+    history = ReportedTotals(new_folder(spark, "reported_totals"))
+    history.apply(records.where("loaded_at < '2023-12-01'"), "until-november")
+    history.apply(records.where("loaded_at >= '2023-12-01'"), "since-december")
+    return history.read(spark)

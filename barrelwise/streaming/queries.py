@@ -11,7 +11,7 @@ from barrelwise.sources.sql import scratch_sql_table
 from barrelwise.sources.tables import SCHEMAS, read_table, stream_table, table_path
 from barrelwise.sources.topics import FolderTopic
 from barrelwise.sources.volume_csv import delivery_records
-from barrelwise.streaming import alerts, landing, midrates, prices, routing, snapshots, tail
+from barrelwise.streaming import alerts, landing, market, midrates, prices, routing, snapshots, tail
 from barrelwise.streaming.runner import CATCH_UP, wait_for
 from barrelwise.streaming.volumes import keep_weekly_totals, weekly_totals_table
 from barrelwise.workspace import new_folder
@@ -36,7 +36,7 @@ def price_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "landed_ticks")
     landed = LandedFolder(f"{folder}/output")
     rejects, checkpoint = f"{folder}/rejects", f"{folder}/checkpoint"
-    wait_for(*landing.land_ticks(spark, _archive(data_dir), landed, rejects, checkpoint, CATCH_UP))
+    wait_for(landing.land_ticks(spark, _archive(data_dir), landed, rejects, checkpoint, CATCH_UP))
     return landed.read(spark, SCHEMAS["price_ticks"])
 
 
@@ -57,6 +57,15 @@ def fx_pages_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(spark).withColumnRenamed("timestamp", "ts")
 
 
+def pages_to_market_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all three feeds from arriving pages through one topic into a table of daily figures."""
+    folder = new_folder(spark, "market_path")
+    pages = {shape: stream_table(spark, data_dir, name) for shape, name in market.PAGE_TABLES.items()}
+    topic, table = FolderTopic(f"{folder}/topic"), f"{folder}/table"
+    market.run_market_path(spark, pages, topic, table, f"{folder}/rejects", f"{folder}/checkpoint", CATCH_UP)
+    return market.market_table(table).read(spark)
+
+
 def feed_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the topic into quotes, ticks, policy records and rejects; lists where each one went."""
     return routing.read_routes(spark, _replay(spark, data_dir, routing.route_feeds))
@@ -76,7 +85,7 @@ def topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_snapshot_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currency quote once, without the hourly resends of its snapshot."""
     output = _replay(spark, data_dir, snapshots.keep_unique_quotes)
-    return snapshots.unique_quotes_table(output).read(spark)
+    return snapshots.read_unique_quotes(spark, output)
 
 
 def stream_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from barrelwise.session import MIN_SLICE_ROWS, build_session
-from barrelwise.sources.tables import SCHEMAS
+from barrelwise.sources.tables import SCHEMAS, table_path
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import add_file, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +33,17 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def scattered_dir(spark, tmp_path_factory) -> str:
+    """The awkward tables, each dealt over three files of unequal length."""
+    folder = tmp_path_factory.mktemp("scattered")
+    for name, rows in awkward_tables().items():
+        for places in ({0}, {1, 4}, {2, 3, 5, 6}):
+            part = [row for number, row in enumerate(rows) if number % 7 in places]
+            add_file(Path(table_path(str(folder), name)), name, part)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})

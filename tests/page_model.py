@@ -128,14 +128,17 @@ def policy_records(data_dir: str) -> Iterator[TableRow]:
             yield row._replace(cells=padded(cells, 2))
 
 
-def decisions(data_dir: str) -> list[tuple[date, float]]:
-    rates = {}
+def decision_rows(data_dir: str) -> Iterator[tuple]:
+    """(decision date, fetch time, percentage), in the order of fetching."""
     for row in sorted(policy_records(data_dir), key=lambda row: (row.fetched_at, *row[:2])):
         day, rate = long_date(row.cells[0].strip()), (row.cells[1] or "").strip()
         percent = number(rate[:-1].strip().replace(",", ".")) if rate.endswith("%") else None
         if day and percent is not None:
-            rates[day] = percent
-    return sorted(rates.items())
+            yield day, row.fetched_at, percent
+
+
+def decisions(data_dir: str) -> list[tuple[date, float]]:
+    return sorted({day: percent for day, _, percent in decision_rows(data_dir)}.items())
 
 
 def offers(data_dir: str) -> Iterator[Offer]:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import math
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from barrelwise.catalog import all_queries
 from barrelwise.plans.indicators.breaches import episodes
 from barrelwise.plans.indicators.rules import is_breach
 from barrelwise.plans.prices import series
@@ -16,7 +19,7 @@ from barrelwise.plans.volumes.quality import reporting_gaps
 from barrelwise.plans.volumes.steps import ascending_volumes
 from barrelwise.sources.tables import read_table
 from tests.compare import assert_rows, rows_of
-from tests.support import frame, utc
+from tests.support import frame, utc, write_tables
 
 
 def hour(n: float):
@@ -83,3 +86,107 @@ def test_exported_files_are_in_order_by_name(spark, awkward_dir, tmp_path):
 def test_sorted_volumes_come_in_order_with_nulls_first(spark, awkward_dir):
     volumes = [row[0] for row in rows_of(ascending_volumes(spark, awkward_dir))]
     assert volumes == sorted(volumes, key=lambda volume: -math.inf if volume is None else volume)
+
+
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Runs a named query on the given tables."""
+    return lambda name, **tables: all_queries()[name](spark, write_tables(tmp_path, **tables))
+
+
+def test_value_at_risk_is_the_second_worst_of_21_losses_in_local_money(answer):
+    # The first price precedes every rate. Then the price falls by 20 % once, and the rate by 10 %.
+    prices = [1000.0] + [100.0] * 10 + [80.0] * 12
+    result = answer(
+        "price_value_at_risk",
+        price_ticks=[("A", hour(24 * day), price) for day, price in enumerate(prices)],
+        midrates=[(hour(24 + 23), 10.0, "DLR"), (hour(24 * 15), 9.0, "DLR"), (hour(0), 1.0, "EUR")],
+    )
+    assert_rows(result, [("A", 21, 0.1, 0.15)])
+
+
+def test_a_change_in_value_is_split_into_volume_price_and_currency(answer):
+    volumes = [("2024-01-05", "10"), ("2024-02-05", "6"), ("2024-02-05", "6")]
+    prices = [(0, 50.0), (24, 70.0), (24, 70.0), (25, 50.0)]
+    result = answer(
+        "valuation_change_effects",
+        volume_rows=[(day, volume, "P", "c", hour(0)) for day, volume in volumes],
+        price_ticks=[("CRUDE", hour(n), price) for n, price in prices],
+        midrates=[(hour(0), 2.0, "DLR"), (hour(24), 3.0, "DLR")],
+    )
+    # From 10 x 50 x 2 to 12 x 60 x 3.
+    assert_rows(result, [("P", date(2024, 2, 1), 2160.0, 200.0, 240.0, 720.0)])
+
+
+def test_a_lower_threshold_can_raise_fewer_alerts(answer):
+    values = [104.0, 96.0, 110.0, 92.0, 100.0]
+    result = answer(
+        "threshold_backtest",
+        kri_readings=[(n, "k", hour(n), value, None) for n, value in enumerate(values)],
+        kri_rules=[("k", 100.0, "Lower Better", None)],
+    )
+    counts = {90: (5, 1), 95: (4, 2), 100: (3, 3), 105: (1, 1), 110: (1, 1)}
+    assert_rows(result, [("k", pct, float(pct), 5, *found) for pct, found in counts.items()])
+
+
+def test_an_outlier_is_more_than_ten_deviations_from_the_lower_median(answer):
+    volumes = {"varied": [8, 9, 10, 10, 11, 12, 20, 20.5], "steady": [5, 5, 5, 6, 6]}
+    rows = [("2024-01-01", str(v), "P", city, hour(0)) for city in volumes for v in volumes[city]]
+    result = answer("volume_outliers", volume_rows=rows).drop("province", "ts")
+    assert_rows(result, [("steady", 6, 5, 0), ("steady", 6, 5, 0), ("varied", 20.5, 10, 1)])
+
+
+def test_a_restatement_compares_the_first_delivery_with_the_last(answer):
+    deliveries = [("a", [1, 1, 2]), ("a", [99]), ("a", [1, "2.0", 5]), ("b", [7])]
+    files = [
+        (n, name, hour(n), "header" + "".join(f"\n2024-01-01,{volume},P,c" for volume in volumes))
+        for n, (name, volumes) in enumerate(deliveries)
+    ]
+    assert_rows(answer("volume_restatements", volume_files=files), [("a", 3, 0, 2, 1, 1, 4)])
+
+
+def on_topic(*contents) -> list[tuple]:
+    return [(0, n, hour(0), b"A", json.dumps(one).encode()) for n, one in enumerate(contents)]
+
+
+def test_splitting_at_colons_cuts_off_minutes_and_depends_on_field_order(answer):
+    messages = on_topic(
+        {"timestamp": "2024-01-01 05:00:00", "price": "1.5"},
+        {"timestamp": "2024-01-01 05:30:00", "price": "1.5"},
+        {"price": "1.5", "timestamp": "2024-01-01 05:00:00"},
+    )
+    result = answer("split_parse_losses", feed_messages=messages)
+    assert_rows(result, [(date(2024, 1, 1), 3, 1, 1, 1)])
+
+
+def test_a_reject_is_counted_under_its_first_fault(answer):
+    messages = on_topic(
+        {"timestamp": "2024-01-01", "price": 1},
+        {"timestamp": "soon", "price": "n/a"},
+        {"timestamp": None, "price": 1},
+        {"Mata Uang": "", "Tanggal": "2024-01-01", "Middle Rate": 1},
+        {"Tanggal": "soon", "Middle Rate": "n/a"},
+        [],
+    )
+    result = answer("feed_reject_reasons", feed_messages=messages).drop("day", "partition_id")
+    faults = [("tick", "bad_time", 2, 1), ("fx", "no_currency", 1, 3), ("corrupt", "no_object", 1, 5)]
+    assert_rows(result, faults)
+
+
+def test_an_entry_at_the_moment_of_recovery_is_too_late_for_its_episode(answer):
+    values = [(0, 5.0), (2, 0.0), (3, 5.0), (3, 0.0), (3, 5.0)]
+    result = answer(
+        "watchlist_reconciliation",
+        kri_readings=[(n, "k", hour(at), value, None) for n, (at, value) in enumerate(values)],
+        kri_rules=[("k", 1.0, None, None)],
+        kri_watchlist=[(n, "k", hour(at), None, None) for n, at in enumerate([1.5, 1, 2, 900], 10)],
+    )
+    assert_rows(
+        result.drop("kri_id", "ts"),
+        [
+            ("logged", 0, 11, 2, 3600.0),
+            ("missed", 2, None, 0, None),
+            ("logged", 4, 13, 1, 897 * 3600.0),
+            ("unmatched", None, 12, None, None),
+        ],
+    )

@@ -6,17 +6,21 @@ import json
 import re
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from barrelwise import cli
-from barrelwise.plans.indicators.daily_summary import current_summaries
+from barrelwise.plans.indicators.daily_summary import current_summaries, run_daily_summary
+from barrelwise.plans.indicators.digests import run_watchlist_digest
+from barrelwise.plans.indicators.queries import DIGEST_TEMPLATE
 from barrelwise.plans.indicators.steps import outbox_contents, rendered_digest
+from barrelwise.plans.indicators.templates import run_templated_digests
 from barrelwise.plans.volumes.maintenance import CurrentVolumes, DailyTotals
-from barrelwise.session import JDBC_DATABASES, setting
+from barrelwise.session import FILES_PER_BATCH, JDBC_DATABASES, setting
 from barrelwise.sources.outbox import Outbox
-from barrelwise.sources.sql import embedded_database, open_sql_table
+from barrelwise.sources.sql import JdbcTable, embedded_database, open_sql_table, scratch_sql_table
 from barrelwise.sources.tables import SCHEMAS, table_path
 from barrelwise.sources.topics import FolderTopic
 from barrelwise.sources.volume_csv import HEADER_LINE
@@ -170,11 +174,98 @@ def test_the_daily_summary_spans_databases_and_restates_late_rows(spark, run, ri
             rates.append_once(frame(spark, schema, [row]), run_date)
             run("daily-summary", "market:midrate", "readings", "reports:summary", run_date)
         target = open_sql_table(spark, "reports:summary")
-    assert target.read(spark).count() == 6
+    # Only the rates gained a row, so the two indicators are not restated.
+    assert target.read(spark).count() == 4
     current = current_summaries(spark, target).select("series", "observations", "close_value")
     assert_rows(current, [("DLR", 2, 3.0), ("k0", 6, 12.0), ("k1", 6, 11.0)])
 
 
+def in_database(spark, name: str, rows: list[tuple]) -> JdbcTable:
+    table = JdbcTable(embedded_database(spark), name, split_column=SCHEMAS[name].split()[0])
+    table.create(spark, SCHEMAS[name])
+    table.append_once(frame(spark, name, rows), "opening")
+    return table
+
+
+def test_rows_that_are_months_late_reach_the_next_summary(spark):
+    january, may = utc("2024-01-10"), utc("2024-05-01")
+    rates = in_database(spark, "midrates", [(january, 1.0, "DLR"), (utc("2024-03-01"), 2.0, "DLR")])
+    opening = [(1, "k", january, 1.0, "C"), (2, "k", may, 5.0, "C")]
+    readings, target = in_database(spark, "kri_readings", opening), scratch_sql_table(spark, "days")
+    run_daily_summary(spark, rates, readings, target, date(2024, 5, 1))
+    rates.append_once(frame(spark, "midrates", [(january, 3.0, "DLR")]), "late")
+    readings.append_once(frame(spark, "kri_readings", [(3, "k", january, 9.0, "C")]), "late")
+    for day in (2, 3):
+        run_daily_summary(spark, rates, readings, target, date(2024, 5, day))
+    assert_rows(
+        current_summaries(spark, target).selectExpr(
+            "month(summary_date)", "series", "observations", "high_value", "day(run_date)"
+        ),
+        [(1, "DLR", 2, 3.0, 2), (3, "DLR", 1, 2.0, 1), (1, "k", 2, 9.0, 2), (5, "k", 1, 5.0, 2)],
+    )
+
+
+def test_the_database_sends_digests_no_more_than_ten_rows_a_query(spark, risk_views, tmp_path):
+    rows = [(n, "it's", utc("2024-01-01") + timedelta(hours=n), 1.0, "C") for n in range(100)]
+    tables = [in_database(spark, name, rows) for name in ("kri_watchlist", "kri_readings")]
+    mail, day, sent = ("a@example.org", Outbox(str(tmp_path))), date(2024, 1, 2), []
+
+    def counting(table, session, query, read_query=JdbcTable.read_query):
+        sent.append(read_query(table, session, query).count())
+        return read_query(table, session, query)
+
+    with patch.object(JdbcTable, "read_query", counting), patch.object(JdbcTable, "read", None):
+        lines = run_watchlist_digest(spark, *tables, open_sql_table(spark, "rules"), day, *mail)
+        past = run_templated_digests(spark, tables[0], DIGEST_TEMPLATE, *mail, [day])
+    assert sent == [10, 0] * 3
+    assert_rows(lines.select("entry_id", "history_rows"), [(n, 10) for n in range(90, 100)])
+    assert past.first().entry_ids == list(range(38, 48))
+
+
+def test_templates_are_filled_and_a_rerun_replaces_its_own_dates(spark, run, risk_views, tmp_path):
+    def render(template: str, recipient: str, *options: str) -> None:
+        page.write_text(template, encoding="utf-8")
+        run("templated-digests", "watchlist", page, recipient, outbox.path, *options)
+
+    page, outbox = tmp_path / "page.html", Outbox(f"{tmp_path}/outbox")
+    head = "<!-- <i class='content-row'> -->\n%s <TABLE class='a content-row'><tr><th>é</th></tr>"
+    render(f"{head}</TABLE>{{date}}", "a@example.org", "--first=2023-12-31", "--last=2024-01-02")
+    render("<b class=content-row>", "b@example.org", "--first=2024-01-01")
+    before, again, after = outbox.read(spark).orderBy("report_date").collect()
+    assert before.html == f"{head}</TABLE>31 December, 2023"
+    assert again.recipient == "b@example.org" and again.html.count("<tr>") == 9
+    assert after.html == f"{head}{again.html.partition('>')[2]}</TABLE>02 January, 2024"
+    with pytest.raises(ValueError, match="content-row"):
+        render("<p class='content-rows'></p>", "a@example.org")
+
+
+def test_an_empty_redelivery_clears_its_rows(spark, run, drop_folder, tmp_path):
+    (drop_folder / "b c.csv").write_text(f"{HEADER_LINE}\n2024-01-01,1,P,Alda")
+    for names in (["a.csv", "b c.csv"], ["a.csv"]):
+        run("merge-deliveries", drop_folder, tmp_path / "table")
+        stored = CurrentVolumes(f"{tmp_path}/table").read(spark)
+        assert sorted({row.file_name for row in stored.collect()}) == names
+        (drop_folder / "b c.csv").write_text("")
+
+
+def test_past_totals_are_reproduced_whatever_the_order_of_loads(spark, run, tmp_path):
+    for load, volume in [("2024-03-01", "5"), ("2024-01-02", "1"), ("2024-03-01", "5")]:
+        folder = write_tables(tmp_path, volume_rows=[("2024-01-01", volume, None, "c", utc(load))])
+        run("revise-totals", table_path(folder, "volume_rows"), tmp_path / "table", load)
+    for day, totals in [("2024-01-01", []), ("2024-02-29", [(1, 1)]), ("2024-03-01", [(2, 6)])]:
+        run("totals-as-known", tmp_path / "table", day, tmp_path / day)
+        assert_rows(spark.read.parquet(f"{tmp_path}/{day}").drop("day", "province"), totals)
+
+
+def test_a_setting_bounds_the_batches_of_one_run(spark, run, drop_folder, tmp_path):
+    (drop_folder / "b.csv").write_text(f"{HEADER_LINE}\n2024-01-01,1,P,Alda")
+    folders = drop_folder, tmp_path / "out", tmp_path / "checkpoint"
+    run("--set", "filesPerBatch=1", "land-volumes", *folders, "--trigger=catch-up")
+    assert len(list((tmp_path / "checkpoint/deliveries").glob("*.json"))) == 2
+    assert spark.read.json(f"{tmp_path}/out").count() == 4
+    assert spark.conf.get(FILES_PER_BATCH, None) is None
+
+
 @pytest.mark.parametrize(
     "command",
     [
@@ -182,6 +273,8 @@ def test_the_daily_summary_spans_databases_and_restates_late_rows(spark, run, ri
         "land-ticks {feed_messages} {out} {other} {checkpoint} --file-format=parquet",
         "load-midrates {feed_messages} db:rates {out} {checkpoint}",
         "currency-path {fx_pages} {out} db:rates {other} {checkpoint}",
+        "market-path {other} {drop} {checkpoint} --quote-pages={quote_pages} --table={out}",
+        "continue-archives {other}/volumes {other}/ticks {drop} {feed_messages} {out} {checkpoint}",
         "route-feeds {feed_messages} {out} {checkpoint}",
         "tail-topic {feed_messages} {out} {checkpoint} --joined-at=2023-01-01",
         "unique-quotes {feed_messages} {out} {checkpoint}",

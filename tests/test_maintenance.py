@@ -66,6 +66,10 @@ def test_daily_totals_count_each_file_once_and_leave_other_dates(spark, awkward_
     assert_matches_sql(totals.read(spark), equivalent_sql("volume_daily_refresh"), awkward_dir)
     assert totals.totals.snapshot(spark).folders["2023-11-25"] == untouched
 
+    version = totals.totals.snapshot(spark).version
+    totals.refresh(first.union(second))
+    assert totals.totals.snapshot(spark).version == version
+
 
 def test_quotes_upsert_in_any_order(spark, awkward_dir, tmp_path):
     keyed = KeyedMidrates(str(tmp_path))

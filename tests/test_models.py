@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barrelwise.equivalent_sql import equivalent_sql
 from barrelwise.plans.indicators import queries as indicators
 from barrelwise.plans.indicators.models import anomaly_scores, predict_breaches
+from barrelwise.plans.market import by_day, daily_closes, usable_ticks
 from barrelwise.plans.prices import queries as prices
 from barrelwise.plans.prices.risk import forecast_closes
 from barrelwise.plans.volumes import queries as volumes
@@ -103,6 +104,15 @@ def test_price_intervals_hold_about_nine_closes_in_ten(spark, sample_dir):
     assert 0.85 < prices.price_risk_forecast(spark, sample_dir).agg(inside).first()[0] < 0.95
 
 
+def test_price_forecasts_err_at_most_a_tenth_more_than_the_previous_close(spark, sample_dir):
+    closes = daily_closes(usable_ticks(read_table(spark, sample_dir, "price_ticks")), ["symbol"], "price")
+    previous = closes.withColumn("previous", F.lag("price").over(by_day("symbol")))
+    both = prices.price_risk_forecast(spark, sample_dir).join(previous, ["symbol", "day"])
+    errors = (f"avg(abs(close_price - {guess}))" for guess in ("forecast", "previous"))
+    ours, naive = both.selectExpr(*errors).first()
+    assert ours <= 1.1 * naive
+
+
 def test_price_forecast_ignores_its_own_day_and_later_ones(spark, sample_dir):
     ticks = read_table(spark, sample_dir, "price_ticks")
     altered = ticks.withColumn("price", F.expr("if(ts >= '2023-11-01', 3 * price, price)"))

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import json
 import math
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 from itertools import groupby, pairwise, permutations
 from statistics import fmean
 
+from pyspark.sql import functions as F
+
 from barrelwise.equivalent_sql import equivalent_sql
 from barrelwise.plans.currencies.queries import fx_cross_rates, fx_spreads
 from barrelwise.plans.pages import queries, steps
+from barrelwise.plans.pages.extract import accepted, fx_quotes
 from barrelwise.plans.policy.queries import policy_change_fx_response, policy_rate_periods
 from barrelwise.plans.prices.queries import quote_backfill_merge
+from barrelwise.sources.tables import read_table
 from barrelwise.streaming.queries import fx_pages_to_table
 from tests import page_model as model
 from tests.compare import assert_rows, rows_of, run_sql
@@ -203,7 +207,9 @@ def test_exchange_rate_steps(spark, awkward_dir):
         steps.fx_currency_codes: [(*row[:2], row[2] and row[2].strip()) for row in data],
         steps.fx_amounts: [(*row[:2], *map(model.amount, row[4:])) for row in data],
         steps.fx_mid_rates: [(*q[:2], q.sell, q.buy, q.mid_rate) for q in quotes],
-        steps.fx_capture_times: [(*q[:2], seconds(q.fetched_at)) for q in quotes],
+        steps.fx_capture_times: [
+            (*q[:2], seconds(q.fetched_at), seconds(q.fetched_at) - timedelta(1)) for q in quotes
+        ],
     }
     for step, wanted in expected.items():
         assert_rows(step(spark, awkward_dir), wanted)
@@ -225,3 +231,11 @@ def test_quote_page_steps(spark, awkward_dir):
     assert_rows(prices, [(o.page_id, o.price, o.price is not None) for o in offers])
     published = with_parsed_json(steps.published_ticks(spark, awkward_dir))
     assert_rows(published, [(o.symbol, tick_message(o)) for o in priced_offers(awkward_dir)])
+
+
+def test_a_page_without_a_fetch_time_takes_one_clock_time_for_all_its_rows(spark, awkward_dir):
+    pages = read_table(spark, awkward_dir, "fx_pages")
+    started = seconds(datetime.now(timezone.utc).replace(tzinfo=None))
+    for undated in (pages.drop("fetched_at"), pages.withColumn("fetched_at", F.lit(None))):
+        ((stamp,),) = set(rows_of(accepted(fx_quotes(undated)).select("captured_at")))
+        assert started <= stamp < started + timedelta(minutes=10)

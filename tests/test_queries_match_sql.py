@@ -12,14 +12,15 @@ from barrelwise.catalog import all_queries
 from barrelwise.equivalent_sql import equivalent_sql
 from tests.compare import assert_matches_sql
 
+FOLDERS = ("awkward", "scattered", "sample", "empty")
 QUERIES = all_queries()
 STATEMENTS = {path.stem for path in Path(barrelwise.__file__).parent.rglob("*.sql")}
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, awkward_dir, sample_dir, empty_dir):
+def comparisons(request, spark):
     """The selected comparisons, run a few at a time: one small query leaves most cores idle."""
-    folders = {"awkward": awkward_dir, "sample": sample_dir, "empty": empty_dir}
+    folders = {data: request.getfixturevalue(f"{data}_dir") for data in FOLDERS}
 
     def compare(name: str, data: str) -> None:
         assert_matches_sql(QUERIES[name](spark, folders[data]), equivalent_sql(name), folders[data])
@@ -30,7 +31,7 @@ def comparisons(request, spark, awkward_dir, sample_dir, empty_dir):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["awkward", "sample", "empty"])
+@pytest.mark.parametrize("data", FOLDERS)
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & STATEMENTS))
 def test_query_matches_sql(request, comparisons, name, data):
     comparisons[request.node].result()

@@ -6,7 +6,7 @@ import json
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from random import Random
@@ -16,18 +16,23 @@ import pytest
 from barrelwise import filesystem
 from barrelwise.equivalent_sql import equivalent_sql
 from barrelwise.plans.feeds.decode import MESSAGE_ID
+from barrelwise.plans.prices.archive import run_compaction
 from barrelwise.plans.volumes.records import VolumeMode, landed_schema
+from barrelwise.plans.volumes.rollups import landed_range
+from barrelwise.session import FILES_PER_BATCH, setting
 from barrelwise.sources.landed import LandedFolder
 from barrelwise.sources.sql import JdbcTable, embedded_database, scratch_sql_table
 from barrelwise.sources.tables import SCHEMAS, read_table, stream_parquet, stream_table
 from barrelwise.sources.topics import FolderTopic
 from barrelwise.sources.volume_csv import HEADER_LINE, delivery_records
-from barrelwise.streaming import alerts, landing, midrates, prices, routing, snapshots, tail
+from barrelwise.streaming import alerts, landing, market, midrates, prices, routing, snapshots, tail
+from barrelwise.streaming.drop_folder import DropFolder
+from barrelwise.streaming.queries import pages_to_market_table
 from barrelwise.streaming.runner import CATCH_UP, wait_for
-from barrelwise.streaming.volumes import keep_weekly_totals, weekly_totals_table
+from barrelwise.streaming.volumes import keep_folder_totals, keep_weekly_totals, weekly_totals_table
 from tests import page_model
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
-from tests.support import add_file, load_rows, stop_at, utc
+from tests.support import add_file, frame, group_by, load_rows, stop_at, utc
 
 
 def forget_last_commit(checkpoint: Path) -> None:
@@ -81,6 +86,7 @@ def expected_rejects(awkward_dir: str, passed_over: str) -> list[tuple]:
     ("name", "job", "read"),
     [
         ("feed_routing", routing.route_feeds, routing.read_routes),
+        ("stream_snapshot_dedupe", snapshots.keep_unique_quotes, snapshots.read_unique_quotes),
         ("stream_price_bars", prices.keep_bars, prices.read_bars),
         ("stream_feed_sessions", prices.keep_sessions, prices.read_sessions),
         ("stream_latest_rates", prices.keep_latest_rates, prices.read_latest_rates),
@@ -97,21 +103,44 @@ def test_topic_jobs(
     assert_matches_sql(read(spark, output), equivalent_sql(name), awkward_dir)
 
 
-def test_resends_are_recognised(spark, awkward_dir, tmp_path, messages, topic, output, checkpoint):
+def test_the_first_quote_wins_even_if_its_file_comes_last(spark, tmp_path, output, checkpoint):
+    for offset, day in [(2, "2024-01-03"), (1, "2024-01-02")]:
+        quote = json.dumps({"Mata Uang": "DLR", "Tanggal": "2024-01-01", "Middle Rate": offset})
+        add_file(tmp_path / "input", "feed_messages", [(0, offset, utc(day), None, quote.encode())])
+    one_by_one = FolderTopic(f"{tmp_path}/input", files_per_batch=1)
+    wait_for(snapshots.keep_unique_quotes(spark, one_by_one, output, checkpoint, CATCH_UP))
+    assert_rows(snapshots.read_unique_quotes(spark, output).select("mid_rate"), [(1.0,)])
+
+
+def test_a_replay_carries_on_past_an_expired_segment(spark, tmp_path, topic, output, checkpoint):
     def run():
-        wait_for(snapshots.keep_unique_quotes(spark, topic, output, checkpoint, CATCH_UP))
+        wait_for(landing.land_ticks(spark, topic, landed, f"{tmp_path}/bad", checkpoint, CATCH_UP))
+
+    landed = LandedFolder(output)
+    for price in (1, 2):
+        tick = json.dumps({"timestamp": "2024-01-01", "price": price}).encode()
+        add_file(tmp_path / "input", "feed_messages", [(0, price, utc("2024-01-01"), None, tick)])
+    with stop_at(LandedFolder, "append"):
+        run()
+    (tmp_path / "input/0.parquet").unlink()
+    run()
+    assert_rows(landed.read(spark, SCHEMAS["price_ticks"]).select("price"), [(2.0,)])
+
 
-    in_order = sorted(messages, key=lambda message: (message.appended_at, *message[:2]))
-    run_in_pieces(tmp_path, "feed_messages", in_order, run)
-    stored = snapshots.unique_quotes_table(output).read(spark)
-    assert_matches_sql(stored, equivalent_sql("stream_snapshot_dedupe"), awkward_dir)
+def test_a_batch_limit_defers_files_and_drops_none(spark, scattered_dir, output, checkpoint):
+    source = FolderTopic(f"{scattered_dir}/feed_messages.parquet")
+    with setting(spark, FILES_PER_BATCH, 2):
+        wait_for(routing.route_feeds(spark, source, output, checkpoint, CATCH_UP))
+    assert len(list(Path(output, "ticks").glob("load=*"))) == 2
+    routes = routing.read_routes(spark, output)
+    assert_matches_sql(routes, equivalent_sql("feed_routing"), scattered_dir)
 
 
 def test_ticks_are_landed_once(spark, awkward_dir, tmp_path, messages, topic, output, checkpoint):
     landed, rejects = LandedFolder(output), f"{tmp_path}/rejects"
 
     def run():
-        wait_for(*landing.land_ticks(spark, topic, landed, rejects, checkpoint, CATCH_UP))
+        wait_for(landing.land_ticks(spark, topic, landed, rejects, checkpoint, CATCH_UP))
 
     run_in_pieces(tmp_path, "feed_messages", messages, run)
     ticks = landed.read(spark, SCHEMAS["price_ticks"])
@@ -135,6 +164,44 @@ def test_quotes_are_loaded_once(spark, awkward_dir, tmp_path, messages, topic, c
     assert_rows(kept, expected_rejects(awkward_dir, passed_over="tick"))
 
 
+def test_a_long_currency_is_loaded_or_rejected_but_stops_nothing(spark, tmp_path, topic, checkpoint):
+    quotes = [{"Mata Uang": "x" * n, "Tanggal": "2024-01-01", "Middle Rate": 1} for n in (2000, 40_000)]
+    rows = [(0, n, utc("2024-01-01"), None, json.dumps(q).encode()) for n, q in enumerate(quotes)]
+    add_file(tmp_path / "input", "feed_messages", rows)
+    target, rejects = JdbcTable(embedded_database(spark), "midrate"), f"{tmp_path}/rejects"
+    wait_for(midrates.load_midrates(spark, topic, target, rejects, checkpoint, CATCH_UP))
+    assert_rows(target.read(spark).selectExpr("length(curr)"), [(2000,)])
+    assert_rows(spark.read.parquet(rejects).select("msg_offset", "reason"), [(1, "long_currency")])
+
+
+def market_rows(data_dir: str) -> list[tuple]:
+    seen = [("fx", q.currency, None, q.fetched_at, q.mid_rate) for q in page_model.quotes(data_dir)]
+    seen += [("tick", o.symbol, None, o.fetched_at, o.price) for o in page_model.offers(data_dir)]
+    seen += [("policy", None, *decision) for decision in page_model.decision_rows(data_dir)]
+    usable = [(k, n, day or at.date(), at.replace(microsecond=0), x) for k, n, day, at, x in seen]
+    days = group_by((row for row in usable if row[4] is not None), lambda row: row[:3])
+    return [(*key, len(rows), *max(row[3:] for row in rows)[::-1]) for key, rows in days.items()]
+
+
+def test_pages_reach_the_market_table(spark, data_dir):
+    assert_rows(pages_to_market_table(spark, data_dir), market_rows(data_dir))
+
+
+def test_market_stages_run_and_replay_alone(spark, awkward_dir, tmp_path, topic, output, checkpoint):
+    def run(*shapes: str, table: str | None = None) -> None:
+        pages = {s: stream_table(spark, awkward_dir, market.PAGE_TABLES[s]) for s in shapes}
+        market.run_market_path(spark, pages, topic, table, f"{tmp_path}/bad", checkpoint, CATCH_UP)
+
+    run("policy", table=output)
+    forget_last_commit(tmp_path / "checkpoint")
+    run("fx", "policy", "tick")
+    run(table=output)
+    assert_rows(market.market_table(output).read(spark), market_rows(awkward_dir))
+    for kind in ("messages", *market.PAGE_TABLES.values()):
+        reasons = {row.reason for row in spark.read.parquet(f"{tmp_path}/bad/{kind}").collect()}
+        assert reasons and None not in reasons
+
+
 def test_both_stages_of_the_currency_path_replay(spark, awkward_dir, tmp_path, output, checkpoint):
     target, link = scratch_sql_table(spark, "midrate"), FolderTopic(f"{tmp_path}/topic")
 
@@ -193,6 +260,18 @@ def test_alerts_survive_stops_around_a_commit(spark, awkward_dir, tmp_path, outp
     assert_matches_sql(events, equivalent_sql("stream_breach_transitions"), awkward_dir)
 
 
+def test_readings_out_of_order_are_refused(spark, tmp_path, output, checkpoint):
+    rules = frame(spark, "kri_rules", [("k", 1.0, None, None)])
+    for reading_id in (2, 1):
+        row = (reading_id, "k", utc("2024-01-01"), 1.5 * reading_id - 1, None)
+        add_file(tmp_path / "input", "kri_readings", [row])
+        os.utime(tmp_path / f"input/{2 - reading_id}.parquet", (0, time.time() - reading_id))
+    readings = stream_parquet(spark, f"{tmp_path}/input", "kri_readings", files_per_batch=1)
+    with pytest.raises(Exception, match="out of order"):
+        wait_for(alerts.raise_alerts(readings, rules, output, checkpoint, CATCH_UP))
+    assert_rows(alerts.alert_table(output).read(spark).select("reading_id"), [(2,)])
+
+
 def test_a_consumer_keeps_its_first_start(spark, tmp_path, topic, output, checkpoint):
     def arrive(*entries):
         rows = [(partition, offset, utc(day), None, b"x") for partition, offset, day in entries]
@@ -243,13 +322,71 @@ def test_strict_landing_keeps_headers_and_omits_nulls(spark, tmp_path, output, c
     ]
 
 
-def test_by_default_a_stream_waits_for_its_next_half_hour(spark, tmp_path, output, checkpoint):
+def test_a_name_delivered_again_lands_once_more(spark, tmp_path, output, checkpoint):
+    def run():
+        wait_for(landing.land_volumes(spark, folder, landed, checkpoint, CATCH_UP, files_per_batch=1))
+
+    landed, name = LandedFolder(output), "a [1] 50%.csv"
+    folder = drop(tmp_path, name, "2024-01-01,1,A,c")
+    run()
+    drop(tmp_path, name, "2024-01-01,2,A,c", "2024-01-02,3,A,c")
+    drop(tmp_path, "b.csv", "2024-01-01,4,A,c")
+    # The fourth rename is that of a batch's second date: half of the batch is in place.
+    with stop_at(filesystem, "rename", call=4):
+        run()
+    run()
+    assert_rows(landed.read(spark, landed_schema()).select("volume"), [(1,), (2,), (3,), (4,)])
+
+
+def test_weekly_totals_count_every_delivery_of_a_name_once(spark, tmp_path, output, checkpoint):
+    for volume in (1, 2, None):
+        folder = drop(tmp_path, "a.csv", f"2024-01-01,{volume},A,c") if volume else f"{tmp_path}/drop"
+        wait_for(keep_folder_totals(spark, DropFolder(folder), output, checkpoint, CATCH_UP))
+    totals = weekly_totals_table(output).read(spark)
+    assert_rows(totals.select("reports", "total_volume"), [(2, 3)] * 7)
+
+
+def test_older_archives_are_continued_reported_on_and_compacted(spark, tmp_path, topic, checkpoint):
+    old_lines = {
+        "volumes": '{"timestamp":"2024-01-01T00:00:00.000Z","Volume":7,"Province":"A"}\n',
+        "ticks": '{"timestamp_value":"2024-01-01T05:00:00.000Z","price":"61.5"}\n',
+    }
+    for name, line in old_lines.items():
+        (tmp_path / name / "_spark_metadata").mkdir(parents=True)
+        (tmp_path / name / "year=2024/month=1/day=1").mkdir(parents=True)
+        (tmp_path / name / "year=2024/month=1/day=1/old.json").write_text(line)
+    tick = json.dumps({"timestamp": "2024-01-01 05:00:00", "price": 61.5}).encode()
+    add_file(tmp_path / "input", "feed_messages", [(0, 1, utc("2024-01-02"), b"CRUDE", tick)])
+    folder = drop(tmp_path, "a.csv", "2024-01-01,5,A,c", "2024-01-01,1.5,A,c")
+    volumes, ticks = (LandedFolder(f"{tmp_path}/{name}") for name in old_lines)
+    wait_for(
+        landing.land_volumes(spark, folder, volumes, f"{checkpoint}/v", CATCH_UP),
+        landing.land_ticks(spark, topic, ticks, f"{tmp_path}/bad", f"{checkpoint}/t", CATCH_UP),
+    )
+
+    day = date(2024, 1, 1)
+    assert_rows(landed_range(spark, volumes, day, day), [(day, "A", 3, 12)])
+    compacted = run_compaction(spark, ticks, f"{tmp_path}/compacted")
+    assert_rows(compacted, [(None, datetime(2024, 1, 1, 5), 61.5, 2, 2024, 1, 1)])
+    (new_file,) = (tmp_path / "ticks").glob("year=*/*/*/part-*.json")
+    assert json.loads(new_file.read_text()) == {
+        "timestamp_value": "2024-01-01T05:00:00.000000Z",
+        "price": "61.5",
+    }
+    assert new_file.with_name("old.json").read_text() == old_lines["ticks"]
+
+
+def test_by_default_the_landings_run_every_half_hour(spark, tmp_path, topic, output, checkpoint):
     folder, landed = drop(tmp_path, "a.csv", "2024-01-01,1,A,c"), LandedFolder(output)
-    query = landing.land_volumes(spark, folder, landed, checkpoint)
+    ticks = landing.land_ticks(spark, topic, landed, f"{tmp_path}/bad", f"{checkpoint}/ticks")
+    volumes = landing.land_volumes(spark, folder, landed, f"{checkpoint}/volumes")
     try:
-        while query.isActive and not query.lastProgress:
+        while volumes.isActive and not volumes.lastProgress:
             time.sleep(0.1)
-        assert not query.awaitTermination(1)
+        assert not volumes.awaitTermination(1)
         assert landed.read(spark, landed_schema()).count() == 1
+        for query in (ticks, volumes):
+            assert query._jsq.streamingQuery().trigger().intervalMs() == 30 * 60 * 1000
     finally:
-        query.stop()
+        ticks.stop()
+        volumes.stop()
