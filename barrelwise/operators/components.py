@@ -53,11 +53,15 @@ def _large_star(graph: DataFrame) -> DataFrame:
 def _small_star(graph: DataFrame) -> DataFrame:
     """Attach every node and its lesser neighbours to the least node known to be connected to them.
 
-    Contracting before the shuffle as well leaves a node one edge per batch, however many it had.
+    Contracting before the shuffle as well leaves a node one edge per task, however many it had.
     """
-    schema = graph.schema.toNullable()
-    by_node = graph.mapInArrow(_contract, schema).repartition("node").sortWithinPartitions("node")
-    return by_node.mapInArrow(_contract, schema)
+    return _contracted(_contracted(graph).repartition("node"))
+
+
+def _contracted(graph: DataFrame) -> DataFrame:
+    """Sorted in full, so that a task that is run again forms the same batches and the same stars."""
+    ordered = graph.sortWithinPartitions("node", "root")
+    return ordered.mapInArrow(_contract, graph.schema.toNullable())
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
