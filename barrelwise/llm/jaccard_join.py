@@ -3,7 +3,7 @@
 Every order puts rarer shingles first, and orders those of like frequency by a hash of its own
 (after Rong et al., "Efficient and Scalable Processing of String Similarity Join", 2013).
 
-Pairs of sets never become rows. Sets that are probably alike form a *clan*, which is cut into
+Candidate pairs never become rows. Sets that are probably alike form a *clan*, which is cut into
 *cells* of bounded size. Two cells meet in a *tile* only if they share a prefix shingle under the
 first order, and one task filters and verifies a tile's pairs under all the orders.
 
@@ -17,10 +17,10 @@ from __future__ import annotations
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from barrelwise.llm.shingles import Similarity, link_tile, rank_shingles
+from barrelwise.llm.shingles import Similarity, rank_shingles, spanning_edges, tile_pairs
 from barrelwise.operators.components import connected_components
 from barrelwise.operators.joins import lookup_join
 from barrelwise.operators.layout import group_for_python
@@ -30,15 +30,22 @@ from barrelwise.workspace import materialize
 _SETS_PER_CELL = 1024
 
 
-def similar_links(sets: DataFrame, settings: Similarity) -> DataFrame:
-    """Edges (a, b) that connect exactly the sets (doc_id, shingles) that chains of links connect."""
+def similar_pairs(sets: DataFrame, settings: Similarity) -> DataFrame:
+    """Every link (a, b, jaccard) between the sets (doc_id, shingles), with the lesser id first."""
+
+    def pairs(tile: pa.Table) -> pa.Table:
+        return tile_pairs(tile, settings)
+
     ranked = _ranked(sets, settings)
-    # Small inputs get smaller cells, so that a hot group is still shared among all tasks.
-    per_task = (ranked.agg(F.sum("weight")).first()[0] or 0) // shuffle_partitions(sets.sparkSession)
-    capacity = min(settings.cell_shingles, max(settings.cell_shingles // 8, per_task))
+    tiles = _overlap_tiles(_in_cells(ranked, _capacity(ranked, settings)), settings)
+    return _by_tile(tiles).applyInArrow(pairs, "a long, b long, jaccard double")
 
-    no_component = F.lit(None).cast("long")
-    cells = _in_cells(ranked.withColumn("component", no_component), capacity)
+
+def similar_links(sets: DataFrame, settings: Similarity) -> DataFrame:
+    """Edges (a, b) that connect the same sets as `similar_pairs`, without listing all of those."""
+    ranked = _ranked(sets, settings)
+    capacity = _capacity(ranked, settings)
+    cells = _in_cells(ranked, capacity)
     crowded = cells.where("pieces > 1")
     if crowded.isEmpty():
         return _links(_overlap_tiles(cells, settings), settings)
@@ -80,8 +87,17 @@ def _ranked(sets: DataFrame, settings: Similarity) -> DataFrame:
     return materialize(ranked).withColumn("weight", weight)
 
 
+def _capacity(ranked: DataFrame, settings: Similarity) -> int:
+    """Small inputs get smaller cells, so that a hot group is still shared among all tasks."""
+    total = ranked.agg(F.sum("weight")).first()[0] or 0
+    per_task = total // shuffle_partitions(ranked.sparkSession)
+    return min(settings.cell_shingles, max(settings.cell_shingles // 8, per_task))
+
+
 def _in_cells(ranked: DataFrame, capacity: int) -> DataFrame:
     """A set's clan is its large `component`, or else its anchor; its `cell` is a piece of that."""
+    if "component" not in ranked.columns:
+        ranked = ranked.withColumn("component", F.lit(None).cast("long"))
     clan = F.when(F.isnull("component"), F.col("anchor")).otherwise(F.xxhash64("component"))
     members = ranked.withColumn("clan", clan)
     sizes = members.groupBy("clan").agg(F.ceil(F.sum("weight") / capacity).alias("pieces"))
@@ -150,7 +166,11 @@ def _may_link() -> Column:
 
 def _links(tiles: DataFrame, settings: Similarity) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
-        return link_tile(tile, settings)
+        return spanning_edges(tile_pairs(tile, settings))
+
+    return materialize(_by_tile(tiles).applyInArrow(link, "a long, b long"))
+
 
+def _by_tile(tiles: DataFrame) -> GroupedData:
     needed = tiles.select("tile", "is_left", "is_right", "doc_id", "shingles", "levels")
-    return materialize(group_for_python(needed, "tile").applyInArrow(link, "a long, b long"))
+    return group_for_python(needed, "tile")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barrelwise.llm.columns import with_lookup
-from barrelwise.llm.jaccard_join import similar_links
+from barrelwise.llm.jaccard_join import similar_links, similar_pairs
 from barrelwise.llm.shingles import Similarity, shingle_sets
 from barrelwise.operators.components import connected_components
 from barrelwise.operators.joins import lookup_join, spread_join
@@ -21,29 +21,24 @@ def near_duplicate_classes(documents: DataFrame, settings: Similarity = Similari
     without words link with nothing. Rows with the same id belong to one class, and a row with a
     null id to none.
     """
-    sets = shingle_sets(documents, settings.shingle_words)
-    fingerprint = F.array(*(F.xxhash64(F.lit(seed), "shingles") for seed in (1, 2)))
-    n_shingles = F.size("shingles").cast("long").alias("n_shingles")
-    rows = materialize(sets.select("doc_id", n_shingles, fingerprint.alias("fingerprint")))
-
-    # Of equal sets, only the one with the least id takes part in the join.
-    members = rows.where("doc_id IS NOT NULL AND n_shingles > 0")
-    originals = materialize(
-        members.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
-    )
-    copies = spread_join(members, originals.where("rows > 1"), ["fingerprint"], F.col("doc_id"))
-    entrants = _may_have_partners(members, sets, settings.min_percent).join(
-        originals.selectExpr("first AS doc_id"), "doc_id", "semi"
-    )
-    texts = lookup_join(documents.select("doc_id", "text"), materialize(entrants), ["doc_id"])
-    links = similar_links(shingle_sets(texts, settings.shingle_words), settings)
-
-    roots = connected_components(links.union(copies.select("doc_id", "first")))
+    rows, copies, entrants = _prepared(documents, settings)
+    roots = connected_components(similar_links(entrants, settings).union(copies))
     return rows.join(roots, rows["doc_id"] == roots["node"], "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id"
     )
 
 
+def near_duplicate_pairs(documents: DataFrame, settings: Similarity = Similarity()) -> DataFrame:
+    """The join itself: links (a, b, jaccard) with a < b, for texts as `near_duplicate_classes` reads.
+
+    Of equal sets, the one with the least id stands for all and is linked to each of the others.
+    Every link between different sets is listed, so n near copies give up to n * n / 2 rows.
+    """
+    _, copies, entrants = _prepared(documents, settings)
+    links = similar_pairs(entrants, settings).union(copies.withColumn("jaccard", F.lit(1.0)))
+    return links.where("a < b")
+
+
 def drop_near_duplicates(documents: DataFrame, settings: Similarity = Similarity()) -> DataFrame:
     """One row of each class, with its columns unchanged: the one with the least id.
 
@@ -66,6 +61,25 @@ def drop_near_duplicates(documents: DataFrame, settings: Similarity = Similarity
     return alone.union(repeated.groupBy("doc_id").agg(least).select("row.*"))
 
 
+def _prepared(documents: DataFrame, settings: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's number of shingles, the (first, doc_id) of equal sets, and the sets to be joined."""
+    sets = shingle_sets(documents, settings.shingle_words)
+    fingerprint = F.array(*(F.xxhash64(F.lit(seed), "shingles") for seed in (1, 2)))
+    n_shingles = F.size("shingles").cast("long").alias("n_shingles")
+    rows = materialize(sets.select("doc_id", n_shingles, fingerprint.alias("fingerprint")))
+
+    # Of equal sets, only the one with the least id takes part in the join.
+    members = rows.where("doc_id IS NOT NULL AND n_shingles > 0")
+    equal = members.groupBy("fingerprint")
+    originals = materialize(equal.agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")))
+    copies = spread_join(members, originals.where("rows > 1"), ["fingerprint"], F.col("doc_id"))
+    entrants = _may_have_partners(members, sets, settings.min_percent).join(
+        originals.selectExpr("first AS doc_id"), "doc_id", "semi"
+    )
+    texts = lookup_join(documents.select("doc_id", "text"), materialize(entrants), ["doc_id"])
+    return rows, copies.select("first", "doc_id"), shingle_sets(texts, settings.shingle_words)
+
+
 def _may_have_partners(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ids of all sets but those whose prefix, rarest first, holds only shingles of their own.
 

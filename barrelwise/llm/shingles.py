@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -88,8 +89,8 @@ def rank_shingles(batches: Iterator[pa.RecordBatch], settings: Similarity) -> It
         yield pa.record_batch(columns)
 
 
-def link_tile(tile: pa.Table, settings: Similarity) -> pa.Table:
-    """Compare the tile's `is_left` sets with its `is_right` sets. Edges (a, b) span the links.
+def tile_pairs(tile: pa.Table, settings: Similarity) -> pa.Table:
+    """The links (a, b, jaccard) between the tile's `is_left` sets and its `is_right` sets.
 
     Two sets that link share a shingle of their prefixes under any global order. Only pairs that do
     so under all the orders are verified.
@@ -100,7 +101,8 @@ def link_tile(tile: pa.Table, settings: Similarity) -> pa.Table:
     prefix_sizes = _prefix_sizes(sizes, settings)
     in_prefix = ranges(sets.offsets[:-1], prefix_sizes)
 
-    candidates = left[:, None] != right
+    # Sets that are on both sides meet once.
+    candidates = (left[:, None] < right) | ~np.isin(right, left)
     for seed in range(settings.orders):
         chosen = np.lexsort((scramble(sets.values + seed), groups))[in_prefix] if seed else in_prefix
         prefixes = Ragged.of_sizes(sets.values[chosen], prefix_sizes)
@@ -113,8 +115,15 @@ def link_tile(tile: pa.Table, settings: Similarity) -> pa.Table:
     shared = _overlaps(sets, left, right)
     union = sizes[left, None] + sizes[right] - shared
     rows, columns = np.nonzero(candidates & (100 * shared >= settings.min_percent * union))
-    ids, roots = tile["doc_id"].to_numpy(), component_roots(len(sizes), left[rows], right[columns])
-    return pa.table({"a": ids, "b": ids[roots]}).filter(ids != ids[roots])
+    a, b = np.sort(tile["doc_id"].to_numpy()[[left[rows], right[columns]]], axis=0)
+    return pa.table({"a": a, "b": b, "jaccard": shared[rows, columns] / union[rows, columns]})
+
+
+def spanning_edges(links: pa.Table) -> pa.Table:
+    """At most one edge (a, b) per id, so that the same ids are connected as by the `links`."""
+    codes, ids = pd.factorize(np.concatenate([links["a"], links["b"]]), sort=True)
+    roots = ids[component_roots(len(ids), *np.split(codes, 2))]
+    return pa.table({"a": roots, "b": ids}).filter(roots != ids)
 
 
 def _prefix_sizes(sizes: np.ndarray, settings: Similarity) -> np.ndarray:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 from random import Random
 from unittest.mock import patch
@@ -7,27 +8,40 @@ from unittest.mock import patch
 import pytest
 
 from barrelwise.llm import jaccard_join
-from barrelwise.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from barrelwise.llm.near_duplicates import (
+    drop_near_duplicates,
+    near_duplicate_classes,
+    near_duplicate_pairs,
+)
 from barrelwise.llm.queries import duplicate_classes
 from barrelwise.llm.shingles import Similarity
 from barrelwise.session import MAX_BROADCAST_BYTES, setting
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, plain_words, prose
-from tests.support import frame, load_rows
+from tests.support import frame, group_by, load_rows
 
 
-def compared_pair_by_pair(rows, width: int = 5, percent: int = 75) -> list[tuple]:
+def plain_sets(rows, width: int = 5) -> dict[int, set]:
     sets = {}
     for doc_id, text in rows:
         words = plain_words(text)
         starts = range(max(len(words) - width + 1, bool(words)))
         sets[doc_id] = {tuple(words[start : start + width]) for start in starts}
-    classes = {doc_id: {doc_id} for doc_id in sets}
+    return sets
+
+
+def all_links(sets: dict[int, set], percent: int = 75) -> Iterator[tuple]:
     for (a, left), (b, right) in combinations(sets.items(), 2):
-        shared = len(left & right)
-        if shared and 100 * shared >= percent * (len(left) + len(right) - shared):
-            joined = classes[a] | classes[b]
-            classes.update(dict.fromkeys(joined, joined))
+        if (shared := len(left & right)) and 100 * shared >= percent * len(left | right):
+            yield a, b, shared / len(left | right)
+
+
+def compared_pair_by_pair(rows, width: int = 5, percent: int = 75) -> list[tuple]:
+    sets = plain_sets(rows, width)
+    classes = {doc_id: {doc_id} for doc_id in sets}
+    for a, b, _ in all_links(sets, percent):
+        joined = classes[a] | classes[b]
+        classes.update(dict.fromkeys(joined, joined))
     return [(doc_id, len(own), min(classes[doc_id])) for doc_id, own in sets.items()]
 
 
@@ -61,6 +75,16 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, settings, broadcast_b
         assert_rows(near_duplicate_classes(documents(spark, texts), settings), expected)
 
 
+@pytest.mark.parametrize("settings", [Similarity(), Similarity(common=3, cell_shingles=300)])
+def test_the_join_loses_no_link_between_different_sets(spark, settings):
+    texts = tangled_texts()
+    sets = plain_sets(enumerate(texts))
+    equal = group_by(filter(sets.get, sets), lambda doc_id: frozenset(sets[doc_id])).values()
+    copies = [(first, other, 1.0) for first, *others in equal for other in others]
+    links = all_links({first: sets[first] for first, *_ in equal})
+    assert_rows(near_duplicate_pairs(documents(spark, texts), settings), [*copies, *links])
+
+
 def test_classes_of_the_sample_equal_those_of_comparing_all_pairs(spark, sample_dir):
     rows = [(row.doc_id, row.text) for row in load_rows(sample_dir, "documents")]
     assert_rows(duplicate_classes(spark, sample_dir), compared_pair_by_pair(rows))
