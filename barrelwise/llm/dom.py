@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -29,12 +30,20 @@ KINDS = {
 # Words in ids, classes and roles that hint at what an element holds.
 CONTENT_HINTS = frozenset("article body content entry main post prose story text".split())
 CLUTTER_HINTS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    discussion foot footer gdpr legal login masthead menu modal nav navbar navigation newsletter
-    notice notices pager pagination popup promo rail recommended related replies reply respond
-    responses search share sharing side sidebar signup skip social sponsor sponsored subscribe tags
-    toolbar topbar trending widget""".split()
+    """
+    ad adbox ads adsbygoogle advert alert banner breadcrumb comment comments complementary consent
+    contentinfo cookie copyright dialog disclaimer discussion foot footer gdpr legal login masthead
+    menu modal nav navbar navigation newsletter notice notices pager pagination popup promo rail
+    recommended related replies reply respond responses search share sharing side sidebar signup
+    skip social sponsor subscribe tags toolbar topbar trending widget
+    """.split()
+)
+# Those hints that are unmistakable even within a longer name.
+CLUTTER_STEMS = "adbox advert breadcrumb comments cookie footer newsletter sidebar sponsor".split()
+# Headings under which readers speak or other pages are offered.
+CLUTTER_HEADING = re.compile(
+    r"(?i)[\d\W]*(?:(?:reader |user )?comments?|replies|responses|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|comentarios|commentaires|kommentare)[\d\W]*"
 )
 
 _KIND_OF = {tag: kind for kind, tags in enumerate(KINDS.values()) for tag in tags.split()}
@@ -56,7 +65,10 @@ _CLOSES = {
 
 
 class Node(NamedTuple):
-    """Nodes are numbered in page order, from the root's 0. `is_labelled` is for training only."""
+    """Nodes are numbered in page order, from the root's 0.
+
+    Elements with the same tag and names have the same `look`. `is_labelled` is for training only.
+    """
 
     parent: int
     depth: int
@@ -64,6 +76,7 @@ class Node(NamedTuple):
     is_labelled: bool = False
     content_hint: bool = False
     clutter_hint: bool = False
+    look: int = 0
     chars: int = 0
     link_chars: int = 0
 
@@ -75,14 +88,14 @@ class _Open(NamedTuple):
 
 
 class PageTree(HTMLParser):
-    """The `nodes` of a page and the `texts` of its leaves. Broken markup is mended, never refused."""
+    """The `nodes` of a page and the `texts` of its leaves. Broken markup is mended."""
 
     def __init__(self, html: str | None):
         super().__init__()
         self.nodes, self.texts = [Node(-1, 0, _KIND_OF["html"])], []
         self._path, self._open_tags = [_Open("", 0, False)], Counter()
         self._pieces, self._link_chars, self._link_depth = [], 0, 0
-        self.feed(_without_cut_tag(html or ""))
+        self.feed(_mended(html or ""))
         self.close()
         self._end_text()
 
@@ -100,7 +113,7 @@ class PageTree(HTMLParser):
             self._enter(_Open(tag, above.node, True))
         elif tag in _KIND_OF or (hints & CLUTTER_HINTS and above.tag not in _PROSE):
             self._end_text()
-            self._add_element(tag, given.get(LABEL_ATTRIBUTE), hints)
+            self._add_element(tag, given, hints)
         elif self._open_tags[tag] and tag != "a":
             # Its end tag must not be taken for that of the enclosing element of this name.
             self._enter(above._replace(tag=tag))
@@ -121,14 +134,24 @@ class PageTree(HTMLParser):
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._link_depth else 0
 
-    def _add_element(self, tag: str, label: str | None, hints: set[str]) -> None:
-        above = self._path[-1]
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """In HTML, `<![...]>` is a comment. Some versions of the parser raise on unknown ones."""
+        return self.parse_bogus_comment(i, report)
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """A comment that is never closed runs to the end of the page."""
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 else end
+
+    def _add_element(self, tag: str, attributes: dict[str, str | None], hints: set[str]) -> None:
+        above, label = self._path[-1], attributes.get(LABEL_ATTRIBUTE)
+        look = zlib.crc32(repr((tag, attributes.get("class"), sorted(hints))).encode())
         parent = self.nodes[above.node]
         is_labelled = parent.is_labelled if label is None else label == "content"
         kind = _KIND_OF.get(tag, _KIND_OF["div"])
         found = bool(hints & CONTENT_HINTS), bool(hints & CLUTTER_HINTS)
         self._enter(_Open(tag, len(self.nodes), above.is_unseen))
-        self.nodes.append(Node(above.node, parent.depth + 1, kind, is_labelled, *found))
+        self.nodes.append(Node(above.node, parent.depth + 1, kind, is_labelled, *found, look))
 
     def _enter(self, element: _Open) -> None:
         self._path.append(element)
@@ -146,21 +169,28 @@ class PageTree(HTMLParser):
     def _end_text(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             number = self._path[-1].node
-            parent, sizes = self.nodes[number], (len(text), min(len(text), self._link_chars))
-            self.nodes.append(Node(number, parent.depth + 1, 0, parent.is_labelled, False, False, *sizes))
+            parent = self.nodes[number]
+            sizes = {"chars": len(text), "link_chars": min(len(text), self._link_chars)}
+            self.nodes.append(Node(number, parent.depth + 1, 0, parent.is_labelled, **sizes))
+            opens_part = parent.kind == _KIND_OF["h2"] and parent.parent == number - 1
+            if opens_part and CLUTTER_HEADING.fullmatch(text):
+                self.nodes[number - 1] = self.nodes[number - 1]._replace(clutter_hint=True)
             self.texts.append(text)
         self._pieces, self._link_chars = [], 0
 
 
-def _without_cut_tag(html: str) -> str:
-    """A download may end within a tag, which the parser would pass on as text."""
+def _mended(html: str) -> str:
+    """Without a cut-off last tag, which would pass for text, and numbers too long to be read."""
     cut = re.compile("<[A-Za-z/!]").search(html, html.rfind(">") + 1)
-    return html[: cut.start()] if cut else html
+    return re.sub("&#[0-9]{100,}", "&#0", html[: cut.start()] if cut else html)
 
 
 def _hints(attributes: dict[str, str | None]) -> set[str]:
-    names = " ".join(attributes.get(name) or "" for name in ("id", "class", "role"))
-    return {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
+    names = " ".join(filter(None, map(attributes.get, ("id", "class", "role"))))
+    if not names:
+        return set()
+    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
+    return words.union(stem for stem in CLUTTER_STEMS if stem in names.lower())
 
 
 def _is_hidden(tag: str, attributes: dict[str, str | None]) -> bool:

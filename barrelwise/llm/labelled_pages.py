@@ -1,7 +1,7 @@
 """Labelled pages for the extractor, for a corpus that nobody has labelled by hand.
 
-Pages with one plain `<article>` label themselves, and teach the corpus's own layouts. Composed pages
-add what those leave out: sites without such tags, and clutter in and after the article.
+Pages with one plain `<article>` label themselves, and teach the corpus's own layouts. Composed
+pages add what those leave out: sites without such tags, and clutter in and after the article.
 """
 
 from __future__ import annotations
@@ -32,9 +32,15 @@ _PARTS = {
     "sidebar": ("aside", "sidebar widget rail trending"),
     "wrapper": (None, "wrapper page container row has-sidebar"),
 }
+_TITLES = (
+    *["<h1>{}</h1>", ""] * 4,
+    "<h2>{}</h2>",
+    "<header><h1>{}</h1></header>",
+    f"<header{_CLUTTER}><p>{{}}</p></header>",
+)
 
 
-def training_pages(pages: DataFrame, own: int = 100, composed: int = 400) -> DataFrame:
+def training_pages(pages: DataFrame, own: int = 100, composed: int = 800) -> DataFrame:
     """Labelled `html`: the self-labelled ones of `own` sampled pages, and `composed` pages."""
     sample = hash_sample(pages.select("html"), own)
     return self_labelled_pages(sample).union(composed_pages(pages.sparkSession, range(composed)))
@@ -66,7 +72,9 @@ class _Composer:
     def __init__(self, seed: int):
         self.random = Random(seed)
         self.style = self.random.choice(["tags", "names", "none"])
-        self.paragraph = self.random.choice(["<p>{}</p>"] * 5 + ["<div>{}</div>", "{}<br><br>"])
+        self.codes = self.random.choice([1, 999, 999])
+        rarer = ["<div>{}</div>", "{}<br><br>", "<div><p>{}</p></div>"]
+        self.paragraph = self.random.choice(["<p>{}</p>"] * 5 + rarer)
 
     def page(self) -> str:
         after = self.some(0.35, self.links, self.advert, self.comments, self.form)
@@ -86,13 +94,18 @@ class _Composer:
         count = self.random.choice([1, 1, 2, 3, 5, 8, 12])
         blocks = [self.prose(), *(self.block() for _ in range(count - 1))]
         if self.chance(0.2):
-            blocks = [f"<section>{''.join(blocks[at:at + 3])}</section>" for at in range(0, count, 3)]
+            blocks = [
+                f"<section>{''.join(blocks[at:at + 3])}</section>" for at in range(0, count, 3)
+            ]
         body = "".join(blocks)
         if self.chance(0.25):
             body = self.part("article", body, style=self.random.choice(["names", "none"]))
-        title = self.random.choice(["<h1>{}</h1>"] * 4 + ["<header><h1>{}</h1></header>", "<h2>{}</h2>", ""])
+        title = self.random.choice(_TITLES)
         end = self.some(0.15, self.links, self.comments, self.footer, self.form, marked=True)
-        return self.part("article", title.format(self.words(1, 12)) + body + end, _CONTENT)
+        whole = title.format(self.words(1, 12)) + body + end
+        if self.chance(0.06):
+            return f"<table><tr><td>{self.link_list()}</td><td{_CONTENT}>{whole}</td></tr></table>"
+        return self.part("article", whole, _CONTENT)
 
     def block(self) -> str:
         items = [self.words(1, 15) for _ in range(self.random.randint(2, 4))]
@@ -139,11 +152,11 @@ class _Composer:
         return self.clutter("sidebar", inner, marked)
 
     def comments(self, marked: bool) -> str:
-        def comment() -> str:
-            return self.part("comment", f"{author}<p>{self.words(3, 90)}</p>")
-
         author = self.random.choice([f"<div>{self.link()}</div>", f"<b>{self.words(1, 3)}</b>", ""])
-        entries = "".join(comment() for _ in range(self.random.randint(1, 5)))
+        comment = self.part("comment", author + "<p>{}</p>")
+        entries = "".join(
+            comment.format(self.words(3, 90)) for _ in range(self.random.randint(1, 5))
+        )
         return self.clutter("comments", f"<h3>{self.words(1, 2)}</h3>{entries}", marked)
 
     def form(self, marked: bool) -> str:
@@ -155,7 +168,9 @@ class _Composer:
 
     def link_list(self) -> str:
         links = [self.link() for _ in range(self.random.randint(2, 5))]
-        return f"<ul><li>{'</li><li>'.join(links)}</li></ul>" if self.chance(0.6) else " | ".join(links)
+        if self.chance(0.6):
+            return f"<ul><li>{'</li><li>'.join(links)}</li></ul>"
+        return " | ".join(links)
 
     def link(self) -> str:
         return f'<a href="/">{self.words(1, 5)}</a>'
@@ -173,7 +188,8 @@ class _Composer:
         style = style or (self.style if self.chance(0.8) else self.random.choice(["names", "none"]))
         if style == "tags" and tag:
             return f"<{tag}{label}>{inner}</{tag}>"
-        name = "x" if style == "none" else self.random.choice(names.split())
+        code = f"x{self.random.randrange(self.codes)}"
+        name = code if style == "none" else self.random.choice(names.split())
         return f'<div class="{name}"{label}>{inner}</div>'
 
     def some(self, chance: float, *parts, marked: bool = False) -> str:

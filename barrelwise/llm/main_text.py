@@ -1,13 +1,13 @@
 """HTML extraction: a graphical model on each page's tree decides which text is the article.
 
-A node is part of the page's *frame* around the article, *content* within it, or *clutter* that holds
-none of it. Short paragraphs are kept because their parent is content, and a long reader comment is
-dropped because its parent is clutter. No feature looks at the words of the text.
+A node is part of the page's *frame* around the article, *content* within it, or *clutter* that
+holds none of it. Short paragraphs are kept because their parent is content, and a long reader
+comment is dropped because its parent is clutter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,9 @@ from barrelwise.llm.dom import KINDS, Node, PageTree
 
 STATES = FRAME, CONTENT, CLUTTER = range(3)
 
+# A page whose likeliest block stays well below this chance is taken to have no article.
+_LEAST_CHANCE = 0.1
+
 
 def fit_extractor(labelled: DataFrame, max_pages: int = 1000, max_nodes: int = 2000) -> np.ndarray:
     """Learn the weights for `extract_main_text` from pages whose `html` is labelled.
@@ -49,10 +52,11 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 1000, max_nodes: int = 2
 def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
     """Add the main `text` of each whole `html`, and the model's `confidence` in its decisions.
 
-    The text is the blocks that are more likely content than not, in page order and joined by a space,
-    with character references decoded and each run of white space as one space. Scripts, styles, form
-    controls and hidden elements are never text. Rows are read alone, so their other columns may be
-    null or repeated. Null or empty html gives an empty text, with a confidence of 1.
+    The text is the blocks that are at least half as likely to be content as the page's likeliest,
+    in page order and joined by a space, with character references decoded and each run of white
+    space as one space. Scripts, styles, form controls and hidden elements are never text. Rows are
+    read alone, so their other columns may be null or repeated. Null or empty html gives an empty
+    text, with a confidence of 1.
     """
 
     @F.arrow_udf("text string, confidence double")
@@ -65,7 +69,7 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def hash_sample(pages: DataFrame, size: int) -> DataFrame:
-    """The pages with the `size` least hashes. A filter first spares the tasks most of the sorting."""
+    """The pages with the `size` least hashes. A filter first saves most of the sorting."""
     share = min(1.0, (2 * size + 20) / max(1, pages.count()))
     draw = F.pmod(F.xxhash64("html"), F.lit(2**52))
     return pages.where(draw < share * 2**52).orderBy(draw).limit(size)
@@ -78,8 +82,9 @@ def _extract(htmls: pa.Array, weights: np.ndarray) -> pa.Array:
     chances = Ragged.of_sizes(marginals[pages.is_a("text"), CONTENT], [len(t.texts) for t in trees])
     texts, confidences = [], []
     for tree, own in zip(trees, chances.lists()):
-        texts.append(" ".join(text for text, chance in zip(tree.texts, own) if chance > 0.5))
-        confidences.append(np.maximum(own, 1 - own).min(initial=1.0))
+        is_content = own > own.max(initial=_LEAST_CHANCE) / 2
+        texts.append(" ".join(compress(tree.texts, is_content)))
+        confidences.append(np.where(is_content, own, 1 - own).min(initial=1.0))
     return pa.record_batch({"text": texts, "confidence": confidences}).to_struct_array()
 
 
@@ -107,59 +112,80 @@ class _Pages:
         return np.select([is_empty, is_frame | (held == 0)], [CLUTTER, FRAME], CONTENT)
 
     def features(self) -> np.ndarray:
-        nodes, below, above = self.nodes, self.forest.sum_below, self.forest.any_above
-        plain = nodes.chars - nodes.link_chars
-        chars, own_plain = below(nodes.chars), below(plain)
-        link_share = 1 - own_plain / np.maximum(chars, 1)
-        is_story = self.is_a("article", "main")
-        holds_story, holds_headline = below(is_story) > is_story, below(self.is_a("headline")) > 0
-
+        below, nodes = self.forest.sum_below, self.nodes
+        leaves = below(self.is_a("text"))
         # Names such as "has-sidebar", and forms, also wrap whole pages.
-        is_wrapper = self.is_a("page") | (holds_headline & (below(self.is_a("text")) > 2))
+        has_title_and_more = (below(self.is_a("headline")) > 0) & (leaves > 2)
+        is_wrapper = self.is_a("page") | (below(self.is_a("main")) > 0) | has_title_and_more
         is_marked = (nodes.clutter_hint > 0) | self.is_a("form")
         is_suspect = self.is_a("margin") | (is_marked & ~is_wrapper)
-        under_suspect = above(is_suspect)
-        prose = plain * ~under_suspect
-        is_core = self._densest(prose)
-        in_core, holds_core = above(is_core), below(is_core) > 0
-        is_article = self.is_a("article") & ~under_suspect
-        in_article, holds_article = above(is_article), below(is_article) > 0
-        is_titled = np.bincount(self.parent, self.is_a("headline"), len(chars)) > 0
-        past_core = np.cumsum(is_core) > (np.cumsum(is_core) - is_core)[self.root]
-        columns = [
-            np.ones(len(chars)),
-            *(nodes.kind == kind for kind in range(len(KINDS))),
-            nodes.content_hint * ~is_suspect,
-            nodes.clutter_hint,
-            is_suspect,
-            under_suspect,
-            np.log1p(chars) / 5,
-            chars == 0,
-            link_share,
-            (link_share > 0.5) & ~self.is_a("text", "paragraph"),
-            self._share_of_page(own_plain),
-            self._share_of_page(below(prose)),
-            holds_story,
+        is_trusted = ~self.forest.any_above(is_suspect)
+        return np.column_stack(
+            [
+                np.ones(len(leaves)),
+                *(nodes.kind == kind for kind in range(len(KINDS))),
+                nodes.content_hint * ~is_suspect,
+                nodes.clutter_hint,
+                is_suspect,
+                ~is_trusted,
+                *self._landmark_features(is_trusted),
+                *self._text_features(is_trusted, leaves),
+            ]
+        )
+
+    def _landmark_features(self, is_trusted: np.ndarray) -> list[np.ndarray]:
+        """Where a node stands to the page's `<article>`, `<main>` and `<h1>` elements."""
+        below, above = self.forest.sum_below, self.forest.any_above
+        is_story, is_article = self.is_a("article", "main"), self.is_a("article")
+        in_article = above(is_article & is_trusted)
+        holds_article = below(is_article & is_trusted) > 0
+        is_titled = np.bincount(self.parent, self.is_a("headline"), len(is_trusted)) > 0
+        return [
+            below(is_story) > is_story,
             above(is_story),
-            in_article & ~under_suspect,
+            is_article & above(is_article)[self.parent],
+            in_article & is_trusted,
             holds_article & ~in_article,
             holds_article[self.root] & ~holds_article & ~in_article,
-            holds_headline,
+            below(self.is_a("headline")) > 0,
             above(is_titled),
+        ]
+
+    def _text_features(self, is_trusted: np.ndarray, leaves: np.ndarray) -> list[np.ndarray]:
+        """How much text, link text and prose a node holds, and where it stands to the core."""
+        below, nodes = self.forest.sum_below, self.nodes
+        plain = nodes.chars - nodes.link_chars
+        chars, prose = below(nodes.chars), below(plain * is_trusted)
+        link_share = 1 - below(plain) / np.maximum(chars, 1)
+        family = np.unique(self.parent << 32 | nodes.look, return_inverse=True)[1]
+        is_repeated = (np.bincount(family)[family] > 1) & self.is_a("box", "article")
+        is_core = self._densest(plain * is_trusted, leaves)
+        in_core, cores_so_far = self.forest.any_above(is_core), np.cumsum(is_core)
+        return [
+            np.log1p(chars) / 5,
+            chars == 0,
+            link_share,
+            (link_share > 0.5) & ~self.is_a("text", "paragraph"),
+            self._share_of_page(below(plain)),
+            self._share_of_page(prose),
+            is_repeated * self._share_of_page(np.bincount(family, prose)[family]),
+            is_repeated & (leaves > 1),
             is_core,
-            in_core & ~under_suspect,
-            holds_core & ~is_core,
-            past_core & ~in_core,
+            in_core & is_trusted,
+            (below(is_core) > 0) & ~is_core,
+            (cores_so_far > (cores_so_far - is_core)[self.root]) & ~in_core,
         ]
-        return np.column_stack(columns)
 
     def _share_of_page(self, amounts: np.ndarray) -> np.ndarray:
         return amounts / np.maximum(amounts[self.root], 1)
 
-    def _densest(self, prose: np.ndarray) -> np.ndarray:
-        """Flags each page's element that has the most prose in paragraphs right below it."""
-        size = len(prose)
-        is_paragraph = self.is_a("paragraph") | (np.bincount(self.parent, minlength=size) == 1)
-        holder = np.where(is_paragraph[self.parent], self.parent[self.parent], self.parent)
-        amounts = np.bincount(holder, prose, size)
+    def _densest(self, prose: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """Flags each page's element that has the most prose in paragraphs right below it.
+
+        Any element that holds a single run of text counts as a paragraph.
+        """
+        is_paragraph, holder = self.is_a("paragraph") | (leaves == 1), np.arange(len(prose))
+        for level in self.forest.levels[1:]:
+            holder[level] = np.where(is_paragraph[level], holder[self.parent[level]], level)
+        amounts = np.bincount(holder, prose, len(prose))
         return (amounts > 0) & (amounts == np.maximum.reduceat(amounts, self.roots)[self.page])

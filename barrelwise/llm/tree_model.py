@@ -1,8 +1,8 @@
 """A conditional random field on trees, with exact marginals by sum-product message passing.
 
-Every node has a state. Its edge from its parent has a potential for each pair of their states, whose
-logarithm is linear in the node's features. A root is treated as the child of a node in state 0.
-Many trees are handled together, one depth at a time.
+Every node has a state. Its edge from its parent has a potential for each pair of their states,
+whose logarithm is linear in the node's features. A root is treated as the child of a node in state
+0. Many trees are handled together, one depth at a time.
 """
 
 from __future__ import annotations
@@ -50,7 +50,9 @@ def edge_marginals(forest: Forest, log_potentials: np.ndarray) -> np.ndarray:
     beliefs = np.zeros((nodes + 1, states))
     beliefs[-1, 0] = 1
     for level in forest.levels:
-        beliefs[level] = np.einsum("np,nps->ns", beliefs[forest.parents[level]], given_parent[level])
+        beliefs[level] = np.einsum(
+            "np,nps->ns", beliefs[forest.parents[level]], given_parent[level]
+        )
     return beliefs[forest.parents, :, None] * given_parent
 
 

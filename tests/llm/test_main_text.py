@@ -8,6 +8,8 @@ from itertools import product
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barrelwise.llm.dom import LABEL_ATTRIBUTE, PageTree
@@ -25,6 +27,10 @@ BODY, ARTICLE = f"<h1>Title</h1><p>{ONE}</p><p>No.</p><p>{TWO}</p>", f"Title {ON
 LINKS = "<ul>" + "<li><a href='/x'>Some page</a></li>" * 4 + "</ul>"
 NOTE = "We use cookies to improve this site and to show adverts."
 COMMENTS = "<h3>Comments</h3>" + f"<div><a href='/u'>reader</a><p>{OTHER}</p></div>" * 3
+SCRAPS = [
+    *"< > </ <! <![ ]> <!-- <? <p> </p> <li> <td> </div> <script> </body> <h2> & \0".split(),
+    *("Comments", "<a href>", "<div hidden>", "<i class=ad>", "</i>", "<svg/>", "&#" + "9" * 5000),
+]
 LAYOUTS = {
     "tags": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{BODY}</article>
         <section id=comments>{COMMENTS}</section></main><aside><p>{OTHER}</p></aside>
@@ -44,6 +50,9 @@ LAYOUTS = {
         <section class=comments><article><p>{OTHER}</p></article></section>
         <footer>{NOTE}</footer></article>""",
     "unnamed comments": f"<article>{BODY}</article><section>{COMMENTS}</section>",
+    "nested comments": f"""<article>{BODY}<section><h2>2 comments</h2>
+        <article><p>{OTHER}</p></article><article><p>{OTHER}</p></article></section></article>""",
+    "run-on names": f"<div id=maincontent>{BODY}<div class=usercomments><p>{OTHER}</p></div></div>",
     "split body": f"""<nav>{LINKS}</nav><div><h1>Title</h1><div><p>{ONE}</p><p>No.</p></div>
         <div class=promo>{NOTE}</div><div><p>{TWO}</p></div></div><footer>{NOTE}</footer>""",
     "line breaks": f"<div>{LINKS}</div><div><h1>Title</h1>{ONE}<br><br>No.<br>{TWO}</div><p>{NOTE}",
@@ -101,7 +110,8 @@ def test_most_held_out_layouts_come_out_exactly(spark, weights):
 
 
 def test_text_is_decoded_and_spaced_and_nothing_else_is_lost(spark, weights):
-    inner = f"""<h1>A &amp;amp; B</h1><p> {ONE}\n\t un<b>bro</b>k<!-- x -->en&nbsp;&#x1D4B3;&lt;p&gt; </p>
+    inner = f"""<h1>A &amp;amp; B</h1>
+        <p> {ONE}\n\t un<b>bro</b>k<!-- x -->en&nbsp;&#x1D4B3;&lt;p&gt; </p>
         <ul><li>one<li>two</ul><table><tr><td>3<td>4</table><blockquote>q</blockquote>
         <pre>a   b</pre><p>see <a href=/>this</a>.</p><h2>End</h2>"""
     expected = f"A &amp; B {ONE} unbroken 𝒳<p> one two 3 4 q a b see this. End"
@@ -110,12 +120,27 @@ def test_text_is_decoded_and_spaced_and_nothing_else_is_lost(spark, weights):
 
 def test_empty_endless_and_very_long_pages(spark, weights):
     long = f"<article>{f'<p>{ONE}</p>' * 20_000}</article>"
-    pages = [None, "", "<", "<![x", f"<nav>{LINKS}</nav>", "<div>" * 3000 + f"<article>{BODY}", long]
+    pages = [
+        None,
+        "",
+        "<",
+        "<![x",
+        f"<nav>{LINKS}</nav>",
+        "<div>" * 3000 + f"<article>{BODY}",
+        long,
+    ]
     found = texts_of(spark, weights, pages)
     assert found[:2] + found[3:] == ["", "", "", "", ARTICLE, " ".join([ONE] * 20_000)]
 
 
+@given(st.lists(st.sampled_from(SCRAPS), max_size=40).map("".join))
+def test_any_markup_gives_a_tree(markup):
+    nodes = PageTree(markup).nodes
+    assert all(nodes[node.parent].depth == node.depth - 1 for node in nodes[1:])
+
+
 def test_the_labels_decide_what_is_content(spark):
     page = f"<article>{BODY}</article><footer {LABEL_ATTRIBUTE}=content>{NOTE}</footer>"
     footers = fit_extractor(frame(spark, "html string", [(page,)] * 5))
-    assert texts_of(spark, footers, [f"<article>{BODY}</article><footer>Imprint</footer>"]) == ["Imprint"]
+    unseen = f"<article>{BODY}</article><footer>Imprint</footer>"
+    assert texts_of(spark, footers, [unseen]) == ["Imprint"]
