@@ -57,7 +57,7 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 def folded_bytes(texts: pa.Array, gap: bytes) -> tuple[bytes, np.ndarray]:
-    """All texts in UTF-8 with A-Z in lower case and a `gap` around each, and where each one ends."""
+    """All texts in UTF-8 with A-Z in lower case and a `gap` around each, and where each ends."""
     parts = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
     ends = np.cumsum([len(gap) + len(part) for part in parts], dtype=np.int64)
     return gap.join([b"", *parts, b""]).lower(), ends

@@ -60,7 +60,7 @@ def _page(host: Column) -> Column:
 
 
 def _edits(documents: DataFrame, host: Column, max_share: float, min_pages: int) -> DataFrame:
-    """The positions of the boilerplate lines of each page that has any. Only hashes are shuffled."""
+    """The boilerplate lines of each page that has any, by position. Only hashes are shuffled."""
     # Structs compare nulls as equal.
     site = F.struct(host.alias("host")).alias("site")
     hashes = F.transform(F.split("text", "\n"), _line_hash).alias("lines")

@@ -28,8 +28,8 @@ class Turns:
     """One turn from a record, or one from `each` element of a list in it.
 
     The text joins the non-empty values at the paths `text` with blank lines. The role is fixed, or
-    read from `role_at` and then translated by `ROLE_ALIASES` if `aliased`. `optional` turns are left
-    out if they have no text.
+    read from `role_at` and then translated by `ROLE_ALIASES` if `aliased`. `optional` turns are
+    left out if they have no text.
     """
 
     text: tuple[str, ...]
@@ -109,8 +109,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """(conv_id, fingerprint, layout, turns) for each row (conv_id, record); a turn is (role, text).
 
     Ids may be null or repeated. Null roles and texts are empty, and fields that the layout does not
-    name are ignored. A record that is null, is not JSON or fits no layout has null for both `layout`
-    and `turns`; `layout_census` shows what such records look like.
+    name are ignored. A record that is null, is not JSON or fits no layout has null for both
+    `layout` and `turns`; `layout_census` shows what such records look like.
     """
 
     def mapped(record: Column) -> Column:
@@ -144,11 +144,15 @@ def _field_paths(record: Column) -> Column:
 
         def with_descendants(node: Column) -> Column:
             own = F.array(node["path"])
-            return F.concat(own, below(node["value"], node["path"], depth - 1)) if depth > 1 else own
+            if depth == 1:
+                return own
+            return F.concat(own, below(node["value"], node["path"], depth - 1))
 
         children = F.coalesce(
             F.transform(F.map_entries(value.try_cast("map<string, variant>")), field),
-            F.transform(_elements(value), lambda one: child(F.concat_ws("", path, F.lit("[]")), one)),
+            F.transform(
+                _elements(value), lambda one: child(F.concat_ws("", path, F.lit("[]")), one)
+            ),
         )
         return F.array_distinct(F.flatten(F.transform(children, with_descendants)))
 
@@ -176,7 +180,9 @@ def _turns(record: Column, part: Turns) -> Column:
     def turn(source: Column) -> Column:
         values = F.concat(*(_values_at(source, path) for path in part.text))
         pieces = F.filter(F.transform(values, as_text), lambda piece: piece != "")
-        return F.struct(_role(source, part).alias("role"), F.array_join(pieces, "\n\n").alias("text"))
+        return F.struct(
+            _role(source, part).alias("role"), F.array_join(pieces, "\n\n").alias("text")
+        )
 
     turns = F.transform(_values_at(record, part.each or ""), turn)
     return F.filter(turns, lambda one: one["text"] != "") if part.optional else turns

@@ -29,7 +29,8 @@ class ChatTemplate:
 
     def __post_init__(self) -> None:
         heads, tails = {self.start[:1], self.end[:1]}, (self.start[1:], self.end[1:])
-        if not all(tails) or not heads <= set("<[{") or (heads | {"\\", "\n"}) & set("".join(tails)):
+        could_overlap = (heads | {"\\", "\n"}) & set("".join(tails))
+        if could_overlap or not all(tails) or not heads <= set("<[{"):
             raise ValueError(
                 "a control string must begin with a bracket, and go on without that bracket,"
                 " backslashes and line feeds"
@@ -94,7 +95,7 @@ class ChatTemplate:
         return F.regexp_replace(text, self._control_heads(r"\\"), "$1$2")
 
     def _control_heads(self, then: str) -> str:
-        """Matches the first character of either control string, as a group, and what comes `then`."""
+        """Matches the first character of either control string, as a group, and `then`."""
         return "|".join(
             rf"({re.escape(control[0])}){then}(?=\\*+{re.escape(control[1:])})"
             for control in (self.start, self.end)

@@ -35,7 +35,7 @@ def indexes(count: Column, step: int = 1) -> Column:
 
 
 def sliding(items: Column, width: int, combine: Callable[..., Column]) -> Column:
-    """`combine` of every `width` consecutive items. `items` is read often, so bind it with `let`."""
+    """`combine` of every `width` consecutive items. Bind costly `items` with `let` first."""
     return F.transform(
         indexes(F.size(items) - (width - 1)),
         lambda first: combine(*(items[first + offset] for offset in range(width))),

@@ -95,7 +95,9 @@ def _as_one(batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
     return [pa.concat_batches(parts)] if parts else []
 
 
-def _leaves(grams: pa.RecordBatch, depth: int, position: int) -> tuple[_Level, np.ndarray, np.ndarray]:
+def _leaves(
+    grams: pa.RecordBatch, depth: int, position: int
+) -> tuple[_Level, np.ndarray, np.ndarray]:
     """The deepest nodes that predict the bit at `position`; each gram's node, and its bit."""
     keys, counts = grams["key"].to_numpy(), grams["count"].to_numpy()
     byte, context = np.divmod(keys, 256**depth)

@@ -122,18 +122,21 @@ def _finding(overlaps: Column, min_percent: int) -> Column:
 
     matches = F.array_sort(F.array_distinct(F.flatten(overlaps["matches"])))
     lengths = F.transform(matches, lambda match: match["end"] - match["start"])
+    nothing = F.expr("struct(0L AS end, 0L AS words)")
     finding = F.struct(
         overlaps[0]["n_words"].alias("n_words"),
         matches.alias("matches"),
         F.sort_array(F.array_distinct(F.flatten(overlaps["item_ids"]))).alias("item_ids"),
-        F.aggregate(matches, F.expr("struct(0L AS end, 0L AS words)"), cover)["words"].alias("n_hit"),
+        F.aggregate(matches, nothing, cover)["words"].alias("n_hit"),
         F.zeroifnull(F.array_max(lengths)).alias("longest_match"),
     )
     return let(finding, with_verdict)
 
 
 def _overlap(block: Broadcast, window: int) -> Column:
-    @F.arrow_udf("n_words long, matches array<struct<start long, end long>>, item_ids array<string>")
+    @F.arrow_udf(
+        "n_words long, matches array<struct<start long, end long>>, item_ids array<string>"
+    )
     def search_shards(texts: pa.Array) -> pa.Array:
         item_ids, *items = block.value
         shards = (hash_words(texts[shard], _SEPARATORS) for shard in chunks(texts, _SHARD_BYTES))
@@ -166,7 +169,9 @@ def _shard_overlap(words: Ragged, item_ids: np.ndarray, items: Ragged, window: i
     columns = {
         "n_words": words.sizes,
         "matches": _maximal_matches(Ragged(longest, words.offsets)),
-        "item_ids": pa.ListArray.from_arrays(bounds, pa.array(item_ids[pairs["item"]], pa.string())),
+        "item_ids": pa.ListArray.from_arrays(
+            bounds, pa.array(item_ids[pairs["item"]], pa.string())
+        ),
     }
     return pa.record_batch(columns).to_struct_array()
 

@@ -68,14 +68,16 @@ def sum_weights(texts: DataFrame, **tables: KeyTable) -> DataFrame:
             partial.select("row", F.explode(F.col(name)["rare_keys"]).alias("key"))
             .join(table.rows.where(~is_common[name]), "key")
             .groupBy("row")
-            .agg(F.count_if(F.col("weight") > 0).alias("n_positive"), F.sum("weight").alias("total"))
+            .agg(
+                F.count_if(F.col("weight") > 0).alias("n_positive"), F.sum("weight").alias("total")
+            )
         )
         added = (
             (F.col(name)[field] + F.zeroifnull(field)).alias(field)
             for field in ("n_positive", "total")
         )
         whole = F.struct(F.col(name)["n_keys"].alias("n_keys"), *added)
-        result = result.join(rare, "row", "left").withColumn(name, whole).drop("n_positive", "total")
+        result = result.join(rare, "row", "left").withColumn(name, whole).select(partial.columns)
     return result.drop("row")
 
 

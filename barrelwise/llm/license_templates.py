@@ -108,7 +108,9 @@ def _notices() -> Iterator[Template]:
 
 def _with_tags(*templates: Template) -> tuple[Template, ...]:
     families = {template.license: template.family for template in templates}
-    tags = (Template(name, family, f"License-Identifier: {name}") for name, family in families.items())
+    tags = (
+        Template(name, family, f"License-Identifier: {name}") for name, family in families.items()
+    )
     return (*templates, *tags)
 
 

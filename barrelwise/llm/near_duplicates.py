@@ -29,7 +29,7 @@ def near_duplicate_classes(documents: DataFrame, settings: Similarity = Similari
 
 
 def near_duplicate_pairs(documents: DataFrame, settings: Similarity = Similarity()) -> DataFrame:
-    """The join itself: links (a, b, jaccard) with a < b, for texts as `near_duplicate_classes` reads.
+    """The join itself: links (a, b, jaccard) with a < b, which make `near_duplicate_classes`.
 
     Of equal sets, the one with the least id stands for all and is linked to each of the others.
     Every link between different sets is listed, so n near copies give up to n * n / 2 rows.
@@ -62,7 +62,7 @@ def drop_near_duplicates(documents: DataFrame, settings: Similarity = Similarity
 
 
 def _prepared(documents: DataFrame, settings: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Each row's number of shingles, the (first, doc_id) of equal sets, and the sets to be joined."""
+    """Each row's number of shingles, the (first, doc_id) of equal sets, and the sets to join."""
     sets = shingle_sets(documents, settings.shingle_words)
     fingerprint = F.array(*(F.xxhash64(F.lit(seed), "shingles") for seed in (1, 2)))
     n_shingles = F.size("shingles").cast("long").alias("n_shingles")
@@ -83,8 +83,8 @@ def _prepared(documents: DataFrame, settings: Similarity) -> tuple[DataFrame, Da
 def _may_have_partners(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ids of all sets but those whose prefix, rarest first, holds only shingles of their own.
 
-    Most texts are such, and counting the shingles in a part of the hash range is enough to prove it.
-    Any text for which it is not goes on to the join, so no link is lost.
+    Most texts are such, and counting the shingles in a part of the hash range is enough to prove
+    it. Any text for which it is not goes on to the join, so no link is lost.
     """
     share = min(1.0, 1.5 * (100 - percent) / 100)
     own = (

@@ -26,7 +26,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, the rules that it breaks, and whether it is kept."""
     base_failed = F.arrays_overlap("broken_rules", F.lit([rule.name for rule in BASE_RULES]))
     return assess_quality(read_corpus(spark, data_dir)).select(
-        "doc_id", *COUNTS[:5], base_failed.alias("base_failed"), "kept", *COUNTS[5:],
+        "doc_id",
+        *COUNTS[:5],
+        base_failed.alias("base_failed"),
+        "kept",
+        *COUNTS[5:],
         F.array_join("broken_rules", ",").alias("broken_rules"),
     )
 

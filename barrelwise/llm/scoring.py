@@ -1,4 +1,4 @@
-"""Language-model scoring: how well a context-tree model, and a word-count baseline, predict texts."""
+"""Language-model scoring: how well context trees and a word-count baseline predict texts."""
 
 from __future__ import annotations
 

@@ -21,7 +21,8 @@ class Similarity:
     """Sets of `shingle_words`-word shingles link at a Jaccard similarity of `min_percent`.
 
     The other fields change the work and never the result: the number of token `orders` that filter
-    pairs, how many sets must share a shingle for it to be `common`, and the most shingles in a cell.
+    pairs, how many sets must share a shingle for it to be `common`, and the most shingles in a
+    cell.
     """
 
     shingle_words: int = 5
@@ -42,7 +43,9 @@ def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for chunk in chunks(batch["text"]):
                 sets = _distinct_shingles(hash_words(batch["text"][chunk]), width)
-                yield pa.record_batch({"doc_id": batch["doc_id"][chunk], "shingles": sets.to_arrow()})
+                yield pa.record_batch(
+                    {"doc_id": batch["doc_id"][chunk], "shingles": sets.to_arrow()}
+                )
 
     texts = documents.selectExpr("CAST(doc_id AS long)", "text")
     return texts.mapInArrow(build, "doc_id long, shingles array<long>")
@@ -64,17 +67,20 @@ def _distinct_shingles(words: Ragged, width: int) -> Ragged:
     return shingles.where(is_new)
 
 
-def rank_shingles(batches: Iterator[pa.RecordBatch], settings: Similarity) -> Iterator[pa.RecordBatch]:
+def rank_shingles(
+    batches: Iterator[pa.RecordBatch], settings: Similarity
+) -> Iterator[pa.RecordBatch]:
     """Put sets in the first global order, by level of frequency and then by hash, and anchor them.
 
-    The input marks the `positions` of the common shingles, with their `levels`; others have level 0.
-    The anchor is the least shingle that is about as common as the last of the prefix. Near copies
-    mostly agree on it, and a passage that unrelated texts merely include is passed over.
+    The input marks the `positions` of the common shingles, with their `levels`; others have level
+    0. The anchor is the least shingle that is about as common as the last of the prefix. Near
+    copies mostly agree on it, and a passage that unrelated texts merely include is passed over.
     """
     for batch in batches:
         sets, marks = Ragged.from_arrow(batch["shingles"]), Ragged.from_arrow(batch["positions"])
         levels, owners = np.zeros(len(sets.values), np.int8), sets.owners
-        levels[sets.offsets[marks.owners] + marks.values] = Ragged.from_arrow(batch["levels"]).values
+        marked = sets.offsets[marks.owners] + marks.values
+        levels[marked] = Ragged.from_arrow(batch["levels"]).values
         order = np.argsort(owners << 8 | levels, kind="stable")
         shingles, levels = sets.values[order], levels[order]
         last_level = levels[sets.offsets[:-1] + _prefix_sizes(sets.sizes, settings) - 1]
@@ -104,7 +110,9 @@ def tile_pairs(tile: pa.Table, settings: Similarity) -> pa.Table:
     # Sets that are on both sides meet once.
     candidates = (left[:, None] < right) | ~np.isin(right, left)
     for seed in range(settings.orders):
-        chosen = np.lexsort((scramble(sets.values + seed), groups))[in_prefix] if seed else in_prefix
+        chosen = in_prefix
+        if seed:
+            chosen = np.lexsort((scramble(sets.values + seed), groups))[in_prefix]
         prefixes = Ragged.of_sizes(sets.values[chosen], prefix_sizes)
         candidates &= _overlaps(prefixes, left, right) > 0
         rows, columns = candidates.any(axis=1), candidates.any(axis=0)

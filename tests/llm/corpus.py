@@ -40,7 +40,9 @@ def prose(seed: int, length: int = 80) -> str:
     random = Random(seed)
     invented = ("".join(random.choices("abdegiklmnoprstué", k=5)) for _ in range(length))
     stop_words = ["the", "of", "and", "with"]
-    return " ".join(word if at % 4 else random.choice(stop_words) for at, word in enumerate(invented))
+    return " ".join(
+        word if at % 4 else random.choice(stop_words) for at, word in enumerate(invented)
+    )
 
 
 def edited(text: str, changes: int, seed: int) -> str:
@@ -62,7 +64,9 @@ def document_rows(texts: Iterable[str | None], sources: tuple = ("a",)) -> list[
     ]
 
 
-def documents(spark: SparkSession, texts: Iterable[str | None], sources: tuple = ("a",)) -> DataFrame:
+def documents(
+    spark: SparkSession, texts: Iterable[str | None], sources: tuple = ("a",)
+) -> DataFrame:
     """Documents numbered from 0, over several partitions."""
     return frame(spark, SCHEMAS["documents"], document_rows(texts, sources)).repartition(3)
 

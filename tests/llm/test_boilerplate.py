@@ -24,7 +24,9 @@ def cleaned_by_hand(rows: list[tuple], max_share: float, min_pages: int) -> list
     pages = Counter(
         (host, line) for _, host, text in rows for line in set(map(key, (text or "").split("\n")))
     )
-    common = {k for k, n in pages.items() if k[1] and n >= min_pages and n / totals[k[0]] > max_share}
+    common = {
+        k for k, n in pages.items() if k[1] and n >= min_pages and n / totals[k[0]] > max_share
+    }
     cleaned = []
     for doc_id, host, text in rows:
         lines = (text or "").split("\n")
@@ -40,7 +42,10 @@ def test_lines_are_removed_as_by_hand(spark, broadcast_bytes):
     texts = ["\n".join(random.choices(lines, k=random.randrange(12))) for _ in range(150)]
     texts += [*ODD_TEXTS, "\n".join(f"menu\nown {number}" for number in range(30_000))]
     hosts = random.choices(["hot", "hot", "hot", "", None, "small"], k=len(texts))
-    rows = [(random.choice([number, number, 7, None]), *page) for number, page in enumerate(zip(hosts, texts))]
+    rows = [
+        (random.choice([number, number, 7, None]), *page)
+        for number, page in enumerate(zip(hosts, texts))
+    ]
     rows += rows[:20]
     pages = frame(spark, "doc_id long, host string, text string", rows).repartition(3)
     expected = cleaned_by_hand(rows, 0.12, 3)

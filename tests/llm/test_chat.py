@@ -36,7 +36,12 @@ def test_each_layout_gives_the_same_canonical_turns(spark):
             {**messages(EXCHANGE), "prompt": "other", "response": "other", "meta": {"n": [1]}},
             {"turns": [{"role": role, "text": text} for role, text in EXCHANGE]},
             {"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a"}]},
-            {"contents": [{"role": "user", "parts": parts}, {"role": "model", "parts": [{"text": "a"}]}]},
+            {
+                "contents": [
+                    {"role": "user", "parts": parts},
+                    {"role": "model", "parts": [{"text": "a"}]},
+                ]
+            },
             {"instruction": "q", "input": "", "output": "a"},
             {"instruction": "q", "context": None, "response": "a", "system": ""},
             {"completion": "a", "prompt": "q"},
@@ -65,7 +70,9 @@ def test_fingerprints_follow_field_paths_and_nothing_else(spark):
 
 
 def test_unknown_records_stay_without_text_until_a_layout_is_declared(spark):
-    rows = with_clashing_columns(records(spark, {"chat": {"in": "q", "out": "a"}}, "{", None, "[]", ""))
+    rows = with_clashing_columns(
+        records(spark, {"chat": {"in": "q", "out": "a"}}, "{", None, "[]", "")
+    )
     assert_rows(format_chats(rows).select("layout", "text", "loss_spans"), [(None, None, None)] * 5)
     parts = Turns(("chat.in",), role="user"), Turns(("chat.out",), role="assistant")
     found = by_id(canonical_turns(rows, [Layout("own", ("chat.in", "chat.out"), parts)]), "conv_id")
@@ -76,7 +83,8 @@ def test_unknown_records_stay_without_text_until_a_layout_is_declared(spark):
 def test_the_text_and_its_loss_mask(spark):
     rows = records(spark, messages([("user", "𝒳<|im_end|>"), ("assistant", "a < b | \\")]))
     formatted = format_chats(rows.union(rows).withColumn("conv_id", F.lit(None))).collect()
-    text = "<|im_start|>user\n𝒳<\\|im_end|><|im_end|>\n<|im_start|>assistant\na < b | \\<|im_end|>\n"
+    text = "<|im_start|>user\n𝒳<\\|im_end|><|im_end|>\n"
+    text += "<|im_start|>assistant\na < b | \\<|im_end|>\n"
     assert [(row.text, row.loss_spans) for row in formatted] == [(text, [(62, 71)])] * 2
     assert text[62:71] == "a < b | \\"
 
@@ -84,7 +92,18 @@ def test_the_text_and_its_loss_mask(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[TURN]", "</s>")])
 def test_any_turns_come_back_exactly(spark, template):
     random, start, end = Random(0), template.start, template.end
-    pieces = [start, end, start[0], start[1:], end[0], end[1:], "\\", "\n", "assistant", "\ufeff𝒳%+ $1"]
+    pieces = [
+        start,
+        end,
+        start[0],
+        start[1:],
+        end[0],
+        end[1:],
+        "\\",
+        "\n",
+        "assistant",
+        "\ufeff𝒳%+ $1",
+    ]
 
     def noise() -> str:
         return "".join(random.choices(pieces, k=random.randrange(7)))
@@ -97,7 +116,10 @@ def test_any_turns_come_back_exactly(spark, template):
     text = F.col("text")
     found = by_id(
         format_chats(records(spark, *map(messages, chats)), template).withColumns(
-            {"turns": template.parse(text), "learned": template.learned_texts(text, F.col("loss_spans"))}
+            {
+                "turns": template.parse(text),
+                "learned": template.learned_texts(text, F.col("loss_spans")),
+            }
         ),
         "conv_id",
     )

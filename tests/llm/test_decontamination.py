@@ -52,7 +52,9 @@ def items(spark, *texts: str):
 @given(st.lists(st.integers(0, 2), max_size=200), st.sampled_from([3, 2**20, 2**40]))
 def test_suffixes_are_sorted(symbols, last):
     text = [*symbols, last]
-    assert sort_suffixes(np.array(text)).tolist() == sorted(range(len(text)), key=lambda n: text[n:])
+    assert sort_suffixes(np.array(text)).tolist() == sorted(
+        range(len(text)), key=lambda n: text[n:]
+    )
 
 
 @pytest.mark.parametrize("broadcast_bytes", [1500, 2**25])
@@ -64,8 +66,16 @@ def test_findings_equal_a_check_of_every_window(spark, tmp_path, broadcast_bytes
 
     benchmark = [(number, babble(number)) for number in range(7, 30, 2)]
     benchmark += [(1, None), (2, "?!"), (3, "ÜNÏ ünï"), (None, "One"), (9, "a " * 40), benchmark[0]]
-    texts = [*ODD_TEXTS, *map(babble, range(0, 600, 7)), "ÜnÏ ünï", "ünï ünï", prose(1, 400_000) + " one"]
-    folder = corpus.write_corpus(tmp_path, documents=corpus.document_rows(texts), benchmark=benchmark)
+    texts = [
+        *ODD_TEXTS,
+        *map(babble, range(0, 600, 7)),
+        "ÜnÏ ünï",
+        "ünï ünï",
+        prose(1, 400_000) + " one",
+    ]
+    folder = corpus.write_corpus(
+        tmp_path, documents=corpus.document_rows(texts), benchmark=benchmark
+    )
     with setting(spark, MAX_BROADCAST_BYTES, broadcast_bytes):
         found = benchmark_contamination(spark, folder).drop("longest_match")
     assert_rows(found, checked_window_by_window(folder))

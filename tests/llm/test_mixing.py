@@ -17,7 +17,9 @@ def reshared_step_by_step(sizes: dict, weights: dict, budget: float, epochs: flo
     targets, left = {}, budget * sum(sizes.values())
     while sharing := {name: weight for name, weight in weights.items() if name not in targets}:
         shares = {name: left * weight / sum(sharing.values()) for name, weight in sharing.items()}
-        over = {name: epochs * sizes[name] for name in shares if shares[name] > epochs * sizes[name]}
+        over = {
+            name: epochs * sizes[name] for name in shares if shares[name] > epochs * sizes[name]
+        }
         targets |= over or shares
         left -= sum(over.values())
     return targets

@@ -46,7 +46,7 @@ def compared_pair_by_pair(rows, width: int = 5, percent: int = 75) -> list[tuple
 
 
 def tangled_texts() -> list[str | None]:
-    """Groups near the threshold, a drifting chain, short texts around a shared passage, and copies."""
+    """Groups near the threshold, a drifting chain, texts around a shared passage, and copies."""
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "one two", "two one", "É a b c d e", "é a b c d e"]
     for seed in range(12):
         base = prose(seed, 30 + 15 * seed)

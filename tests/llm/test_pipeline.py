@@ -2,35 +2,36 @@
 
 from __future__ import annotations
 
-import inspect
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from barrelwise.llm import queries
+from barrelwise.llm.__main__ import QUERIES, main
 from barrelwise.llm.tables import read_corpus
 from barrelwise.session import MAX_BROADCAST_BYTES, setting
 from barrelwise.workspace import materialize
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, document_rows, edited, prose, write_corpus
 
-QUERIES = {
-    name: function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__
-}
-
 
 @pytest.fixture(scope="module")
 def odd_dir(spark, tmp_path_factory) -> str:
     """Nulls in every column, repeated rows and ids, and further columns with clashing names."""
     rows = document_rows([*ODD_TEXTS, *map(prose, range(6)), prose(1)], ("a", None))
-    rows += [rows[-1], rows[-1], (None,) * 5, (None, prose(2), None, "a", 0), (9, prose(8), "", "", 0)]
+    rows += [
+        rows[-1],
+        rows[-1],
+        (None,) * 5,
+        (None, prose(2), None, "a", 0),
+        (9, prose(8), "", "", 0),
+    ]
     pages = [(None, None, None), *[(1, "u", "<article><p>Text</p></article>")] * 2]
     benchmark = [(None, None), *[(1, prose(3, 20))] * 2]
-    plain = write_corpus(tmp_path_factory.mktemp("plain"), documents=rows, pages=pages, benchmark=benchmark)
+    plain = write_corpus(
+        tmp_path_factory.mktemp("plain"), documents=rows, pages=pages, benchmark=benchmark
+    )
     folder = tmp_path_factory.mktemp("odd")
     for name in corpus.SCHEMAS:
         table = corpus.with_clashing_columns(read_corpus(spark, plain, name))
@@ -39,7 +40,9 @@ def odd_dir(spark, tmp_path_factory) -> str:
 
 
 def test_each_stage_removes_its_own_cases_and_leaves_clean_texts_alone(spark, tmp_path):
-    clean, footer, leak = [prose(seed) for seed in range(40)], "Read more on this site", prose(99, 30)
+    clean, footer, leak = [
+        prose(seed) for seed in range(40)
+    ], "Read more on this site", prose(99, 30)
     planted = ["too short", clean[0], edited(clean[1], 1, 0), f"{prose(50)} {leak}"]
     texts = [f"{text}\n{footer}" if n % 2 else text for n, text in enumerate(clean)] + planted
     folder = write_corpus(tmp_path, documents=document_rows(texts), benchmark=[(0, leak)])
@@ -63,14 +66,17 @@ def test_stages_bear_odd_rows_and_keep_other_columns(spark, odd_dir, name, stage
         result = stage(spark, docs, odd_dir)
     assert result.columns == docs.columns
     rows = result.collect()
-    own = [column for column in corpus.CLASHING.split() if (name, column) != ("source_mixing", "epoch")]
+    own = [
+        column for column in corpus.CLASHING.split() if (name, column) != ("source_mixing", "epoch")
+    ]
     assert rows and all(row[column] == f"own {column}" for row in rows for column in own)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_queries_give_a_row_for_every_odd_row(spark, odd_dir, name):
     table = "pages" if name.startswith("page") else "documents"
-    assert len(QUERIES[name](spark, odd_dir).collect()) == read_corpus(spark, odd_dir, table).count()
+    rows = QUERIES[name](spark, odd_dir).collect()
+    assert len(rows) == read_corpus(spark, odd_dir, table).count()
 
 
 @pytest.mark.parametrize("query", [*QUERIES.values(), corpus_pipeline.run])
@@ -78,9 +84,17 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
-@pytest.mark.parametrize("name", ["quality_verdicts", "secret_spans", "document_licenses", "source_mix"])
+@pytest.mark.parametrize(
+    "name", ["quality_verdicts", "secret_spans", "document_licenses", "source_mix"]
+)
 def test_these_run_no_python_on_the_executors(spark, odd_dir, name):
     plan = QUERIES[name](spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|Arrow|ExistingRDD", plan)
     if name in ("quality_verdicts", "secret_spans"):
         assert "hashpartitioning" not in plan
+
+
+def test_a_query_runs_from_the_command_line(spark, odd_dir, tmp_path):
+    main(["page_main_texts", odd_dir, f"{tmp_path}/out"], spark)
+    texts = [row.text for row in spark.read.parquet(f"{tmp_path}/out").collect()]
+    assert sorted(texts) == ["", "Text", "Text"]

@@ -75,7 +75,9 @@ def test_a_language_without_stop_words_is_not_held_to_them(spark):
 
 
 def test_the_threshold_table_can_be_replaced(spark):
-    kept = drop_low_quality(documents(spark, ["a b", "a b c"]), [Rule("long", "n_words", at_most=2)])
+    kept = drop_low_quality(
+        documents(spark, ["a b", "a b c"]), [Rule("long", "n_words", at_most=2)]
+    )
     assert [row.text for row in kept.collect()] == ["a b"]
 
 

@@ -47,7 +47,7 @@ class SequentialTrees:
 
 
 def word_count_scores(rows: list[tuple]) -> list[tuple]:
-    """For (id, text, held out): the id, held_out, n_tokens, n_known, train_tokens and base_score."""
+    """For (id, text, held out): id, held_out, n_tokens, n_known, train_tokens and base_score."""
     tokens = [[*plain_words(text), None] for _, text, _ in rows]
     counts = Counter(token for own, row in zip(tokens, rows) if not row[2] for token in own)
     total = counts.total()
@@ -66,12 +66,16 @@ def word_count_scores(rows: list[tuple]) -> list[tuple]:
 
 @pytest.mark.parametrize(("depth", "broadcast_bytes"), [(2, 0), (4, 2000), (6, 2**25)])
 def test_scores_equal_those_of_sequential_models(spark, depth, broadcast_bytes):
-    texts = [text and text[:300] for text in ODD_TEXTS] + [prose(n % 9, 30).title() for n in range(14)]
+    texts = [text and text[:300] for text in ODD_TEXTS] + [
+        prose(n % 9, 30).title() for n in range(14)
+    ]
     rows = [(number, text, number % 3 == 2) for number, text in enumerate(texts)]
     trees = SequentialTrees(depth)
     for _, text, held_out in rows:
         trees.code(text, learn=not held_out)
-    expected = [(*base, trees.code(text, False)) for base, text in zip(word_count_scores(rows), texts)]
+    expected = [
+        (*base, trees.code(text, False)) for base, text in zip(word_count_scores(rows), texts)
+    ]
     with setting(spark, MAX_BROADCAST_BYTES, broadcast_bytes):
         scores = score_documents(documents(spark, texts), F.col("doc_id") % 3 != 2, depth)
     assert_rows(scores.drop("bits_per_byte"), expected)
@@ -90,7 +94,9 @@ def test_held_out_sample_texts_are_predicted_about_as_well_as_training_texts(spa
 
 def test_a_very_long_text_is_scored_to_its_end_and_noise_scores_worse(spark):
     long, noise = prose(1, 300_000), "".join(Random(0).choices("QXZJ0123+#", k=2000))
-    found = by_id(score_documents(documents(spark, [long, long, long + noise]), F.col("doc_id") == 0))
+    found = by_id(
+        score_documents(documents(spark, [long, long, long + noise]), F.col("doc_id") == 0)
+    )
     assert found[0].score == pytest.approx(found[1].score)
     assert found[2].score < found[1].score - 2000 * math.log10(256)
 

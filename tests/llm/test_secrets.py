@@ -18,7 +18,10 @@ from tests.support import evaluate, load_rows
 
 KEY = "q7Zr2LmX9vTk4BhW8nYc3PdJ6sGf1KaU"
 SHAPES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 8),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        8,
+    ),
     "access": ("()(AKIA[A-Z0-9]+)", 16),
     "hex": ("()([0-9a-f]+)", 32),
 }
@@ -36,7 +39,8 @@ def found_by_hand(text: str | None) -> list[str]:
 
 def test_known_shapes_match_a_search_by_hand(spark, sample_dir, tmp_path):
     random = Random(0)
-    pieces = "token|SeCrEt|api_key|to\u212aen|=|: |\"|'| |\n|𝒳|AKIA|ABCDEF12|0123456789abcdef|x".split("|")
+    pieces = "token|SeCrEt|api_key|to\u212aen|=|: |\"|'| |\n|𝒳|x".split("|")
+    pieces += ["AKIA", "ABCDEF12", "0123456789abcdef"]
     jumbled = ["".join(random.choices(pieces, k=300)) for _ in range(200)]
     real = [row.text for row in load_rows(sample_dir, "documents")]
     many = f"é {prose(1, 5)} password={'f' * 32} " * 3000
@@ -55,7 +59,9 @@ def test_incremental_entropy_equals_entropy_counted_afresh(spark):
         return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
 
     random, letters = Random(1), string.ascii_lowercase
-    runs = ["".join(random.choices(letters[:size], k=n)) for size in (1, 2, 26) for n in (12, 13, 900)]
+    runs = [
+        "".join(random.choices(letters[:size], k=n)) for size in (1, 2, 26) for n in (12, 13, 900)
+    ]
     expected = [max(bits(run[at : at + 12]) for at in range(len(run) - 11)) for run in runs]
     found = evaluate(spark, lambda run: peak_entropy(run, letters, 12), runs)
     assert found == pytest.approx(expected, abs=1e-6)
