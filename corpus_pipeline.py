@@ -1,12 +1,14 @@
 """From raw documents to a training mix: filter, clean, deduplicate, decontaminate and mix.
 
-Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables. All but
-the last return the columns that they were given. What a stage does with nulls, empty texts and
+Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables. All
+but the last return the columns that they were given. What a stage does with nulls, empty texts and
 repeated rows is described by the operator that it calls.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from barrelwise.llm.near_duplicates import drop_near_duplicates
 from barrelwise.llm.quality import drop_low_quality
 from barrelwise.llm.queries import RECIPE
 from barrelwise.llm.tables import read_corpus
-from barrelwise.workspace import materialize
+from barrelwise.session import build_session
+from barrelwise.workspace import materialize, tidy
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +58,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and read again."""
+    """Apply the stages to `documents`. Each result is stored as Parquet and read again."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(data_dir: str, output: str) -> None:
+    spark = build_session("corpus pipeline")
+    with tidy(spark):
+        run(spark, data_dir).write.parquet(output)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir")
+    parser.add_argument("output")
+    main(**vars(parser.parse_args()))
