@@ -55,7 +55,9 @@ def quote_payload(
     )
 
 
-def policy_payload(date_text: Column, rate_text: Column, captured_at: Column | None = None) -> Column:
+def policy_payload(
+    date_text: Column, rate_text: Column, captured_at: Column | None = None
+) -> Column:
     """With `captured_at`, a consumer can tell which of two crawls is the later."""
     time = {} if captured_at is None else {TICK_TIME: wire_time(captured_at)}
     return _encode({DATE: date_text, RATE: rate_text, **time})

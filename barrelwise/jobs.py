@@ -409,7 +409,7 @@ def export_readings(spark: SparkSession, readings: str, output_folder: str) -> N
 def daily_summary(
     spark: SparkSession, rates: str, readings: str, target: str, run_date: date
 ) -> None:
-    """Summarise the new and changed days of a SQL mid-rate table and readings table into a third."""
+    """Summarise the new and changed days of SQL mid-rate and readings tables into a third."""
     run_daily_summary(
         spark,
         open_sql_table(spark, rates, split_column="timestamp"),

@@ -59,7 +59,7 @@ def _small_star(graph: DataFrame) -> DataFrame:
 
 
 def _contracted(graph: DataFrame) -> DataFrame:
-    """Sorted in full, so that a task that is run again forms the same batches and the same stars."""
+    """Sorted in full, so that a task that is run again forms the same batches and stars."""
     ordered = graph.sortWithinPartitions("node", "root")
     return ordered.mapInArrow(_contract, graph.schema.toNullable())
 

@@ -67,7 +67,8 @@ def _hot_bands(rows: DataFrame, keys: list[str], number: Column) -> DataFrame:
     least = max(min_slice_rows(rows.sparkSession), rows.count() // (4 * partitions))
     hot = rows.groupBy(*keys).count().where(F.col("count") > least)
     steps = _QUANTILES_PER_PARTITION * partitions
-    half, shares = steps // 2, F.expr(f"array({', '.join(f'{n}d / {steps}' for n in range(steps + 1))})")
+    half = steps // 2
+    shares = F.expr(f"array({', '.join(f'{n / steps}d' for n in range(steps + 1))})")
     quantiles = F.col("quantiles")
     low, high = quantiles[half - _SLACK], quantiles[half + _SLACK]
 
@@ -76,7 +77,9 @@ def _hot_bands(rows: DataFrame, keys: list[str], number: Column) -> DataFrame:
         count = steps + 1 - width
         starts, ends = F.slice(quantiles, 1, count), F.slice(quantiles, width + 1, count)
         return F.array_min(
-            F.zip_with(starts, ends, lambda start, end: F.greatest(from_below - start, end - from_above))
+            F.zip_with(
+                starts, ends, lambda start, end: F.greatest(from_below - start, end - from_above)
+            )
         )
 
     at_most = least_reach(half + 2 * _SLACK, high, low)

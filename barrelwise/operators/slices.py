@@ -66,8 +66,8 @@ class Slices:
 
     `cuts` has one row per hot key, with the positions at which its slices begin, or is None if no
     key is hot. It holds about four positions per shuffle partition, or as many more as keep every
-    slice within `max_slice_rows`, but never more than about 2**20 in all. That bound is why the cuts
-    and the per-slice summaries are broadcast.
+    slice within `max_slice_rows`, but never more than about 2**20 in all. That bound is why the
+    cuts and the per-slice summaries are broadcast.
     """
 
     keys: tuple[str, ...]
@@ -78,7 +78,9 @@ class Slices:
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
         """Choose cuts from a sample. They are valid for any rows with the same columns."""
-        sample, per_slice = sample_for_slices(rows.select(*keys, F.struct(*order).alias("position")))
+        sample, per_slice = sample_for_slices(
+            rows.select(*keys, F.struct(*order).alias("position"))
+        )
         if sample is None:
             return cls(tuple(keys), tuple(order))
         before = F.row_number().over(Window.partitionBy(*keys).orderBy("position")) - 1
@@ -178,7 +180,9 @@ def slice_size(rows: DataFrame) -> int | None:
     """The number of rows that a slice should have; None if the whole table fits in one."""
     spark, total = rows.sparkSession, rows.count()
     even_share = math.ceil(total / (_SLICES_PER_PARTITION * shuffle_partitions(spark)))
-    within_limit = min(max(min_slice_rows(spark), even_share), max_slice_rows(spark) // _WORST_EXCESS)
+    within_limit = min(
+        max(min_slice_rows(spark), even_share), max_slice_rows(spark) // _WORST_EXCESS
+    )
     size = max(1, within_limit, total // _MAX_SLICES)
     return size if total > size else None
 

@@ -65,8 +65,9 @@ def risk_factors(midrates: DataFrame, factors: int = 3) -> DataFrame:
         "sum(aggregate(moves, 0d, (total, move) -> total + move * move))",
         f"sum(pow(aggregate(moves, 0d, (total, move) -> total + move), 2)) / {len(calendar)}",
     ).first()
-    strengths, courses = _leading_courses(series, calendar, factors)
-    leading = np.flatnonzero(strengths > 64 * np.finfo(float).eps * squares)[:factors]
+    rounding_noise = 64 * np.finfo(float).eps * squares
+    strengths, courses = _leading_courses(series, calendar, factors, rounding_noise)
+    leading = np.flatnonzero(strengths > rounding_noise)[:factors]
     scaled = courses[:, leading] / np.sqrt(strengths[leading])
     shares = strengths[leading] / (squares - from_means)
 
@@ -87,7 +88,7 @@ def risk_factors(midrates: DataFrame, factors: int = 3) -> DataFrame:
 
 
 def _leading_courses(
-    series: DataFrame, calendar: np.ndarray, factors: int
+    series: DataFrame, calendar: np.ndarray, factors: int, noise: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The largest eigenvalues of the centred dates-by-dates product, and their vectors.
 
@@ -105,8 +106,8 @@ def _leading_courses(
         strengths, mix = strengths[::-1][: 8 * _BLOCK], mix[:, ::-1][:, : 8 * _BLOCK]
         basis, images = basis @ mix, images @ mix
         errors = (images - basis * strengths)[:, : errors.shape[1]]
-        is_settled = np.linalg.norm(errors[:, :factors]) <= _TOLERANCE * strengths[0]
-        if is_settled or basis.shape[1] == len(calendar) - 1 or strengths[0] <= np.finfo(float).eps ** 1.5:
+        is_settled = np.linalg.norm(errors[:, :factors]) <= max(_TOLERANCE * strengths[0], noise)
+        if is_settled or basis.shape[1] == len(calendar) - 1:
             return strengths, basis
 
 
@@ -134,4 +135,6 @@ def _dense(batch: pa.RecordBatch, calendar: np.ndarray) -> np.ndarray:
 def _small_batches(batches: Iterator[pa.RecordBatch], dates: int) -> Iterator[pa.RecordBatch]:
     """Batches whose `_dense` form has about a million cells at most."""
     step = max(1, 2**20 // dates)
-    return (batch[start : start + step] for batch in batches for start in range(0, len(batch), step))
+    return (
+        batch[start : start + step] for batch in batches for start in range(0, len(batch), step)
+    )

@@ -75,7 +75,8 @@ def _changed_rates(
     due = counts.where(F.col("summary_date") < run_date)
     changed = materialize(due.subtract(earlier.select("summary_date", "source_mark").distinct()))
     days = _periods(row.summary_date for row in changed.collect())
-    return midrates.read(spark, Within(time_column, days)).withColumnRenamed(time_column, "ts"), changed
+    rows = midrates.read(spark, Within(time_column, days))
+    return rows.withColumnRenamed(time_column, "ts"), changed
 
 
 def _changed_readings(

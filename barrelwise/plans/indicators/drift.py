@@ -93,7 +93,7 @@ class Chart:
 
     @property
     def _cap(self) -> float:
-        """A score that is sure to raise an alarm. Larger ones would only swamp the running totals."""
+        """A score that is sure to raise an alarm. Larger ones would only swamp the totals."""
         return self.limit + self.slack + 1
 
     def _gains(self, scores: np.ndarray | pd.Series) -> np.ndarray:
@@ -104,7 +104,8 @@ class Chart:
 class _Walk:
     """Where a chart goes from a reset at any position, where position i lies after i steps.
 
-    Between resets, a sum is its side's running total of gains less the lowest total since the reset.
+    Between resets, a sum is its side's running total of gains less the lowest total since the
+    reset.
     """
 
     def __init__(self, gains: np.ndarray, limit: float):

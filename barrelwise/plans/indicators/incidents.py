@@ -66,10 +66,12 @@ def co_breach_groups(
 
 
 def _members(visits: DataFrame, min_days: int) -> DataFrame:
-    """Each indicator with enough dates: its `home` city, and a 128-bit `signature` of its breaches."""
+    """Each indicator with enough dates: its `home` city and a `signature` of its breaches."""
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), "city", "day")) for seed in (1, 2))
     return (
-        visits.select("kri_id", "city", F.size("days").alias("stay"), F.explode("days").alias("day"))
+        visits.select(
+            "kri_id", "city", F.size("days").alias("stay"), F.explode("days").alias("day")
+        )
         .groupBy("kri_id")
         .agg(
             F.array(*halves).alias("signature"),
@@ -100,7 +102,9 @@ def _tiles(placed: DataFrame, min_days: int) -> DataFrame:
         calendars.join(calendars.toDF("other", "city", "other_days"), "city")
         .where("block <= other AND arrays_overlap(days, other_days)")
         .select(F.array("block", "other").alias("tile"), "city", shared)
-        .withColumn("dates", _distinct_count(F.collect_set("shared").over(Window.partitionBy("tile"))))
+        .withColumn(
+            "dates", _distinct_count(F.collect_set("shared").over(Window.partitionBy("tile")))
+        )
         .where(F.col("dates") >= min_days)
         .select("tile", "city", F.explode(F.array_distinct("tile")).alias("block"))
     )
@@ -116,7 +120,8 @@ def _compare_blocks(tile: pd.DataFrame, min_days: int) -> pd.DataFrame:
     node_of, names = pd.factorize(tile.node)
     weights = np.zeros(len(names), np.int64)
     weights[node_of] = tile.weight
-    masks, is_left, is_right = _date_masks(tile.days), tile.is_left.to_numpy(), tile.is_right.to_numpy()
+    masks = _date_masks(tile.days)
+    is_left, is_right = tile.is_left.to_numpy(), tile.is_right.to_numpy()
 
     shared = np.zeros((len(names), len(names), masks.shape[1]), np.uint64)
     for visits in tile.groupby("city").indices.values():

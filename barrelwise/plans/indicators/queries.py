@@ -59,7 +59,8 @@ def indicator_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def templated_digest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the digest of every date on the watchlist from a template, into an outbox."""
-    watchlist, outbox = table_view(spark, data_dir, "kri_watchlist"), Outbox(new_folder(spark, "outbox"))
+    watchlist = table_view(spark, data_dir, "kri_watchlist")
+    outbox = Outbox(new_folder(spark, "outbox"))
     return run_templated_digests(spark, watchlist, DIGEST_TEMPLATE, DIGEST_RECIPIENT, outbox)
 
 

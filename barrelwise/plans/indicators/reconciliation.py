@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barrelwise.functions.times import MICROS_PER_SECOND
 from barrelwise.operators.joins import as_of_join
 from barrelwise.plans.indicators.breaches import with_runs
 from barrelwise.workspace import materialize
@@ -15,8 +14,8 @@ def reconcile(readings: DataFrame, rules: DataFrame, watchlist: DataFrame) -> Da
     """Each breach episode as `logged` or `missed`, and each entry that is `unmatched` by any.
 
     An episode matches its indicator's entries from its first reading until, but not at, the reading
-    that ends it. Its row has the number of those `entries`, the earliest of them and the delay until
-    that one. Episodes never overlap, so an entry only has to look at the last one before it.
+    that ends it. Its row has the number of those `entries`, the earliest of them and the delay
+    until that one. Episodes never overlap, so an entry only has to look at the last one before it.
     """
     episodes = materialize(
         with_runs(readings, rules)
@@ -46,7 +45,7 @@ def reconcile(readings: DataFrame, rules: DataFrame, watchlist: DataFrame) -> Da
         "reading_id",
         "earliest.entry_id",
         "coalesce(entries, 0) AS entries",
-        f"(unix_micros(earliest.ts) - unix_micros(started_at)) / {MICROS_PER_SECOND} AS delay_seconds",
+        "timestampdiff(MICROSECOND, started_at, earliest.ts) / 1e6 AS delay_seconds",
     )
     unmatched = placed.where("reading_id IS NULL").withColumn("status", F.lit("unmatched"))
     return judged.unionByName(unmatched, allowMissingColumns=True)

@@ -39,7 +39,9 @@ def run_templated_digests(
     before, after = map(_dated, split_template(template))
     by_day = _newest_by_day(_candidates(spark, watchlist, report_dates))
     if report_dates is not None:
-        days = local_table(spark, pd.DataFrame({"day": list(report_dates)}, dtype=object), "day date")
+        days = local_table(
+            spark, pd.DataFrame({"day": list(report_dates)}, dtype=object), "day date"
+        )
         by_day = in_force_on(days, by_day).join(days, "day", "semi")
     lines = F.filter(F.coalesce("entries", F.array()), _is_complete)
     digests = materialize(
@@ -74,7 +76,8 @@ class _PlaceFinder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.place is None and ROWS_CLASS in (dict(attrs).get("class") or "").split():
             line, column = self.getpos()
-            self.place, self._tag, self._depth = (line, column + len(self.get_starttag_text())), tag, 1
+            self.place = line, column + len(self.get_starttag_text())
+            self._tag, self._depth = tag, 1
         elif self._depth and tag == self._tag:
             self._depth += 1
 
@@ -95,7 +98,9 @@ def _candidates(spark: SparkSession, watchlist: SqlTable, days: Sequence[date] |
         return watchlist.read(spark).where("ts IS NOT NULL")
     start, end = (day + timedelta(days=1) for day in (min(days), max(days)))
     opening = watchlist.newest(spark, DIGEST_LINES, "entry_id", Within("ts", [(date.min, start)]))
-    return opening.union(watchlist.read(spark, Within("ts", [(start, end)]))) if start < end else opening
+    if start == end:
+        return opening
+    return opening.union(watchlist.read(spark, Within("ts", [(start, end)])))
 
 
 def _newest_by_day(entries: DataFrame) -> DataFrame:

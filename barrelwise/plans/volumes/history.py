@@ -50,7 +50,7 @@ class ReportedTotals:
 
 
 def _revised(versions: DataFrame, gains: DataFrame) -> DataFrame:
-    """Take the versions apart into what each one gained, add the new gains and sum them up again."""
+    """Take the versions apart into what each one gained, add the new gains and sum up again."""
     # A figure has at most one row per date, so this window is no longer than the calendar.
     figure = Window.partitionBy("day", "province").orderBy("known_from")
     gained = {name: F.col(name) - F.lag(name, default=0).over(figure) for name in _TOTALS}

@@ -79,8 +79,8 @@ class DailyTotals:
 
     A refresh first stores what each file contributes to each date, and then recomputes the touched
     dates from their opening balance and all their contributions. Both steps give the same result
-    when repeated, so a refresh that stopped is finished by running it again. Only then are its files
-    listed as applied, and later refreshes pass over them.
+    when repeated, so a refresh that stopped is finished by running it again. Only then are its
+    files listed as applied, and later refreshes pass over them.
     """
 
     path: str
@@ -120,7 +120,9 @@ class DailyTotals:
     def refresh(self, deliveries: DataFrame) -> None:
         """Add the delivered files that are new. If there are none, nothing is parsed or written."""
         applied = self.applied.read(deliveries.sparkSession)
-        new = materialize(deliveries.select("file_id", "arrived_at").join(applied, "file_id", "anti"))
+        new = materialize(
+            deliveries.select("file_id", "arrived_at").join(applied, "file_id", "anti")
+        )
         earliest = new.agg(F.min(F.unix_micros("arrived_at"))).first()[0]
         if earliest is not None:
             recent = deliveries.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest)))

@@ -109,9 +109,8 @@ class LandedFolder:
         if not years:
             return no_rows(spark, f"{schema}, {_DATE_SCHEMA}")
         stored = ", ".join(map(" ".join, layout.values())) if layout else schema
-        rows = spark.read.load(
-            years, self.file_format, f"{stored}, {_DATE_SCHEMA}", basePath=self.path, mode="FAILFAST"
-        )
+        reader = spark.read.options(basePath=self.path, mode="FAILFAST")
+        rows = reader.load(years, self.file_format, f"{stored}, {_DATE_SCHEMA}")
         if layout is None:
             return rows
         columns = (_converted(column, layout) for column in StructType.fromDDL(schema))

@@ -42,7 +42,9 @@ class Within:
     ranges: Sequence[tuple]
 
     def sql(self, name: str, literal: Callable) -> str:
-        tests = (f"{name} >= {literal(low)} AND {name} < {literal(high)}" for low, high in self.ranges)
+        tests = (
+            f"{name} >= {literal(low)} AND {name} < {literal(high)}" for low, high in self.ranges
+        )
         return " OR ".join(tests) or "1 = 0"
 
     def expression(self) -> Column:
@@ -155,7 +157,9 @@ class JdbcTable:
     def daily_counts(self, spark: SparkSession, time_column: str) -> DataFrame:
         day = f"CAST({self._column(spark, time_column)} AS DATE)"
         query = f"SELECT {day} AS dated, COUNT(*) AS n_rows FROM {self.name} GROUP BY {day}"
-        return self.read_query(spark, query).selectExpr("date(dated) AS day", "bigint(n_rows) AS n_rows")
+        return self.read_query(spark, query).selectExpr(
+            "date(dated) AS day", "bigint(n_rows) AS n_rows"
+        )
 
     def text_limit(self, spark: SparkSession, column: str) -> int | None:
         notes = self._load(spark, self.name).select(column).schema[0].metadata

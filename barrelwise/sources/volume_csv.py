@@ -44,7 +44,8 @@ def read_drop_folder(spark: SparkSession, folder: str, header: bool = True) -> D
 
 def read_files(spark: SparkSession, paths: Sequence[str], header: bool = True) -> DataFrame:
     """The records of exactly these files, whose names are not taken for patterns."""
-    return _file_records(spark, [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths], header)
+    patterns = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
+    return _file_records(spark, patterns, header)
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:

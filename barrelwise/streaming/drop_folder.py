@@ -32,7 +32,7 @@ class DropFolder:
         checkpoint: str,
         trigger: str = HALF_HOURLY,
     ) -> StreamingQuery:
-        """At every trigger, call `handle(records, load)` for batches of new deliveries, oldest first.
+        """At every trigger, call `handle(records, load)` for the new deliveries, in batches.
 
         Spark's own file source knows a file by its path alone. So the stream here only keeps time,
         and each batch's deliveries are noted in the checkpoint before they are handled. A restart

@@ -58,7 +58,8 @@ def land_ticks(
     def land(messages: DataFrame, load: str) -> None:
         raw = F.when(F.col("route") == "rejects", F.col("msg_value")).alias("msg_value")
         needed = *ARRIVAL_ORDER, "shape", "route", "reason", "msg_key", raw, "symbol", "ts", "value"
-        with cached(decode(messages).where("shape NOT IN ('fx', 'policy')").select(*needed)) as ours:
+        decoded = decode(messages).where("shape NOT IN ('fx', 'policy')")
+        with cached(decoded.select(*needed)) as ours:
             ticks = ours.where("route = 'ticks'").selectExpr("symbol", "ts", "value AS price")
             output.append(ticks, load)
             rejects.write(rejects_of(ours, "tick"), load)
@@ -80,7 +81,9 @@ def continue_legacy_archives(
     volumes, ticks = _legacy_archives(volume_archive, tick_archive)
     first = land_volumes(spark, input_folder, volumes, f"{checkpoint}/volumes", trigger)
     try:
-        wait_for(first, land_ticks(spark, source, ticks, rejects_folder, f"{checkpoint}/ticks", trigger))
+        wait_for(
+            first, land_ticks(spark, source, ticks, rejects_folder, f"{checkpoint}/ticks", trigger)
+        )
     finally:
         first.stop()
 

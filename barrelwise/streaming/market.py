@@ -1,4 +1,4 @@
-"""The market path: pages of all three feeds to one topic, and the topic to a table of daily figures."""
+"""The market path: pages of all three feeds to one topic, and from there to daily figures."""
 
 from __future__ import annotations
 
@@ -50,11 +50,11 @@ def publish_feed(
 ) -> StreamingQuery:
     """Publish a stream of one feed's pages. Unusable pages and rows are kept with a reason."""
     rejects = (rejected_quote_pages if shape == "tick" else rejected_rows)(rejects_folder)
-    extractor = {"fx": extract.fx_quotes, "policy": _timed_records, "tick": extract.page_ticks}[shape]
+    extractors = {"fx": extract.fx_quotes, "policy": _timed_records, "tick": extract.page_ticks}
     key = "symbol" if shape == "tick" else None
 
     def publish_batch(batch: DataFrame, load: str) -> None:
-        with cached(extractor(batch)) as extracted:
+        with cached(extractors[shape](batch)) as extracted:
             rejects.write(extract.rejected(extracted), load)
             with _publishing:
                 destination.publish(envelopes(extract.accepted(extracted), "message", key), load)
@@ -95,7 +95,7 @@ def run_market_path(
     checkpoint: str,
     trigger: str = HALF_HOURLY,
 ) -> None:
-    """Run `publish_feed` for the streams of `pages`, by shape, and `keep_market_table` until all end.
+    """Run `publish_feed` on the `pages`, by shape, and `keep_market_table` until all end.
 
     The stages share nothing but the topic, and each has its own checkpoint below `checkpoint`. Any
     of them may be left out of a run: a feed by giving no pages, the table by giving no folder.

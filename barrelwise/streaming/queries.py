@@ -60,9 +60,13 @@ def fx_pages_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_to_market_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three feeds from arriving pages through one topic into a table of daily figures."""
     folder = new_folder(spark, "market_path")
-    pages = {shape: stream_table(spark, data_dir, name) for shape, name in market.PAGE_TABLES.items()}
+    pages = {
+        shape: stream_table(spark, data_dir, name) for shape, name in market.PAGE_TABLES.items()
+    }
     topic, table = FolderTopic(f"{folder}/topic"), f"{folder}/table"
-    market.run_market_path(spark, pages, topic, table, f"{folder}/rejects", f"{folder}/checkpoint", CATCH_UP)
+    market.run_market_path(
+        spark, pages, topic, table, f"{folder}/rejects", f"{folder}/checkpoint", CATCH_UP
+    )
     return market.market_table(table).read(spark)
 
 

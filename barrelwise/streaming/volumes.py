@@ -49,7 +49,11 @@ def keep_weekly_totals(
 
 
 def keep_folder_totals(
-    spark: SparkSession, source: DropFolder, folder: str, checkpoint: str, trigger: str = HALF_HOURLY
+    spark: SparkSession,
+    source: DropFolder,
+    folder: str,
+    checkpoint: str,
+    trigger: str = HALF_HOURLY,
 ) -> StreamingQuery:
     """Keep the `weekly_totals_table` current from a drop folder, adding each delivery once."""
     table = weekly_totals_table(folder)

@@ -169,7 +169,11 @@ def test_a_reject_is_counted_under_its_first_fault(answer):
         [],
     )
     result = answer("feed_reject_reasons", feed_messages=messages).drop("day", "partition_id")
-    faults = [("tick", "bad_time", 2, 1), ("fx", "no_currency", 1, 3), ("corrupt", "no_object", 1, 5)]
+    faults = [
+        ("tick", "bad_time", 2, 1),
+        ("fx", "no_currency", 1, 3),
+        ("corrupt", "no_object", 1, 5),
+    ]
     assert_rows(result, faults)
 
 

@@ -105,7 +105,9 @@ def test_price_intervals_hold_about_nine_closes_in_ten(spark, sample_dir):
 
 
 def test_price_forecasts_err_at_most_a_tenth_more_than_the_previous_close(spark, sample_dir):
-    closes = daily_closes(usable_ticks(read_table(spark, sample_dir, "price_ticks")), ["symbol"], "price")
+    closes = daily_closes(
+        usable_ticks(read_table(spark, sample_dir, "price_ticks")), ["symbol"], "price"
+    )
     previous = closes.withColumn("previous", F.lag("price").over(by_day("symbol")))
     both = prices.price_risk_forecast(spark, sample_dir).join(previous, ["symbol", "day"])
     errors = (f"avg(abs(close_price - {guess}))" for guess in ("forecast", "previous"))

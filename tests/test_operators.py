@@ -138,7 +138,12 @@ def crowded_city(random: Random) -> list[tuple]:
 
 def long_chain(random: Random) -> list[tuple]:
     names = enumerate(random.sample(range(400), 400))
-    return [(f"k{name}", day, f"c{at + step}") for at, name in names for day in (1, 2, 3) for step in (0, 1)]
+    return [
+        (f"k{name}", day, f"c{at + step}")
+        for at, name in names
+        for day in (1, 2, 3)
+        for step in (0, 1)
+    ]
 
 
 @pytest.mark.parametrize(

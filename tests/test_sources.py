@@ -101,7 +101,8 @@ def test_jdbc_ranges_are_cut_after_the_filter_and_around_outliers(spark):
     table.create(spark, schema)
     table.append_once(frame(spark, schema, rows), "first")
     assert sizes(table.read(spark)) == pytest.approx([240] * 4, abs=2)
-    assert sizes(table.read(spark, Within("ts", [(date(2024, 1, 9), date(2024, 1, 10))]))) == [6] * 4
+    one_day = Within("ts", [(date(2024, 1, 9), date(2024, 1, 10))])
+    assert sizes(table.read(spark, one_day)) == [6] * 4
     assert sizes(table.read_after(spark, "id", 939).rows) == [5] * 4
 
 

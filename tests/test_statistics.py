@@ -86,7 +86,11 @@ def test_constant_baselines_over_three_files_raise_no_alarm(spark, tmp_path):
     ids, levels = count(), [round(0.37 * n + 0.1, 2) for n in range(60)]
     for size in (3, 7, 5):
         days = ["2023-09-01"] * size + ["2023-10-02"]
-        rows = [(next(ids), str(x), utc(day), x + (day > "2023-1"), None) for x in levels for day in days]
+        rows = [
+            (next(ids), str(x), utc(day), x + (day > "2023-1"), None)
+            for x in levels
+            for day in days
+        ]
         add_file(tmp_path / "kri_readings.parquet", "kri_readings", rows)
     assert indicators.indicator_drift_alarms(spark, str(tmp_path)).isEmpty()
 
@@ -176,7 +180,9 @@ def test_risk_factors(spark, data_dir):
 
 def test_risk_factors_of_more_than_a_thousand_codes(spark, tmp_path):
     draw = np.random.default_rng(0).normal
-    rates = np.exp(np.cumsum(draw(size=(300, 5)) @ draw(size=(5, 1001)) + draw(size=(300, 1001)), 0) / 99)
+    rates = np.exp(
+        np.cumsum(draw(size=(300, 5)) @ draw(size=(5, 1001)) + draw(size=(300, 1001)), 0) / 99
+    )
     days = [utc("2023-01-01") + timedelta(days=n) for n in range(300)]
     rows = [(days[day], rate, f"C{code}") for (day, code), rate in np.ndenumerate(rates)]
     test_risk_factors(spark, write_tables(tmp_path, midrates=rows))

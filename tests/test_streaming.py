@@ -164,8 +164,12 @@ def test_quotes_are_loaded_once(spark, awkward_dir, tmp_path, messages, topic, c
     assert_rows(kept, expected_rejects(awkward_dir, passed_over="tick"))
 
 
-def test_a_long_currency_is_loaded_or_rejected_but_stops_nothing(spark, tmp_path, topic, checkpoint):
-    quotes = [{"Mata Uang": "x" * n, "Tanggal": "2024-01-01", "Middle Rate": 1} for n in (2000, 40_000)]
+def test_a_long_currency_is_loaded_or_rejected_but_stops_nothing(
+    spark, tmp_path, topic, checkpoint
+):
+    quotes = [
+        {"Mata Uang": "x" * n, "Tanggal": "2024-01-01", "Middle Rate": 1} for n in (2000, 40_000)
+    ]
     rows = [(0, n, utc("2024-01-01"), None, json.dumps(q).encode()) for n, q in enumerate(quotes)]
     add_file(tmp_path / "input", "feed_messages", rows)
     target, rejects = JdbcTable(embedded_database(spark), "midrate"), f"{tmp_path}/rejects"
@@ -187,7 +191,9 @@ def test_pages_reach_the_market_table(spark, data_dir):
     assert_rows(pages_to_market_table(spark, data_dir), market_rows(data_dir))
 
 
-def test_market_stages_run_and_replay_alone(spark, awkward_dir, tmp_path, topic, output, checkpoint):
+def test_market_stages_run_and_replay_alone(
+    spark, awkward_dir, tmp_path, topic, output, checkpoint
+):
     def run(*shapes: str, table: str | None = None) -> None:
         pages = {s: stream_table(spark, awkward_dir, market.PAGE_TABLES[s]) for s in shapes}
         market.run_market_path(spark, pages, topic, table, f"{tmp_path}/bad", checkpoint, CATCH_UP)
@@ -324,7 +330,9 @@ def test_strict_landing_keeps_headers_and_omits_nulls(spark, tmp_path, output, c
 
 def test_a_name_delivered_again_lands_once_more(spark, tmp_path, output, checkpoint):
     def run():
-        wait_for(landing.land_volumes(spark, folder, landed, checkpoint, CATCH_UP, files_per_batch=1))
+        wait_for(
+            landing.land_volumes(spark, folder, landed, checkpoint, CATCH_UP, files_per_batch=1)
+        )
 
     landed, name = LandedFolder(output), "a [1] 50%.csv"
     folder = drop(tmp_path, name, "2024-01-01,1,A,c")
@@ -340,7 +348,8 @@ def test_a_name_delivered_again_lands_once_more(spark, tmp_path, output, checkpo
 
 def test_weekly_totals_count_every_delivery_of_a_name_once(spark, tmp_path, output, checkpoint):
     for volume in (1, 2, None):
-        folder = drop(tmp_path, "a.csv", f"2024-01-01,{volume},A,c") if volume else f"{tmp_path}/drop"
+        if volume:
+            folder = drop(tmp_path, "a.csv", f"2024-01-01,{volume},A,c")
         wait_for(keep_folder_totals(spark, DropFolder(folder), output, checkpoint, CATCH_UP))
     totals = weekly_totals_table(output).read(spark)
     assert_rows(totals.select("reports", "total_volume"), [(2, 3)] * 7)
