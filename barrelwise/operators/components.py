@@ -16,6 +16,8 @@ from barrelwise.workspace import materialize
 
 ship_by_value(__name__)
 
+_EDGES_PER_TASK = 1_000_000
+
 
 def component_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes 0 to `size` - 1 in memory, the least node connected to each."""
@@ -29,7 +31,13 @@ def component_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, root) for the ends of undirected edges (a, b); the root is a component's least node.
+    """(node, root) for the ends of undirected edges (a, b); a root is its component's least."""
+    stars = component_stars(edges)
+    return stars.union(stars.select("root", "root").distinct())
+
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """`connected_components` without the rows of the roots themselves. `edges` is read twice.
 
     The graph is contracted by alternating large-star and small-star steps (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014). Those never add edges, and need a number
@@ -37,10 +45,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Arrow batch of edges.
     """
     downward = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    graph = materialize(_small_star(downward))
+    # Fuller tasks contract more, so there are only as many as the edges or the cores call for.
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, downward.count() // _EDGES_PER_TASK)
+    graph = materialize(_small_star(downward, tasks))
     while not _is_stars(graph):
-        graph = materialize(_small_star(_large_star(graph)))
-    return graph.union(graph.select("root", "root").distinct())
+        graph = materialize(_small_star(_large_star(graph), tasks))
+    return graph
 
 
 def _large_star(graph: DataFrame) -> DataFrame:
@@ -50,17 +61,17 @@ def _large_star(graph: DataFrame) -> DataFrame:
     return attached.selectExpr("node", "coalesce(least, root) AS root")
 
 
-def _small_star(graph: DataFrame) -> DataFrame:
+def _small_star(graph: DataFrame, tasks: int) -> DataFrame:
     """Attach every node and its lesser neighbours to the least node known to be connected to them.
 
     Contracting before the shuffle as well leaves a node one edge per task, however many it had.
     """
-    return _contracted(_contracted(graph).repartition("node"))
+    return _contracted(_contracted(graph, tasks).repartition(tasks, "node"), tasks)
 
 
-def _contracted(graph: DataFrame) -> DataFrame:
+def _contracted(graph: DataFrame, tasks: int) -> DataFrame:
     """Sorted in full, so that a task that is run again forms the same batches and stars."""
-    ordered = graph.sortWithinPartitions("node", "root")
+    ordered = graph.coalesce(tasks).sortWithinPartitions("node", "root")
     return ordered.mapInArrow(_contract, graph.schema.toNullable())
 
 

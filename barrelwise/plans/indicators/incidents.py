@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barrelwise.operators.components import component_roots, connected_components
+from barrelwise.operators.components import component_roots, component_stars
 from barrelwise.operators.joins import lookup_join
 from barrelwise.operators.layout import group_for_python
 from barrelwise.plans.indicators.rules import judged
@@ -51,7 +51,7 @@ def co_breach_groups(
     placed = _in_blocks(nodes, block_size).join(visits.withColumnRenamed("kri_id", "node"), "node")
     tiles = group_for_python(_tiles(materialize(placed), min_days), "tile")
     contacts = materialize(tiles.applyInPandas(compare, _CONTACTS))
-    roots = connected_components(contacts.selectExpr("node AS a", "connected_to AS b"))
+    roots = component_stars(contacts.selectExpr("node AS a", "connected_to AS b"))
     linked = materialize(
         contacts.groupBy("node")
         .agg((F.sum("reach") - 1).alias("links"))
