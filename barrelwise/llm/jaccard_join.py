@@ -8,8 +8,8 @@ Candidate pairs never become rows. Sets that are probably alike form a *clan*, w
 first order, and one task filters and verifies a tile's pairs under all the orders.
 
 A huge group of near copies would still need a tile for every two of its cells. So the cells of a
-crowded clan are first compared along a tree. The large components that this finds are clans of their
-own, whose cells need not meet each other again.
+crowded clan are first compared along a tree. The large components that this finds are clans of
+their own, whose cells need not meet each other again.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from barrelwise.llm.shingles import Similarity, rank_shingles, spanning_edges, tile_pairs
@@ -120,47 +120,69 @@ def _tree_tiles(cells: DataFrame) -> DataFrame:
 
 
 def _overlap_tiles(cells: DataFrame, settings: Similarity) -> DataFrame:
-    """A tile for any two cells, or one, with sets that pass the first order's filters."""
-    pairs = _cell_pairs(cells, settings.min_percent)
-    seats = pairs.select("tile", F.explode(F.array_distinct("tile")).alias("cell"))
+    """A tile for any two cells, or one, that pass the first order's filters.
+
+    Each set has a `ticket` of three bits. The tickets of the sets that share a shingle add up to a
+    Bloom filter, so a large cell does not travel for the sake of one of its sets.
+    """
+    bits = (f"shiftleft(1L, int(xxhash64(doc_id, {seed}) & 63))" for seed in range(3))
+    ticketed = cells.withColumn("ticket", F.expr(" | ".join(bits)))
+    pairs = _cell_pairs(_postings(ticketed, settings.min_percent), settings.min_percent)
+    seats = pairs.withColumn("cell", F.explode(F.array_distinct("tile")))
     sides = {"is_left": F.expr("cell = tile[0]"), "is_right": F.expr("cell = tile[1]")}
-    return cells.join(seats, "cell").withColumns(sides)
+    return ticketed.join(seats, "cell").where("tickets & ticket = ticket").withColumns(sides)
 
 
-def _cell_pairs(cells: DataFrame, percent: int) -> DataFrame:
+def _postings(cells: DataFrame, percent: int) -> DataFrame:
+    """For each prefix shingle that several sets have, a summary of those sets in each cell."""
     size, position = F.col("size"), F.col("position")
     prefix = F.slice("shingles", 1, F.expr(f"int(size * {100 - percent} DIV 100) + 1"))
     # If this is the first shingle that two sets share, they can share only those from here on.
     largest_partner = F.floor((size - position) * (100 + percent) / percent) - size
     bucket = Window.partitionBy("shingle")
     main = F.max(F.when(F.isnotnull("component"), F.struct("pieces", "component"))).over(bucket)
-    postings = materialize(
+    return materialize(
         cells.select("*", F.posexplode(prefix).alias("position", "shingle"))
         .groupBy("shingle", "cell", "component", "pieces")
         .agg(
             F.count("*").alias("sets"),
+            F.bit_or("ticket").alias("tickets"),
             F.min(size).alias("smallest"),
+            F.max(size).alias("largest"),
             F.max(largest_partner).alias("largest_partner"),
         )
-        .withColumns({"in_bucket": F.sum("sets").over(bucket), "main": main["component"]})
+        .withColumn("in_bucket", F.sum("sets").over(bucket))
+        .withColumn("is_main", (F.col("component") == main["component"]).eqNullSafe(True))
         .where("in_bucket > 1")
     )
-    # The cells of a bucket's main component are met by all the others, and need not look themselves.
-    seekers = postings.where("component IS NULL OR component <> main")
-    return (
-        seekers.alias("a")
-        .join(postings.alias("b"), _may_link())
-        .select(F.sort_array(F.array("a.cell", "b.cell")).alias("tile"))
-        .distinct()
-    )
 
 
-def _may_link() -> Column:
-    return F.expr(
-        """a.shingle = b.shingle
-        AND (a.cell <> b.cell OR a.sets > 1)
-        AND (a.component = b.component) IS NOT TRUE
-        AND a.smallest <= b.largest_partner AND b.smallest <= a.largest_partner"""
+def _cell_pairs(postings: DataFrame, percent: int) -> DataFrame:
+    """(tile, tickets) for the cells whose prefixes overlap early enough and often enough.
+
+    Sets of sizes m <= n that link at a similarity t share t (m + n) / (1 + t) shingles, and fewer
+    than t n of those lie beyond the prefix that ends first. The others are in both prefixes.
+    """
+    # The cells of a bucket's main component are met by all the others, and never meet each other.
+    meet = """a.shingle = b.shingle AND (a.component = b.component) IS NOT TRUE
+        AND (b.is_main OR a.cell < b.cell OR (a.cell = b.cell AND a.sets > 1))"""
+    early = "a.smallest <= b.largest_partner AND b.smallest <= a.largest_partner"
+    return (
+        postings.where("NOT is_main")
+        .alias("a")
+        .join(postings.alias("b"), F.expr(meet))
+        .groupBy(F.sort_array(F.array("a.cell", "b.cell")).alias("tile"))
+        .agg(
+            F.expr("bit_or(a.tickets | b.tickets) AS tickets"),
+            F.expr(f"bool_or({early}) AS is_early"),
+            F.expr("count(*) AS shared"),
+            F.expr("min(least(a.smallest, b.smallest)) AS m"),
+            F.expr("max(greatest(a.largest, b.largest)) AS n"),
+        )
+        .where(
+            f"is_early AND {100 * (100 + percent)} * shared > {percent} * (100 * m - {percent} * n)"
+        )
+        .select("tile", "tickets")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barrelwise.llm.columns import with_lookup
 from barrelwise.llm.jaccard_join import similar_links, similar_pairs
 from barrelwise.llm.shingles import Similarity, shingle_sets
-from barrelwise.operators.components import connected_components
+from barrelwise.operators.components import component_stars
 from barrelwise.operators.joins import lookup_join, spread_join
 from barrelwise.workspace import materialize
 
@@ -22,7 +22,7 @@ def near_duplicate_classes(documents: DataFrame, settings: Similarity = Similari
     null id to none.
     """
     rows, copies, entrants = _prepared(documents, settings)
-    roots = connected_components(similar_links(entrants, settings).union(copies))
+    roots = component_stars(similar_links(entrants, settings).union(copies))
     return rows.join(roots, rows["doc_id"] == roots["node"], "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id"
     )
