@@ -12,19 +12,24 @@ import pyarrow.parquet as pq
 import pytest
 
 from barrelwise import cli
+from barrelwise.catalog import all_queries
+from barrelwise.plans.currencies.upsert import KeyedMidrates
 from barrelwise.plans.indicators.daily_summary import current_summaries, run_daily_summary
 from barrelwise.plans.indicators.digests import run_watchlist_digest
+from barrelwise.plans.indicators.export import ReadingsExport
 from barrelwise.plans.indicators.queries import DIGEST_TEMPLATE
 from barrelwise.plans.indicators.steps import outbox_contents, rendered_digest
 from barrelwise.plans.indicators.templates import run_templated_digests
+from barrelwise.plans.policy.history import PolicyHistory
 from barrelwise.plans.volumes.maintenance import CurrentVolumes, DailyTotals
 from barrelwise.session import FILES_PER_BATCH, JDBC_DATABASES, setting
 from barrelwise.sources.outbox import Outbox
 from barrelwise.sources.sql import JdbcTable, embedded_database, open_sql_table, scratch_sql_table
-from barrelwise.sources.tables import SCHEMAS, table_path
+from barrelwise.sources.tables import SCHEMAS, read_table, table_path
 from barrelwise.sources.topics import FolderTopic
 from barrelwise.sources.volume_csv import HEADER_LINE
-from tests.compare import assert_rows
+from barrelwise.streaming import alerts, market, prices, routing, snapshots, tail
+from tests.compare import assert_rows, rows_of
 from tests.support import frame, utc, write_tables
 
 
@@ -266,47 +271,111 @@ def test_a_setting_bounds_the_batches_of_one_run(spark, run, drop_folder, tmp_pa
     assert spark.conf.get(FILES_PER_BATCH, None) is None
 
 
-@pytest.mark.parametrize(
-    "command",
-    [
-        "weekly-volumes {drop} {out} {checkpoint}",
+@pytest.fixture
+def run_on_tables(spark, run, awkward_dir, drop_folder, tmp_path):
+    """Runs commands, separated by semicolons, on the awkward tables; gives the output folder."""
+    paths = {name: table_path(awkward_dir, name) for name in SCHEMAS} | {
+        "data": awkward_dir,
+        "drop": drop_folder,
+        "out": f"{tmp_path}/out",
+        "other": tmp_path / "other",
+        "checkpoint": f"{tmp_path}/checkpoint --trigger=catch-up",
+    }
+
+    def run_all(commands: str) -> str:
+        for line in commands.format(**paths).split("; "):
+            run(*line.split())
+        return paths["out"]
+
+    for name in ("readings", "rules"):
+        read_table(spark, awkward_dir, f"kri_{name}").createOrReplaceTempView(name)
+    with setting(spark, f"{JDBC_DATABASES}.db.url", embedded_database(spark)):
+        yield run_all
+
+
+def loaded_rates(spark, _):
+    return open_sql_table(spark, "db:rates").read(spark)
+
+
+# For each query: the job that must store the same rows, and how its output is read.
+SAME_AS_QUERY = {
+    "price_landing": (
         "land-ticks {feed_messages} {out} {other} {checkpoint} --file-format=parquet",
-        "load-midrates {feed_messages} db:rates {out} {checkpoint}",
+        lambda spark, out: spark.read.parquet(out),
+    ),
+    "midrate_load": ("load-midrates {feed_messages} db:rates {out} {checkpoint}", loaded_rates),
+    "fx_pages_to_table": (
         "currency-path {fx_pages} {out} db:rates {other} {checkpoint}",
-        "market-path {other} {drop} {checkpoint} --quote-pages={quote_pages} --table={out}",
-        "continue-archives {other}/volumes {other}/ticks {drop} {feed_messages} {out} {checkpoint}",
-        "route-feeds {feed_messages} {out} {checkpoint}",
-        "tail-topic {feed_messages} {out} {checkpoint} --joined-at=2023-01-01",
+        loaded_rates,
+    ),
+    "pages_to_market_table": (
+        "market-path {other} {drop} {checkpoint} --table={out}"
+        " --fx-pages={fx_pages} --policy-pages={policy_pages} --quote-pages={quote_pages}",
+        lambda spark, out: market.market_table(out).read(spark),
+    ),
+    "feed_routing": ("route-feeds {feed_messages} {out} {checkpoint}", routing.read_routes),
+    "topic_tail": (
+        "tail-topic {feed_messages} {out} {checkpoint} --joined-at=2024-01-01",
+        tail.read_received,
+    ),
+    "stream_snapshot_dedupe": (
         "unique-quotes {feed_messages} {out} {checkpoint}",
-        "price-bars {feed_messages} {out} {checkpoint}",
+        snapshots.read_unique_quotes,
+    ),
+    "stream_price_bars": ("price-bars {feed_messages} {out} {checkpoint}", prices.read_bars),
+    "stream_feed_sessions": (
         "feed-sessions {feed_messages} {out} {checkpoint}",
+        prices.read_sessions,
+    ),
+    "stream_latest_rates": (
         "latest-rates {feed_messages} {out} {checkpoint}",
+        prices.read_latest_rates,
+    ),
+    "stream_local_price": (
         "local-prices {feed_messages} {out} {checkpoint}",
+        prices.read_local_prices,
+    ),
+    "stream_breach_transitions": (
         "breach-alerts {kri_readings} rules {out} {checkpoint}",
-        "land-ticks {feed_messages} {other} {drop} {checkpoint}; compact-ticks {other} {out}",
-        "query wire_prices {data} --output={out}; backfill-ticks {out} {quote_pages}",
-        "republish-ticks {price_ticks} {out} monday",
+        lambda spark, out: alerts.alert_table(out).read(spark),
+    ),
+    "midrate_upsert": (
         "upsert-midrates {feed_messages} {out} --opening-rates={midrates}",
+        lambda spark, out: KeyedMidrates(out).read(spark),
+    ),
+    "policy_rate_periods": (
         "merge-policy-crawl {policy_pages} {out}",
+        lambda spark, out: PolicyHistory(out).read(spark),
+    ),
+    "readings_incremental_export": (
         "export-readings readings {out}",
+        lambda spark, out: ReadingsExport(out).read(spark),
+    ),
+}
+
+
+@pytest.mark.parametrize("query", SAME_AS_QUERY)
+def test_a_job_stores_what_its_query_returns(spark, run_on_tables, awkward_dir, query):
+    command, read = SAME_AS_QUERY[query]
+    expected = rows_of(all_queries()[query](spark, awkward_dir))
+    assert expected
+    assert_rows(read(spark, run_on_tables(command)), expected)
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "weekly-volumes {drop} {out} {checkpoint}",
+        "continue-archives {other}/volumes {other}/ticks {drop} {feed_messages} {out} {checkpoint}",
+        "land-ticks {feed_messages} {other} {drop} {checkpoint}; compact-ticks {other} {out}",
+        "query wire_prices {data} --output={out}; backfill-ticks {out} {quote_pages}",
+        "republish-ticks {price_ticks} {out} monday",
     ],
     ids=lambda command: command.split("; ")[-1].split()[0],
 )
-def test_other_jobs_get_their_arguments(
-    spark, run, awkward_dir, drop_folder, risk_views, tmp_path, command
-):
-    paths = {name: table_path(awkward_dir, name) for name in SCHEMAS} | {
-        "data": awkward_dir,
-        "drop": drop_folder,
-        "out": tmp_path / "out",
-        "other": tmp_path / "other",
-        "checkpoint": f"{tmp_path}/checkpoint --trigger=catch-up",
-    }
-    with setting(spark, f"{JDBC_DATABASES}.db.url", embedded_database(spark)):
-        for line in command.format(**paths).split("; "):
-            run(*line.split())
-    written = (pq.read_metadata(file).num_rows for file in paths["out"].rglob("*.parquet"))
-    assert sum(written) > 0
+def test_other_jobs_get_their_arguments(run_on_tables, command):
+    files = Path(run_on_tables(command)).rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) > 0
 
 
 def test_queries_run_by_name(spark, run, awkward_dir, tmp_path):
