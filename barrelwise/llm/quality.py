@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,12 +110,9 @@ def _verdict(documents: DataFrame, rules: Sequence[Rule], stop_words: Mapping[st
 
 
 def _counts(text: Column, language: Column, stop_words: Mapping[str, str]) -> Column:
-    listed = sorted({word for line in stop_words.values() for word in line.split()})
+    listed = _spellings(stop_words)
     has_list = language.isNull() | language.isin(*stop_words)
 
-    def is_stop_word(word: Column) -> Column:
-        return F.lower(F.rtrim(word, F.lit(".,"))).isin(listed)
-
     def count(parts: Column) -> Column:
         tokens, lines = parts["words"], parts["lines"]
         stutters = F.filter(tokens, lambda word, at: word == F.get(tokens, at - 1))
@@ -125,8 +123,8 @@ def _counts(text: Column, language: Column, stop_words: Mapping[str, str]) -> Co
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(tokens),
             "n_stutter_words": F.size(stutters),
-            "n_letterless_words": F.size(F.filter(tokens, lambda word: ~word.rlike(r"\p{L}"))),
-            "n_stop_words": F.when(has_list, F.size(F.filter(tokens, is_stop_word))),
+            "n_letterless_words": F.regexp_count(text, F.lit(r"(?<!\S)[^\s\p{L}]++(?!\S)")),
+            "n_stop_words": F.when(has_list, F.size(F.filter(tokens, lambda w: w.isin(listed)))),
             "n_lines": F.size(lines),
             "n_bullet_lines": F.size(F.filter(lines, _is_bullet)),
             "n_ellipsis_lines": F.size(F.filter(lines, _trails_off)),
@@ -137,6 +135,13 @@ def _counts(text: Column, language: Column, stop_words: Mapping[str, str]) -> Co
     return let(F.struct(words(text).alias("words"), lines.alias("lines")), count)
 
 
+def _spellings(stop_words: Mapping[str, str]) -> list[str]:
+    """Each stop word as it may stand in a text. That is cheaper than folding every word."""
+    plain = {word for line in stop_words.values() for word in line.split()}
+    cased = {form for word in plain for form in (word, word.capitalize(), word.upper())}
+    return sorted(word + mark for word in cased for mark in ("", ".", ","))
+
+
 def _is_bullet(line: Column) -> Column:
     return F.left(F.ltrim(line, F.lit(" \t")), F.lit(1)).isin("-", "*", "•")
 
@@ -161,8 +166,14 @@ def _repeated_words(tokens: Column) -> Column:
 
         return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda a, b: a + b)
 
-    hashes = sliding(tokens, REPEAT_WINDOW, F.xxhash64)
-    may_repeat = F.size(F.array_distinct(hashes)) < F.size(tokens) - (REPEAT_WINDOW - 1)
+    def doubled(parts: Column, width: int) -> Column:
+        return let(parts, lambda own: F.zip_with(own, F.slice(own, width + 1, F.size(own)), joined))
+
+    def joined(first: Column, second: Column) -> Column:
+        return F.xxhash64(first, second)
+
+    hashes = reduce(doubled, (2**n for n in range(REPEAT_WINDOW.bit_length() - 1)), tokens)
+    may_repeat = F.size(F.array_distinct(hashes)) < F.size(tokens)
     windows = F.transform(
         sliding(tokens, REPEAT_WINDOW, lambda *window: F.concat_ws(" ", *window)),
         lambda text, start: F.struct(text.alias("text"), start.alias("start")),
