@@ -41,18 +41,23 @@ STOP_WORDS = {
 
 @dataclass(frozen=True)
 class Rule:
-    """Bounds on one of the `COUNTS`, or on its ratio to another. The bounds themselves pass."""
+    """Bounds on one of the `COUNTS`, or on its ratio to another. The bounds themselves pass.
+
+    A ratio to fewer than `min_per` words or lines could be off by chance, and is not judged.
+    """
 
     name: str
     count: str
     per: str | None = None
     at_least: float = 0
     at_most: float = float("inf")
+    min_per: int = 1
 
     def is_broken(self, counts: Column) -> Column:
-        """Null, which passes, for a ratio to zero or a count that was not taken."""
-        measure = F.try_divide(counts[self.count], counts[self.per] if self.per else F.lit(1))
-        return ~measure.between(self.at_least, self.at_most)
+        """Null, which passes, for a count that was not taken."""
+        per = counts[self.per] if self.per else F.lit(1)
+        measure = F.try_divide(counts[self.count], per)
+        return (per >= self.min_per) & ~measure.between(self.at_least, self.at_most)
 
 
 BASE_RULES = (
@@ -64,11 +69,11 @@ RULES = (
     Rule("word_length", "word_chars", per="n_words", at_least=2.5, at_most=12),
     Rule("symbols", "n_symbols", per="n_words", at_most=0.2),
     Rule("letterless_words", "n_letterless_words", per="n_words", at_most=0.3),
-    Rule("stop_words", "n_stop_words", per="n_words", at_least=0.03),
+    Rule("stop_words", "n_stop_words", per="n_words", at_least=0.03, min_per=50),
     Rule("stutter", "n_stutter_words", per="n_words", at_most=0.3),
     Rule("repeated_lines", "n_dup_lines", per="n_lines", at_most=0.5),
-    Rule("bullet_lines", "n_bullet_lines", per="n_lines", at_most=0.9),
-    Rule("ellipsis_lines", "n_ellipsis_lines", per="n_lines", at_most=0.3),
+    Rule("bullet_lines", "n_bullet_lines", per="n_lines", at_most=0.9, min_per=3),
+    Rule("ellipsis_lines", "n_ellipsis_lines", per="n_lines", at_most=0.3, min_per=4),
 )
 
 

@@ -68,12 +68,17 @@ def test_a_ratio_right_on_its_bound_passes(spark):
 
 
 def test_a_language_without_stop_words_is_not_held_to_them(spark):
-    rows = documents(spark, [" ".join(f"kata{number}" for number in range(30))])
+    rows = documents(spark, [" ".join(f"kata{number}" for number in range(50))])
     assert drop_low_quality(rows).isEmpty()
     assert drop_low_quality(rows.drop("lang")).isEmpty()
     assert drop_low_quality(rows.withColumn("lang", F.lit("id"))).count() == 1
 
 
+def test_a_short_text_may_lack_stop_words_or_trail_off_by_chance(spark):
+    texts = [" ".join(f"kata{number}" for number in range(49)), f"- {prose(1)}..."]
+    assert drop_low_quality(documents(spark, texts)).count() == 2
+
+
 def test_the_threshold_table_can_be_replaced(spark):
     kept = drop_low_quality(
         documents(spark, ["a b", "a b c"]), [Rule("long", "n_words", at_most=2)]
