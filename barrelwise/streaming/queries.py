@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barrelwise.sources.landed import LandedFolder
 from barrelwise.sources.sql import scratch_sql_table
-from barrelwise.sources.tables import SCHEMAS, read_table, stream_table, table_path
+from barrelwise.sources.tables import SCHEMAS, read_table, stream_parquet, stream_table, table_path
 from barrelwise.sources.topics import FolderTopic
 from barrelwise.sources.volume_csv import delivery_records
 from barrelwise.streaming import alerts, landing, market, midrates, prices, routing, snapshots, tail
@@ -125,7 +125,9 @@ def stream_breach_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts raised and cleared as indicators enter and leave breach."""
     folder = new_folder(spark, "breach_alerts")
     output, checkpoint = f"{folder}/output", f"{folder}/checkpoint"
-    readings = stream_table(spark, data_dir, "kri_readings")
+    # A stored table's files need not be in the order of their ids, so they make one batch.
+    files = len(read_table(spark, data_dir, "kri_readings").inputFiles())
+    readings = stream_parquet(spark, table_path(data_dir, "kri_readings"), "kri_readings", files)
     rules = read_table(spark, data_dir, "kri_rules")
     wait_for(alerts.raise_alerts(readings, rules, output, checkpoint, CATCH_UP))
     return alerts.alert_table(output).read(spark)
