@@ -61,7 +61,7 @@ def code_lengths(grams: DataFrame, depth: int) -> DataFrame:
     """For counted grams (key, uses, count): (key, uses, weight), the bits that code the byte."""
     tasks = max(shuffle_partitions(grams.sparkSession), grams.count() // _GRAMS_PER_TASK)
     newest_two = grams["key"].bitwiseAND(0xFFFF << 8 * (depth - 2))
-    subtrees = grams.repartition(tasks, newest_two)
+    subtrees = grams.repartitionByRange(tasks, newest_two)
 
     def first_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _as_one(batches):
