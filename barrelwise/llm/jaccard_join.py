@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from barrelwise.llm.shingles import Similarity, rank_shingles, spanning_edges, tile_pairs
 from barrelwise.operators.components import connected_components
 from barrelwise.operators.joins import lookup_join
-from barrelwise.operators.layout import group_for_python
 from barrelwise.session import shuffle_partitions
 from barrelwise.workspace import materialize
 
@@ -194,5 +193,7 @@ def _links(tiles: DataFrame, settings: Similarity) -> DataFrame:
 
 
 def _by_tile(tiles: DataFrame) -> GroupedData:
+    """Tiles differ greatly in size, so tasks get ranges of them with even numbers of sets."""
     needed = tiles.select("tile", "is_left", "is_right", "doc_id", "shingles", "levels")
-    return group_for_python(needed, "tile")
+    tasks = shuffle_partitions(tiles.sparkSession)
+    return needed.repartitionByRange(tasks, "tile").groupBy("tile")
