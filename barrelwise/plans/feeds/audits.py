@@ -119,3 +119,13 @@ def distinct_payloads(messages: DataFrame) -> DataFrame:
     )
     total = days.agg(F.lit("total"), F.lit(None).cast("date"), *figures)
     return periods.groupBy("grain", "period_start").agg(*figures).union(total)
+
+
+def consumer_progress(received: DataFrame) -> DataFrame:
+    """Per partition, how far a consumer got and how many lost offsets it carried on past."""
+    first, last, count = F.min("msg_offset"), F.max("msg_offset"), F.count("*")
+    return received.groupBy("partition_id").agg(
+        count.alias("received"),
+        last.alias("last_offset"),
+        (last - first + 1 - count).alias("lost_offsets"),
+    )

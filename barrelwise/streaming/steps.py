@@ -9,7 +9,6 @@ from barrelwise.plans.volumes.records import for_landing, landed_schema
 from barrelwise.sources.landed import DATE_COLUMNS, RECORDS_PER_FILE, LandedFolder
 from barrelwise.sources.tables import stream_table
 from barrelwise.sources.volume_csv import delivery_records
-from barrelwise.streaming.queries import topic_replay
 from barrelwise.streaming.runner import CATCH_UP, start_batches, wait_for
 from barrelwise.workspace import new_folder
 
@@ -36,14 +35,3 @@ def landed_file_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("count").alias("records"),
         F.count_if(F.col("count") > RECORDS_PER_FILE).alias("oversized_files"),
     )
-
-
-def consumer_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per partition, how far a consumer got and how many lost offsets it carried on past."""
-    first, last, received = F.min("msg_offset"), F.max("msg_offset"), F.count("*")
-    partitions = topic_replay(spark, data_dir).groupBy("partition_id")
-    return partitions.agg(
-        received.alias("received"),
-        last.alias("last_offset"),
-        (last - first + 1 - received).alias("lost_offsets"),
-    )

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barrelwise.catalog import all_queries
+from barrelwise.plans.feeds.audits import consumer_progress
 from barrelwise.plans.indicators.breaches import episodes
 from barrelwise.plans.indicators.rules import is_breach
 from barrelwise.plans.prices import series
@@ -194,3 +195,8 @@ def test_an_entry_at_the_moment_of_recovery_is_too_late_for_its_episode(answer):
             ("unmatched", None, 12, None, None),
         ],
     )
+
+
+def test_a_consumer_counts_the_offsets_that_it_never_got(spark):
+    received = frame(spark, "partition_id long, msg_offset long", [(0, 3), (0, 4), (0, 9), (1, 0)])
+    assert_rows(consumer_progress(received), [(0, 3, 9, 4), (1, 1, 0, 0)])
