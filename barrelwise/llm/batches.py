@@ -8,10 +8,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SPACES = b" \t\n\v\f\r"
 CHUNK_BYTES = 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Ragged(NamedTuple):
     """A list of numbers per text: those of text i are `values[offsets[i]:offsets[i + 1]]`."""
@@ -49,6 +52,15 @@ class Ragged(NamedTuple):
         return pa.ListArray.from_arrays(self.offsets, self.values)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python a few chunks at a time and not 64 MB.
+
+    Both sides buffer a batch outside the JVM's heap, where executors have little room.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 7 * CHUNK_BYTES)
+
+
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts, each with at most `max_bytes` after its first text."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1)

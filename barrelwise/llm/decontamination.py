@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelwise.functions.expressions import let
-from barrelwise.llm.batches import Ragged, chunks, hash_words
+from barrelwise.llm.batches import Ragged, chunks, hash_words, use_small_batches
 from barrelwise.llm.columns import Condition, Results, or_empty, unused_name, with_results
 from barrelwise.llm.suffix_array import SuffixArray
 from barrelwise.session import max_broadcast_bytes
@@ -98,6 +98,7 @@ def _judged(
     results: Results,
     keep: Condition | None = None,
 ) -> DataFrame:
+    use_small_batches(documents.sparkSession)
     name = unused_name(documents)
     rows = documents.withColumn(name, F.array())
     for number, block in enumerate(_blocks(benchmark)):

@@ -10,7 +10,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from barrelwise.llm.batches import Ragged, chunks, hash_words, ranges, scramble
+from barrelwise.llm.batches import Ragged, chunks, hash_words, ranges, scramble, use_small_batches
 from barrelwise.operators.components import component_roots
 
 _MATRIX_CELLS = 2**22
@@ -47,6 +47,7 @@ def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
                     {"doc_id": batch["doc_id"][chunk], "shingles": sets.to_arrow()}
                 )
 
+    use_small_batches(documents.sparkSession)
     texts = documents.selectExpr("CAST(doc_id AS long)", "text")
     return texts.mapInArrow(build, "doc_id long, shingles array<long>")
 
