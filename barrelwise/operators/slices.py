@@ -76,10 +76,15 @@ class Slices:
     most_slices: int = 1
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
-        """Choose cuts from a sample. They are valid for any rows with the same columns."""
+    def plan(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None
+    ) -> Slices:
+        """Choose cuts from a sample. They are valid for any rows with the same columns.
+
+        Slices get about `size` rows, or as many as the session's settings call for.
+        """
         sample, per_slice = sample_for_slices(
-            rows.select(*keys, F.struct(*order).alias("position"))
+            rows.select(*keys, F.struct(*order).alias("position")), size
         )
         if sample is None:
             return cls(tuple(keys), tuple(order))
@@ -176,20 +181,20 @@ class Slices:
         )
 
 
-def slice_size(rows: DataFrame) -> int | None:
+def slice_size(rows: DataFrame, wanted: int | None = None) -> int | None:
     """The number of rows that a slice should have; None if the whole table fits in one."""
     spark, total = rows.sparkSession, rows.count()
     even_share = math.ceil(total / (_SLICES_PER_PARTITION * shuffle_partitions(spark)))
     within_limit = min(
         max(min_slice_rows(spark), even_share), max_slice_rows(spark) // _WORST_EXCESS
     )
-    size = max(1, within_limit, total // _MAX_SLICES)
+    size = max(1, wanted or within_limit, total // _MAX_SLICES)
     return size if total > size else None
 
 
-def sample_for_slices(rows: DataFrame) -> tuple[DataFrame | None, int]:
+def sample_for_slices(rows: DataFrame, wanted: int | None = None) -> tuple[DataFrame | None, int]:
     """A sample of the rows, and how many of its rows stand for one slice. None if one holds all."""
-    size = slice_size(rows)
+    size = slice_size(rows, wanted)
     if size is None:
         return None, 0
     per_slice = min(_SAMPLES_PER_SLICE, size)
