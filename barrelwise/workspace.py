@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -62,8 +62,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of any executor, and gives the optimizer the true
     size of the result. Nothing will read the step's shuffle files again, so Spark may free them.
     """
-    spark = rows.sparkSession
+    return _store(rows, new_folder(rows.sparkSession, "step"))
+
+
+def materialize_tidily(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and remove the folders that it made on the way."""
     path = new_folder(spark, "step")
+    with tidy(spark):
+        return _store(build(), path)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
     with setting(spark, _FREE_SHUFFLE_FILES, True):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

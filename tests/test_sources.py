@@ -190,6 +190,20 @@ def test_tidying_removes_only_what_the_block_made(spark):
     assert earlier.count() == 3
 
 
+def test_a_tidy_result_outlives_its_steps_but_not_the_block_around_it(spark):
+    steps = []
+
+    def build():
+        steps.append(workspace.materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    with workspace.tidy(spark):
+        result = workspace.materialize_tidily(spark, build)
+        assert not any(filesystem.exists(spark, file) for file in steps[0].inputFiles())
+        assert result.count() == 2
+    assert not any(filesystem.exists(spark, file) for file in result.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
