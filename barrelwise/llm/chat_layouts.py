@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from barrelwise.functions.expressions import compute_once, let
 from barrelwise.llm.columns import or_empty
 from barrelwise.operators.joins import lookup_join
+from barrelwise.operators.slices import SLICE, Slices
 from barrelwise.workspace import materialize
 
 ROLE_ALIASES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
+PART_TURNS = 2048
 
+# How much of a text tells where a conversation is cut. The cuts are broadcast, so they stay short.
+_OPENING_CHARS = 32
 # Fields and lists nested more deeply than this are not part of a fingerprint.
 _MAX_DEPTH = 6
 
@@ -77,17 +81,36 @@ LAYOUTS = (
 )
 
 
-def gather_turns(conversations: DataFrame) -> DataFrame:
-    """(conv_id, turns) from rows (conv_id, turn, role, text).
+def gather_turns(conversations: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """(conv_id, part, is_whole, turns) from rows (conv_id, turn, role, text).
 
     Turns are in the order of `turn`, null last, and then of role and text; repeated rows all stay.
-    Null roles and texts are empty. A conversation becomes one training example, so like a document
-    it has to fit in one row.
+    Null roles and texts are empty, and rows with a null id form one conversation.
+
+    An ordinary conversation `is_whole`: it is one row. A longer one is cut between turns into rows
+    of about `part_turns`, whose formatted texts join in the order of `part` to that of the whole.
+    Only rows that agree in turn, role and the opening of their text are never parted.
     """
-    order = F.isnull("turn").alias("is_last"), F.col("turn")
-    content = F.struct(or_empty("role").alias("role"), or_empty("text").alias("text"))
-    ordered = F.sort_array(F.collect_list(F.struct(*order, content.alias("content"))))
-    return conversations.groupBy("conv_id").agg(ordered["content"].alias("turns"))
+    rows = conversations.select(
+        # Structs compare nulls as equal.
+        F.struct("conv_id").alias("key"),
+        F.isnull("turn").alias("is_last"),
+        "turn",
+        or_empty("role").alias("role"),
+        F.left(or_empty("text"), F.lit(_OPENING_CHARS)).alias("opening"),
+        or_empty("text").alias("text"),
+    )
+    slices = Slices.plan(rows, ["key"], ["is_last", "turn", "role", "opening"], part_turns)
+    content = F.struct("role", "text").alias("content")
+    ordered = F.sort_array(F.collect_list(F.struct("is_last", "turn", content)))
+    parts = slices.assign(rows).groupBy("key", SLICE).agg(ordered["content"].alias("turns"))
+    if slices.cuts is None:
+        is_whole = F.lit(True)
+    else:
+        parts, is_whole = parts.join(F.broadcast(slices.cuts), "key", "left"), F.isnull("cuts")
+    return parts.select(
+        "key.conv_id", F.col(SLICE).alias("part"), is_whole.alias("is_whole"), "turns"
+    )
 
 
 def layout_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:

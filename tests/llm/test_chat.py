@@ -141,3 +141,17 @@ def test_turn_rows_are_gathered_in_a_fixed_order(spark):
     found = by_id(gather_turns(turns), "conv_id")
     assert found[1].turns == [("a", "x"), ("a", "x"), ("", "y"), ("b", ""), ("user", "z")]
     assert found[None].turns == [("a", "w")]
+    assert all(row.is_whole for row in found.values())
+    assert gather_turns(turns.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize(("conv_id", "numbered"), [(7, True), (None, False)])
+def test_a_huge_conversation_is_cut_into_parts_that_join_to_the_whole(spark, conv_id, numbered):
+    huge = [(conv_id, n if numbered else None, "user", f"{n:05}") for n in range(6000)]
+    small = [(100 + n // 2, n, *EXCHANGE[n % 2]) for n in range(200)]
+    rows = frame(spark, SCHEMAS["conversations"], huge + small).repartition(3)
+    found = gather_turns(rows, part_turns=100).orderBy("part").collect()
+    parts = [row.turns for row in found if not row.is_whole]
+    assert max(map(len, parts)) < 400
+    assert [turn for part in parts for turn in part] == [row[2:] for row in huge]
+    assert [row.turns for row in found if row.is_whole] == [EXCHANGE] * 100
