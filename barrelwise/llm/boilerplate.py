@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,11 @@ def url_host(url: Column | str) -> Column:
 
 
 def remove_boilerplate(
-    documents: DataFrame, host: Column, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
+    documents: DataFrame,
+    host: Column,
+    max_share: float = MAX_SHARE,
+    min_pages: int = MIN_PAGES,
+    spare_originals: bool = False,
 ) -> DataFrame:
     """Every document without its host's boilerplate lines, and with the count `n_lines_removed`.
 
@@ -29,28 +35,36 @@ def remove_boilerplate(
     the white space around them. Blank lines stay, and so do null texts. `n_chars` is brought up to
     date if it is there.
 
-    Every row is a page, so repeated rows count each time and ids may be null. Rows with a null host
-    form one site.
+    A text that is copied all over its host would vanish with all its copies. With
+    `spare_originals`, a page keeps the boilerplate lines that no lesser id has on its host, if they
+    make up more than half of its characters.
+
+    Every row is a page, so repeated rows count each time. Ids may be null, but such a page is no
+    original. Rows with a null host form one site.
     """
 
-    def results(positions: Column) -> dict[str, Column]:
-        removed = F.zeroifnull(F.array_size(positions)).cast("long")
-        return {**_edited(documents, positions), "n_lines_removed": removed}
+    def results(marks: Column) -> dict[str, Column]:
+        removed = F.zeroifnull(F.array_size(_unwanted(marks))).cast("long")
+        return {**_edited(documents, marks), "n_lines_removed": removed}
 
-    edits = _edits(documents, host, max_share, min_pages)
+    edits = _edits(documents, host, max_share, min_pages, spare_originals)
     return with_lookup(documents, _page(host), edits, results)
 
 
 def drop_boilerplate(
-    documents: DataFrame, host: Column, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
+    documents: DataFrame,
+    host: Column,
+    max_share: float = MAX_SHARE,
+    min_pages: int = MIN_PAGES,
+    spare_originals: bool = False,
 ) -> DataFrame:
     """`remove_boilerplate` without the count, and without the pages that were nothing else."""
 
-    def has_more(positions: Column) -> Column:
-        return positions.isNull() | _without(positions).rlike(r"\S")
+    def has_more(marks: Column) -> Column:
+        return marks.isNull() | _without(_unwanted(marks)).rlike(r"\S")
 
-    edits = _edits(documents, host, max_share, min_pages)
-    return with_lookup(documents, _page(host), edits, lambda at: _edited(documents, at), has_more)
+    edits = _edits(documents, host, max_share, min_pages, spare_originals)
+    return with_lookup(documents, _page(host), edits, partial(_edited, documents), has_more)
 
 
 def _page(host: Column) -> Column:
@@ -59,26 +73,35 @@ def _page(host: Column) -> Column:
     return F.struct(F.col("doc_id").alias("id"), content.alias("content"))
 
 
-def _edits(documents: DataFrame, host: Column, max_share: float, min_pages: int) -> DataFrame:
-    """The boilerplate lines of each page that has any, by position. Only hashes are shuffled."""
+def _edits(
+    documents: DataFrame, host: Column, max_share: float, min_pages: int, spare_originals: bool
+) -> DataFrame:
+    """For each page with boilerplate: its `positions`, and the `firsts` that it may be spared.
+
+    Only hashes are shuffled.
+    """
     # Structs compare nulls as equal.
     site = F.struct(host.alias("host")).alias("site")
     hashes = F.transform(F.split("text", "\n"), _line_hash).alias("lines")
     pages = materialize(documents.select(site, _page(host).alias("key"), hashes))
     totals = materialize(pages.groupBy("site").agg(F.count("*").alias("site_pages")))
     repeated = materialize(
-        pages.select("site", F.explode(F.array_distinct("lines")).alias("line"))
+        pages.select("site", "key.id", F.explode(F.array_distinct("lines")).alias("line"))
         .groupBy("site", "line")
-        .agg(F.count("*").alias("pages"))
+        .agg(F.count("*").alias("pages"), F.min("id").alias("first"))
         .where(F.col("line").isNotNull() & (F.col("pages") >= min_pages))
     )
     shares = lookup_join(repeated, totals, ["site"])
-    boilerplate = materialize(
-        shares.where(F.col("pages") / F.col("site_pages") > max_share).select("site", "line")
-    )
+    is_common = F.col("pages") / F.col("site_pages") > max_share
+    boilerplate = materialize(shares.where(is_common).select("site", "line", "first"))
     lines = pages.select("site", "key", F.posexplode("lines").alias("position", "line"))
     found = lookup_join(lines, boilerplate, ["site", "line"])
-    return materialize(found.groupBy("key").agg(F.collect_set("position").alias("value")))
+    is_first = F.lit(spare_originals) & (F.col("key.id") == F.col("first"))
+    marks = F.struct(
+        F.collect_set("position").alias("positions"),
+        F.collect_set(F.when(is_first, F.col("position"))).alias("firsts"),
+    )
+    return materialize(found.groupBy("key").agg(marks.alias("value")))
 
 
 def _line_hash(line: Column) -> Column:
@@ -87,12 +110,24 @@ def _line_hash(line: Column) -> Column:
     return let(trimmed, lambda text: F.when(text != "", F.xxhash64(text)))
 
 
-def _edited(documents: DataFrame, positions: Column) -> dict[str, Column]:
-    text = F.when(positions.isNull(), F.col("text")).otherwise(_without(positions))
+def _unwanted(marks: Column) -> Column:
+    """The positions of the lines that a page loses."""
+    positions, firsts = marks["positions"], marks["firsts"]
+
+    def own_chars(lines: Column) -> Column:
+        return F.aggregate(firsts, F.lit(0), lambda total, at: total + F.length(lines[at]))
+
+    is_mostly_own = let(F.split("text", "\n"), own_chars) > F.length("text") / 2
+    is_original = (F.size(firsts) > 0) & is_mostly_own
+    return F.when(is_original, F.array_except(positions, firsts)).otherwise(positions)
+
+
+def _edited(documents: DataFrame, marks: Column) -> dict[str, Column]:
+    text = F.when(marks.isNull(), F.col("text")).otherwise(_without(_unwanted(marks)))
     if "n_chars" not in documents.columns:
         return {"text": text}
     length = F.length(text).cast(documents.schema["n_chars"].dataType)
-    return {"text": text, "n_chars": F.when(positions.isNull(), F.col("n_chars")).otherwise(length)}
+    return {"text": text, "n_chars": F.when(marks.isNull(), F.col("n_chars")).otherwise(length)}
 
 
 def _without(positions: Column) -> Column:

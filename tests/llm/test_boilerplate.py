@@ -10,7 +10,7 @@ from barrelwise.llm.boilerplate import drop_boilerplate, remove_boilerplate, url
 from barrelwise.llm.queries import texts_without_boilerplate
 from barrelwise.session import MAX_BROADCAST_BYTES, setting
 from tests.compare import assert_rows
-from tests.llm.corpus import ODD_TEXTS, documents
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import evaluate, frame, load_rows
 
 
@@ -70,6 +70,19 @@ def test_a_line_must_exceed_the_share_on_its_own_site(spark):
     )
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**25])
+def test_an_original_is_spared_its_own_text_but_no_page_its_footer(spark, broadcast_bytes):
+    other, story = prose(1), f"{prose(2)}\n{prose(3)}"
+    rows = [(1, f"{other}\nfooter"), (3, f"{story}\nremark"), (4, story), (5, None)]
+    rows += [(2, f"{story}\nfooter"), (None, f"{story}\nfooter")]
+    pages = frame(spark, "doc_id long, text string", rows).repartition(3)
+    expected = [(1, other), (3, "remark"), (5, None)]
+    with setting(spark, MAX_BROADCAST_BYTES, broadcast_bytes):
+        assert_rows(drop_boilerplate(pages, F.lit("a")), expected)
+        spared = drop_boilerplate(pages, F.lit("a"), spare_originals=True)
+        assert_rows(spared, [*expected, (2, story)])
+
+
 def test_hosts_of_urls(spark):
     urls = ["https://WWW.Example.org:8080/a?b#c", "not a url", None]
     assert evaluate(spark, url_host, urls) == ["www.example.org", None, None]

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from barrelwise import workspace
 from barrelwise.llm.__main__ import QUERIES, main
 from barrelwise.llm.tables import read_corpus
 from barrelwise.session import MAX_BROADCAST_BYTES, setting
@@ -58,6 +60,15 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_texts_alone(spark, tm
     assert dict(mix.groupBy("epoch").agg(F.count_distinct("text")).collect()) == {0: 40, 1: 20}
 
 
+def test_one_of_many_copies_reaches_the_mix_and_only_stage_results_stay(spark, tmp_path):
+    texts = [prose(seed) for seed in range(20)] + [prose(3)] * 10
+    folder, shared = write_corpus(tmp_path, documents=document_rows(texts)), tmp_path / "shared"
+    with patch.object(workspace, "shared_folder", return_value=str(shared)):
+        mix = corpus_pipeline.run(spark, folder)
+    assert dict(mix.select("doc_id", "text").collect()) == dict(enumerate(texts[:20]))
+    assert len(list(shared.glob("*/*"))) == len(corpus_pipeline.STAGES)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [2000, 2**25])
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_bear_odd_rows_and_keep_other_columns(spark, odd_dir, name, stage, broadcast_bytes):
