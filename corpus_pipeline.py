@@ -8,6 +8,7 @@ repeated rows is described by the operator that it calls.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from barrelwise.llm.quality import drop_low_quality
 from barrelwise.llm.queries import RECIPE
 from barrelwise.llm.tables import read_corpus
 from barrelwise.session import build_session
-from barrelwise.workspace import materialize, tidy
+from barrelwise.workspace import materialize_tidily, tidy
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +30,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and the documents that had no other lines."""
-    return drop_boilerplate(docs, host=F.col("source"))
+    """Remove each source's boilerplate lines, and the documents that had no other lines.
+
+    Of a text that is copied often enough to look like boilerplate, the original stays.
+    """
+    return drop_boilerplate(docs, host=F.col("source"), spare_originals=True)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,10 +62,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is stored as Parquet and read again."""
+    """Apply the stages to `documents`. Each result is stored as Parquet and read again.
+
+    A stage's working files are removed before the next stage starts.
+    """
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_tidily(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
