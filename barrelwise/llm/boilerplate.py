@@ -44,7 +44,8 @@ def remove_boilerplate(
     """
 
     def results(marks: Column) -> dict[str, Column]:
-        removed = F.zeroifnull(F.array_size(_unwanted(marks))).cast("long")
+        unwanted = let(F.split("text", "\n"), lambda lines: _unwanted(lines, marks))
+        removed = F.when(marks.isNull(), 0).otherwise(F.size(unwanted)).cast("long")
         return {**_edited(documents, marks), "n_lines_removed": removed}
 
     edits = _edits(documents, host, max_share, min_pages, spare_originals)
@@ -61,7 +62,7 @@ def drop_boilerplate(
     """`remove_boilerplate` without the count, and without the pages that were nothing else."""
 
     def has_more(marks: Column) -> Column:
-        return marks.isNull() | _without(_unwanted(marks)).rlike(r"\S")
+        return marks.isNull() | _without(marks).rlike(r"\S")
 
     edits = _edits(documents, host, max_share, min_pages, spare_originals)
     return with_lookup(documents, _page(host), edits, partial(_edited, documents), has_more)
@@ -110,29 +111,28 @@ def _line_hash(line: Column) -> Column:
     return let(trimmed, lambda text: F.when(text != "", F.xxhash64(text)))
 
 
-def _unwanted(marks: Column) -> Column:
-    """The positions of the lines that a page loses."""
-    positions, firsts = marks["positions"], marks["firsts"]
-
-    def own_chars(lines: Column) -> Column:
-        return F.aggregate(firsts, F.lit(0), lambda total, at: total + F.length(lines[at]))
-
-    is_mostly_own = let(F.split("text", "\n"), own_chars) > F.length("text") / 2
-    is_original = (F.size(firsts) > 0) & is_mostly_own
-    return F.when(is_original, F.array_except(positions, firsts)).otherwise(positions)
-
-
 def _edited(documents: DataFrame, marks: Column) -> dict[str, Column]:
-    text = F.when(marks.isNull(), F.col("text")).otherwise(_without(_unwanted(marks)))
+    text = F.when(marks.isNull(), F.col("text")).otherwise(_without(marks))
     if "n_chars" not in documents.columns:
         return {"text": text}
     length = F.length(text).cast(documents.schema["n_chars"].dataType)
     return {"text": text, "n_chars": F.when(marks.isNull(), F.col("n_chars")).otherwise(length)}
 
 
-def _without(positions: Column) -> Column:
+def _without(marks: Column) -> Column:
     def rejoined(lines: Column) -> Column:
-        others = F.array_except(indexes(F.size(lines)), positions)
+        others = F.array_except(indexes(F.size(lines)), _unwanted(lines, marks))
         return F.array_join(F.transform(others, lambda position: lines[position]), "\n")
 
     return let(F.split(or_empty("text"), "\n"), rejoined)
+
+
+def _unwanted(lines: Column, marks: Column) -> Column:
+    """The positions of the lines that a page loses.
+
+    This must not name `text`: inside a lambda, Spark would take the edited column of that name.
+    """
+    positions, firsts = marks["positions"], marks["firsts"]
+    own_chars = F.aggregate(firsts, F.lit(0), lambda total, at: total + F.length(lines[at]))
+    is_original = (F.size(firsts) > 0) & (own_chars > F.length(F.array_join(lines, "\n")) / 2)
+    return F.when(is_original, F.array_except(positions, firsts)).otherwise(positions)

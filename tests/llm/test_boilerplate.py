@@ -76,11 +76,12 @@ def test_an_original_is_spared_its_own_text_but_no_page_its_footer(spark, broadc
     rows = [(1, f"{other}\nfooter"), (3, f"{story}\nremark"), (4, story), (5, None)]
     rows += [(2, f"{story}\nfooter"), (None, f"{story}\nfooter")]
     pages = frame(spark, "doc_id long, text string", rows).repartition(3)
-    expected = [(1, other), (3, "remark"), (5, None)]
+    pages = pages.withColumn("n_chars", F.length("text"))
+    expected = [(1, other, len(other)), (3, "remark", 6), (5, None, None)]
     with setting(spark, MAX_BROADCAST_BYTES, broadcast_bytes):
         assert_rows(drop_boilerplate(pages, F.lit("a")), expected)
         spared = drop_boilerplate(pages, F.lit("a"), spare_originals=True)
-        assert_rows(spared, [*expected, (2, story)])
+        assert_rows(spared, [*expected, (2, story, len(story))])
 
 
 def test_hosts_of_urls(spark):
