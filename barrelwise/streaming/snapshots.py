@@ -14,11 +14,6 @@ from barrelwise.streaming.runner import HALF_HOURLY, start_reducing
 _QUOTE_KEY = ["currency", "captured_at"]
 
 
-def first_quotes(messages: DataFrame) -> DataFrame:
-    """Of a batch of messages, the first quote to arrive for each currency and capture time."""
-    return first_per_key(valid_quotes(messages), _QUOTE_KEY, ARRIVAL_ORDER).drop("appended_at")
-
-
 def read_unique_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return _table(folder).read(spark).drop("appended_at")
 

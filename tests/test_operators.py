@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from random import Random
 from statistics import median_low
-from statistics import median_low
 
 import pytest
 from pyspark.sql import Window
@@ -20,7 +19,7 @@ from barrelwise.operators.medians import median_and_deviation
 from barrelwise.operators.ranking import number_rows
 from barrelwise.operators.slices import SLICE, Running, Slices
 from barrelwise.plans.indicators.incidents import co_breach_groups
-from barrelwise.session import MAX_SLICE_ROWS, MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, setting
+from barrelwise.session import MAX_BROADCAST_BYTES, MAX_SLICE_ROWS, MIN_SLICE_ROWS, setting
 from barrelwise.sources.tables import read_tables
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.support import frame, group_by, utc, write_tables
