@@ -8,7 +8,7 @@ miss unlikely for the shortest template. A band is a single hash, because a thre
 just one shingle; false collisions only cost a verification.
 
 Windows, bands, retrieval and verification are one stage of generated code. The texts are never
-shuffled, only the few verified collisions.
+shuffled, only the bounds and scores of the few verified passages.
 """
 
 from __future__ import annotations
@@ -59,28 +59,28 @@ def scan_licenses(
 ) -> DataFrame:
     """(doc_id, license, containment, near_word): one row per document and licence found in it.
 
-    `containment` is the exact share of the template's shingles that lie around word `near_word`.
-    Case and punctuation are ignored. Of a family, only the licences that explain the most shingles
-    are reported; ties go to the better containment, and then all stay. Null, empty and very short
-    texts give no row, and a template with fewer words than a shingle matches nothing. Rows with the
-    same id, null included, count as one document.
+    Templates of a family compete only where their passages overlap. The one that explains the most
+    shingles wins, less those by which its passage is longer than itself, so that pieces of two
+    notices do not pass for a third. Ties go to the better containment, then to the shorter passage,
+    and then all stay. Every licence that wins somewhere is reported with its best passage, which
+    starts at word `near_word` and holds exactly the share `containment` of the template's shingles.
+
+    Case and punctuation are ignored. Null, empty and very short texts give no row, and a template
+    with fewer words than a shingle matches nothing. Rows with the same id, null included, count as
+    one document, but passages of different texts never compete.
     """
     if not templates:
         raise ValueError("there are no templates to look for")
     spark = documents.sparkSession
-    shingled = compute_once(documents.select("doc_id", "text"), shingles=_shingles(settings))
+    texts = documents.select("doc_id", F.xxhash64("text").alias("content"), "text")
+    shingled = compute_once(texts, shingles=_shingles(settings))
     probes = _window_bands(shingled, settings)
     blocks = _blocks(templates, settings.bands, max_broadcast_bytes(spark))
     collisions = reduce(DataFrame.union, (_verified(probes, block, settings) for block in blocks))
-    merit = F.struct("shared", "containment", (-F.col("start")).alias("earliness"))
-    best = collisions.groupBy("doc_id", "family", "license").agg(F.max(merit).alias("best"))
-    rivals = Window.partitionBy("doc_id", "family").orderBy(
-        F.desc("best.shared"), F.desc("best.containment")
-    )
-    winners = best.withColumn("place", F.rank().over(rivals)).where("place = 1")
-    return winners.selectExpr(
-        "doc_id", "license", "best.containment", "-best.earliness AS near_word"
-    )
+    winners = _winners(_passages(collisions, settings))
+    merit = F.struct("score", "containment", (-F.col("first")).alias("earliness"))
+    best = winners.groupBy("doc_id", "family", "license").agg(F.max(merit).alias("best"))
+    return best.selectExpr("doc_id", "license", "best.containment", "-best.earliness AS near_word")
 
 
 def _shingles(settings: ScanSettings) -> Column:
@@ -106,10 +106,10 @@ def _window_bands(shingled: DataFrame, settings: ScanSettings) -> DataFrame:
     }
     least = F.least(*(_band_hash(F.col(name)) for name in members))
     return (
-        shingled.select("doc_id", "shingles", starts)
+        shingled.select("doc_id", "content", "shingles", starts)
         .withColumns(members)
         .select("*", _every_band(settings))
-        .select("doc_id", "shingles", "start", least.alias("key"))
+        .select("doc_id", "content", "shingles", "start", least.alias("key"))
     )
 
 
@@ -134,18 +134,82 @@ def _verified(probes: DataFrame, templates: list[Template], settings: ScanSettin
     table = local_table(
         probes.sparkSession, rows, "template int, license string, family string, text string"
     )
-    library = compute_once(table, wanted=F.array_distinct(_shingles(settings))).drop("text")
+    own = _shingles(settings)
+    library = compute_once(table, wanted=F.array_distinct(own), length=F.size(own)).drop("text")
     index = library.select("template", "wanted", _every_band(settings)).select(
         "template", F.array_min(F.transform("wanted", _band_hash)).alias("key")
     )
     reach = F.ceil(F.size("wanted") * settings.stretch).cast("int")
     first = F.greatest(F.col("start") - reach, F.lit(0))
     around = F.slice("shingles", first + 1, F.col("start") + settings.window + reach - first)
+    collisions = probes.join(F.broadcast(index), "key").join(F.broadcast(library), "template")
+    return (
+        _contained(collisions, around, settings)
+        .withColumns({"around": around, "offset": first})
+        .select("doc_id", "content", "family", "license", "wanted", "length", "around", "offset")
+    )
+
+
+def _contained(rows: DataFrame, shingles: Column, settings: ScanSettings) -> DataFrame:
+    """The rows whose `shingles` hold enough of the template, with `shared` and `containment`."""
     return (
-        probes.join(F.broadcast(index), "key")
-        .join(F.broadcast(library), "template")
-        .withColumn("shared", F.size(F.array_intersect("wanted", around)))
+        rows.withColumn("shared", F.size(F.array_intersect("wanted", shingles)))
         .withColumn("containment", F.try_divide("shared", F.size("wanted")))
         .where(F.col("containment") >= settings.min_containment)
-        .select("doc_id", "family", "license", "shared", "containment", "start")
     )
+
+
+def _passages(collisions: DataFrame, settings: ScanSettings) -> DataFrame:
+    """Each stretch, from shingle `first` to `last`, that holds enough of a template.
+
+    A passage starts and ends with a run of the template's shingles. All such bounds are tried,
+    because the widest ones may take in pieces of a neighbouring notice.
+    """
+    around, first, last = F.col("around"), F.col("first"), F.col("last")
+
+    def run_ends(step: int) -> Column:
+        hits = F.col("hits")
+        return F.filter(hits, lambda hit, at: ~F.get(hits, at + step).eqNullSafe(hit + step))
+
+    hits = F.filter(indexes(F.size(around)), lambda at: F.array_contains("wanted", around[at]))
+    stretches = (
+        compute_once(collisions, hits=hits)
+        .withColumn("first", F.explode(run_ends(-1)))
+        .withColumn("last", F.explode(run_ends(1)))
+    )
+    inside = F.slice(around, first + 1, F.greatest(last - first + 1, F.lit(0)))
+    excess = F.greatest(last - first + 1 - F.col("length"), F.lit(0))
+    merit = F.struct(
+        (F.col("shared") - excess).alias("score"), "containment", (first - last).alias("brevity")
+    )
+    return (
+        _contained(stretches.where(first <= last), inside, settings)
+        .withColumn("merit", merit)
+        .withColumns({"first": first + F.col("offset"), "last": last + F.col("offset")})
+        .select("doc_id", "content", "family", "license", "merit", "first", "last")
+        .distinct()
+    )
+
+
+def _winners(passages: DataFrame) -> DataFrame:
+    """The passages that no better winner of their family overlaps. A loser displaces nothing."""
+
+    def admit(winners: Column, new: Column) -> Column:
+        def beats(old: Column) -> Column:
+            overlaps = (old["first"] <= new["last"]) & (new["first"] <= old["last"])
+            return overlaps & (old["merit"] > new["merit"])
+
+        return F.when(F.exists(winners, beats), winners).otherwise(F.array_append(winners, new))
+
+    keys = "doc_id", "content", "family"
+    in_order = Window.partitionBy(*keys).orderBy("first")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    passage = F.struct("merit", "first", "last", "license")
+    contests = (
+        passages.withColumn("is_apart", F.col("first") > reached)
+        .withColumn("contest", F.count_if("is_apart").over(in_order))
+        .groupBy(*keys, "contest")
+        .agg(F.sort_array(F.collect_list(passage), asc=False).alias("rivals"))
+    )
+    winners = F.inline(F.aggregate("rivals", F.array_repeat(F.get("rivals", 0), 0), admit))
+    return contests.select(*keys, winners).select(*keys, "license", "merit.*", "first")

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from itertools import permutations
 from random import Random
 
 import pytest
@@ -11,22 +13,38 @@ from barrelwise.llm.queries import document_licenses
 from barrelwise.session import MAX_BROADCAST_BYTES, setting
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
-from tests.support import group_by, load_rows
+from tests.support import frame, group_by, load_rows
 
 
-def shingles(text: str | None) -> set[tuple]:
+def shingles(text: str | None) -> list[tuple]:
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return set(zip(words, words[1:], words[2:]))
+    return list(zip(words, words[1:], words[2:]))
+
+
+def passages_of(own: list[tuple], template: list[tuple]) -> Iterator[tuple]:
+    """(merit, first, last) of every stretch near enough to the template's length to count."""
+    wanted = set(template)
+    for first in (at for at, shingle in enumerate(own) if shingle in wanted):
+        seen = set()
+        for last, shingle in enumerate(own[first : first + 2 * len(wanted)], first):
+            if shingle in wanted and shingle not in seen:
+                seen.add(shingle)
+                if len(seen) / len(wanted) >= 0.75:
+                    score = len(seen) - max(0, last - first + 1 - len(template))
+                    yield (score, len(seen) / len(wanted), first - last), first, last
 
 
 def compared_with_every_template(texts: list, templates=TEMPLATES) -> set[tuple]:
-    library, found = [(each, shingles(each.text)) for each in templates], set()
+    library, best = [(each, shingles(each.text)) for each in templates], {}
     for number, own in enumerate(map(shingles, texts)):
-        scores = [(len(own & s), len(own & s) / len(s), each) for each, s in library]
-        for rivals in group_by((s for s in scores if s[1] >= 0.75), lambda s: s[2].family).values():
-            best = max(score[:2] for score in rivals)
-            found |= {(number, s[2].license, s[1]) for s in rivals if s[:2] == best}
-    return found
+        scores = [(*passage, each) for each, s in library for passage in passages_of(own, s)]
+        for rivals in group_by(scores, lambda s: s[3].family).values():
+            taken = {}
+            for merit, first, last, each in sorted(rivals, key=lambda s: s[0], reverse=True):
+                if all(taken.get(at, merit) == merit for at in range(first, last + 1)):
+                    taken |= dict.fromkeys(range(first, last + 1), merit)
+                    best.setdefault((number, each.license), merit[1])
+    return {(*key, containment) for key, containment in best.items()}
 
 
 def test_every_template_is_found_anywhere_in_a_text_under_its_own_name(spark):
@@ -60,6 +78,35 @@ def test_the_sample_matches_as_if_every_template_were_compared(spark, sample_dir
     assert expected and named == {(rows[number].doc_id, name) for number, name, _ in expected}
 
 
+def test_distant_notices_of_one_family_are_all_reported(spark):
+    # The notices are made up for the test.
+    gpl = "under the GNU General Public License, version 3"
+    lgpl = "under the GNU Lesser General Public License, version 2.1"
+    texts = [
+        f"CC BY-NC 4.0 {prose(1, 5000)} Creative Commons Attribution-ShareAlike 4.0",
+        f"{gpl} {prose(2, 5000)} {lgpl}",
+    ]
+    assert_rows(
+        scan_licenses(documents(spark, texts)).drop("near_word"),
+        [(0, name, 1.0) for name in ("CC-BY-NC-4.0", "CC-BY-SA-4.0")]
+        + [(1, name, 1.0) for name in ("GPL-3.0", "LGPL-2.1")],
+    )
+
+
+def test_neighbouring_notices_are_both_reported_and_no_blend_of_them(spark):
+    pairs = [(a, b) for a, b in permutations(TEMPLATES, 2) if a.family == b.family]
+    found = scan_licenses(documents(spark, [f"{a.text}; also {b.text}" for a, b in pairs]))
+    expected = {(number, each.license, 1.0) for number, pair in enumerate(pairs) for each in pair}
+    assert_rows(found.drop("near_word"), expected)
+
+
+def test_texts_that_share_an_id_do_not_compete(spark):
+    texts = ["CC BY-NC 4.0", "Creative Commons Attribution-ShareAlike 4.0"] * 2
+    rows = frame(spark, "doc_id long, text string", [(None, text) for text in texts])
+    expected = [(None, "CC-BY-NC-4.0", 1.0, 0), (None, "CC-BY-SA-4.0", 1.0, 0)]
+    assert_rows(scan_licenses(rows), expected)
+
+
 def test_a_library_beyond_the_broadcast_limit_is_scanned_in_blocks(spark):
     templates = [Template(f"L{seed}", f"F{seed}", prose(seed, 30)) for seed in range(3)]
     templates.append(Template("short", "short", "two words"))
