@@ -30,12 +30,16 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of `alphabet` is a secret if some `window` of it has `min_bits` bits per character."""
+    """A run of `alphabet` is a secret if some `window` of it has `min_bits` bits per character.
+
+    A `fallback` class passes over the runs that lie within a span of an earlier class.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    fallback: bool = False
 
 
 SHAPES = (
@@ -47,11 +51,15 @@ SHAPES = (
     Shape("access", "(AKIA[A-Z0-9]{12,})"),
     Shape("hex", "([0-9a-f]{32,})"),
 )
-# Random windows average 3.5, 3.8 and 4.2 bits.
+_BASE64 = string.ascii_letters + string.digits + "+/_-"
+_LOWER_BASE36 = string.ascii_lowercase + string.digits
+# Random windows average 3.5, 3.8, 4.2, 3.8 and 4.0 bits.
 CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 24, 3.0),
     CharacterClass("entropy_base36", string.ascii_uppercase + string.digits, 20, 3.5),
-    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
+    CharacterClass("entropy_base64", _BASE64, 24, 4.0),
+    CharacterClass("entropy_base36_lower", _LOWER_BASE36, 20, 3.5, fallback=True),
+    CharacterClass("entropy_base64", _BASE64, 20, 3.75, fallback=True),
 )
 # Strings that look random but are harmless.
 ALLOWED = (
@@ -141,6 +149,17 @@ def _random_spans(
         runs = _matches(candidate["value"], _run_pattern(symbols.alphabet, symbols.window))
         return F.filter(F.transform(runs, measured), lambda span: span["bits"] >= symbols.min_bits)
 
+    def without_repeats(spans: Column) -> Column:
+        def is_repeat(span: Column) -> Column:
+            def covers(other: Column) -> Column:
+                holds = (other["start"] <= span["start"]) & (span["end"] <= other["end"])
+                return (other["rank"] < span["rank"]) & holds
+
+            return span["rank"].isin(fallbacks) & F.exists(spans, covers)
+
+        fallbacks = [rank for rank, symbols in enumerate(classes, first_rank) if symbols.fallback]
+        return F.filter(spans, lambda span: ~is_repeat(span))
+
     def inspect(candidate: Column) -> Column:
         spans = F.concat(*(spans_of(candidate, *pair) for pair in enumerate(classes, first_rank)))
         is_allowed = candidate["value"].rlike("|".join(allowed)) if allowed else F.lit(False)
@@ -148,7 +167,7 @@ def _random_spans(
 
     alphabets = "".join(symbols.alphabet for symbols in classes)
     pattern = _run_pattern(alphabets, min(symbols.window for symbols in classes))
-    return F.flatten(F.transform(_matches(text, pattern), inspect))
+    return F.flatten(F.transform(F.transform(_matches(text, pattern), inspect), without_repeats))
 
 
 def _run_pattern(alphabet: str, min_length: int) -> str:

@@ -84,6 +84,16 @@ def test_random_strings_are_found_in_their_class_even_within_dull_ones(spark):
     ]
 
 
+def test_short_and_lower_case_keys_get_one_span_each(spark):
+    # Made up for the test. The second has under 4 bits a character.
+    lower = ["k3x9q7m2z8w4v6t1r5np", "k3x9q7m2z8w4v6k3x9q7m2z8"]
+    mixed = [KEY[:length] for length in range(20, 24)]
+    assert spans_in(spark, [f"𝒳 use {key}." for key in (*lower, *mixed)]) == [
+        *([("entropy_base36_lower", key)] for key in lower),
+        *([("entropy_base64", key)] for key in mixed),
+    ]
+
+
 def test_harmless_strings_are_suppressed_but_known_shapes_never(spark):
     harmless = [
         "3f2b8c1e-9d47-4a60-b5e3-7c0a1d9e8f26",
