@@ -12,7 +12,8 @@ from barrelwise.llm.columns import indexes, or_empty, with_lookup
 from barrelwise.operators.joins import lookup_join
 from barrelwise.workspace import materialize
 
-MAX_SHARE = 0.02
+# A site rotates many headers and footers, so each stands on only a small share of its pages.
+MAX_SHARE = 0.005
 MIN_PAGES = 3
 
 

@@ -73,9 +73,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that its source repeats."""
+    """Each document's text without the lines that its source repeats; originals keep their own."""
     documents = read_corpus(spark, data_dir).select("doc_id", "source", "text")
-    return remove_boilerplate(documents, host=F.col("source"))
+    return remove_boilerplate(documents, host=F.col("source"), spare_originals=True)
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

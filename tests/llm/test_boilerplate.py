@@ -6,11 +6,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from barrelwise.llm.boilerplate import drop_boilerplate, remove_boilerplate, url_host
 from barrelwise.llm.queries import texts_without_boilerplate
 from barrelwise.session import MAX_BROADCAST_BYTES, setting
 from tests.compare import assert_rows
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, document_rows, documents, prose, write_corpus
 from tests.support import evaluate, frame, load_rows
 
 
@@ -56,7 +57,17 @@ def test_lines_are_removed_as_by_hand(spark, broadcast_bytes):
 
 def test_the_sample_is_cleaned_as_by_hand(spark, sample_dir):
     rows = [(row.doc_id, row.source, row.text) for row in load_rows(sample_dir, "documents")]
-    assert_rows(texts_without_boilerplate(spark, sample_dir), cleaned_by_hand(rows, 0.02, 3))
+    assert_rows(texts_without_boilerplate(spark, sample_dir), cleaned_by_hand(rows, 0.005, 3))
+
+
+def test_a_footer_on_a_hundredth_of_the_pages_goes_and_an_original_stays(spark, tmp_path):
+    bodies = [f"own text {number}" for number in range(396)]
+    texts = [f"{body}\nfooter" for body in bodies[:4]] + bodies[4:] + [bodies[9]] * 4
+    folder = write_corpus(tmp_path, documents=document_rows(texts))
+    cleaned = texts_without_boilerplate(spark, folder)
+    assert_rows(cleaned.select("doc_id", "text"), enumerate(bodies + [""] * 4))
+    kept = corpus_pipeline.line_dedup(spark, documents(spark, texts), folder)
+    assert_rows(kept.select("doc_id", "text"), enumerate(bodies))
 
 
 def test_a_line_must_exceed_the_share_on_its_own_site(spark):
