@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,8 +15,10 @@ from barrelwise import filesystem
 from barrelwise.session import batch_files
 from barrelwise.sources.volume_csv import list_drop_folder, read_files
 from barrelwise.streaming.runner import HALF_HOURLY, load_name, start_batches
+from barrelwise.workspace import cached, local_table
 
-Delivery = tuple[str, int]
+_DELIVERY = ["modified", "path"]
+_SCHEMA = "modified bigint, path string"
 
 
 @dataclass(frozen=True)
@@ -35,27 +39,54 @@ class DropFolder:
         """At every trigger, call `handle(records, load)` for the new deliveries, in batches.
 
         Spark's own file source knows a file by its path alone. So the stream here only keeps time,
-        and each batch's deliveries are noted in the checkpoint before they are handled. A restart
-        repeats the last noted batch under the same load name, which `handle` must take only once.
+        and each batch's deliveries are noted in the checkpoint, as Parquet, before they are
+        handled. An anti-join finds the new ones, and only one batch of paths is collected at a
+        time. A restart repeats the last noted batch under the same load name, which `handle` must
+        take only once.
         """
         notes, limit = f"{checkpoint}/deliveries", self.files_per_batch or batch_files(spark)
         filesystem.ensure_exists(spark, self.path)
-        batches = [set(map(tuple, note["files"])) for note in filesystem.all_commits(spark, notes)]
-        handled = max(0, len(batches) - 1)
-
-        def catch_up(tick: DataFrame, _: str) -> None:
-            nonlocal handled
-            listing = list_drop_folder(spark, self.path).select("path", F.unix_millis("arrived_at"))
-            present: set[Delivery] = set(map(tuple, listing.collect()))
-            waiting = sorted(present.difference(*batches), key=lambda delivery: delivery[::-1])
-            while waiting or handled < len(batches):
-                if handled == len(batches):
-                    filesystem.write_commit(spark, notes, handled + 1, {"files": waiting[:limit]})
-                    batches.append(set(waiting[:limit]))
-                    del waiting[:limit]
-                paths = sorted(path for path, _ in batches[handled] & present)
-                handled += 1
-                handle(read_files(spark, paths, self.header), load_name(spark, handled))
+        batches = filesystem.all_commits(spark, notes)
+        must_repeat = bool(batches)
+
+        def note(deliveries: DataFrame) -> list[Row]:
+            """A table counts only once a note names it, so a half-written one is never read."""
+            batch = {"table": f"seen/{uuid.uuid4().hex}"}
+            deliveries.write.parquet(f"{checkpoint}/{batch['table']}")
+            filesystem.write_commit(spark, notes, len(batches) + 1, batch)
+            batches.append(batch)
+            return _noted(spark, checkpoint, [batch]).collect()
+
+        def handle_newest(deliveries: list[Row]) -> None:
+            paths = sorted(delivery.path for delivery in deliveries)
+            handle(read_files(spark, paths, self.header), load_name(spark, len(batches)))
+
+        def catch_up(tick: DataFrame, load: str) -> None:
+            nonlocal must_repeat
+            files = list_drop_folder(spark, self.path)
+            present = files.select(F.unix_millis("arrived_at").alias("modified"), "path")
+            if must_repeat:
+                newest = _noted(spark, checkpoint, batches[-1:])
+                handle_newest(present.join(newest, _DELIVERY, "left_semi").collect())
+                must_repeat = False
+            seen = _noted(spark, checkpoint, batches)
+            with cached(present.join(seen, _DELIVERY, "left_anti")) as new:
+                waiting = new
+                while not waiting.isEmpty():
+                    taken = note(waiting.orderBy(*_DELIVERY).limit(limit))
+                    handle_newest(taken)
+                    last = (F.lit(value).alias(name) for name, value in max(taken).asDict().items())
+                    waiting = new.where(F.struct(*_DELIVERY) > F.struct(*last))
 
         clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
         return start_batches(clock, catch_up, checkpoint, trigger)
+
+
+def _noted(spark: SparkSession, checkpoint: str, batches: list[dict]) -> DataFrame:
+    """The deliveries of these batches. The notes of older checkpoints list their files inline."""
+    tables = [f"{checkpoint}/{batch['table']}" for batch in batches if "table" in batch]
+    stored = spark.read.schema(_SCHEMA).parquet(*tables)
+    inline = [(modified, path) for batch in batches for path, modified in batch.get("files", ())]
+    if not inline:
+        return stored
+    return stored.union(local_table(spark, pd.DataFrame(inline, columns=_DELIVERY), _SCHEMA))

@@ -10,6 +10,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -346,6 +347,37 @@ def test_a_name_delivered_again_lands_once_more(spark, tmp_path, output, checkpo
     assert_rows(landed.read(spark, landed_schema()).select("volume"), [(1,), (2,), (3,), (4,)])
 
 
+def test_no_more_than_a_batch_of_deliveries_is_collected(spark, tmp_path, checkpoint):
+    def counted(rows):
+        sizes.append(len(collected := collect(rows)))
+        return collected
+
+    def handle(records, load):
+        loads[load] = sorted(row.volume for row in collect(records))
+
+    for number in range(5):
+        folder = drop(tmp_path, f"{number}.csv", f"2024-01-01,{number},A,c")
+        os.utime(f"{folder}/{number}.csv", (1000, 1000))
+    kind, sizes, loads = type(spark.range(0)), [], {}
+    collect = kind.collect
+    with patch.object(kind, "collect", counted):
+        wait_for(DropFolder(folder, files_per_batch=2).watch(spark, handle, checkpoint, CATCH_UP))
+    assert list(loads.values()) == [["0", "1"], ["2", "3"], ["4"]]
+    assert max(sizes) == 2
+
+
+def test_a_checkpoint_that_lists_its_files_inline_is_continued(spark, tmp_path, output, checkpoint):
+    for number in (1, 2, 3):
+        folder = drop(tmp_path, f"{number}.csv", f"2024-01-01,{number},A,c")
+        os.utime(f"{folder}/{number}.csv", (1000, 1000))
+    for number in (1, 2):
+        note = {"files": [(f"file:{folder}/{number}.csv", 1_000_000)]}
+        filesystem.write_commit(spark, f"{checkpoint}/deliveries", number, note)
+    landed = LandedFolder(output)
+    wait_for(landing.land_volumes(spark, folder, landed, checkpoint, CATCH_UP))
+    assert_rows(landed.read(spark, landed_schema()).select("volume"), [(2,), (3,)])
+
+
 def test_weekly_totals_count_every_delivery_of_a_name_once(spark, tmp_path, output, checkpoint):
     for volume in (1, 2, None):
         if volume:
