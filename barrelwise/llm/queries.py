@@ -48,7 +48,10 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as kind:start:end, with counts and a digest of the known shapes."""
+    """Each document's secrets as kind:start:end, with counts and a digest of the known shapes.
+
+    The span of a known shape is its whole match, so an assignment's begins at its keyword.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -58,7 +61,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     kinds = [shape.kind for shape in SHAPES]
-    return scan_secrets(read_corpus(spark, data_dir)).select(
+    return scan_secrets(read_corpus(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -77,6 +77,7 @@ def scan_secrets(
     shapes: Sequence[Shape] = SHAPES,
     classes: Sequence[CharacterClass] = CLASSES,
     allowed: Sequence[str] = ALLOWED,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add `secrets`: the spans in each whole text, by start and then in the order of their rules.
 
@@ -84,9 +85,11 @@ def scan_secrets(
     entropy, with the `bits` of their best window, unless the string that they are part of matches
     an `allowed` pattern; shapes are never suppressed. Rows are scanned alone, so ids may be null or
     repeated. A null or empty text has no spans.
+
+    A shape's span is its secret alone, or with `whole_matches` all that its pattern matched.
     """
     text = or_empty("text")
-    found = [_shaped_spans(text, shape, rank) for rank, shape in enumerate(shapes)]
+    found = [_shaped_spans(text, shape, rank, whole_matches) for rank, shape in enumerate(shapes)]
     if classes:
         found.append(_random_spans(text, classes, allowed, first_rank=len(shapes)))
     spans = F.transform(F.sort_array(F.concat(*found)), lambda span: span.dropFields("rank"))
@@ -129,11 +132,19 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
     return F.round(math.log2(window) - let(symbols, least_total) / window, 6)
 
 
-def _shaped_spans(text: Column, shape: Shape, rank: int) -> Column:
-    long_enough = F.filter(
-        _matches(text, shape.pattern), lambda match: F.length(match["value"]) >= shape.min_length
-    )
-    return F.transform(long_enough, lambda match: _span(match, F.lit(0), rank, shape.kind))
+def _shaped_spans(text: Column, shape: Shape, rank: int, whole_matches: bool) -> Column:
+    def span_of(secret: Column, covered: Column) -> Column:
+        length = F.length(secret["value"])
+        start = secret["start"] + length - F.length(covered)
+        match = F.struct(covered.alias("value"), start.alias("start"))
+        return F.when(length >= shape.min_length, _span(match, F.lit(0), rank, shape.kind))
+
+    def spans_of(secrets: Column) -> Column:
+        covered = F.regexp_extract_all(text, F.lit(shape.pattern), 0 if whole_matches else 1)
+        spans = F.filter(F.zip_with(secrets, covered, span_of), lambda span: span.isNotNull())
+        return F.when(F.size(secrets) == 0, F.array()).otherwise(spans)
+
+    return let(_matches(text, shape.pattern), spans_of)
 
 
 def _random_spans(

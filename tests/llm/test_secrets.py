@@ -29,7 +29,7 @@ SHAPES = {
 
 def found_by_hand(text: str | None) -> list[str]:
     spans = [
-        (match.start(2), rank, f"{kind}:{match.start(2)}:{match.end(2)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, (pattern, least)) in enumerate(SHAPES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[2]) >= least
@@ -54,6 +54,14 @@ def test_known_shapes_match_a_search_by_hand(spark, sample_dir, tmp_path):
         assert [span for span in row.spans.split(",") if span.partition(":")[0] in SHAPES] == spans
 
 
+def test_an_assignment_is_reported_from_its_keyword_but_judged_by_its_value(spark, tmp_path):
+    texts = [f'𝒳 token = "{"f" * 32}"', "password = 1234567", "API_KEY:12345678"]
+    found = by_id(secret_spans(spark, write_corpus(tmp_path, documents=document_rows(texts))))
+    for number, spans in enumerate(["assign:2:43,hex:11:43", "", "assign:0:16"]):
+        assert found[number].spans == spans
+        assert found[number].base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+
+
 def test_incremental_entropy_equals_entropy_counted_afresh(spark):
     def bits(window: str) -> float:
         return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
