@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from bisect import bisect_left
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Up to this many files are renamed sooner than a job is started for them.
+_FEW_FILES = 32
+
 
 def resolve(spark: SparkSession, path: str) -> tuple:
     """Hadoop's `FileSystem` and `Path` objects for a path."""
@@ -26,6 +31,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether `path` lies in the operating system's own folders, and not in a remote store."""
+    system, _ = resolve(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def ensure_exists(spark: SparkSession, path: str) -> None:
     """Create `path` as a folder unless something is there already."""
     system, location = resolve(spark, path)
@@ -64,13 +75,60 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def move_contents(spark: SparkSession, source: str, target: str) -> None:
-    """Move all below `source` to the same places below `target`. A stopped move can be repeated."""
+def move_contents(spark: SparkSession, source: str, target: str, depth: int) -> None:
+    """Move the files `depth` folders below `source` to the same places below `target`.
+
+    A folder that `target` lacks is renamed whole. The files of the others are renamed by tasks on a
+    mounted file system, and otherwise one by one from here. A stopped move can be repeated.
+    """
+    shared = _move_new_folders(spark, source, target, depth)
+    system, _ = resolve(spark, source)
+    counts = (len(system.listStatus(resolve(spark, old)[1])) for old, _ in shared)
+    if is_mounted(spark, source) and any(total > _FEW_FILES for total in accumulate(counts)):
+        _move_mounted_files(spark, shared)
+        return
+    for old, new in shared:
+        for name in list_names(spark, old):
+            rename(spark, f"{old}/{name}", f"{new}/{name}")
+
+
+def _move_new_folders(
+    spark: SparkSession, source: str, target: str, depth: int
+) -> list[tuple[str, str]]:
+    """Returns the folders at `depth` that were left because both sides have them, in pairs."""
+    if depth == 0:
+        return [(source, target)]
+    shared = []
     for name in list_names(spark, source):
-        if exists(spark, f"{target}/{name}") and not is_file(spark, f"{source}/{name}"):
-            move_contents(spark, f"{source}/{name}", f"{target}/{name}")
+        old, new = f"{source}/{name}", f"{target}/{name}"
+        if exists(spark, new):
+            shared += _move_new_folders(spark, old, new, depth - 1)
         else:
-            rename(spark, f"{source}/{name}", f"{target}/{name}")
+            rename(spark, old, new)
+    return shared
+
+
+def _move_mounted_files(spark: SparkSession, folders: list[tuple[str, str]]) -> None:
+    """Move the files of each pair's first folder, hidden ones too, into its second."""
+
+    def mounted(folder: str) -> str:
+        system, location = resolve(spark, folder)
+        return system.makeQualified(location).toUri().getPath()
+
+    def move(pair: tuple[str, str]) -> None:
+        for name in os.listdir(pair[0]):
+            old, new = (os.path.join(folder, name) for folder in pair)
+            try:
+                if os.path.exists(new):
+                    raise FileExistsError(f"{new} was written by another run")
+                os.rename(old, new)
+            except OSError:
+                # Another attempt of this task may have moved the file meanwhile.
+                if os.path.exists(old) or not os.path.exists(new):
+                    raise
+
+    context, pairs = spark.sparkContext, [(mounted(old), mounted(new)) for old, new in folders]
+    context.parallelize(pairs, min(len(pairs), context.defaultParallelism)).foreach(move)
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData
+import math
+
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from barrelwise.session import shuffle_partitions
+from barrelwise.session import max_slice_rows, shuffle_partitions
+
+# Keys never spread evenly, so tasks are planned this many times smaller than they may be.
+_HEADROOM = 4
 
 
 def scatter(rows: DataFrame) -> Column:
@@ -27,11 +32,17 @@ def group_for_python(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
 
 
-def cluster_for_writing(rows: DataFrame, *columns: str) -> DataFrame:
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to use the cores, and as many more as keep each within `max_slice_rows`."""
+    fewest = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(fewest, math.ceil(_HEADROOM * rows / max_slice_rows(spark)))
+
+
+def cluster_for_writing(rows: DataFrame, *columns: str, tasks: int | None = None) -> DataFrame:
     """Arrange rows for `partitionBy(*columns)`: small folders get one task, hot ones several.
 
     A folder's rows from one input partition stay together, so little data makes few files.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
+    tasks = tasks or shuffle_partitions(rows.sparkSession)
     marked = rows.withColumn("origin", F.spark_partition_id())
     return marked.repartitionByRange(tasks, *columns, "origin").drop("origin")
