@@ -64,6 +64,23 @@ def setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator
             spark.conf.set(name, before)
 
 
+def small_file_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, and where these are silent, defaults for small files.
+
+    Spark's own defaults list each path in a task of its own, and count every file as 4 MB.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {
+        _LISTING_TASKS: str(cores),
+        "spark.sql.files.openCostInBytes": "4k",
+        "spark.sql.files.minPartitionNum": str(2 * cores),
+    }
+    session, wanted = spark.newSession(), defaults | spark.conf.getAll
+    for name, value in wanted.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def ship_by_value(module_name: str) -> None:
     """Send a module's task functions with the tasks, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -6,7 +6,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from barrelwise.functions.numbers import is_finite
 from barrelwise.functions.times import date_parts
 from barrelwise.operators.layout import cluster_for_writing, tasks_for
 from barrelwise.session import use_utc
-from barrelwise.sources.tables import no_rows
+from barrelwise.sources.tables import no_rows, read_small_files
 from barrelwise.workspace import cached
 
 DATE_COLUMNS = ("year", "month", "day")
@@ -91,6 +91,14 @@ class LandedFolder:
         fields = next((json.loads(line.value) for line in lines), {})
         return next((old for old in (LEGACY_VOLUMES, LEGACY_TICKS) if old["ts"][0] in fields), None)
 
+    def with_fixed_layout(self, spark: SparkSession, schema: str) -> LandedFolder:
+        """This folder for many loads of `schema`, none of which has to look into its files."""
+        as_given = {
+            column.name: (column.name, column.dataType.simpleString())
+            for column in StructType.fromDDL(schema)
+        }
+        return replace(self, layout=self.stored_layout(spark) or as_given)
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         layout = self.stored_layout(rows.sparkSession) or {n: (n, kind) for n, kind in rows.dtypes}
         fields = (F.col(column).cast(kind).alias(name) for column, (name, kind) in layout.items())
@@ -116,8 +124,12 @@ class LandedFolder:
         if not years:
             return no_rows(spark, f"{schema}, {_DATE_SCHEMA}")
         stored = ", ".join(map(" ".join, layout.values())) if layout else schema
-        reader = spark.read.options(basePath=self.path, mode="FAILFAST")
-        rows = reader.load(years, self.file_format, f"{stored}, {_DATE_SCHEMA}")
+
+        def scan(session: SparkSession) -> DataFrame:
+            reader = session.read.options(basePath=self.path, mode="FAILFAST")
+            return reader.load(years, self.file_format, f"{stored}, {_DATE_SCHEMA}")
+
+        rows = read_small_files(spark, scan)
         if layout is None:
             return rows
         columns = (_converted(column, layout) for column in StructType.fromDDL(schema))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barrelwise import filesystem
-from barrelwise.session import batch_files, use_utc
+from barrelwise.session import batch_files, small_file_session, use_utc
 
 _PAGES = "page_id bigint, url string, fetched_at timestamp, html string"
 
@@ -83,6 +85,16 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def read_small_files(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The rows of `read(session)`, with hundreds of small files to a task instead of a few.
+
+    A scan follows the settings of the session that defined it, whenever it runs. So `spark` and its
+    other jobs keep their settings, and the union only makes the result a table of `spark` again.
+    """
+    rows = read(small_file_session(spark))
+    return no_rows(spark, rows.schema.toDDL()).union(rows)
+
+
 def use_all_cores(rows: DataFrame, path: str) -> DataFrame:
     """Deal out raw text that is too small to be scanned in parallel. Large inputs stay in place."""
     spark = rows.sparkSession

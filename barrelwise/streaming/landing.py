@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barrelwise.functions.times import whole_seconds
 from barrelwise.plans.feeds.decode import ARRIVAL_ORDER, REJECT_SCHEMA, decode, rejects_of
-from barrelwise.plans.volumes.records import VolumeMode, for_landing
+from barrelwise.plans.volumes.records import VolumeMode, for_landing, landed_schema
 from barrelwise.sources.landed import LEGACY_TICKS, LEGACY_VOLUMES, LandedFolder
 from barrelwise.sources.stored import AppendTable
+from barrelwise.sources.tables import SCHEMAS
 from barrelwise.sources.topics import Topic
 from barrelwise.streaming.drop_folder import DropFolder
 from barrelwise.streaming.runner import HALF_HOURLY, start_batches, wait_for
@@ -32,7 +33,8 @@ def land_volumes(
     Without `header`, header lines are landed as rows. An output in the legacy layout holds whole
     numbers, so it is always continued in `VolumeMode.STRICT`.
     """
-    if output.stored_layout(spark) == LEGACY_VOLUMES:
+    output = output.with_fixed_layout(spark, landed_schema(mode))
+    if output.layout == LEGACY_VOLUMES:
         mode = VolumeMode.STRICT
 
     def land(records: DataFrame, load: str) -> None:
@@ -53,6 +55,7 @@ def land_ticks(
 
     Quotes and policy-rate records are passed over. Each batch is fetched and decoded once.
     """
+    output = output.with_fixed_layout(spark, SCHEMAS["price_ticks"])
     rejects = AppendTable(rejects_folder, REJECT_SCHEMA)
 
     def land(messages: DataFrame, load: str) -> None:

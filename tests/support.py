@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict, namedtuple
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -67,6 +68,21 @@ def group_by(rows: Iterable, key: Callable) -> dict:
     return dict(groups)
 
 
+def count_tasks(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of tasks that `action` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(stage.numCompletedTasks for stage in stages if stage)
+
+
 class Stopped(Exception):
     """Stands for the loss of the whole application."""
 

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
 
 
 from barrelwise import filesystem
+from barrelwise.plans.volumes.records import landed_schema
+from barrelwise.session import setting
 from barrelwise.sources.landed import LandedFolder
+from barrelwise.sources.volume_csv import HEADER_LINE
+from barrelwise.streaming.landing import land_volumes
+from barrelwise.streaming.runner import CATCH_UP, wait_for
 from tests.compare import assert_rows
-from tests.support import frame, stop_at, utc
+from tests.support import count_tasks, frame, stop_at, utc
 
 SCHEMA = "ts timestamp, n int"
 
@@ -33,3 +39,34 @@ def test_files_join_existing_dates_in_tasks_and_only_once(spark, tmp_path):
     assert len(list(Path(landed.path).glob("year=2024/month=1/day=*/*"))) == 102
     expected = [(datetime(2024, 1, 1 + n % 2), n, 2024, 1, 1 + n % 2) for n in range(102)]
     assert_rows(landed.read(spark, SCHEMA), expected)
+
+
+def drop_numbers(folder: Path, count: int) -> list[str]:
+    """One file for each volume from 0, delivered in that order."""
+    folder.mkdir()
+    paths = [folder / f"{number}.csv" for number in range(count)]
+    for number, path in enumerate(paths):
+        path.write_text(f"{HEADER_LINE}\n2024-01-01,{number},A,c\n")
+        os.utime(path, (1000 + number, 1000 + number))
+    return list(map(str, paths))
+
+
+def test_landed_files_are_read_many_to_a_task(spark, tmp_path):
+    count = 10 * spark.sparkContext.defaultParallelism
+    landed = LandedFolder(str(tmp_path), records_per_file=1)
+    landed.append(frame(spark, SCHEMA, [(utc("2024-01-01"), n) for n in range(count)]))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4m"):
+        settings, rows = spark.conf.getAll, landed.read(spark, SCHEMA)
+        assert count_tasks(spark, rows.collect) < count / 3
+        assert rows.sparkSession is spark and spark.conf.getAll == settings
+    assert_rows(rows.select("n"), [(n,) for n in range(count)])
+
+
+def test_a_stream_looks_up_the_landed_layout_once(spark, tmp_path):
+    drop_numbers(tmp_path / "drop", 2)
+    landed, look_up = LandedFolder(f"{tmp_path}/landed"), LandedFolder.stored_layout
+    arguments = spark, f"{tmp_path}/drop", landed, f"{tmp_path}/checkpoint", CATCH_UP
+    with patch.object(LandedFolder, "stored_layout", autospec=True, side_effect=look_up) as spy:
+        wait_for(land_volumes(*arguments, files_per_batch=1))
+    assert sum(call.args[0].layout is None for call in spy.call_args_list) == 1
+    assert_rows(landed.read(spark, landed_schema()).select("volume"), [(0,), (1,)])
