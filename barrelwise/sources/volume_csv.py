@@ -18,6 +18,7 @@ from barrelwise import filesystem
 from barrelwise.functions.expressions import compute_once
 from barrelwise.functions.text import csv_fields, strip_pattern
 from barrelwise.session import use_utc
+from barrelwise.sources.tables import read_small_files
 from barrelwise.workspace import local_table
 
 HEADER_LINE = "timestamp,Volume,Province,City"
@@ -33,7 +34,9 @@ def list_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     A file is opened only if its content is selected and no filter on its time rules it out.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    files = read_small_files(
+        spark, lambda session: session.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    )
     return files.selectExpr("path", "modificationTime AS arrived_at", "content")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barrelwise import filesystem
+from barrelwise.operators.slices import Running, Slices
 from barrelwise.session import batch_files
 from barrelwise.sources.volume_csv import list_drop_folder, read_files
 from barrelwise.streaming.runner import HALF_HOURLY, load_name, start_batches
@@ -40,23 +42,15 @@ class DropFolder:
 
         Spark's own file source knows a file by its path alone. So the stream here only keeps time,
         and each batch's deliveries are noted in the checkpoint, as Parquet, before they are
-        handled. An anti-join finds the new ones, and only one batch of paths is collected at a
-        time. A restart repeats the last noted batch under the same load name, which `handle` must
-        take only once.
+        handled. An anti-join finds the new ones, which are cut into batches once per trigger, and
+        only one batch of paths is collected at a time. A restart repeats the last noted batch under
+        the same load name, which `handle` must take only once.
         """
         notes, limit = f"{checkpoint}/deliveries", self.files_per_batch or batch_files(spark)
         filesystem.ensure_exists(spark, self.path)
         batches = filesystem.all_commits(spark, notes)
         must_repeat = bool(batches)
 
-        def note(deliveries: DataFrame) -> list[Row]:
-            """A table counts only once a note names it, so a half-written one is never read."""
-            batch = {"table": f"seen/{uuid.uuid4().hex}"}
-            deliveries.write.parquet(f"{checkpoint}/{batch['table']}")
-            filesystem.write_commit(spark, notes, len(batches) + 1, batch)
-            batches.append(batch)
-            return _noted(spark, checkpoint, [batch]).collect()
-
         def handle_newest(deliveries: list[Row]) -> None:
             paths = sorted(delivery.path for delivery in deliveries)
             handle(read_files(spark, paths, self.header), load_name(spark, len(batches)))
@@ -69,19 +63,37 @@ class DropFolder:
                 newest = _noted(spark, checkpoint, batches[-1:])
                 handle_newest(present.join(newest, _DELIVERY, "left_semi").collect())
                 must_repeat = False
-            seen = _noted(spark, checkpoint, batches)
-            with cached(present.join(seen, _DELIVERY, "left_anti")) as new:
-                waiting = new
-                while not waiting.isEmpty():
-                    taken = note(waiting.orderBy(*_DELIVERY).limit(limit))
-                    handle_newest(taken)
-                    last = (F.lit(value).alias(name) for name, value in max(taken).asDict().items())
-                    waiting = new.where(F.struct(*_DELIVERY) > F.struct(*last))
+            new = present.join(_noted(spark, checkpoint, batches), _DELIVERY, "left_anti")
+            for batch in _store_batches(new, checkpoint, limit):
+                filesystem.write_commit(spark, notes, len(batches) + 1, batch)
+                batches.append(batch)
+                taken = spark.read.schema(new.schema).parquet(f"{checkpoint}/{batch['table']}")
+                handle_newest(taken.collect())
 
         clock = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
         return start_batches(clock, catch_up, checkpoint, trigger)
 
 
+def _store_batches(deliveries: DataFrame, checkpoint: str, size: int) -> list[dict]:
+    """Store the deliveries, oldest first, as tables of `size` rows, and return a note for each.
+
+    A table counts only once its note is committed, so one that a stop leaves over is never read.
+    """
+    folder = f"seen/{uuid.uuid4().hex}"
+    with cached(deliveries):
+        count = math.ceil(deliveries.count() / size)
+        if count == 0:
+            return []
+        dealt = deliveries.withColumn("batch", F.lit(0))
+        if count > 1:
+            slices = Slices.plan(deliveries, [], _DELIVERY)
+            numbered = slices.with_running(deliveries, place=Running("sum", F.lit(1)))
+            dealt = numbered.selectExpr(*deliveries.columns, f"(place - 1) div {size} AS batch")
+        writer = dealt.repartition(count, "batch").write.partitionBy("batch")
+        writer.parquet(f"{checkpoint}/{folder}")
+    return [{"table": f"{folder}/batch={number}"} for number in range(count)]
+
+
 def _noted(spark: SparkSession, checkpoint: str, batches: list[dict]) -> DataFrame:
     """The deliveries of these batches. The notes of older checkpoints list their files inline."""
     tables = [f"{checkpoint}/{batch['table']}" for batch in batches if "table" in batch]

@@ -13,6 +13,7 @@ from barrelwise.plans.volumes.records import landed_schema
 from barrelwise.session import setting
 from barrelwise.sources.landed import LandedFolder
 from barrelwise.sources.volume_csv import HEADER_LINE
+from barrelwise.streaming import drop_folder
 from barrelwise.streaming.landing import land_volumes
 from barrelwise.streaming.runner import CATCH_UP, wait_for
 from tests.compare import assert_rows
@@ -70,3 +71,18 @@ def test_a_stream_looks_up_the_landed_layout_once(spark, tmp_path):
         wait_for(land_volumes(*arguments, files_per_batch=1))
     assert sum(call.args[0].layout is None for call in spy.call_args_list) == 1
     assert_rows(landed.read(spark, landed_schema()).select("volume"), [(0,), (1,)])
+
+
+def test_a_backlog_is_cut_into_batches_once_and_survives_a_stop(spark, tmp_path):
+    def handle(records, load):
+        stored.append(spark.read.parquet(f"{checkpoint}/seen", recursiveFileLookup=True).count())
+        loads[load] = sorted(int(row.volume) for row in records.collect())
+
+    drop_numbers(tmp_path / "drop", 25)
+    source = drop_folder.DropFolder(f"{tmp_path}/drop", files_per_batch=7)
+    checkpoint, stored, loads = f"{tmp_path}/checkpoint", [], {}
+    with stop_at(filesystem, "write_commit", call=3):
+        wait_for(source.watch(spark, handle, checkpoint, CATCH_UP))
+    assert stored == [25, 25]
+    wait_for(source.watch(spark, handle, checkpoint, CATCH_UP))
+    assert list(loads.values()) == [list(range(25))[at : at + 7] for at in range(0, 25, 7)]
