@@ -42,13 +42,15 @@ def list_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_drop_folder(spark: SparkSession, folder: str, header: bool = True) -> DataFrame:
     """The records of all files in a folder. Without `header`, line 1 is data too."""
-    return _file_records(spark, [folder], header)
+    use_utc(spark)
+    return read_small_files(spark, lambda session: _file_records(session, [folder], header))
 
 
 def read_files(spark: SparkSession, paths: Sequence[str], header: bool = True) -> DataFrame:
     """The records of exactly these files, whose names are not taken for patterns."""
     patterns = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
-    return _file_records(spark, patterns, header)
+    use_utc(spark)
+    return read_small_files(spark, lambda session: _file_records(session, patterns, header))
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +101,6 @@ def _file_records(spark: SparkSession, patterns: list[str], header: bool) -> Dat
     Spark does not number lines. But it gives tasks the longest pieces first, so a file that fills
     over half a task is the first in its task, and so is its first line.
     """
-    use_utc(spark)
     task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     tasks_may_grow = spark.conf.get("spark.sql.files.maxPartitionNum", None) is not None
     is_long = F.lit(not tasks_may_grow) & (F.col("_metadata.file_size") > task_bytes // 2)

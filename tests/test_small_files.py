@@ -12,7 +12,7 @@ from barrelwise import filesystem
 from barrelwise.plans.volumes.records import landed_schema
 from barrelwise.session import setting
 from barrelwise.sources.landed import LandedFolder
-from barrelwise.sources.volume_csv import HEADER_LINE
+from barrelwise.sources.volume_csv import HEADER_LINE, read_drop_folder, read_files
 from barrelwise.streaming import drop_folder
 from barrelwise.streaming.landing import land_volumes
 from barrelwise.streaming.runner import CATCH_UP, wait_for
@@ -86,3 +86,12 @@ def test_a_backlog_is_cut_into_batches_once_and_survives_a_stop(spark, tmp_path)
     assert stored == [25, 25]
     wait_for(source.watch(spark, handle, checkpoint, CATCH_UP))
     assert list(loads.values()) == [list(range(25))[at : at + 7] for at in range(0, 25, 7)]
+
+
+def test_dropped_files_are_listed_and_read_many_to_a_task(spark, tmp_path):
+    count, plain = 20 * spark.sparkContext.defaultParallelism + 32, spark.newSession()
+    plain.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    paths = drop_numbers(tmp_path / "drop", count)
+    assert count_tasks(plain, lambda: read_files(plain, paths).collect()) < count / 2
+    assert count_tasks(plain, read_drop_folder(plain, f"{tmp_path}/drop").collect) < count / 2
+    assert_rows(read_files(plain, paths).select("volume"), [(str(n),) for n in range(count)])
