@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barrelwise import filesystem
 from barrelwise.operators.slices import Running, Slices
 from barrelwise.session import batch_files
+from barrelwise.sources.tables import read_small_files
 from barrelwise.sources.volume_csv import list_drop_folder, read_files
 from barrelwise.streaming.runner import HALF_HOURLY, load_name, start_batches
 from barrelwise.workspace import cached, local_table
@@ -97,7 +98,7 @@ def _store_batches(deliveries: DataFrame, checkpoint: str, size: int) -> list[di
 def _noted(spark: SparkSession, checkpoint: str, batches: list[dict]) -> DataFrame:
     """The deliveries of these batches. The notes of older checkpoints list their files inline."""
     tables = [f"{checkpoint}/{batch['table']}" for batch in batches if "table" in batch]
-    stored = spark.read.schema(_SCHEMA).parquet(*tables)
+    stored = read_small_files(spark, lambda session: session.read.schema(_SCHEMA).parquet(*tables))
     inline = [(modified, path) for batch in batches for path, modified in batch.get("files", ())]
     if not inline:
         return stored

@@ -95,3 +95,16 @@ def test_dropped_files_are_listed_and_read_many_to_a_task(spark, tmp_path):
     assert count_tasks(plain, lambda: read_files(plain, paths).collect()) < count / 2
     assert count_tasks(plain, read_drop_folder(plain, f"{tmp_path}/drop").collect) < count / 2
     assert_rows(read_files(plain, paths).select("volume"), [(str(n),) for n in range(count)])
+
+
+def test_a_long_checkpoint_is_read_many_batches_to_a_task(spark, tmp_path):
+    count, plain = 10 * spark.sparkContext.defaultParallelism + 32, spark.newSession()
+    deliveries = spark.range(count).selectExpr("id AS modified", "'a.csv' AS path", "id AS batch")
+    deliveries.write.partitionBy("batch").parquet(f"{tmp_path}/seen")
+
+    def noted():
+        notes = [{"table": f"seen/batch={number}"} for number in range(count)]
+        return drop_folder._noted(plain, str(tmp_path), notes)
+
+    assert count_tasks(plain, lambda: noted().collect()) < count / 2
+    assert_rows(noted(), [(number, "a.csv") for number in range(count)])
