@@ -6,12 +6,13 @@ and stay text here; an empty or missing one is null, and further ones are ignore
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barrelwise import filesystem
@@ -30,14 +31,14 @@ _IDS_PER_TASK = 2**33
 
 
 def list_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path`, `arrived_at` and `content` of each file that is not empty.
+    """The `path`, `arrived_at`, `content` and `length` of each file that is not empty.
 
     A file is opened only if its content is selected and no filter on its time rules it out.
     """
     files = read_small_files(
         spark, lambda session: session.read.load(folder, "binaryFile", recursiveFileLookup=True)
     )
-    return files.selectExpr("path", "modificationTime AS arrived_at", "content")
+    return files.selectExpr("path", "modificationTime AS arrived_at", "content", "length")
 
 
 def read_drop_folder(spark: SparkSession, folder: str, header: bool = True) -> DataFrame:
@@ -46,11 +47,16 @@ def read_drop_folder(spark: SparkSession, folder: str, header: bool = True) -> D
     return read_small_files(spark, lambda session: _file_records(session, [folder], header))
 
 
-def read_files(spark: SparkSession, paths: Sequence[str], header: bool = True) -> DataFrame:
-    """The records of exactly these files, whose names are not taken for patterns."""
-    patterns = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
+def read_files(
+    spark: SparkSession, paths: Sequence[str], header: bool = True, longest: float = math.inf
+) -> DataFrame:
+    """The records of exactly these files, whose names are not taken for patterns.
+
+    Knowing the `longest` one's bytes may spare a second listing. It never changes the records.
+    """
     use_utc(spark)
-    return read_small_files(spark, lambda session: _file_records(session, patterns, header))
+    names = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
+    return read_small_files(spark, lambda session: _file_records(session, names, header, longest))
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +66,7 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     new delivery.
     """
     use_utc(spark)
-    files = list_drop_folder(spark, folder)
+    files = list_drop_folder(spark, folder).drop("length")
     return files.union(_empty_files(files)).select(
         F.xxhash64("path", "arrived_at").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
@@ -95,7 +101,9 @@ def _records(lines: DataFrame) -> DataFrame:
     )
 
 
-def _file_records(spark: SparkSession, patterns: list[str], header: bool) -> DataFrame:
+def _file_records(
+    spark: SparkSession, patterns: list[str], header: bool, longest: float = math.inf
+) -> DataFrame:
     """Short files are read whole, and long ones are split between tasks.
 
     Spark does not number lines. But it gives tasks the longest pieces first, so a file that fills
@@ -103,24 +111,32 @@ def _file_records(spark: SparkSession, patterns: list[str], header: bool) -> Dat
     """
     task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     tasks_may_grow = spark.conf.get("spark.sql.files.maxPartitionNum", None) is not None
-    is_long = F.lit(not tasks_may_grow) & (F.col("_metadata.file_size") > task_bytes // 2)
-    texts = spark.read.text(patterns, wholetext=True, recursiveFileLookup=True)
+    may_split = not tasks_may_grow and longest > task_bytes // 2
+    is_long = F.lit(may_split) & (F.col("_metadata.file_size") > task_bytes // 2)
     lines = (
-        texts.where(~is_long)
+        _whole_texts(spark, patterns, ~is_long)
         .select(F.posexplode(F.split(strip_pattern(F.col("value"), "^\ufeff"), _LINE_END)))
         .selectExpr("pos = 0 AS is_first", "col AS raw_line")
     )
-    first_in_task = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
-    long_lines = (
-        spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True)
-        .where(is_long)
-        .select(
-            first_in_task & (F.col("_metadata.file_block_start") == 0),
-            strip_pattern(F.col("value"), r"\r\z"),
+    if may_split:
+        first_in_task = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+        lines = lines.union(
+            spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True)
+            .where(is_long)
+            .select(
+                first_in_task & (F.col("_metadata.file_block_start") == 0),
+                strip_pattern(F.col("value"), r"\r\z"),
+            )
         )
-    )
-    wanted = lines.union(long_lines).where(~(F.col("is_first") & header))
-    return _records(wanted).select(*FIELDS)
+    return _records(lines.where(~(F.col("is_first") & header))).select(*FIELDS)
+
+
+def _whole_texts(spark: SparkSession, patterns: list[str], wanted: Column) -> DataFrame:
+    """Each wanted file as one `value`. Only the text reader unpacks, but it is slower to open."""
+    if len(patterns) > 1 and all(pattern.endswith(".csv") for pattern in patterns):
+        files = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
+        return files.where(wanted).select(F.col("content").cast("string").alias("value"))
+    return spark.read.text(patterns, wholetext=True, recursiveFileLookup=True).where(wanted)
 
 
 def _empty_files(files: DataFrame) -> DataFrame:

@@ -54,12 +54,13 @@ class DropFolder:
 
         def handle_newest(deliveries: list[Row]) -> None:
             paths = sorted(delivery.path for delivery in deliveries)
-            handle(read_files(spark, paths, self.header), load_name(spark, len(batches)))
+            longest = max((delivery.length for delivery in deliveries), default=0)
+            handle(read_files(spark, paths, self.header, longest), load_name(spark, len(batches)))
 
         def catch_up(tick: DataFrame, load: str) -> None:
             nonlocal must_repeat
             files = list_drop_folder(spark, self.path)
-            present = files.select(F.unix_millis("arrived_at").alias("modified"), "path")
+            present = files.select(F.unix_millis("arrived_at").alias("modified"), "path", "length")
             if must_repeat:
                 newest = _noted(spark, checkpoint, batches[-1:])
                 handle_newest(present.join(newest, _DELIVERY, "left_semi").collect())

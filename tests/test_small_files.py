@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
 
+import pytest
 
 from barrelwise import filesystem
 from barrelwise.plans.volumes.records import landed_schema
@@ -108,3 +110,18 @@ def test_a_long_checkpoint_is_read_many_batches_to_a_task(spark, tmp_path):
 
     assert count_tasks(plain, lambda: noted().collect()) < count / 2
     assert_rows(noted(), [(number, "a.csv") for number in range(count)])
+
+
+@pytest.mark.parametrize("name", ["a [1] 50%.csv", "packed.csv.gz"])
+def test_short_files_are_scanned_once_and_whole_even_if_they_have_grown(
+    spark, tmp_path, capsys, name
+):
+    content = f"\ufeff{HEADER_LINE}\r\n2024-01-01,2,É,c\r\n".encode()
+    (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    paths = [*drop_numbers(tmp_path / "drop", 2), f"{tmp_path}/{name}"]
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 40):
+        records = read_files(spark, paths, header=False, longest=20)
+    records.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    expected = [("2024-01-01", str(n), province, "c") for n, province in enumerate("AAÉ")]
+    assert_rows(records, [*expected, *[tuple(HEADER_LINE.split(","))] * 3])
