@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barrelwise.session import min_slice_rows, shuffle_partitions
+from barrelwise.operators.layout import tasks_for
+from barrelwise.session import max_slice_rows, min_slice_rows, shuffle_partitions
+from barrelwise.workspace import materialize
 
 _QUANTILES_PER_PARTITION = 64
 # How many quantiles a bound keeps clear of, for the sketch's error and for rounded positions.
@@ -18,10 +21,11 @@ def median_and_deviation(rows: DataFrame, keys: Sequence[str], value: str) -> Da
     """Each key's `median` of the non-null column `value`, and the median `deviation` from that.
 
     Spark's own exact percentiles turn decimals into doubles and hold a whole group in memory. Here
-    the copies of each value are counted once, and both medians are read off running counts.
+    both medians are read off running counts, in tasks whose number grows with the rows.
     """
-    series = Window.partitionBy(*keys)
-    counts = _value_counts(rows, list(keys), value).withColumn("total", F.sum("count").over(series))
+    series, tasks = Window.partitionBy(*keys), tasks_for(rows.sparkSession, rows.count())
+    values = _value_counts(rows, list(keys), value).repartition(tasks, *keys)
+    counts = values.withColumn("total", F.sum("count").over(series))
 
     def past_middle(name: str) -> Column:
         return F.when(2 * F.sum("count").over(series.orderBy(name)) >= F.col("total"), F.col(name))
@@ -37,10 +41,13 @@ def median_and_deviation(rows: DataFrame, keys: Sequence[str], value: str) -> Da
 
 
 def _value_counts(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """The `count` of each value, with most values of a hot key folded into four.
+    """Values and the `count` of rows behind each, with most values of a hot key folded into four.
 
     Only values near the median, or about a deviation from it, matter exactly. Any other can be
     replaced by one from the same stretch between those bands, and both medians stay the same.
+
+    The rows of other keys count 1 each. Grouping them would fill a task's memory with all the
+    distinct values of its input, and save little.
     """
     number = F.col(value).cast("double")
     nearest = F.greatest(F.col("median_from") - number, number - F.col("median_to"))
@@ -49,8 +56,10 @@ def _value_counts(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
         F.when(nearest > F.col("deviation_to"), 2)
         .when((nearest > 0) & (farthest < F.col("deviation_from")), 1)
     )
-    return (
-        rows.join(F.broadcast(_hot_bands(rows, keys, number)), keys, "left")
+    bands = F.broadcast(materialize(_hot_bands(rows, keys, number)))
+    ordinary = rows.join(bands, keys, "left_anti").select(*keys, value, F.lit(1).alias("count"))
+    return ordinary.unionByName(
+        rows.join(bands, keys)
         .withColumn("stretch", stretch)
         .groupBy(*keys, "stretch", F.when(F.isnull("stretch"), F.col(value)).alias("exact"))
         .agg(F.min(value).alias(value), F.count("*").alias("count"))
@@ -61,10 +70,12 @@ def _value_counts(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
 def _hot_bands(rows: DataFrame, keys: list[str], number: Column) -> DataFrame:
     """Sure bounds on both medians of the hot keys, from a quantile sketch with a bounded error.
 
-    A key is hot if it would fill a quarter of a shuffle partition, so there are few to broadcast.
+    A key is hot if it would fill a quarter of a shuffle partition or of `max_slice_rows`, so there
+    are few to broadcast.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    least = max(min_slice_rows(rows.sparkSession), rows.count() // (4 * partitions))
+    spark, total = rows.sparkSession, rows.count()
+    partitions = max(shuffle_partitions(spark), math.ceil(total / max_slice_rows(spark)))
+    least = max(min_slice_rows(spark), total // (4 * partitions))
     hot = rows.groupBy(*keys).count().where(F.col("count") > least)
     steps = _QUANTILES_PER_PARTITION * partitions
     half = steps // 2

@@ -185,3 +185,11 @@ def test_medians_of_hot_keys_are_exact_although_most_values_are_folded(spark):
     expected = [(k, m, median_low(abs(v - m) for v in values[k])) for k, m in middle.items()]
     assert_rows(medians.median_and_deviation(rows.repartition(5), ["k"], "v"), expected)
     assert medians._value_counts(rows, ["k"], "v").where("k = 'even'").count() < 1000
+
+
+def test_medians_take_more_tasks_for_more_rows_whatever_the_shuffle_partitions(spark):
+    rows = spark.range(8000).selectExpr("id % 400 AS k", "id div 400 AS v")
+    with setting(spark, "spark.sql.shuffle.partitions", 1), setting(spark, MAX_SLICE_ROWS, 1000):
+        norms = median_and_deviation(rows, ["k"], "v")
+        assert_rows(norms, [(key, 9, 5) for key in range(400)])
+        assert 20 * largest_task(norms) <= 1000
